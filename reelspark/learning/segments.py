@@ -5,28 +5,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.recommender.model import tag_map
+from reelspark.operators.joins import gather
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table
 
 
 def taste_clusters(tastes: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     """Each user's k-means ``cluster_id`` and ``distance`` from the mean of that cluster."""
-    users = stage(tastes.groupBy("user_id").agg(tag_map("weight").alias("weights")))
-    genres = sorted(tag for (tag,) in users.select(F.explode(F.map_keys("weights"))).distinct().collect())
+    tastes = stage(tastes.select("user_id", "tag", "weight"))
+    # One axis per genre; the tag dictionary bounds their number.
+    genres = sorted(row.tag for row in tastes.select("tag").distinct().collect())
     if not genres:
-        return literal_table(users.sparkSession, [], "user_id bigint, cluster_id int, distance double")
+        columns = "user_id bigint, cluster_id int, distance double"
+        return literal_table(tastes.sparkSession, [], columns)
 
-    weights = [F.coalesce(F.try_element_at("weights", F.lit(tag)), F.lit(0.0)) for tag in genres]
-    points = users.select("user_id", F.array(*weights).alias("point"))
+    weights = (F.sum(F.when(F.col("tag") == tag, F.col("weight")).otherwise(0.0)) for tag in genres)
+    points = stage(gather(tastes, ["user_id"], F.array(*weights).alias("point")))
     points = points.withColumn("features", array_to_vector("point"))
     kmeans = KMeans(k=k, seed=seed, maxIter=20, tol=0.02, predictionCol="cluster_id")
     assigned = kmeans.fit(points).transform(points)
 
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(genres))))
-    means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
+    axes = range(len(genres))
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
+    means = stage(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
     squares = F.zip_with("point", "mean", lambda own, typical: (own - typical) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There are only k means.
-    with_means = assigned.join(F.broadcast(means), "cluster_id")
+    with_means = assigned.join(means, "cluster_id", "left")
     return with_means.select("user_id", "cluster_id", distance.alias("distance"))

@@ -16,7 +16,7 @@ from reelspark.sources.tables import literal_table, read_table, write_table
 
 ENTITY_TYPES = ("PERSON", "ORG", "PLACE", "WORK")
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**15
 
 # A link, a word (up to a link that is glued to it) or any other character, with the space before.
 _SPACE = r"[\s\p{Z}]"
@@ -91,8 +91,14 @@ def train(texts: DataFrame, annotations: DataFrame, types: tuple[str, ...] = ENT
     # With one blank example, no annotations give a model that finds nothing instead of an error.
     blank = literal_table(texts.sparkSession, [([], 0)], "clues array<int>, label bigint")
     examples = stage(examples.union(blank).groupBy("clues", "label").count())
+    # Standardising would lift the penalty from rare clues, which would then memorise missed spans.
     regression = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=0.001, maxIter=15, probabilityCol=""
+        family="multinomial",
+        weightCol="count",
+        standardization=False,
+        regParam=3e-5,
+        maxIter=20,
+        probabilityCol="",
     )
     return Tagger(regression.fit(_with_features(examples)), types)
 
@@ -103,16 +109,25 @@ def _tokens(texts: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("piece"),
         F.regexp_extract_all("text", F.lit(_TOKEN), 1).alias("token"),
     )
-    tokens = texts.select("*", F.posexplode(found).alias("n", "found")).select("*", "found.*")
+    # Whole texts are cheaper to shuffle than the tokens that the window below would move.
+    tokens = texts.repartition("text_id").select("*", F.posexplode(found).alias("n", "found"))
+    tokens = tokens.select("*", "found.*")
     shape = F.coalesce(
         *(F.when(F.col("token").rlike(rf"\A{start}"), n) for n, start in enumerate(_SHAPES)),
         F.hash("token"),
     )
     tokens = tokens.withColumns({"shape": shape, "word": F.hash(F.lower("token"))})
     in_order = Window.partitionBy("text_id").orderBy("n")
+    tokens = tokens.withColumns(
+        {
+            f"{name}_{offset}": F.lead(name, offset, -1).over(in_order) if offset else F.col(name)
+            for name in ("word", "shape")
+            for offset in range(-3, 4)
+        }
+    )
 
     def near(name: str, *offsets: int) -> list[Column]:
-        return [F.lead(name, offset, -1).over(in_order) if offset else F.col(name) for offset in offsets]
+        return [F.col(f"{name}_{offset}") for offset in offsets]
 
     clues = [
         near("word", 0),

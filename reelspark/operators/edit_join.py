@@ -86,7 +86,7 @@ def _masked(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         .select("*", _each_pair(combinations(range(_SEGMENTS), 2)).alias("first", "second"))
         .where((length >= 0) & (a <= b) & (c <= d))
         .select(
-            texts.columns[0],
+            *texts.drop("rest", "key").columns,
             F.concat(piece(a, b), piece(c, d)).alias("rest"),
             F.xxhash64("key", length, first, second, *kept).alias("key"),
         )

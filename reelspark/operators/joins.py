@@ -1,4 +1,4 @@
-"""Joins and salting for keys that may hold a large share of all rows."""
+"""Joins, grouping and salting for keys that may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,15 @@ def skew_join(
     return left.join(right.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
+def gather(frame: DataFrame, key: Sequence[str], *lists: Column) -> DataFrame:
+    """Aggregate groups that are known to be small into arrays or maps.
+
+    Collecting does not shrink anything, so the plain rows are shuffled and each list is built once
+    instead of being serialised in parts from every task.
+    """
+    return frame.repartition(*key).groupBy(*key).agg(*lists)
+
+
 def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
     """A number below ``n_buckets`` that depends on the values only, so retried tasks agree."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")

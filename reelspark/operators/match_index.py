@@ -227,6 +227,7 @@ def _search_kernel(
     sorted_ids = item_ids[by_id]
     sizes = np.bincount(class_of, minlength=len(classes) + padding)
     starts = np.cumsum(sizes) - sizes
+    at_cut = np.arange(len(item_ids)) - starts[class_of] >= (depth or np.inf)
 
     for queries in (chunk for batch in batches for chunk in chunks(batch, len(sizes))):
         scores = matrix.scores(queries)
@@ -241,6 +242,8 @@ def _search_kernel(
         item = ranges(starts[chosen], taken)
         query, score = np.repeat(query, taken), np.repeat(score, taken)
         allowed = ~np.isin(item * len(queries) + query, lost * len(queries) + lost_query)
+        # The item at a cut stands for all that follow it, so excluding it does not remove it.
+        allowed |= at_cut[item]
         item, query, score = item[allowed], query[allowed], score[allowed]
 
         best, rank = best_per_owner(query, score, item_ids[item], k)
@@ -251,7 +254,7 @@ def _search_kernel(
                 "rank": rank,
                 "item_id": item_ids[item],
                 "score": score[best],
-                "at_cut": item - starts[class_of[item]] >= (depth or np.inf),
+                "at_cut": at_cut[item],
             }
         )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.numbers import best_first
 from reelspark.operators.arrays import chunks, flatten
 from reelspark.operators.blocks import against_own_block
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import gather, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
 
@@ -71,13 +71,11 @@ def nearest_neighbours(entries: DataFrame, k: int, probes: int) -> DataFrame:
 
 def _unit_vectors(entries: DataFrame) -> DataFrame:
     entry = F.struct(F.xxhash64("feature").alias("feature"), "value")
-    vectors = (
-        entries.where(F.col("value") != 0)
-        .groupBy("id")
-        .agg(
-            F.sort_array(F.collect_list(entry)).alias("entries"),
-            F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
-        )
+    vectors = gather(
+        entries.where(F.col("value") != 0),
+        ["id"],
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+        F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
     )
     values = F.transform("entries.value", lambda value: value / F.col("norm"))
     return vectors.select("id", F.col("entries.feature").alias("features"), values.alias("values"))

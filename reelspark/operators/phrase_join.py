@@ -1,11 +1,12 @@
-"""Finding literal phrases in texts with joins, for a dictionary too large to broadcast.
+"""Finding phrases in texts with joins, for a dictionary too large to broadcast.
 
-Texts and phrases are cut into atoms: a whole word, or any other single character. A phrase can
-start only where its first atom does, and the dictionary says how many atoms long the phrases with
-that start are. Only those stretches of a text are looked up, by their whole text, so phrases with
-a common first word do not multiply the work.
+Texts and phrases are lists of atoms, such as words. A phrase can start only where its first atom
+does, and the dictionary says how long the phrases with that start are. Only those stretches of a
+text are looked up, and as a whole, so phrases with a common first word do not multiply the work.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,30 @@ from reelspark.session import side_by_side
 from reelspark.sources.scratch import stage
 
 
+def candidate_stretches(
+    texts: DataFrame, phrases: DataFrame, may_start: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """A row of ``texts`` for each ``start`` (from 0) and ``length`` at which a phrase might stand.
+
+    Both frames have ``atoms``. ``texts`` has a unique ``text_no`` as well, and should be staged.
+    """
+    openings = phrases.groupBy(F.get("atoms", 0).alias("atom"))
+    openings = openings.agg(F.collect_set(F.size("atoms")).alias("lengths"))
+    atoms = texts.select("text_no", "atoms", F.posexplode("atoms").alias("start", "atom"))
+    if may_start:
+        atoms = atoms.where(may_start(F.col("start")))
+    # Gathering the starts first lets a long text pass through the shuffle once, not once per start.
+    starts = (
+        skew_join(atoms.drop("atoms"), openings, "atom")
+        .groupBy("text_no")
+        .agg(F.collect_list(F.struct("start", "lengths")).alias("starts"))
+    )
+    placed = texts.join(starts, "text_no").select(*texts.columns, F.inline("starts"))
+    return placed.withColumn("length", F.explode("lengths")).drop("lengths")
+
+
 def _atoms(text: str) -> Column:
+    """Whole words, and every other character on its own."""
     return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]++|[^{WORD_CHARACTERS}]"), 0)
 
 
@@ -24,7 +48,7 @@ def _is_word(position: Column) -> Column:
 
 
 def find_phrases(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
-    """One row per row of ``texts`` and distinct ``phrase`` in it with no word character next to it.
+    """One row per row of ``texts`` and distinct ``phrase`` in it with no word character beside it.
 
     ``phrases`` has one column. Phrases may overlap or nest, and are compared exactly.
     """
@@ -35,21 +59,12 @@ def find_phrases(texts: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
         lambda: stage(numbered.select("text_no", *carried, _atoms(text).alias("atoms"))),
         lambda: stage(phrases.toDF("phrase").distinct().withColumn("atoms", _atoms("phrase"))),
     )
-    openings = phrases.groupBy(F.get("atoms", 0).alias("atom"))
-    openings = openings.agg(F.collect_set(F.size("atoms")).alias("lengths"))
-    atoms = texts.select("text_no", F.posexplode("atoms").alias("start", "atom"))
-    stretches = (
-        skew_join(atoms, openings, "atom")
-        .select("text_no", "start", F.explode("lengths").alias("length"))
-        .groupBy("text_no")
-        .agg(F.collect_list(F.struct("start", "length")).alias("stretches"))
+    start, length = F.col("start"), F.col("length")
+    stretch = F.concat_ws("", F.slice("atoms", start + 1, length)).alias("phrase")
+    candidates = (
+        candidate_stretches(texts, phrases, may_start=lambda position: ~_is_word(position - 1))
+        .where(~_is_word(start + length))
+        .select("text_no", *carried, stretch)
     )
-
-    def free_standing(stretch: Column) -> Column:
-        start, length = stretch["start"], stretch["length"]
-        is_glued = _is_word(start - 1) | _is_word(start + length)
-        return F.when(~is_glued, F.array_join(F.slice("atoms", start + 1, length), ""))
-
-    found = F.explode(F.array_distinct(F.transform("stretches", free_standing)))
-    candidates = texts.join(stretches, "text_no").select(*carried, found.alias("phrase"))
-    return skew_join(candidates, phrases.select("phrase"), "phrase", "left_semi")
+    found = skew_join(candidates, phrases.select("phrase"), "phrase", "left_semi")
+    return found.distinct().drop("text_no")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.analytics import audiences, followups, network, similarity
 from reelspark.plans.dataset import Dataset
 from reelspark.sources.scratch import output_root, stage
-from reelspark.trending.feed import hourly_feeds
+from reelspark.trending.feed import FeedCatalogue, hourly_feeds
 from reelspark.warehouse.catalogue import tag_relevance
 
 
@@ -40,11 +40,11 @@ def top_actors_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.top_actors_per_genre(data.rating_matrix, data.movie_profile, cast)
 
 
-def feed_rating_lift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def feed_rating_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users rate a movie in the day before and after each of its hours in the feed."""
-    data, root = Dataset(spark, data_dir), output_root(spark, root)
-    data.store(root, "actors", "movies")
-    return followups.feed_rating_lift(stage(hourly_feeds(data["posts"], root)), data["ratings"])
+    data = Dataset(spark, data_dir)
+    feeds = stage(hourly_feeds(data["posts"], FeedCatalogue.of(data.catalogue())))
+    return followups.feed_rating_lift(feeds, data["ratings"])
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:

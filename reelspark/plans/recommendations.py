@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans.dataset import Dataset
-from reelspark.plans.trending import movies_with_trending_people, trending_feed
+from reelspark.plans.trending import movies_with_trending_people
 from reelspark.recommender import by_cast, evaluation, model, personal, serving
 from reelspark.recommender.store import build_model
 from reelspark.session import side_by_side
 from reelspark.sources.scratch import output_root, stage
 from reelspark.sources.tables import write_table
-from reelspark.trending.feed import FEED_LENGTH, publish_feed
+from reelspark.trending.feed import FEED_LENGTH, FeedCatalogue, make_feed, publish_feed
 from reelspark.warehouse.dimensions import user_dim
 from reelspark.warehouse.links import display_cards
 from reelspark.warehouse.store import read_warehouse
@@ -21,6 +21,13 @@ def _for_requesters(data: Dataset) -> tuple[serving.Recommender, DataFrame]:
     return serving.Recommender(model.fit(ratings, data.genre_sets), ratings), ratings
 
 
+def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strategy that each request is answered by: known user, chosen genres or trending feed."""
+    data = Dataset(spark, data_dir)
+    routed = serving.route(data["requests"], user_dim(data["ratings"]))
+    return routed.select("request_id", "user_id", "strategy")
+
+
 def recommend_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request of a returning user, the ten best movies that they have not rated."""
     data = Dataset(spark, data_dir)
@@ -94,11 +101,13 @@ def personalised_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal.recommend_among(content, candidates, data["ratings"])
 
 
-def feed_audience(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def feed_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie in the trending feed, the hundred users most likely to want it."""
     data = Dataset(spark, data_dir)
     content, feed = side_by_side(
-        spark, lambda: data.content_model, lambda: trending_feed(spark, data_dir, root)
+        spark,
+        lambda: data.content_model,
+        lambda: stage(make_feed(data.trending_people, FeedCatalogue.of(data.catalogue()))),
     )
     return personal.feed_audience(content, feed, FEED_LENGTH, data["ratings"])
 

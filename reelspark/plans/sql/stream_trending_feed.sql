@@ -15,7 +15,7 @@ entries AS (
 )
 SELECT hour_start, row_number() OVER (
         PARTITION BY hour_start
-        ORDER BY source = 'popular', nullif(average_vote, 'NaN') DESC, movie_id
+        ORDER BY source = 'popular', if(isnan(average_vote), NULL, average_vote) DESC, movie_id
     )::INT AS rank, movie_id, title, average_vote, source
 FROM entries JOIN catalogue USING (movie_id)
 QUALIFY rank <= 10

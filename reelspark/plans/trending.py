@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.learning import tagger
 from reelspark.plans.dataset import Dataset
-from reelspark.sources.scratch import output_root
+from reelspark.session import side_by_side
+from reelspark.sources.scratch import output_root, stage
 from reelspark.trending import entities, feed, posts, resolution
 
 
@@ -74,8 +75,27 @@ def popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.popular_movies(Dataset(spark, data_dir).catalogue())
 
 
+def _publish(data: Dataset, mentions: DataFrame, root: str | None) -> DataFrame:
+    root = output_root(data.spark, root)
+    people, _ = side_by_side(
+        data.spark,
+        lambda: stage(posts.trending_people(mentions)),
+        lambda: data.store(root, "actors", "movies"),
+    )
+    return feed.publish_feed(people, root)
+
+
 def trending_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the ten best movies of the most mentioned people, filled up with popular ones."""
-    data, root = Dataset(spark, data_dir), output_root(spark, root)
-    data.store(root, "actors", "movies")
-    return feed.publish_feed(data.trending_people, root)
+    data = Dataset(spark, data_dir)
+    return _publish(data, data.mentions, root)
+
+
+def entity_trending_feed(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    model: entities.EntityModel | None = None,
+) -> DataFrame:
+    """Publish the feed from ``named_entities``, so that places and titles use up no top places."""
+    return _publish(Dataset(spark, data_dir), named_entities(spark, data_dir, model), root)

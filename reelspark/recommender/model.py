@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import gather, skew_join
 from reelspark.operators.match_index import score_summary
 from reelspark.warehouse.dimensions import user_dim
 
@@ -60,7 +60,7 @@ def fit(ratings: DataFrame, movies: DataFrame) -> ContentModel:
 
 def genre_sets(titles: DataFrame, profile: DataFrame) -> DataFrame:
     """Every movie with its title and its sorted, possibly empty, list of genres as ``tags``."""
-    sets = profile.groupBy("movie_id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    sets = gather(profile, ["movie_id"], F.sort_array(F.collect_list("tag")).alias("tags"))
     movies = titles.select("movie_id", "title").join(sets, "movie_id", "left")
     return movies.withColumn("tags", F.coalesce("tags", F.array()))
 
@@ -125,18 +125,18 @@ def tag_map(value: Column | str) -> Column:
 
 def user_terms(ratings: DataFrame, tastes: DataFrame, idf: DataFrame) -> DataFrame:
     """The user factor of ``ContentModel``."""
-    weighed = skew_join(tastes, idf.select("tag", "idf"), "tag").groupBy("user_id")
-    terms = weighed.agg(tag_map(F.col("idf") * F.col("weight")).alias("terms"))
+    weighed = skew_join(tastes, idf, "tag").withColumn("term", F.col("idf") * F.col("weight"))
+    terms = gather(weighed, ["user_id"], tag_map("term").alias("terms"))
     return user_dim(ratings).join(terms, "user_id", "left")
 
 
 def score(terms: str = "terms", tags: str = "tags") -> Column:
-    """One cell of the score matrix, from a user's terms and a movie's tags."""
+    """One cell of the score matrix, from a user's terms and a movie's tags; either may be null."""
 
     def add(total: Column, tag: Column) -> Column:
         return total + F.coalesce(F.try_element_at(terms, tag), F.lit(0.0))
 
-    return F.aggregate(tags, F.lit(0.0), add)
+    return F.coalesce(F.aggregate(tags, F.lit(0.0), add), F.lit(0.0))
 
 
 def pair_scores(model: ContentModel, pairs: DataFrame) -> DataFrame:
@@ -157,4 +157,4 @@ def wide_profile(users: DataFrame, tastes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("tag") == genre, F.col("weight"))).alias(f"w_{genre.replace(' ', '_')}")
         for genre in GENRES
     ]
-    return users.join(tastes.groupBy("user_id").agg(*columns), "user_id", "left")
+    return users.join(gather(tastes, ["user_id"], *columns), "user_id", "left")

@@ -94,13 +94,18 @@ class Recommender:
         return stage(typical.agg(model.tag_map(F.col("idf") * F.col("prior")).alias("terms")))
 
 
-def serve(requests: DataFrame, root: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Answer requests from the warehouse, model and feed under a root; store them as ``answers``."""
+def serve(
+    requests: DataFrame, root: str, k: int = LIST_LENGTH, feed: DataFrame | None = None
+) -> DataFrame:
+    """Answer requests from the warehouse, model and feed under a root; store them as ``answers``.
+
+    Another ``feed``, such as the hourly stream's ``current_feed``, can replace the published one.
+    """
     recommender = Recommender.load(requests.sparkSession, root, k)
     routed = stage(route(requests, recommender.content.users))
     personal = recommender.with_titles(recommender.answer(routed))
-    feed = read_feed(requests.sparkSession, root).select("rank", "movie_id", "title")
-    defaults = with_list(routed_to(routed, "trending"), feed, k)
+    feed = read_feed(requests.sparkSession, root) if feed is None else feed
+    defaults = with_list(routed_to(routed, "trending"), feed.select("rank", "movie_id", "title"), k)
     answers = personal.unionByName(defaults, allowMissingColumns=True)
     columns = ["request_id", "rank", "user_id", "strategy", "movie_id", "title", "score"]
     return write_table(answers.select(columns), root, "answers")

@@ -1,8 +1,10 @@
-"""Headed, quoted CSV files in which every value survives unchanged."""
+"""The warehouse's sources as headed CSV files. With quoting, every value survives unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
+from reelspark.functions import csv_lines
 from reelspark.sources import files
 from reelspark.sources.schemas import INPUTS
 
@@ -28,15 +30,33 @@ def write_source(frame: DataFrame, folder: str, name: str) -> None:
     as_text.write.mode("overwrite").options(**_DIALECT).csv(source_path(folder, name))
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, name: str, quoted: bool = True) -> DataFrame:
     """Read a CSV source, one file or a folder of them, with its declared schema.
 
     Text may hold line breaks, which keeps Spark from splitting a file between tasks. Sources
     without text columns, such as the large ratings source, therefore stay in line mode.
     """
-    path, schema = source_path(folder, name), INPUTS[name]
+    path, schema = source_path(folder, name), StructType.fromDDL(INPUTS[name])
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The source {path} has not arrived")
-    options = _DIALECT | {"multiLine": True, "nullValue": _NULL_MARKER}
-    reader = spark.read.schema(schema).options(**(options if "string" in schema else _DIALECT))
+    if not quoted:
+        return _read_unquoted(spark, path, schema)
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    if any(field.dataType == StringType() for field in schema):
+        reader = reader.options(multiLine=True, nullValue=_NULL_MARKER)
     return reader.csv(path)
+
+
+def _read_unquoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Split at every comma, skip lines with too many fields and pad those with too few.
+
+    Spark's DROPMALFORMED mode would drop the short lines too, and only when all columns are read.
+    """
+    lines = spark.read.csv(path, "line string", header=True, quote="", sep=_NULL_MARKER)
+    split = lines.select(csv_lines.unquoted_fields("line").alias("fields"))
+    return split.where(F.size("fields") <= len(schema)).select(
+        [
+            csv_lines.field("fields", position).try_cast(field.dataType).alias(field.name)
+            for position, field in enumerate(schema)
+        ]
+    )

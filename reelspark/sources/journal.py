@@ -58,7 +58,7 @@ class Journal:
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The current rows of a table, or of the folders that hold some days."""
-        writes = self._writes.get(table.name, [])
+        writes = self._writes_of(table)
         if days is not None:
             firsts = {day - timedelta((day - _EPOCH).days % table.days_per_folder) for day in days}
             endings = tuple(f"/from_day={day}" for day in firsts)
@@ -84,27 +84,13 @@ class Journal:
 
         ``keys``, if given, lists each key to replace once, so that a key can lose all of its rows.
         """
-        writes = self._writes.setdefault(table.name, [])
-        if table.key and not table.dated_by and len(writes) >= MAX_WRITES:
+        if table.key and not table.dated_by and len(self._writes_of(table)) >= MAX_WRITES:
             self.compact(table)
-            return self.write(table, rows, keys)
-
-        columns = StructType.fromDDL(table.schema).names
-        rows = rows.select(columns)
-        if table.key:
-            rows = rows.withColumn("_live", F.lit(True))
-            if keys is not None:
-                rows = rows.unionByName(keys.select(*table.key), allowMissingColumns=True)
-            rows = rows.withColumn("_write", F.lit(len(writes)))
-        writes.append(self._store(table, rows))
-        if not table.key:
-            return self._scan(table.schema, writes[-1])
-        return self._scan(f"{table.schema}, _live boolean", writes[-1]).where("_live").drop("_live")
+        return self._add(table, self._writes_of(table), rows, keys)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table. ``rows`` may be derived from the table itself."""
-        self._writes[table.name] = []
-        return self.write(table, rows)
+        return self._add(table, [], rows)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table in one piece, so that readers have nothing to merge."""
@@ -118,10 +104,29 @@ class Journal:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced or abandoned writes, for whoever is in charge of retention."""
-        used = {path.split("/")[1] for write in self._writes.get(table.name, []) for path in write}
+        used = {path.split("/")[1] for write in self._writes_of(table) for path in write}
         names = files.list_names(self.spark, f"{self.root}/{table.name}")
         return [f"{self.root}/{table.name}/{name}" for name in names if name not in used]
 
+    def _writes_of(self, table: Table) -> list[list[str]]:
+        """The folders of each live write, oldest first."""
+        return self._writes.get(table.name, [])
+
+    def _add(
+        self, table: Table, earlier: list[list[str]], rows: DataFrame, keys: DataFrame | None = None
+    ) -> DataFrame:
+        rows = rows.select(StructType.fromDDL(table.schema).names)
+        if table.key:
+            rows = rows.withColumn("_live", F.lit(True))
+            if keys is not None:
+                rows = rows.unionByName(keys.select(*table.key), allowMissingColumns=True)
+            rows = rows.withColumn("_write", F.lit(len(earlier)))
+        folders = self._store(table, rows)
+        self._writes[table.name] = [*earlier, folders]
+        if not table.key:
+            return self._scan(table.schema, folders)
+        return self._scan(f"{table.schema}, _live boolean", folders).where("_live").drop("_live")
+
     def _store(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"

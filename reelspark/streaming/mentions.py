@@ -138,7 +138,8 @@ def refresh_feeds(
         new_hours = feed.hours_of(journal.spark, span).subtract(feed.hours_of(journal.spark, covered))
         counts = journal.read(HOURLY_MENTIONS, days).join(changed_hours, "hour_start", "left_semi")
         stale = changed_hours.union(new_hours).distinct()
-        feeds = feed.make_feeds(stale, top_people(counts, ["hour_start"]), warehouse_root)
+        catalogue = feed.FeedCatalogue.stored(journal.spark, warehouse_root)
+        feeds = feed.make_feeds(stale, top_people(counts, ["hour_start"]), catalogue)
         journal.write(HOURLY_FEEDS, feeds)
         journal.notes["span"] = [hour.isoformat() for hour in span]
 

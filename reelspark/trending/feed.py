@@ -1,6 +1,7 @@
 """The default feed: the best movies of trending people, filled up with popular ones."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 from reelspark.functions.times import add_hours, hour_start, instant
 from reelspark.operators.joins import skew_join
 from reelspark.operators.ranking import top_overall, top_per_group
-from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table, read_table, write_table
 from reelspark.trending import posts as post_jobs
 from reelspark.warehouse.catalogue import participants
-from reelspark.warehouse.dimensions import decode_people
+from reelspark.warehouse.dimensions import decode_credits
 from reelspark.warehouse.store import read_warehouse
 
 FEED_LENGTH = 10
@@ -26,6 +26,24 @@ FEED_COLUMNS = "rank int, movie_id bigint, title string, average_vote double, so
 _MOVIE = ["movie_id", "title", "average_vote"]
 
 
+@dataclass(frozen=True)
+class FeedCatalogue:
+    """What feeds are chosen from: ``movies``, and as ``credits`` the same with one ``person`` each."""
+
+    movies: DataFrame
+    credits: DataFrame
+
+    @classmethod
+    def of(cls, catalogue: DataFrame) -> "FeedCatalogue":
+        return cls(catalogue, participants(catalogue, _MOVIE))
+
+    @classmethod
+    def stored(cls, spark: SparkSession, root: str) -> "FeedCatalogue":
+        """The warehouse's tables as they are at this moment."""
+        movies, actors = (read_warehouse(spark, root, name) for name in ("movies", "actors"))
+        return cls(movies, decode_credits(movies, actors))
+
+
 def _best_voted_first() -> list[Column]:
     return [F.nanvl("average_vote", F.lit(None)).desc_nulls_last(), F.col("movie_id")]
 
@@ -49,19 +67,25 @@ def with_list(rows: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     return places.join(F.broadcast(ranking.where(F.col("rank") <= k)), "rank")
 
 
-def make_feeds(slots: DataFrame, people: DataFrame, root: str, k: int = FEED_LENGTH) -> DataFrame:
-    """One feed for each row of ``slots``, from the catalogue as now stored under ``root``.
+def make_feeds(
+    slots: DataFrame,
+    people: DataFrame,
+    catalogue: FeedCatalogue,
+    k: int = FEED_LENGTH,
+    pool: int = POPULAR_POOL,
+) -> DataFrame:
+    """One feed for each row of ``slots``, such as each hour.
 
     ``people`` has the columns of ``slots`` and a trending ``person``. No more than ``k`` movies of
     a person, or of the popular ones, can reach a feed, so both are cut before they meet the slots.
     """
-    spark, slot = slots.sparkSession, slots.columns
-    movies, actors = (read_warehouse(spark, root, name) for name in ("movies", "actors"))
-    people = stage(people.select(*slot, "person"))
-    credits = decode_people(movies, actors, people.select("person").distinct()).distinct()
+    slot = slots.columns
+    credits = skew_join(catalogue.credits, people.select("person"), "person", "left_semi")
+    credits = credits.select("person", *_MOVIE).distinct()
     best_of_each = top_per_group(credits, ["person"], _best_voted_first(), k)
     matches = people.join(best_of_each, "person").select(*slot, *_MOVIE, F.lit(True))
-    fillers = with_list(slots, popular_movies(movies), k).select(*slot, *_MOVIE, F.lit(False))
+    popular = popular_movies(catalogue.movies, pool)
+    fillers = with_list(slots, popular, k).select(*slot, *_MOVIE, F.lit(False))
     return _ranked(matches.union(fillers).toDF(*slot, *_MOVIE, "is_match"), slot, k)
 
 
@@ -72,11 +96,18 @@ def _ranked(entries: DataFrame, slot: Sequence[str], k: int) -> DataFrame:
     return feeds.select(*slot, "rank", *_MOVIE, source.alias("source"))
 
 
-def publish_feed(people: DataFrame, root: str, k: int = FEED_LENGTH) -> DataFrame:
-    """Replace the stored ``feed`` by the one for these trending people; return it as read back."""
+def make_feed(
+    people: DataFrame, catalogue: FeedCatalogue, k: int = FEED_LENGTH, pool: int = POPULAR_POOL
+) -> DataFrame:
+    """The feed for one set of trending people."""
     only = literal_table(people.sparkSession, [(0,)], "slot int")
-    feed = make_feeds(only, people.withColumn("slot", F.lit(0)), root, k)
-    return write_table(feed.drop("slot"), root, "feed")
+    return make_feeds(only, people.withColumn("slot", F.lit(0)), catalogue, k, pool).drop("slot")
+
+
+def publish_feed(people: DataFrame, root: str, k: int = FEED_LENGTH) -> DataFrame:
+    """Replace the ``feed`` beside a warehouse by the one for these people, and read it back."""
+    feed = make_feed(people, FeedCatalogue.stored(people.sparkSession, root), k)
+    return write_table(feed, root, "feed")
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +129,8 @@ def hours_of(spark: SparkSession, span: Sequence[datetime]) -> DataFrame:
     return hours.select(add_hours(instant(min(span)), F.col("id")).alias("hour_start"))
 
 
-def hourly_feeds(posts: DataFrame, root: str, k: int = FEED_LENGTH) -> DataFrame:
+def hourly_feeds(posts: DataFrame, catalogue: FeedCatalogue, k: int = FEED_LENGTH) -> DataFrame:
     """A feed for every hour that the posts span, each from that hour's posts alone."""
     counts = post_jobs.hourly_mentions(post_jobs.person_mentions(post_jobs.search_posts(posts)))
     hours = hours_of(posts.sparkSession, hour_span(posts))
-    return make_feeds(hours, post_jobs.top_people(counts, ["hour_start"]), root, k)
+    return make_feeds(hours, post_jobs.top_people(counts, ["hour_start"]), catalogue, k)

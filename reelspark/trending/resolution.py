@@ -1,6 +1,6 @@
 """Resolving surnames, handles and oddly written names to the credited person who is meant.
 
-Names and stretches of posts are reduced to bare lower-case letters and joined on those. That makes
+Names and posts are reduced to words of bare lower-case letters and matched on those. That makes
 case, accents, hyphens, line breaks and ``@first_last`` handles all read like the credited name.
 """
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.text import WHITE_SPACE, folded
 from reelspark.operators.joins import skew_join
+from reelspark.operators.phrase_join import candidate_stretches
 from reelspark.session import side_by_side
 from reelspark.sources.scratch import stage
 
@@ -19,24 +20,21 @@ _WORD = r"\p{L}[\p{L}\p{M}]*+"
 
 
 def resolve_mentions(found: DataFrame, credits: DataFrame) -> DataFrame:
-    """One row per mention of a credited ``person`` in ``search_posts``.
+    """One row per ``mention`` of a credited ``person`` in ``search_posts``.
 
-    Where several people fit, ``basis`` says what decided: a full name in the ``same_post``, full
-    names on the ``same_day``, or the number of ``credits``. ``confidence`` is the chosen person's
-    share of that evidence.
+    ``basis`` says what chose among the people who fit: a full name in the ``same_post``, full
+    names on the ``same_day``, or their numbers of ``credits``. ``confidence`` is the chosen
+    person's share of that evidence.
     """
-    numbered = found.withColumn("post_no", F.monotonically_increasing_id())
     posts, aliases = side_by_side(
-        found.sparkSession, lambda: stage(_in_words(numbered)), lambda: stage(_aliases(credits))
+        found.sparkSession, lambda: stage(_in_words(found)), lambda: stage(_aliases(credits))
     )
-    weighted = aliases.withColumn("weight", F.col("n_movies"))
-    likeliest = stage(_likeliest(weighted, ["alias", "is_full"], "credits"))
-    matches = stage(_longest_matches(posts, aliases, likeliest))
-
-    nicknames = aliases.where("NOT is_full").select("person", "alias")
-    named = matches.where("is_full").select("post_no", "day", "credits.person")
-    hints = skew_join(named, nicknames, "person").withColumn("weight", F.lit(1))
-    for basis, scope in (("same_post", ["post_no", "alias"]), ("same_day", ["day", "alias"])):
+    matches = stage(_longest_matches(posts, aliases))
+
+    short_forms = aliases.where("NOT is_full").select("person", "alias")
+    named = matches.where("is_full").select("text_no", "day", "credits.person")
+    hints = skew_join(named, short_forms, "person").withColumn("weight", F.lit(1))
+    for basis, scope in (("same_post", ["text_no", "alias"]), ("same_day", ["day", "alias"])):
         matches = skew_join(matches, _likeliest(hints, scope, basis), scope, "left")
     by_context = F.when(~F.col("is_full"), F.coalesce("same_post", "same_day"))
     resolved = matches.withColumn("choice", F.coalesce(by_context, "credits"))
@@ -44,64 +42,73 @@ def resolve_mentions(found: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(folded(text), F.lit(_WORD), 0)
 
 
 def _in_words(posts: DataFrame) -> DataFrame:
+    """Each post's bare words as ``atoms``, and the same words as ``written`` with what follows."""
     text = F.regexp_replace("clean_text", r"https?://\S+", " ")
     return posts.select(
-        "post_no",
+        F.monotonically_increasing_id().alias("text_no"),
         "post_id",
         "posted_at",
-        F.regexp_extract_all(text, F.lit(rf"[@#]?{_WORD}(?:[^\p{{L}}@#])*+"), 0).alias("written"),
-        _words(folded(text)).alias("words"),
+        F.regexp_extract_all(text, F.lit(rf"[@#]?{_WORD}[^\p{{L}}@#]*+"), 0).alias("written"),
+        _words(text).alias("atoms"),
     )
 
 
 def _aliases(credits: DataFrame) -> DataFrame:
-    """The ways to write each person: in full, by surname, and by initial and surname."""
+    """The ways to write each person, weighted by their number of credits."""
     name = F.btrim("person", F.lit(WHITE_SPACE)).alias("person")
-    people = credits.groupBy(name).agg(F.count("*").alias("n_movies"))
-    people = people.withColumn("words", _words(folded("person")))
+    people = credits.groupBy(name).agg(F.count("*").alias("weight"))
+    people = people.withColumn("words", _words(F.col("person")))
     people = people.withColumn("core", F.filter("words", lambda word: ~word.isin(NAME_SUFFIXES)))
     initial, surname = F.left(F.col("core")[0], F.lit(1)), F.element_at("core", -1)
-    forms = F.array_distinct(F.array("words", "core", F.array(surname), F.array(initial, surname)))
+    forms = F.array(
+        "words",
+        "core",
+        F.array(F.concat_ws("", "core")),
+        F.array(surname),
+        F.array(initial, surname),
+        F.array(F.concat(initial, surname)),
+    )
     return (
         people.where(F.size("core") > 0)
-        .select("person", "n_movies", F.posexplode(forms).alias("form_no", "form"))
-        .withColumns({"alias": F.array_join("form", ""), "is_full": F.col("form_no") == 0})
+        .select("person", "weight", F.posexplode(F.array_distinct(forms)).alias("form", "atoms"))
+        .withColumns({"alias": F.concat_ws(" ", "atoms"), "is_full": F.col("form") == 0})
     )
 
 
 def _likeliest(evidence: DataFrame, scope: list[str], basis: str) -> DataFrame:
     """Per scope, a column named ``basis`` with the person of most ``weight`` and their share."""
     totals = evidence.groupBy(*scope, "person").agg(F.sum("weight").alias("weight"))
-    person = F.min_by("person", F.struct(-F.col("weight"), "person")).alias("person")
-    share = (F.max("weight") / F.sum("weight")).alias("confidence")
-    return totals.groupBy(scope).agg(F.struct(person, F.lit(basis).alias("basis"), share).alias(basis))
+    choice = F.struct(
+        F.min_by("person", F.struct(-F.col("weight"), "person")).alias("person"),
+        F.lit(basis).alias("basis"),
+        (F.max("weight") / F.sum("weight")).alias("confidence"),
+    )
+    return totals.groupBy(scope).agg(choice.alias(basis))
 
 
-def _longest_matches(posts: DataFrame, aliases: DataFrame, likeliest: DataFrame) -> DataFrame:
+def _longest_matches(posts: DataFrame, aliases: DataFrame) -> DataFrame:
     """The stretches of posts that spell an alias and do not overlap an earlier or longer one."""
-    lengths = [n for (n,) in aliases.select(F.size("form")).distinct().collect()]
-    start, length = F.col("word_no"), F.col("length")
+    first, length = F.col("word_no"), F.col("length")
     stretches = (
-        posts.where(F.size("words") > 0)
-        .withColumn("word_no", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(start + length <= F.size("words") + 1)
-        .withColumn("alias", F.concat_ws("", F.slice("words", start, length)))
-        .withColumn("mention", F.concat_ws("", F.slice("written", start, length)))
-        .drop("words", "written")
+        candidate_stretches(posts, aliases)
+        .withColumn("word_no", F.col("start") + 1)
+        .where(F.col("start") + length <= F.size("atoms"))
+        .withColumn("alias", F.concat_ws(" ", F.slice("atoms", first, length)))
+        .withColumn("mention", F.concat_ws("", F.slice("written", first, length)))
+        .drop("atoms", "written")
     )
-    # A lone word in lower case is more likely an ordinary word than a surname.
-    stands_out = (length > 1) | ~F.col("mention").rlike(r"\A\p{Ll}")
-    matches = skew_join(stretches, likeliest, "alias").where(F.col("is_full") | stands_out)
-    earlier = Window.partitionBy("post_no").orderBy(start, F.desc("length"), F.desc("is_full"))
-    covered = F.max(start + length).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    matches = skew_join(stretches, _likeliest(aliases, ["alias", "is_full"], "credits"), "alias")
+    # Part of a name in lower case is more likely an ordinary word.
+    matches = matches.where(F.col("is_full") | ~F.col("mention").rlike(r"\A\p{Ll}"))
+    earlier = Window.partitionBy("text_no").orderBy(first, F.desc("length"), F.desc("is_full"))
+    covered = F.max(first + length).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
         matches.withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .where(start >= F.col("covered"))
+        .where(first >= F.col("covered"))
         .withColumn("mention", F.regexp_replace("mention", r"[^\p{L}\p{M}]+\z", ""))
         .withColumn("day", F.col("posted_at").cast("date"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import actor_names, director_names, genre_names
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import gather, skew_join
 from reelspark.operators.ranking import number_rows
 from reelspark.warehouse.catalogue import (
     RESERVED_TAG,
@@ -75,7 +75,7 @@ def _with_ids(
     entries = lists.select("movie_id", F.posexplode_outer("names").alias("position", "name"))
     found = skew_join(entries, dictionary.toDF("name", "id"), "name", "left")
     in_order = F.sort_array(F.collect_list(F.struct("position", "id")))
-    encoded = found.groupBy("movie_id").agg(F.array_compact(in_order["id"]).alias(column))
+    encoded = gather(found, ["movie_id"], F.array_compact(in_order["id"]).alias(column))
     return movies.join(encoded, "movie_id", "left")
 
 
@@ -87,14 +87,9 @@ def decode_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return skew_join(ids, names, "tag_id").select("movie_id", "tag")
 
 
-def decode_people(movies: DataFrame, actors: DataFrame, people: DataFrame) -> DataFrame:
-    """The movies of the stored dimension that credit one of the distinct ``people``.
-
-    Gives ``person`` beside each movie's id, title and average vote; twice if they act and direct.
-    """
-    details = ["movie_id", "title", "average_vote"]
-    wanted = actors.withColumnRenamed("actor", "person").join(people, "person", "left_semi")
-    cast = movies.select(*details, F.explode(F.array_distinct("actor_ids")).alias("actor_id"))
-    directors = movies.select(*details, F.explode(F.array_distinct("directors")).alias("person"))
-    acting = skew_join(cast, wanted, "actor_id").drop("actor_id")
-    return acting.unionByName(skew_join(directors, people, "person"))
+def decode_credits(movies: DataFrame, actors: DataFrame) -> DataFrame:
+    """The stored movie dimension with one row per credited ``person``; two if they also direct."""
+    cast = movies.withColumn("actor_id", F.explode(F.array_distinct("actor_ids")))
+    acting = skew_join(cast, actors.withColumnRenamed("actor", "person"), "actor_id")
+    directing = movies.withColumn("person", F.explode(F.array_distinct("directors")))
+    return acting.drop("actor_id").unionByName(directing)

@@ -110,13 +110,15 @@ def build_warehouse(
     root: str,
     movie_limit: int | None = None,
     strict: bool = False,
+    quoted: bool = True,
 ) -> DataFrame:
     """Replace all warehouse tables from the CSV sources and report on the stored result.
 
     An empty table is reported with ``passed`` false. With ``strict`` it raises a ``QualityError``,
     as an unknown genre then does.
     """
-    loader = Loader(spark, partial(read_source, spark, source_folder), root, movie_limit, strict)
+    source = partial(read_source, spark, source_folder, quoted=quoted)
+    loader = Loader(spark, source, root, movie_limit, strict)
     side_by_side(spark, loader.load_all, loader.set_unknown_genres_aside)
     report = stage(check_tables(spark, root, list(TABLES)))
     if strict:

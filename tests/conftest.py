@@ -3,6 +3,8 @@ import os
 import pytest
 
 from reelspark.session import build_session
+from tests.awkward import awkward_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,16 @@ def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_inputs())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def root(tmp_path) -> str:
     return str(tmp_path / "root")

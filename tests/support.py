@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,13 @@ def write_input(path: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_inputs(folder: Path, **inputs: list[tuple]) -> str:
+    """Make a data folder in which the inputs that are not given are empty."""
+    for name in INPUTS:
+        write_input(folder / f"{name}.parquet", name, inputs.get(name, []))
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
@@ -68,3 +76,26 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     columns, rows = run_sql(data_dir, expected_sql(name))
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def edit_distance(left: str, right: str) -> int:
+    above = list(range(len(right) + 1))
+    for n, letter in enumerate(left, 1):
+        row = [n]
+        for m, other in enumerate(right):
+            row.append(min(row[m] + 1, above[m + 1] + 1, above[m] + (letter != other)))
+        above = row
+    return above[-1]
