@@ -53,7 +53,8 @@ def store_audience_sketches(ratings: DataFrame, profile: DataFrame, root: str) -
 
 def estimate_audiences(sketches: DataFrame) -> DataFrame:
     """Distinct raters per genre and period, from the monthly sketches alone."""
-    return _by_period(sketches, F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return _by_period(sketches, estimate.alias("approx_users"))
 
 
 def taste_quantiles(tastes: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def quoted_fields(line: Column | str) -> Column:
     """The values of a well-quoted line."""
 
     def unquote(raw: Column) -> Column:
-        inside = F.substring(raw, 2, F.length(raw) - 2)
-        return F.when(raw.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(raw)
+        inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), inside).otherwise(raw)
 
     return F.transform(raw_quoted_fields(line), unquote)
 

@@ -12,6 +12,10 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def best_first(score: str) -> Column:
     """Descending sort order on a score at ``SCORE_DECIMALS``.
 

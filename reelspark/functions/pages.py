@@ -1,5 +1,6 @@
 """Addresses on the metadata site, and the poster image in its pages."""
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -34,7 +35,7 @@ class _PosterFinder(HTMLParser):
         if tag == "img" and self._holder_depth is not None and self.image is None:
             self.image = attributes
         if tag not in _VOID_ELEMENTS:
-            classes = (attributes.get("class") or "").split()
+            classes = re.split(r"[ \t\n\f\r]", attributes.get("class") or "")
             if self._holder_depth is None and _POSTER_CLASSES.issubset(classes):
                 self._holder_depth = len(self._open)
             self._open.append(tag)

@@ -77,7 +77,8 @@ def _metadata_rows(metadata: DataFrame, taught: DataFrame) -> DataFrame:
         plain_title(folded("title")).alias("target"),
         _genre_set(",").alias("genres"),
     )
-    return rows.where("target <> ''").distinct().join(claims, "meta_id", "left").fillna(0, "n_claims")
+    rows = rows.where("target <> ''").distinct()
+    return skew_join(rows, claims, "meta_id", "left").fillna(0, "n_claims")
 
 
 def _candidates(readings: DataFrame, rows: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def _candidates(readings: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _fit(examples: DataFrame) -> Column:
     """The probability of a candidate. Without examples of both kinds, closeness alone decides."""
-    patterns = stage(examples.groupBy("evidence", F.col("is_right").cast("int").alias("label")).count())
+    label = F.col("is_right").cast("int").alias("label")
+    patterns = stage(examples.groupBy("evidence", label).count())
     if patterns.select("label").distinct().count() < 2:
         return 1 / (F.col("distance") + 2)
     regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=15, tol=1e-3)

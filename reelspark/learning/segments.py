@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import gather
+from reelspark.functions.numbers import array_sum
+from reelspark.operators.joins import gather, skew_join
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table
 
@@ -29,6 +30,6 @@ def taste_clusters(tastes: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
     means = stage(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
     squares = F.zip_with("point", "mean", lambda own, typical: (own - typical) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    with_means = assigned.join(means, "cluster_id", "left")
+    distance = F.sqrt(array_sum(squares))
+    with_means = skew_join(assigned, means, "cluster_id", "left")
     return with_means.select("user_id", "cluster_id", distance.alias("distance"))

@@ -11,6 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelspark.operators.joins import spread
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table, read_table, write_table
 
@@ -22,8 +23,16 @@ _HASHED_FEATURES = 2**15
 _SPACE = r"[\s\p{Z}]"
 _TOKEN = rf"(?s){_SPACE}*+(https?://\S++|(?:(?!https?://)[\p{{L}}\p{{M}}\p{{Nd}}_])++|.)"
 
-# The shape of a token is the first of these patterns that it starts with.
-_SHAPES = (r"https?://", r"\p{Ll}", r"\p{Lu}\z", r"\p{Lu}\p{M}*\p{Lu}", r"\p{Lu}", r"\p{Nd}", r"\p{L}")
+# A token's shape is the first of these patterns that it starts with, or else the token itself.
+_SHAPES = {
+    "link": r"https?://",
+    "lower case": r"\p{Ll}",
+    "initial": r"\p{Lu}\z",
+    "upper case": r"\p{Lu}\p{M}*\p{Lu}",
+    "capitalised": r"\p{Lu}",
+    "number": r"\p{Nd}",
+    "caseless": r"\p{L}",
+}
 
 
 @dataclass(frozen=True)
@@ -56,11 +65,13 @@ class Tagger:
             F.lag("entity_type").over(in_order) == F.col("entity_type")
         )
         begins = F.when(F.col("continues") & follows, 0).otherwise(1)
-        spans = inside.withColumn("begins", begins).withColumn("span", F.sum("begins").over(in_order))
+        spans = inside.withColumn("span", begins).withColumn("span", F.sum("span").over(in_order))
         pieces = F.array_join(F.sort_array(F.collect_list(F.struct("n", "piece")))["piece"], "")
         start, end = F.min("start_pos"), F.max("end_pos")
         entities = spans.groupBy("text_id", "span", "entity_type").agg(
-            start.alias("start_pos"), end.alias("end_pos"), F.right(pieces, end - start).alias("entity")
+            start.alias("start_pos"),
+            end.alias("end_pos"),
+            F.right(pieces, end - start).alias("entity"),
         )
         return entities.select("text_id", "start_pos", "end_pos", "entity", "entity_type")
 
@@ -71,7 +82,9 @@ def post_texts(posts: DataFrame) -> DataFrame:
     return texts.where("text IS NOT NULL")
 
 
-def train(texts: DataFrame, annotations: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> Tagger:
+def train(
+    texts: DataFrame, annotations: DataFrame, types: tuple[str, ...] = ENTITY_TYPES
+) -> Tagger:
     """Learn from the texts whose id has marked ``spans``. Malformed spans are ignored."""
 
     def is_usable(span: Column) -> Column:
@@ -110,12 +123,10 @@ def _tokens(texts: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(_TOKEN), 1).alias("token"),
     )
     # Whole texts are cheaper to shuffle than the tokens that the window below would move.
-    tokens = texts.repartition("text_id").select("*", F.posexplode(found).alias("n", "found"))
+    tokens = spread(texts, "text_id").select("*", F.posexplode(found).alias("n", "found"))
     tokens = tokens.select("*", "found.*")
-    shape = F.coalesce(
-        *(F.when(F.col("token").rlike(rf"\A{start}"), n) for n, start in enumerate(_SHAPES)),
-        F.hash("token"),
-    )
+    fits = [F.col("token").rlike(rf"\A{start}") for start in _SHAPES.values()]
+    shape = F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits)), F.hash("token"))
     tokens = tokens.withColumns({"shape": shape, "word": F.hash(F.lower("token"))})
     in_order = Window.partitionBy("text_id").orderBy("n")
     tokens = tokens.withColumns(

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from reelspark.functions.numbers import SCORE_DECIMALS
 
 # Score matrices are worked on in pieces of about this many cells, to stay near the CPU cache.
-CHUNK_CELLS = 1_000_000
+CHUNK_CELLS = 500_000
 
 
 def flatten(lists) -> tuple[np.ndarray, pa.Array]:
@@ -27,6 +27,20 @@ def comparable(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * 10**SCORE_DECIMALS)
 
 
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` best scores, in order. Of equal ones, the earlier wins.
+
+    For a small ``k``, taking the maximum again and again is far quicker than sorting.
+    """
+    left = np.maximum(comparable(scores), np.finfo(float).min, order="C")
+    rows = np.arange(len(left))
+    columns = np.empty((len(left), min(k, left.shape[1])), np.int64)
+    for place in range(columns.shape[1]):
+        columns[:, place] = left.argmax(axis=1)
+        left[rows, columns[:, place]] = -np.inf
+    return columns
+
+
 def best_per_owner(owner, score, tie_break, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the ``k`` best entries of every owner, and their ranks from 1."""
     order = np.lexsort((tie_break, -comparable(score), owner))

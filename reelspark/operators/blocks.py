@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelspark.operators.joins import bucket, each_bucket, skew_join
+from reelspark.sources.scratch import stage
 
 # Takes one whole block and a stream of row batches, and yields result batches.
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -36,7 +37,7 @@ def against_own_block(
     slice of them, so no task grows with the data. ``rows`` is read twice and should be staged.
     """
     n_slices = F.ceil(F.count("*") / SLICE_ROWS).alias("n_slices")
-    demand = rows.groupBy("block").agg(n_slices)
+    demand = stage(rows.groupBy("block").agg(n_slices))
     sliced = skew_join(rows, demand, "block").withColumn("slice", bucket(F.col("n_slices"), row_id))
     copied = skew_join(blocks, demand, "block").withColumn("slice", each_bucket(F.col("n_slices")))
     result_type = to_arrow_schema(StructType.fromDDL(schema))

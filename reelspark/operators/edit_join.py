@@ -39,16 +39,20 @@ def closest_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
     probes = probes.toDF("probe").distinct()
     targets = targets.toDF("target").distinct()
     paired = stage(probes.join(targets, F.col("probe") == F.col("target"), "full"))
-    unmatched = paired.where("target IS NULL").select("probe", F.col("probe").alias("rest"))
-    everything = paired.where("target IS NOT NULL").select("target", F.col("target").alias("rest"))
-    candidates = _candidates(*(side.withColumn("key", F.lit(0)) for side in (unmatched, everything)))
+    candidates = _candidates(
+        paired.where("target IS NULL").selectExpr("probe", "probe AS rest", "0 AS key"),
+        paired.where("target IS NOT NULL").selectExpr("target", "target AS rest", "0 AS key"),
+    )
     near = candidates.withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS))
     equal = paired.dropna().withColumn("distance", F.lit(0))
     return equal.unionByName(near.where("distance >= 0").distinct())
 
 
 def _candidates(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pairs with an equal ``key`` whose ``rest`` may be close."""
+    """Pairs with an equal ``key`` whose ``rest`` may be close.
+
+    Spark does not count exploded rows in its size estimates, so it is told not to broadcast them.
+    """
     probes, targets = _masked(probes, _GROWTHS), _masked(targets, [(0, 0)])
     divisible = targets.where(F.length("rest") > MAX_EDITS)
     crowded = stage(divisible.groupBy("key").count().where(F.col("count") > CROWD))

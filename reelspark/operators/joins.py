@@ -31,6 +31,16 @@ def gather(frame: DataFrame, key: Sequence[str], *lists: Column) -> DataFrame:
     return frame.repartition(*key).groupBy(*key).agg(*lists)
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition by a fine key over all cores, for work that is heavy for the bytes it reads.
+
+    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
+    """
+    spark = frame.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *key)
+
+
 def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
     """A number below ``n_buckets`` that depends on the values only, so retried tasks agree."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import best_first
-from reelspark.operators.arrays import best_per_owner, chunks, comparable, flatten, ranges
+from reelspark.operators.arrays import (
+    best_columns,
+    best_per_owner,
+    chunks,
+    comparable,
+    flatten,
+    ranges,
+)
 from reelspark.operators.blocks import Kernel, against_one_block, against_own_block
 from reelspark.operators.joins import bucket, each_bucket, skew_join
 from reelspark.operators.ranking import top_per_group
@@ -173,25 +180,26 @@ class _ClassMatrix:
         query, features = flatten(queries["features"])
         unknown = len(self._vocabulary)
         dense = np.zeros((unknown + 1, len(queries)), values.dtype)
-        dense[np.asarray(pc.index_in(features, self._vocabulary).fill_null(unknown)), query] = values
+        row = np.asarray(pc.index_in(features, self._vocabulary).fill_null(unknown))
+        dense[row, query] = values
         return dense[:unknown]
 
 
 def _best_classes(scores: np.ndarray, k: int) -> np.ndarray:
     """For each query, its ``k`` best classes in order. Of equal ones, the earlier wins."""
     n_queries = scores.shape[1]
-    band_best = comparable(scores.reshape(-1, _BAND, n_queries).max(axis=1)).T
-    bands = np.sort(np.argsort(-band_best, axis=1, kind="stable")[:, :k], axis=1)
+    band_best = scores.reshape(-1, _BAND, n_queries).max(axis=1)
+    bands = np.sort(best_columns(band_best.T, k), axis=1)
     classes = (bands[:, :, None] * _BAND + np.arange(_BAND)).reshape(n_queries, -1)
-    values = comparable(scores[classes, np.arange(n_queries)[:, None]])
-    return np.take_along_axis(classes, np.argsort(-values, axis=1, kind="stable")[:, :k], axis=1)
+    best = best_columns(scores[classes, np.arange(n_queries)[:, None]], k)
+    return np.take_along_axis(classes, best, axis=1)
 
 
 def _candidate_classes(scores: np.ndarray, lost_class, lost_query, k: int) -> tuple:
     """The (query, class, score, number of leading items) that can reach a top ``k``.
 
     Classes come in order of their first item, so a query's n-th best intact class has n - 1 items
-    ahead of it. A class from which the query excludes items is judged apart and read further.
+    ahead of it. A class from which the query excludes items is handled apart and read further.
     """
     n_queries = scores.shape[1]
     cells, n_lost = np.unique(lost_class * n_queries + lost_query, return_counts=True)

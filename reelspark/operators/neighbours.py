@@ -40,13 +40,13 @@ def nearest_neighbours(entries: DataFrame, k: int, probes: int) -> DataFrame:
     Gives ``id``, ``rank``, ``other`` and ``similarity``, which is the true and positive cosine.
     More ``probes`` find more of the true neighbours.
     """
-    vectors = stage(_unit_vectors(entries.toDF("id", "feature", "value")))
+    in_one_cell = {"block": F.lit(0).cast("bigint"), "closeness": F.lit(0.0)}
+    vectors = stage(_unit_vectors(entries.toDF("id", "feature", "value")).withColumns(in_one_cell))
     # Of any number of equal vectors, only the lowest ids can be anybody's neighbours.
     members = top_per_group(vectors, ["features", "values"], ["id"], k + 1).drop("rank")
     points = members.withColumn("is_member", F.lit(True)).unionByName(
         vectors.withColumn("is_member", F.lit(False))
     )
-    points = points.withColumns({"block": F.lit(0).cast("bigint"), "closeness": F.lit(0.0)})
     for level in count():
         sizes = points.where("is_member").groupBy("block").count()
         crowded = stage(sizes.where(F.col("count") > MAX_CELL))

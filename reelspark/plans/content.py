@@ -26,7 +26,7 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse user by movie matrix, with repeated ratings averaged."""
-    return Dataset(spark, data_dir).rating_matrix.drop("rated_at")
+    return Dataset(spark, data_dir).rating_matrix
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:

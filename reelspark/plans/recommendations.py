@@ -15,10 +15,17 @@ from reelspark.warehouse.links import display_cards
 from reelspark.warehouse.store import read_warehouse
 
 
+def _ratings_of_requesters(data: Dataset) -> DataFrame:
+    """Staged, so that the whole rating table is scanned only once."""
+    return stage(serving.of_requesters(data["ratings"].drop("rated_at"), data["requests"]))
+
+
 def _for_requesters(data: Dataset) -> tuple[serving.Recommender, DataFrame]:
     """A recommender fitted to just the users who made a request, and those users' ratings."""
-    ratings = serving.of_requesters(data["ratings"], data["requests"])
-    return serving.Recommender(model.fit(ratings, data.genre_sets), ratings), ratings
+    ratings, movies = side_by_side(
+        data.spark, lambda: _ratings_of_requesters(data), lambda: data.genre_sets
+    )
+    return serving.Recommender(model.fit(ratings, movies), ratings), ratings
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +122,7 @@ def feed_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_by_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten lists by taste for actors, for the returning users who made a request."""
     data = Dataset(spark, data_dir)
-    ratings = serving.of_requesters(data["ratings"], data["requests"])
+    ratings = _ratings_of_requesters(data)
     return by_cast.recommend_by_cast(data.catalogue(through="cast_names"), ratings)
 
 

@@ -7,5 +7,6 @@ WITH debuts AS (
 )
 SELECT actor_id, actor, false AS is_new FROM actor_dim
 UNION ALL
-SELECT (SELECT count(*) FROM actor_dim) + row_number() OVER (ORDER BY first_at, actor) - 1, actor, true
+SELECT (SELECT count(*) FROM actor_dim) + row_number() OVER (ORDER BY first_at, actor) - 1,
+    actor, true
 FROM debuts ANTI JOIN actor_dim USING (actor) WHERE actor <> ''

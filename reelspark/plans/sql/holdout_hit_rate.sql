@@ -10,13 +10,15 @@ tastes AS (
 ), raters AS (SELECT movie_id, count(DISTINCT user_id) AS n FROM training GROUP BY movie_id),
 ranks AS (
     SELECT user_id, movie_id,
-        row_number() OVER (PARTITION BY user_id ORDER BY coalesce(score, 0) DESC, movie_id) AS by_score,
+        row_number() OVER (PARTITION BY user_id ORDER BY coalesce(score, 0) DESC, movie_id)
+            AS by_score,
         row_number() OVER (PARTITION BY user_id ORDER BY coalesce(n, 0) DESC, movie_id) AS by_raters
     FROM (SELECT user_id FROM held_out_pairs) CROSS JOIN (SELECT DISTINCT movie_id FROM movies)
     ANTI JOIN training USING (user_id, movie_id)
     LEFT JOIN scores USING (user_id, movie_id) LEFT JOIN raters USING (movie_id)
 ), outcomes AS (
-    SELECT user_id, unnest(['content', 'most_rated']) AS method, unnest([by_score, by_raters]) AS rank
+    SELECT user_id, unnest(['content', 'most_rated']) AS method,
+        unnest([by_score, by_raters]) AS rank
     FROM held_out_pairs LEFT JOIN ranks USING (user_id, movie_id)
 )
 SELECT method, count(user_id) AS n_users, count(*) FILTER (rank <= 10) AS n_hits,

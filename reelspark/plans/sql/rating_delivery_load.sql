@@ -1,5 +1,5 @@
 -- uses: split_lines
-WITH judged AS (
+WITH checked AS (
     SELECT delivery, line_no,
         CASE WHEN line_text = '' THEN 'blank'
             WHEN len(fields) > 4 THEN 'too_many_fields'
@@ -14,4 +14,4 @@ WITH judged AS (
 )
 SELECT delivery, line_no, status, kept[1]::BIGINT AS user_id, kept[2]::BIGINT AS movie_id,
     kept[3]::DOUBLE AS rating, kept[4]::TIMESTAMP AS rated_at
-FROM judged
+FROM checked

@@ -17,6 +17,7 @@ WITH asked AS (
     FROM asked CROSS JOIN catalogue LEFT JOIN totals USING (request_id, movie_id)
 )
 SELECT request_id,
-    row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, movie_id)::INT AS rank,
+    row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, movie_id)::INT
+        AS rank,
     movie_id, title, score
 FROM scores QUALIFY rank <= 10

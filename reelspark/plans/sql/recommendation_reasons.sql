@@ -1,6 +1,7 @@
 -- uses: recommend_known_users
 WITH favourites AS (
-    SELECT user_id, tag, first(movie_id ORDER BY round(rating, 6) DESC, movie_id) AS because_movie_id
+    SELECT user_id, tag,
+        first(movie_id ORDER BY round(rating, 6) DESC, movie_id) AS because_movie_id
     FROM rating_matrix JOIN movie_profile USING (movie_id) WHERE rating <> 0 GROUP BY user_id, tag
 )
 SELECT request_id, rank, tag, movie_id, tfidf * weight AS contribution, because_movie_id

@@ -6,8 +6,9 @@ WITH hours AS (
     FROM stream_hourly_mentions
     QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY mentions DESC, person) <= 20
         AND NOT regexp_matches(person, 'http|@|#')
-), matches AS (SELECT DISTINCT hour_start, movie_id FROM people JOIN movie_participants USING (person)),
-entries AS (
+), matches AS (
+    SELECT DISTINCT hour_start, movie_id FROM people JOIN movie_participants USING (person)
+), entries AS (
     SELECT hour_start, movie_id, 'trending' AS source FROM matches
     UNION ALL
     SELECT hour_start, movie_id, 'popular'

@@ -47,7 +47,8 @@ def recommend_by_cast(catalogue: DataFrame, ratings: DataFrame, k: int = LIST_LE
 
 def _joined_scores(terms: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
     credited = skew_join(terms, model.movie_profile(movies), "tag")
-    return credited.groupBy(*_PAIR).agg(F.sum("term").alias("score")).join(rated, _PAIR, "left_anti")
+    scores = credited.groupBy(*_PAIR).agg(F.sum("term").alias("score"))
+    return scores.join(rated, _PAIR, "left_anti")
 
 
 def _scores_with_stars(

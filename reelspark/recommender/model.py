@@ -79,16 +79,9 @@ def as_queries(users: DataFrame) -> DataFrame:
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
-    """The mean and number of the finite ratings of each user and movie, and the last time of any."""
-    return (
-        ratings.where(is_finite("rating"))
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.avg("rating").alias("rating"),
-            F.count("*").alias("n_ratings"),
-            F.max("rated_at").alias("rated_at"),
-        )
-    )
+    """The mean and the number of the finite ratings of each user and movie."""
+    pairs = ratings.where(is_finite("rating")).groupBy("user_id", "movie_id")
+    return pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("n_ratings"))
 
 
 def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:
@@ -142,7 +135,8 @@ def score(terms: str = "terms", tags: str = "tags") -> Column:
 def pair_scores(model: ContentModel, pairs: DataFrame) -> DataFrame:
     """Add the ``score`` to pairs of user and movie; movies outside the catalogue drop out."""
     with_tags = skew_join(pairs, model.movies.select("movie_id", "tags"), "movie_id")
-    return skew_join(with_tags, model.users, "user_id").select(*pairs.columns, score().alias("score"))
+    with_terms = skew_join(with_tags, model.users, "user_id")
+    return with_terms.select(*pairs.columns, score().alias("score"))
 
 
 def user_score_summary(model: ContentModel) -> DataFrame:

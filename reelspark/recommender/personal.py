@@ -36,9 +36,9 @@ def recommend_among(
     return best_unrated(index, content.users, ratings, k)
 
 
-def rater_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Every movie with its number of distinct raters and its ``place`` by that number."""
-    raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_raters"))
+def rater_counts(movies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every movie with its number of distinct user-movie ``pairs`` and its ``place`` by that."""
+    raters = pairs.groupBy("movie_id").agg(F.count("*").alias("n_raters"))
     counted = movies.select("movie_id").join(raters, "movie_id", "left").fillna(0, "n_raters")
     return number_rows(counted, [F.desc("n_raters"), "movie_id"], "place")
 
@@ -52,7 +52,7 @@ def most_rated(
     """
     no_features = F.array().cast("array<string>").alias("features")
     index = MatchIndex(counts.select(F.col("place").alias("item_id"), no_features))
-    rated = skew_join(ratings, counts, "movie_id").select("user_id", F.col("place").alias("movie_id"))
+    rated = skew_join(ratings, counts, "movie_id").withColumn("movie_id", F.col("place"))
     askers = users.withColumn("terms", F.create_map().cast("map<string, double>"))
     places = best_unrated(index, askers, rated, k).withColumnRenamed("movie_id", "place")
     return skew_join(places, counts, "place").select("user_id", "rank", "movie_id", "n_raters")

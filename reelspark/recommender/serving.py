@@ -6,7 +6,7 @@ the form's preset user costs no more than any other.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.operators.joins import skew_join
@@ -67,10 +67,9 @@ class Recommender:
         asked = requests.withColumn("query_id", F.array_join(chosen, ","))
         choices = asked.select("query_id").distinct()
         terms = F.map_filter(
-            "typical", lambda tag, _: F.array_contains(F.split("query_id", ","), tag)
+            self._typical_terms, lambda tag, _: F.array_contains(F.split("query_id", ","), tag)
         )
-        queries = choices.withColumn("typical", self._typical_terms.scalar())
-        lists = self._index.best(queries.withColumn("weights", terms), self.k)
+        lists = self._index.best(choices.withColumn("weights", terms), self.k)
         answers = skew_join(asked, lists, "query_id")
         return answers.withColumnRenamed("item_id", "movie_id").drop("query_id")
 
@@ -87,11 +86,13 @@ class Recommender:
         return skew_join(answers, self.content.movies.select("movie_id", "title"), "movie_id")
 
     @cached_property
-    def _typical_terms(self) -> DataFrame:
-        """One row with the terms of an average user for the selectable genres."""
+    def _typical_terms(self) -> Column:
+        """The terms of an average user for the twenty selectable genres, as a literal map."""
         offered = self.content.user_profile.where(F.col("tag").isin(*GENRES))
         typical = model.genre_prior(offered).join(model.genre_idf(self.content.movies), "tag")
-        return stage(typical.agg(model.tag_map(F.col("idf") * F.col("prior")).alias("terms")))
+        terms = dict(typical.select("tag", F.col("idf") * F.col("prior")).collect())
+        values = [terms.get(genre, 0.0) for genre in GENRES]
+        return F.map_from_arrays(F.lit(list(GENRES)), F.lit(values))
 
 
 def serve(

@@ -41,7 +41,8 @@ def build_model(spark: SparkSession, root: str) -> None:
     def publish_users() -> None:
         tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))
         tastes = write_table(tastes, root, "user_profile")
-        write_table(model.user_terms(ratings, tastes, model.genre_idf(movies)), root, "scores/users")
+        terms = model.user_terms(ratings, tastes, model.genre_idf(movies))
+        write_table(terms, root, "scores/users")
 
     side_by_side(
         spark,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ def build_session(app_name: str = "reelspark", settings: dict | None = None) ->
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A job generates more classes than the default cache holds, and a stream needs them again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
     }
     options = defaults | (settings or {})
@@ -24,6 +27,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Small jobs then fill the cores that large ones leave idle. The actions keep the caller's job
     group, so cancelling the caller cancels them too.
     """
+    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
         return [action.result() for action in running]

@@ -3,6 +3,8 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,10 +55,22 @@ def create_record(spark: SparkSession, path: str, record: dict) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that goes away when the application ends."""
-    folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    folder = f"{parent}/reelspark-work-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that goes away when the block ends."""
+    folder = create_temporary_folder(spark, parent)
+    system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

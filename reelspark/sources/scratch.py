@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.sources import files
 
-_work_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +36,27 @@ def stage(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors. Unlike a plain checkpoint, the
     copy is columnar and has a known size, so later steps prune its columns and Spark decides on
-    real bytes whether to broadcast it.
+    real bytes whether to broadcast it. The copy lasts until the application ends.
     """
     spark = frame.sparkSession
-    parent = shared_folder(spark)
-    if parent not in _work_folders:
-        _work_folders[parent] = files.create_temporary_folder(spark, parent, "reelspark-work-")
-    path = f"{_work_folders[parent]}/{uuid.uuid4().hex}"
+    path = f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[None]:
+    """Let what is staged within a block last only that long, so that a stream leaves nothing."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = files.create_temporary_folder(spark, parent)
+    return _application_folders[parent]

@@ -25,7 +25,8 @@ def archive_posts(
         placed = batch.withColumns(
             {"date": F.col("posted_at").cast("date"), "hour": F.hour("posted_at")}
         )
-        posts = placed.groupBy(*POST, "date", "hour").agg(F.min("collected_at").alias("collected_at"))
+        copies = placed.groupBy(*POST, "date", "hour")
+        posts = copies.agg(F.min("collected_at").alias("collected_at"))
         folders = _existing_folders(placed, root)
         if folders:
             stored = batch.sparkSession.read.schema(INPUTS["posts"]).parquet(*folders)

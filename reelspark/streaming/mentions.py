@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +57,7 @@ def close_hours(
 ) -> StreamingQuery:
     """Keep ``CLOSED_HOURS``, where posts collected after their hour's grace are counted apart.
 
-    Those posts go to ``LATE_POSTS``. A post is judged by its earliest copy, so one that was taken
+    Those posts go to ``LATE_POSTS``. A post arrives with its earliest copy, so one that was taken
     for late is moved back if a timely copy turns up in a later batch.
     """
 
@@ -78,11 +78,12 @@ def close_hours(
             F.sum(1 - F.col("is_late")).alias("mentions"),
             F.sum(F.col("is_late") - F.col("was_late")).alias("late_mentions"),
         )
+        now_late, late_before = news.where("is_late = 1"), news.where("was_late = 1")
         side_by_side(
             journal.spark,
             lambda: _add_counts(journal, CLOSED_HOURS, changes, days),
             lambda: journal.write(COUNTED_POSTS, news.where("is_late = 0")),
-            lambda: journal.write(LATE_POSTS, news.where("is_late = 1"), news.where("was_late = 1")),
+            lambda: journal.write(LATE_POSTS, now_late, keys=late_before),
         )
 
     posts = stream_input(spark, post_folder, "posts", pace.max_files)
@@ -135,9 +136,9 @@ def refresh_feeds(
             return
         covered = covered_span(journal)
         span = [min(covered + arrived), max(covered + arrived)]
-        new_hours = feed.hours_of(journal.spark, span).subtract(feed.hours_of(journal.spark, covered))
+        all_hours, old_hours = (feed.hours_of(journal.spark, ends) for ends in (span, covered))
         counts = journal.read(HOURLY_MENTIONS, days).join(changed_hours, "hour_start", "left_semi")
-        stale = changed_hours.union(new_hours).distinct()
+        stale = changed_hours.union(all_hours.subtract(old_hours)).distinct()
         catalogue = feed.FeedCatalogue.stored(journal.spark, warehouse_root)
         feeds = feed.make_feeds(stale, top_people(counts, ["hour_start"]), catalogue)
         journal.write(HOURLY_FEEDS, feeds)
@@ -173,7 +174,7 @@ def _with_names(posts: DataFrame) -> DataFrame:
     return on_topic(posts).withColumn("names", names_in(single_line("post_text")))
 
 
-def _mentions(named: DataFrame):
+def _mentions(named: DataFrame) -> GroupedData:
     """The mentions in posts, grouped by hour and person."""
     mentions = named.withColumn("person", F.explode("names"))
     return mentions.groupBy(hour_start("posted_at").alias("hour_start"), "person")

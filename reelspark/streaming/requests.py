@@ -73,7 +73,7 @@ def _answer_from_feeds(requests: DataFrame, warehouse_root: str, k: int) -> Data
         feed_hour = F.when(finished >= first, F.least(finished, last))
     timed = requests.withColumn("feed_hour", feed_hour)
 
-    lists = feeds.read(HOURLY_FEEDS).select(F.col("hour_start").alias("feed_hour"), "rank", "movie_id")
+    lists = feeds.read(HOURLY_FEEDS).selectExpr("hour_start AS feed_hour", "rank", "movie_id")
     popular = popular_movies(read_warehouse(feeds.spark, warehouse_root, "movies"))
     too_early = with_list(timed.where("feed_hour IS NULL"), popular.select("rank", "movie_id"), k)
     return skew_join(timed, lists, "feed_hour").unionByName(too_early)
@@ -98,7 +98,8 @@ def follow_requests(
         rated_days = days_of(new_ratings, "rated_at")
         in_reach = earlier.read(SEEN_REQUESTS, rated_days | {d - timedelta(1) for d in rated_days})
         raters = new_ratings.select("user_id").distinct()
-        open_requests = new_requests.unionByName(skew_join(in_reach, raters, "user_id", "left_semi"))
+        reopened = skew_join(in_reach, raters, "user_id", "left_semi")
+        open_requests = new_requests.unionByName(reopened)
 
         asked_days = days_of(open_requests, "requested_at")
         ratings = journal.read(SEEN_RATINGS, asked_days | {d + timedelta(1) for d in asked_days})

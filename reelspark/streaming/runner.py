@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.sources import files
 from reelspark.sources.journal import Journal
+from reelspark.sources.scratch import short_lived_staging
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,9 @@ def start(
     stream: DataFrame, root: str, pace: Pace, on_batch: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Start a stream that resumes from its checkpoint under ``root``."""
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", _checkpoint(root))
+    writer = stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(root))
 
 
 def start_journaled(
@@ -55,7 +56,8 @@ def start_journaled(
     def commit_batch(batch: DataFrame, number: int) -> None:
         journal = Journal(batch.sparkSession, root)
         if number > journal.notes.get("batch", -1):
-            apply(journal, batch)
+            with short_lived_staging(journal.spark):
+                apply(journal, batch)
             journal.notes["batch"] = number
             journal.commit()
 

@@ -28,7 +28,7 @@ _MOVIE = ["movie_id", "title", "average_vote"]
 
 @dataclass(frozen=True)
 class FeedCatalogue:
-    """What feeds are chosen from: ``movies``, and as ``credits`` the same with one ``person`` each."""
+    """What feeds are chosen from: ``movies``, and as ``credits`` the same once per ``person``."""
 
     movies: DataFrame
     credits: DataFrame
@@ -62,7 +62,7 @@ def movies_with_people(catalogue: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def with_list(rows: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """Repeat each row for the first ``k`` entries of one ranking, which is all that is broadcast."""
+    """Repeat each row for the first ``k`` entries of one ranking; only those are broadcast."""
     places = rows.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
     return places.join(F.broadcast(ranking.where(F.col("rank") <= k)), "rank")
 

@@ -98,8 +98,8 @@ def rising_people(mentions: DataFrame, at_least: int = 3, factor: int = 3) -> Da
 
     The window runs over hourly counts, so even the biggest star has one row per hour in it.
     """
-    day_before = Window.partitionBy("person").orderBy(hour_number("hour_start")).rangeBetween(-24, -1)
-    previous = F.coalesce(F.sum("mentions").over(day_before), F.lit(0))
+    by_hour = Window.partitionBy("person").orderBy(hour_number("hour_start"))
+    previous = F.coalesce(F.sum("mentions").over(by_hour.rangeBetween(-24, -1)), F.lit(0))
     counts = hourly_mentions(without_noise(mentions)).withColumn("previous_mentions", previous)
     now, before = F.col("mentions"), F.col("previous_mentions")
     return counts.where((now >= at_least) & (24 * now >= factor * before))
@@ -113,5 +113,6 @@ def frequent_people(mentions: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     sketch = F.expr(f"approx_top_k(person, {2 * one_in}, {10 * one_in})")
     summary = mentions.agg(sketch.alias("leaders"), F.count("*").alias("total_mentions"))
-    leaders = summary.select(F.inline("leaders").alias("person", "approx_mentions"), "total_mentions")
+    each = F.inline("leaders").alias("person", "approx_mentions")
+    leaders = summary.select(each, "total_mentions")
     return leaders.where(F.col("approx_mentions") * one_in > F.col("total_mentions"))

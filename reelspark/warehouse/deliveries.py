@@ -31,7 +31,7 @@ def _bodies(lines: DataFrame, kind: str) -> DataFrame:
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    """Give every line its file's ``header`` fields, and mark the lines below it with ``is_body``."""
+    """Give every line its file's ``header`` fields, and mark those below it with ``is_body``."""
     first_lines = lines.groupBy(*FILE).agg(F.min("line_no").alias("line_no"))
     headers = lines.join(first_lines, [*FILE, "line_no"]).select(
         *FILE,

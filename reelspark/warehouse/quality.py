@@ -58,8 +58,9 @@ def integrity_audit(
     """Count dangling ids, repeats and unusable values, in a single pass over the ratings."""
     rating = F.col("rating")
     missing = rating.isNull() | F.isnan(rating)
-    pairs = ratings.groupBy("user_id", "movie_id").agg(
+    rated = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n_rows"),
+        F.count_distinct("user_id").alias("n_pairs"),
         F.count_if(missing).alias("n_missing"),
         F.count_if(~missing & ~rating.isin(HALF_STARS)).alias("n_off_scale"),
         F.count_if(F.isnull("rated_at")).alias("n_untimed"),
@@ -69,13 +70,13 @@ def integrity_audit(
     n_rows, n_copies = F.col("n_rows"), F.col("n_copies")
     tallies = [
         _tally(
-            skew_join(pairs, ids, "movie_id", "left"),
+            rated.join(ids, "movie_id", "left"),
             n_rows,
             rating_unknown_movie=F.when(n_copies.isNull(), n_rows),
             rating_missing=F.col("n_missing"),
             rating_off_scale=F.col("n_off_scale"),
             rating_no_time=F.col("n_untimed"),
-            rating_repeated_pair=n_rows - 1,
+            rating_repeated_pair=n_rows - F.col("n_pairs"),
         ),
         _tally(ids, n_copies, movie_repeated_id=n_copies - 1),
         _tally(

@@ -20,7 +20,9 @@ CURRENT_RATINGS = Table(
     "current_ratings", f"{INPUTS['ratings']}, origin string", ("user_id", "movie_id")
 )
 ACTORS = Table("actors", "actor_id bigint, actor string, is_new boolean")
-LINKED_MOVIES = Table("linked_movies", f"movie_id bigint, {INPUTS['movie_metadata']}", ("movie_id",))
+LINKED_MOVIES = Table(
+    "linked_movies", f"movie_id bigint, {INPUTS['movie_metadata']}", ("movie_id",)
+)
 
 
 def upsert(journal: Journal, table: Table, updates: DataFrame, winner_first: list[Column]) -> None:
@@ -35,7 +37,7 @@ def upsert(journal: Journal, table: Table, updates: DataFrame, winner_first: lis
 
 
 def open_metadata(metadata: DataFrame, root: str) -> Journal:
-    """The journal with ``METADATA``. A new one starts with one row per ``meta_id`` of a full copy."""
+    """The journal with ``METADATA``. A new one starts with one of the given rows per id."""
     never = F.lit(None)
     rows = first_per_group(metadata, ["meta_id"], metadata_order(metadata)).withColumns(
         {"update_id": never.cast("bigint"), "put_at": never.cast("timestamp_ntz")}

@@ -1,7 +1,8 @@
 """Loading the CSV sources into the six stored warehouse tables."""
 
 from collections.abc import Callable, Collection
-from functools import partial
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,9 @@ TABLES = {
     "rating": INPUTS["ratings"],
 }
 
-# Chains run side by side. Within one, later tables are cheaper to make from the first one's stored
-# copy than from the sources: the ratings files, above all, are parsed only once.
-LOAD_CHAINS = (("rating", "users", "time"), ("actors", "movies"), ("tags",))
+# Chains run side by side. Users and times are made from the stored rating table, so that the large
+# ratings source is parsed only once.
+LOAD_CHAINS = (("rating", "users", "time"), ("actors",), ("movies",), ("tags",))
 
 
 def read_warehouse(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,6 +58,7 @@ class Loader:
         self._movie_limit = movie_limit
         self._strict = strict
         self._stored: dict[str, DataFrame] = {}
+        self._numbering = Lock()
 
     def load(self, name: str) -> DataFrame:
         """Replace one stored table and return it as read back."""
@@ -77,24 +79,33 @@ class Loader:
 
     def _rows(self, name: str) -> DataFrame:
         makers = {
-            "users": lambda: dimensions.user_dim(self._table("rating")),
-            "time": lambda: dimensions.time_dim(self._table("rating")),
+            "users": lambda: dimensions.user_dim(self._ratings()),
+            "time": lambda: dimensions.time_dim(self._ratings()),
             "tags": lambda: dimensions.tag_dim(self._source("tag_names")),
-            "actors": lambda: dimensions.actor_dim(self._source("movie_metadata")),
+            "actors": self._actors,
             "movies": self._movies,
             "rating": lambda: self._source("ratings"),
         }
         return makers[name]()
 
-    def _table(self, name: str) -> DataFrame:
-        return self._stored[name] if name in self._stored else self._rows(name)
+    def _ratings(self) -> DataFrame:
+        return self._stored["rating"] if "rating" in self._stored else self._source("ratings")
+
+    def _actors(self) -> DataFrame:
+        """Two tables need the actors' numbers, and whichever comes first makes them."""
+        with self._numbering:
+            return self._numbered_actors
+
+    @cached_property
+    def _numbered_actors(self) -> DataFrame:
+        return dimensions.actor_dim(self._source("movie_metadata"))
 
     def _movies(self) -> DataFrame:
         titles = movie_titles(self._source("movies"), self._movie_limit)
         catalogue, actors = side_by_side(
             self._spark,
             lambda: stage(link_metadata(titles, self._source("movie_metadata"))),
-            lambda: self._table("actors"),
+            self._actors,
         )
         return dimensions.movie_dim(catalogue, self._source("tag_names"), actors, self._strict)
 

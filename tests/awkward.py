@@ -70,11 +70,13 @@ def _ratings(rng: random.Random) -> list[tuple]:
     everything = [rating(30, movie) for movie in [*range(-2, 150), 500]]
     dislikes = [(31, movie, -1.0, None) for movie in range(12)]
     cancelling = [(32, movie, value, START) for movie in range(6) for value in (1.0, -1.0)]
-    return [*rows, *rows[:20], *nearly_everything, *everything, *dislikes, *cancelling, rating(-5, 999)]
+    odd_users = [*nearly_everything, *everything, *dislikes, *cancelling, rating(-5, 999)]
+    return [*rows, *rows[:20], *odd_users]
 
 
 def _posts(rng: random.Random) -> list[tuple]:
-    topics = ["movie", "#film", "HOLLYWOOD", "actor's", "movies", "film_x", "éfilm", "\U0001d400film"]
+    topics = ["movie", "#film", "HOLLYWOOD", "actor's"]
+    topics += ["movies", "film_x", "éfilm", "\U0001d400film"]
     before = [" ", " ", " ", " @", " #", " Mc", "\n\t", "_", " and "]
     after = [" with", ",", "\r\n", "https://x.example", "|", "\n", "2"]
 
@@ -85,9 +87,13 @@ def _posts(rng: random.Random) -> list[tuple]:
         return number, posted, posted + timedelta(minutes=rng.choice([1, 40, 70, 900])), text
 
     rows = [post(number // 2 if number < 20 else number) for number in range(260)]
-    again = [(id_, at, at + timedelta(minutes=rng.choice([0, 500])), t) for id_, at, _, t in rows[:40]]
+    again = [
+        (number, posted, posted + timedelta(minutes=rng.choice([0, 500])), text)
+        for number, posted, _, text in rows[:40]
+    ]
     quiet = START + timedelta(hours=50)
-    twins = [(900, quiet, quiet, text) for text in ("film\nAnn Lee", "film\tAnn Lee", None, None, "")]
+    variants = ["film\nAnn Lee", "film\tAnn Lee", None, None, ""]
+    twins = [(900, quiet, quiet, text) for text in variants]
     marathon = (901, quiet, quiet, "film " + "Very Long " * 3000 + "and Bo Ray")
     return [*rows, *again, *twins, marathon, (902, quiet + timedelta(hours=3), quiet, "rain")]
 
@@ -105,8 +111,9 @@ def _source_lines() -> list[tuple]:
     ratings = [
         *("userId,movieId,rating,timestamp", "1,0,4.5,2024-03-10 02:30:00", "", "77,3,2.0,"),
         *("1,0,4.5,2024-03-10 02:30:00", "2,1", "2,2,,2025-01-01 00:00:00", "31,1,1", "3,1,4,x,y"),
-        *("userId,movieId,rating,timestamp", " 1,2,3", '"1",2,3', "-1,2,3", "\u0661,2,3", "1,2,3.", ",,,"),
-        *("1234567890123456789,2,3", "1,2,NaN", "1,2,1e3", "1,2,3,2023-02-29 00:00:00", "007,2,03.50"),
+        *("userId,movieId,rating,timestamp", " 1,2,3", '"1",2,3', "-1,2,3", "\u0661,2,3"),
+        *("1,2,3.", ",,,", "007,2,03.50"),
+        *("1234567890123456789,2,3", "1,2,NaN", "1,2,1e3", "1,2,3,2023-02-29 00:00:00"),
         *("1,2,3,2024-02-29 24:00:00", "1,2,3,2024-02-29T10:00:00", "1,2,3,2024-02-29 23:59:60"),
         *("32,0,0.5,2024-03-09 00:00:00", "0,5,1.0,2001-01-01 00:00:00", "1,2,3,2024-2-9 1:00:00"),
     ]
@@ -144,8 +151,12 @@ def _pages(rng: random.Random) -> list[tuple]:
 def awkward_inputs() -> dict[str, list[tuple]]:
     rng = random.Random(5)
     updates = [(n, _moment(rng, 4), *_metadata_row(rng)) for n in range(60)]
-    debuts = [(60 + n, START, 200 - n, None, None, f"Zed {n % 2}, New {n}", *[None] * 3) for n in range(4)]
-    tags = ["drama", "comedy", "action", "war", "science fiction", "Comedy", "noir ", None, "drama", ""]
+    debuts = [
+        (60 + n, START, 200 - n, None, None, f"Zed {n % 2}, New {n}", None, None, None)
+        for n in range(4)
+    ]
+    tags = ["drama", "comedy", "action", "war", "science fiction"]
+    tags += ["Comedy", "noir ", None, "drama", ""]
     return {
         "ratings": _ratings(rng),
         "movies": _movies(rng),

@@ -42,7 +42,7 @@ def neighbour_recall(found: list[tuple], entries: list[tuple], k: int = 10) -> f
 
 def prediction_error_ratio(found: list[tuple], data_dir: str) -> float:
     """The error of the predictions over that of always guessing the training mean."""
-    held_out = {(user, movie): value for user, movie, value in expected_rows(data_dir, "held_out_pairs")}
+    held_out = {row[:2]: row[2] for row in expected_rows(data_dir, "held_out_pairs")}
     assert sorted(row[:2] for row in found) == sorted(held_out)
     assert all(abs(rating - held_out[user, movie]) < 1e-9 for user, movie, rating, _ in found)
     pairs = expected_rows(data_dir, "rating_matrix")
@@ -72,8 +72,9 @@ def against_most_rated(found: list[tuple], data_dir: str) -> tuple[float, float]
         user: [movie for movie in ranking[: 10 + len(rated[user])] if movie not in rated[user]][:10]
         for user in held_out
     }
-    hits = [sum(held_out[user] in side[user] for user in held_out) for side in (lists, baseline)]
-    shown = [len({movie for user in held_out for movie in side[user]}) for side in (lists, baseline)]
+    sides = lists, baseline
+    hits = [sum(held_out[user] in side[user] for user in held_out) for side in sides]
+    shown = [len({movie for user in held_out for movie in side[user]}) for side in sides]
     return hits[0] / hits[1], shown[0] / shown[1]
 
 
@@ -98,7 +99,8 @@ def tagging_f1(found: list[tuple], data_dir: str) -> float:
     for post, start, end, person in sorted(found):
         assert person and texts[post][start:end] == person and start >= reached[post]
         reached[post] = end
-    tested = {post: spans or [] for post, spans in read_rows(data_dir, "post_annotations") if post % 5 == 0}
+    annotations = read_rows(data_dir, "post_annotations")
+    tested = {post: spans or [] for post, spans in annotations if post % 5 == 0}
     truth = {
         (post, span["start_pos"], span["end_pos"])
         for post, spans in tested.items()
@@ -118,7 +120,8 @@ def imputation_gain(found: list[tuple], data_dir: str) -> float:
     tagged &= {row[0] for row in read_rows(data_dir, "movies")}
     training = {movie for movie in tagged if genres[movie] and movie % 5}
     counts = Counter(tag for movie in training for tag in genres[movie])
-    assert sorted(row[:2] for row in found) == sorted((m, bool(genres[m])) for m in tagged - training)
+    wanted = [(movie, bool(genres[movie])) for movie in tagged - training]
+    assert sorted(row[:2] for row in found) == sorted(wanted)
     assert all(tag in counts for _, _, tag in found)
     commonest = min(counts, key=lambda tag: (-counts[tag], tag))
     tests = [(tag, genres[movie]) for movie, is_test, tag in found if is_test]

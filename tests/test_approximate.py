@@ -1,6 +1,6 @@
 """The approximate jobs stay within their stated errors."""
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 
 import pytest
@@ -20,7 +20,8 @@ def data_dir(request) -> str:
 
 def assert_frequent(found: list[tuple], exact: Counter) -> None:
     total = exact.total()
-    assert {name for name, count in exact.items() if count > total / 1000} <= {row[0] for row in found}
+    frequent = {name for name, count in exact.items() if count > total / 1000}
+    assert frequent <= {row[0] for row in found}
     for name, estimate, reported_total in found:
         assert reported_total == total and exact[name] >= total / 2000
         assert abs(estimate - exact[name]) <= total / 2000
@@ -54,8 +55,8 @@ def test_genre_audiences(spark, data_dir):
 
 def test_taste_quantiles(spark, data_dir):
     weights = defaultdict(list)
-    for _, tag, weight, _ in sorted(expected_rows(data_dir, "user_profile"), key=lambda row: row[2]):
-        weights[tag].append(weight)
+    for _, tag, weight, _ in expected_rows(data_dir, "user_profile"):
+        insort(weights[tag], weight)
     found = rows_of(analytics.approx_taste_quantiles(spark, data_dir))
     assert len(found) == len({row[:2] for row in found}) == 5 * len(weights)
     for tag, percent, n_users, weight in found:

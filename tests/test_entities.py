@@ -1,12 +1,20 @@
-"""Finding persons with a model, and resolving mentions. All posts here are made up for the tests."""
+"""Finding persons with a model, and resolving mentions. All posts are made up for the tests."""
 
 import re
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 from reelspark.plans import trending
 from reelspark.trending.entities import python_model
-from tests.support import assert_matches_sql, assert_rows, expected_rows, rows_of, run_sql, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    expected_rows,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 MONDAY, TUESDAY = datetime(2024, 3, 4, 12), datetime(2024, 3, 5, 12)
 
@@ -20,14 +28,11 @@ MARKED_PERSONS = """
 def pattern_model():
     """Stands in for a pretrained model: two capitalised words are a person, unless a port."""
 
-    def load():
-        pattern = re.compile(r"[@#]?[A-Z][a-z]+(?: [A-Z][a-z]+)+")
-        return lambda texts: [
-            [(*hit.span(), "PLACE" if "Port" in hit[0] else "PERSON") for hit in pattern.finditer(text)]
-            for text in texts
-        ]
+    def spans(text: str) -> list[tuple]:
+        hits = re.finditer(r"[@#]?[A-Z][a-z]+(?: [A-Z][a-z]+)+", text)
+        return [(*hit.span(), "PLACE" if "Port" in hit[0] else "PERSON") for hit in hits]
 
-    return python_model(load)
+    return python_model(lambda: partial(map, spans))
 
 
 def posts_of(*texts: tuple[datetime, str | None]) -> list[tuple]:
@@ -41,7 +46,10 @@ def test_a_callers_model_sees_each_on_topic_post_once(spark, tmp_path):
         tmp_path,
         posts=posts * 2,
         movies=[(1, "A", None), (2, "B", None)],
-        movie_metadata=[(1, "A", None, "Bo Ray", None, 9, 9.0), (2, "B", None, None, "Ann Lee", 1, 1.0)],
+        movie_metadata=[
+            (1, "A", None, "Bo Ray", None, 9, 9.0),
+            (2, "B", None, None, "Ann Lee", 1, 1.0),
+        ],
     )
     found = trending.named_entities(spark, data_dir, pattern_model())
     assert_rows(found, [(0, MONDAY, 8, 15, "Ann Lee"), (0, MONDAY, 29, 36, "Ann Lee")])
@@ -50,7 +58,8 @@ def test_a_callers_model_sees_each_on_topic_post_once(spark, tmp_path):
 
 
 def test_the_default_model_takes_fewer_things_for_persons_than_capitalisation(spark, medium_dir):
-    marked = {(post, " ".join(name.split())) for post, name in run_sql(medium_dir, MARKED_PERSONS)[1]}
+    _, persons = run_sql(medium_dir, MARKED_PERSONS)
+    marked = {(post, " ".join(name.split())) for post, name in persons}
     annotated = {post for post, _ in marked}
 
     def precision(mentions: list[tuple]) -> float:
@@ -91,6 +100,6 @@ def test_mentions_resolve_by_post_then_day_then_credits(spark, tmp_path):
 def test_resolution_finds_at_least_the_exactly_spelt_names(spark, medium_dir):
     resolved = {(row[0], row[4]) for row in rows_of(trending.mention_resolution(spark, medium_dir))}
     n_resolved = Counter(person for _, person in resolved)
-    exact = Counter({row[0]: row[1] for row in expected_rows(medium_dir, "credited_people_mentions")})
+    exact = Counter(dict(row[:2] for row in expected_rows(medium_dir, "credited_people_mentions")))
     assert (exact & n_resolved).total() >= 0.95 * exact.total()
     assert n_resolved.total() > exact.total()

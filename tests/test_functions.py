@@ -31,12 +31,12 @@ def test_strip_year(check):
 
 
 def test_plain_title(check):
-    cases = {"Beta, The": "thebeta", "Owl, AN": "anowl", "Up, A ": "upa", "Été #2!": "été2", "?": ""}
-    check(text.plain_title, cases)
+    cases = {"Beta, The": "thebeta", "Owl, AN": "anowl", "Up, A ": "upa", "Été #2!": "été2"}
+    check(text.plain_title, cases | {"?": ""})
 
 
 def test_folding_ignores_how_accents_are_encoded(check):
-    check(text.folded, {"Éd Ünï": "ed uni", "Éd": "ed"})
+    check(text.folded, {"Éd Ünï": "ed uni", "E\u0301d": "ed"})
 
 
 def test_lists(check):
@@ -106,4 +106,5 @@ def test_poster_url(check):
         "",
         None,
     ]
-    check(poster_url, dict.fromkeys(with_poster, "https://movies.example/p.jpg") | dict.fromkeys(without))
+    check(poster_url, dict.fromkeys(with_poster, "https://movies.example/p.jpg"))
+    check(poster_url, dict.fromkeys(without))

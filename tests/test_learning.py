@@ -53,8 +53,8 @@ def test_held_out_ratings_change_no_prediction(spark, awkward_dir, tmp_path):
         return user, movie, rating + 1 if (user, movie) in held_out and rating else rating, time
 
     folders = awkward_dir, altered_copy(awkward_dir, tmp_path, "ratings", alter)
-    plain, altered = (learning.rating_prediction(spark, folder).drop("rating") for folder in folders)
-    assert_rows(altered, plain.collect())
+    plain, altered = (learning.rating_prediction(spark, folder) for folder in folders)
+    assert_rows(altered.drop("rating"), plain.drop("rating").collect())
 
 
 def test_collaborative_lists(spark, medium_dir, root):
@@ -83,10 +83,12 @@ def test_person_tagger(spark, medium_dir, root):
 
 def test_held_out_annotations_change_no_span(spark, small_dir, tmp_path):
     def alter(post, spans):
-        return post, spans if post % 5 else [{"start_pos": 0, "end_pos": 3, "entity_type": "PERSON"}]
+        wrong = {"start_pos": 0, "end_pos": 3, "entity_type": "PERSON"}
+        return post, spans if post % 5 else [wrong]
 
-    altered = altered_copy(small_dir, tmp_path, "post_annotations", alter)
-    assert_rows(learning.person_tagger(spark, altered), learning.person_tagger(spark, small_dir).collect())
+    folders = small_dir, altered_copy(small_dir, tmp_path, "post_annotations", alter)
+    plain, altered = (learning.person_tagger(spark, folder) for folder in folders)
+    assert_rows(altered, plain.collect())
 
 
 def test_genre_imputation(spark, medium_dir):

@@ -25,15 +25,16 @@ def limits(request, monkeypatch):
 @pytest.fixture(scope="module")
 def case():
     rng = random.Random(1)
-    items = [
-        (item, sorted(rng.sample("abcdef", rng.randrange(4))) if item % 3 else ["a"], rng.choice([1.0, 0.5]))
-        for item in rng.sample(range(-50, 900), 400)
-    ]
-    queries = [
-        (n, {feature: rng.choice([-1.0, 0.0, 0.1, 0.2, 0.3, 2.0]) for feature in rng.sample("abcdefz", n % 6)})
-        for n in range(40)
-    ]
-    excluded = [(n, item) for n in range(41) for item, *_ in rng.sample(items, [0, 5, 200, 397, 400][n % 5])]
+    items, queries, excluded = [], [], []
+    for item in rng.sample(range(-50, 900), 400):
+        features = sorted(rng.sample("abcdef", rng.randrange(4))) if item % 3 else ["a"]
+        items.append((item, features, rng.choice([1.0, 0.5])))
+    for query in range(40):
+        weights = rng.choices([-1.0, 0.0, 0.1, 0.2, 0.3, 2.0], k=query % 6)
+        queries.append((query, dict(zip(rng.sample("abcdefz", 6), weights))))
+    for query in range(41):
+        n_excluded = [0, 5, 200, 397, 400][query % 5]
+        excluded += [(query, item) for item, *_ in rng.sample(items, n_excluded)]
     return items, [*queries, (40, None)], [*excluded, *excluded[:9], (3, 12345)]
 
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,9 +86,9 @@ def test_closest_texts_miss_nothing(spark, monkeypatch, crowd):
     targets = {"".join(rng.choices(letters, k=length)) for length in [*range(1, 26)] * 2 + [90]}
     targets |= {f"theweeklyepisode{number}" for number in range(980, 1020)}
     probes = {edited(target) for target in sorted(targets) * 2}
-    distances = ((probe, target, edit_distance(probe, target)) for probe in probes for target in targets)
+    distances = ((*pair, edit_distance(*pair)) for pair in product(probes, targets))
     expected = [row for row in distances if row[2] <= (0 if row[0] in targets else 2)]
-    sides = (spark.createDataFrame([(text,) for text in side], "text string") for side in (probes, targets))
+    sides = (spark.createDataFrame(list(side), "string") for side in (probes, targets))
     assert_rows(edit_join.closest_texts(*sides), expected)
 
 

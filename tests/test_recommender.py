@@ -89,8 +89,8 @@ def test_matches_come_first_and_fillers_never_repeat_them(spark, names, matches,
     catalogue = literal_table(spark, movies, columns).selectExpr("*", "'' AS title")
     people = literal_table(spark, [(name,) for name in names], "person string")
     feed = rows_of(make_feed(people, FeedCatalogue.of(catalogue), k=3, pool=4))
-    expected = [(movie, "trending") for movie in matches] + [(movie, "popular") for movie in fillers]
-    assert [(row[1], row[-1]) for row in feed] == expected
+    assert [row[1] for row in feed] == matches + fillers
+    assert [row[-1] for row in feed] == ["trending"] * len(matches) + ["popular"] * len(fillers)
 
 
 def test_noise_is_dropped_after_the_cut(spark):
@@ -114,5 +114,6 @@ def test_cards_carry_the_poster_of_the_latest_good_page(spark, awkward_dir):
     for request, rank, _, _, movie, title, _ in expected_rows(awkward_dir, "serve_requests"):
         meta_id = meta_ids[movie]
         link = f"https://movies.example/movie/{'' if meta_id is None else meta_id}"
-        cards.append((request, rank, movie, title, link, posters.get(meta_id), bool(posters.get(meta_id))))
+        poster = posters.get(meta_id)
+        cards.append((request, rank, movie, title, link, poster, bool(poster)))
     assert_rows(recommendations.recommendation_cards(spark, awkward_dir), cards)

@@ -29,8 +29,8 @@ def test_every_value_survives_csv(spark, awkward_dir, root, name):
 
 
 def test_csv_with_and_without_quoting(spark, tmp_path):
-    lines = ["movieId,title,genres", '2,"Beta, The",drama', "3,Gamma", "", '4,"Delta",', "x,NaN,n/a"]
-    (tmp_path / "movies.csv").write_text("\r\n".join(lines))
+    lines = ['2,"Beta, The",drama', "3,Gamma", "", '4,"Delta",', "x,NaN,n/a"]
+    (tmp_path / "movies.csv").write_text("\r\n".join(["movieId,title,genres", *lines]))
     alike = [(3, "Gamma", None), (None, "NaN", "n/a")]
     quoted, unquoted = (read_source(spark, str(tmp_path), "movies", mode) for mode in (True, False))
     assert_rows(quoted, [*alike, (2, "Beta, The", "drama"), (4, "Delta", None)])
@@ -63,7 +63,8 @@ def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, root):
     writer = Journal(spark, root)
     put(writer, KEYED, (1, "old"))
     writer.commit()
-    failing = spark.range(8).selectExpr("int(id) AS id", "if(id < 7, 'new', raise_error('x')) AS value")
+    last_row_fails = "if(id < 7, 'new', raise_error('lost')) AS value"
+    failing = spark.range(8).selectExpr("int(id) AS id", last_row_fails)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         writer.overwrite(KEYED, failing)
     assert_rows(Journal(spark, root).read(KEYED), [(1, "old")])

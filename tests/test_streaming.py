@@ -71,7 +71,8 @@ def test_a_batch_counts_once_wherever_the_job_dies(spark, tmp_path, root, monkey
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Journal, "commit", die)
         streams.stream_hourly_mentions(spark, str(tmp_path), root)
-    assert_rows(Journal(spark, root).read(mentions.HOURLY_MENTIONS), [(TEN, "Ann Lee", 1 + committed)])
+    visible = Journal(spark, root).read(mentions.HOURLY_MENTIONS)
+    assert_rows(visible, [(TEN, "Ann Lee", 2 if committed else 1)])
     assert_rows(streams.stream_hourly_mentions(spark, str(tmp_path), root), [(TEN, "Ann Lee", 2)])
     assert Journal(spark, root).version == 2
 
@@ -104,14 +105,16 @@ def test_a_timely_copy_takes_a_post_off_the_late_list(spark, tmp_path, root):
     deliver(tmp_path, "posts", [post(1, 0, text, delay=71), post(2, 0, text, delay=500)])
     streams.stream_closed_hour_mentions(spark, str(tmp_path), root)
     deliver(tmp_path, "posts", [post(2, 0, text, delay=70)])
-    assert_rows(streams.stream_closed_hour_mentions(spark, str(tmp_path), root), [(TEN, "Ann Lee", 1, 1)])
-    assert_rows(Journal(spark, root).read(mentions.LATE_POSTS).select("post_id", "post_text"), [(1, text)])
+    counts = streams.stream_closed_hour_mentions(spark, str(tmp_path), root)
+    assert_rows(counts, [(TEN, "Ann Lee", 1, 1)])
+    late = Journal(spark, root).read(mentions.LATE_POSTS)
+    assert_rows(late.select("post_id", "post_text"), [(1, text)])
 
 
 def test_each_refresh_sees_the_current_catalogue(spark, tmp_path, root):
     def store_catalogue(title: str) -> None:
-        metadata = [(1, title, None, "Ann Lee", None, 1, 5.0)]
-        data_dir = write_inputs(tmp_path / title, movies=[(1, title, None)], movie_metadata=metadata)
+        movies, metadata = [(1, title, None)], [(1, title, None, "Ann Lee", None, 1, 5.0)]
+        data_dir = write_inputs(tmp_path / title, movies=movies, movie_metadata=metadata)
         Dataset(spark, data_dir).store(root, "actors", "movies")
 
     for title, minutes in (("Old", 0), ("New", 120)):
@@ -129,6 +132,7 @@ def test_a_profile_disappears_when_its_only_pair_averages_zero(spark, tmp_path,
     deliver(tmp_path, "movies", [(1, "A", None)])
     deliver(tmp_path, "movie_metadata", [(1, "A", "tv movie", *[None] * 4)])
     deliver(tmp_path, "tag_names", [])
-    for rating, expected in ((1.0, [(7, "tv movie", 1.0, 1)]), (-1.0, []), (6.0, [(7, "tv movie", 2.0, 1)])):
+    profile_after = {1.0: [(7, "tv movie", 1.0, 1)], -1.0: [], 6.0: [(7, "tv movie", 2.0, 1)]}
+    for rating, expected in profile_after.items():
         deliver(tmp_path, "ratings", [(7, 1, rating, None)])
         assert_rows(streams.stream_user_profile(spark, str(tmp_path), root), expected)

@@ -66,7 +66,8 @@ def test_a_second_build_replaces_every_table(spark, small_dir, awkward_dir, root
     for table, name in (statements | {"rating": "rating_fact"}).items():
         assert_matches_sql(read_warehouse(spark, root, table), awkward_dir, name)
     assert_matches_sql(spark.read.parquet(f"{root}/unknown_genres"), awkward_dir, "unknown_genres")
-    assert spark.read.parquet(f"{root}/movies").dtypes == read_warehouse(spark, root, "movies").dtypes
+    declared = read_warehouse(spark, root, "movies").dtypes
+    assert spark.read.parquet(f"{root}/movies").dtypes == declared
 
 
 def test_the_catalogue_can_be_capped(spark, awkward_dir, root):
@@ -79,7 +80,7 @@ def test_a_strict_build_raises_on_empty_tables(spark, empty_dir, root):
         build_warehouse(spark, export(spark, empty_dir, f"{root}/in"), root, strict=True)
 
 
-def test_a_stopped_build_resumes_with_only_the_unfinished_tasks(spark, small_dir, root, monkeypatch):
+def test_a_stopped_build_resumes_with_the_unfinished_tasks(spark, small_dir, root, monkeypatch):
     sources, load, tries = export(spark, small_dir, f"{root}/in"), Loader.load, []
 
     def unreliable_load(loader, name):
@@ -124,7 +125,7 @@ def test_running_again_changes_nothing(spark, awkward_dir, root, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir, root), awkward_dir, name)
 
 
-def test_a_delivery_load_that_stopped_before_its_commit_is_redone(spark, awkward_dir, root, monkeypatch):
+def test_a_load_that_stopped_before_its_commit_is_redone(spark, awkward_dir, root, monkeypatch):
     lines = Dataset(spark, awkward_dir)["source_lines"]
     delivered.load_ratings(lines.where("delivery = 'b'"), root)
     with monkeypatch.context() as patch:
@@ -132,12 +133,15 @@ def test_a_delivery_load_that_stopped_before_its_commit_is_redone(spark, awkward
         delivered.load_ratings(lines, root)
     result = deliveries.rating_delivery_load(spark, awkward_dir, root)
     assert_matches_sql(result, awkward_dir, "rating_delivery_load")
-    assert ("a", 9, "too_many_fields", "3,1,4,x,y") in rows_of(Journal(spark, root).read(delivered.QUARANTINE))
+    quarantine = rows_of(Journal(spark, root).read(delivered.QUARANTINE))
+    assert ("a", 9, "too_many_fields", "3,1,4,x,y") in quarantine
 
 
 def test_what_the_delivery_jobs_set_aside(spark, awkward_dir, root):
-    for name in ("delivery_quality_gate", "csv_read_quoted", "csv_read_unquoted", "request_log_load"):
-        JOBS[name](spark, awkward_dir, root)
+    deliveries.delivery_quality_gate(spark, awkward_dir, root)
+    deliveries.csv_read_quoted(spark, awkward_dir, root)
+    deliveries.csv_read_unquoted(spark, awkward_dir, root)
+    deliveries.request_log_load(spark, awkward_dir, root)
 
     def stored(name: str):
         return spark.read.parquet(f"{root}/{name}")
@@ -177,11 +181,12 @@ def test_fuzzy_matches_equal_brute_force(spark, request, folder):
         article_first = re.sub(r"(?s)\A(.*), (the|an|a)\Z", r"\2\1", (title or "").lower())
         return "".join(sign for sign in article_first if sign.isalpha() or sign.isdecimal())
 
-    offers = [(form(title), meta_id) for meta_id, title, *_ in read_rows(data_dir, "movie_metadata")]
+    metadata = read_rows(data_dir, "movie_metadata")
+    offers = [(form(title), meta_id) for meta_id, title, *_ in metadata if form(title)]
     expected = []
     for movie_id, title, linked_id, *_ in expected_rows(data_dir, "catalogue"):
         if linked_id is None and form(title):
-            distance, meta_id = min((edit_distance(form(title), text), n) for text, n in offers if text)
+            distance, meta_id = min((edit_distance(form(title), text), n) for text, n in offers)
             expected += [(movie_id, meta_id, distance)] * (distance <= 2)
     assert {row[2] for row in expected} >= {0, 1}
     assert_rows(warehouse.fuzzy_title_match(spark, data_dir), expected)
