@@ -81,7 +81,7 @@ def _totals_ahead(timeline: DataFrame) -> DataFrame:
         return frame.withColumns({"change": change, "rated_at": F.min("rated_at").over(later)})
 
     minute = [*_DAY, "minute"]
-    marks = timeline.withColumn("minute", F.timestamp_diff("MINUTE", "day", "at"))
+    marks = timeline.withColumn("minute", hour_number("at") * 60 + F.minute("at"))
     beyond = ahead(marks.groupBy(minute).agg(*_totals()), _DAY, "minute")
     beyond = beyond.toDF(*minute, "change_beyond", "rated_beyond")
     return ahead(marks, minute, "at").join(beyond, minute).withColumns(

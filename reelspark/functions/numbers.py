@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores are compared at this many decimals, so that the order of additions cannot decide a rank.
-SCORE_DECIMALS = 6
+# Scores are compared in whole millionths, so that the order of additions cannot decide a rank. The
+# trace of excess sends exact halves away from zero, where ``rint`` would send them to even.
+SCORE_SCALE = 1e6 * (1 + 1e-15)
 
 
 def is_finite(value: Column | str) -> Column:
@@ -17,8 +18,8 @@ def array_sum(values: Column | str) -> Column:
 
 
 def best_first(score: str) -> Column:
-    """Descending sort order on a score at ``SCORE_DECIMALS``.
+    """Descending sort order on a score at six decimals.
 
     ``rint`` stays in floating point, where ``round`` would build a decimal for every comparison.
     """
-    return F.rint(F.col(score) * 10**SCORE_DECIMALS).desc()
+    return F.rint(F.col(score) * SCORE_SCALE).desc()

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelspark.functions.numbers import SCORE_DECIMALS
+from reelspark.functions.numbers import SCORE_SCALE
 
 # Score matrices are worked on in pieces of about this many cells, to stay near the CPU cache.
 CHUNK_CELLS = 500_000
@@ -24,7 +24,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def comparable(scores: np.ndarray) -> np.ndarray:
     """Scores at the precision at which they are ranked."""
-    return np.rint(scores * 10**SCORE_DECIMALS)
+    return np.rint(scores * SCORE_SCALE)
 
 
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:

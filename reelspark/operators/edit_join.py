@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import skew_join, spread
 from reelspark.sources.scratch import stage
 
 MAX_EDITS = 2
@@ -84,13 +84,21 @@ def _masked(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     a, b = cut(first), cut(first + 1) + grown_1
     c, d = cut(second) + grown_1, cut(second + 1) + grown_1 + grown_2
     kept = piece(F.lit(0), a), piece(b, c), piece(d, F.col("n"))
+    # A short text has empty segments, and masking a neighbour covers whatever masking those would.
+    is_useful = (length < 2) | ((a < cut(first + 1)) & (cut(second) < cut(second + 1)))
+    # Once a key has been made, it fixes the target's length.
+    growth = grown_1 + grown_2
+    fits_key = growth == F.col("growth") if "growth" in texts.columns else F.lit(True)
     return (
-        texts.withColumn("n", F.length("rest"))
+        spread(texts, "key", "rest")
+        .withColumn("n", F.length("rest"))
         .select("*", _each_pair(growths).alias("grown_1", "grown_2"))
+        .where(fits_key & (length >= 0))
         .select("*", _each_pair(combinations(range(_SEGMENTS), 2)).alias("first", "second"))
-        .where((length >= 0) & (a <= b) & (c <= d))
+        .where(is_useful & (a <= b) & (c <= d))
         .select(
-            *texts.drop("rest", "key").columns,
+            *texts.drop("rest", "key", "growth").columns,
+            growth.alias("growth"),
             F.concat(piece(a, b), piece(c, d)).alias("rest"),
             F.xxhash64("key", length, first, second, *kept).alias("key"),
         )

@@ -28,6 +28,8 @@ def alternate(
     side take the aggregate ``update`` over their edges and neighbours' values. Returns the side
     that was updated last, with each node's ``value`` and ``degree``. ``edges`` should be staged.
     """
+    # Spark adds these filters to some steps only, which would keep it from reusing the shuffles.
+    edges = edges.where(F.isnotnull(sides[0]) & F.isnotnull(sides[1]))
     source, target = sides
     for step in range(steps):
         if step and step % STEPS_PER_STAGE == 0:
@@ -50,8 +52,9 @@ def components(edges: DataFrame) -> DataFrame:
     for seed in count():
         ends = F.array("a", "b")
         around = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        around = around.select("node", F.explode("ends").alias("near")).groupBy("node")
-        merges.append(stage(around.agg(F.min_by("near", F.xxhash64("near", F.lit(seed))))))
+        around = around.select("node", F.explode("ends").alias("near"))
+        into = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("into")
+        merges.append(stage(around.groupBy("node").agg(into)))
         for end in ("a", "b"):
             edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         edges = edges.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b")).toDF("a", "b")
@@ -61,7 +64,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     roots = edges.groupBy().applyInPandas(_finish_components, "node bigint, root bigint")
     for merge in reversed(merges):
-        traced = skew_join(merge.toDF("node", "into"), roots.toDF("into", "root"), "into", "left")
+        traced = skew_join(merge, roots.toDF("into", "root"), "into", "left")
         roots = stage(traced.select("node", F.coalesce("root", "into").alias("root")))
     return roots
 

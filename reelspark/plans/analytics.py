@@ -12,13 +12,13 @@ from reelspark.warehouse.catalogue import tag_relevance
 def genre_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, raters and mean rating per genre and month, year and all time."""
     data = Dataset(spark, data_dir)
-    return audiences.genre_time_rollup(data["ratings"], data.movie_profile)
+    return audiences.genre_time_rollup(data["ratings"], data.genre_lookup)
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct raters per genre and period, estimated from small stored monthly sketches."""
     data, root = Dataset(spark, data_dir), output_root(spark, root)
-    sketches = audiences.store_audience_sketches(data["ratings"], data.movie_profile, root)
+    sketches = audiences.store_audience_sketches(data["ratings"], data.genre_lookup, root)
     return audiences.estimate_audiences(sketches)
 
 

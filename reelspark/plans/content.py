@@ -77,7 +77,7 @@ def user_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_profile_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply rating deliveries to the stored profiles; gives touched users' old and new weights."""
     data = Dataset(spark, data_dir)
-    genres = stage(data.movie_profile)
+    genres = data.genre_lookup
     journal = open_journal(
         spark,
         output_root(spark, root),

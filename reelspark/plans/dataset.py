@@ -14,7 +14,7 @@ from reelspark.warehouse.store import Loader
 
 
 class Dataset:
-    """``dataset["ratings"]`` reads an input; the properties are lazy plans over the inputs."""
+    """``dataset["ratings"]`` reads an input; the properties are derived when first used."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -44,6 +44,11 @@ class Dataset:
     def movie_profile(self) -> DataFrame:
         return catalogue.movie_genres(self.catalogue(through="genres"), self["tag_names"])
 
+    @cached_property
+    def genre_lookup(self) -> DataFrame:
+        """``movie_profile`` staged, so that Spark knows its size before it shuffles any rating."""
+        return stage(self.movie_profile)
+
     @cached_property
     def genre_sets(self) -> DataFrame:
         """Staged, because every job that uses it does so several times."""
@@ -59,7 +64,7 @@ class Dataset:
 
     @cached_property
     def user_profile(self) -> DataFrame:
-        return model.user_profile(self.rating_matrix, self.movie_profile)
+        return model.user_profile(self.rating_matrix, self.genre_lookup)
 
     @cached_property
     def content_model(self) -> model.ContentModel:

@@ -148,8 +148,8 @@ def _pages(rng: random.Random) -> list[tuple]:
     ]
 
 
-def awkward_inputs() -> dict[str, list[tuple]]:
-    rng = random.Random(5)
+def awkward_inputs(seed: int = 5) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     updates = [(n, _moment(rng, 4), *_metadata_row(rng)) for n in range(60)]
     debuts = [
         (60 + n, START, 200 - n, None, None, f"Zed {n % 2}, New {n}", None, None, None)

@@ -100,6 +100,14 @@ def test_a_running_archive_files_posts_by_hour(spark, tmp_path, root):
     assert_rows(archive.read_archive(spark, root).select("post_id"), [(1,), (2,), (3,)])
 
 
+def test_task_output_of_a_killed_write_does_not_enter_the_archive(spark, tmp_path, root):
+    rows = [post(1, 5, "rain")]
+    left_behind = "posts/_temporary/0/task_1_0001_m_000007/date=2024-03-01/hour=10/part.parquet"
+    write_input(Path(root, left_behind), "posts", rows)
+    archive.archive_posts(spark, deliver(tmp_path, "posts", rows), root).awaitTermination()
+    assert archive.read_archive(spark, root).count() == 1
+
+
 def test_a_timely_copy_takes_a_post_off_the_late_list(spark, tmp_path, root):
     text = "film by Ann Lee"
     deliver(tmp_path, "posts", [post(1, 0, text, delay=71), post(2, 0, text, delay=500)])
