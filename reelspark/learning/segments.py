@@ -23,7 +23,8 @@ def taste_clusters(tastes: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     weights = (F.sum(F.when(F.col("tag") == tag, F.col("weight")).otherwise(0.0)) for tag in genres)
     points = stage(gather(tastes, ["user_id"], F.array(*weights).alias("point")))
     points = points.withColumn("features", array_to_vector("point"))
-    kmeans = KMeans(k=k, seed=seed, maxIter=20, tol=0.02, predictionCol="cluster_id")
+    # The block solver fails when there are fewer than k distinct points.
+    kmeans = KMeans(k=k, seed=seed, maxIter=20, tol=0.02, solver="row", predictionCol="cluster_id")
     assigned = kmeans.fit(points).transform(points)
 
     axes = range(len(genres))

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelspark.learning import biases, collaborative, tagger
+from reelspark.learning import biases, collaborative, segments, tagger
 from reelspark.plans import learning
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.tables import literal_table
@@ -71,6 +71,14 @@ def test_taste_clusters(spark, medium_dir):
     assert n_clusters == 10 and settled >= 0.95 and spread_left <= 0.72
 
 
+def test_fewer_distinct_tastes_than_clusters(spark):
+    rows = [(user, tag, 1.0 + user % 2) for user in range(6) for tag in ("war", "drama")]
+    tastes = literal_table(spark, rows, "user_id bigint, tag string, weight double")
+    found = rows_of(segments.taste_clusters(tastes))
+    assert [distance for _, _, distance in found] == [0.0] * 6
+    assert len({cluster for _, cluster, _ in found}) == 2
+
+
 def test_person_tagger(spark, medium_dir, root):
     found = rows_of(learning.person_tagger(spark, medium_dir, root))
     assert measures.tagging_f1(found, medium_dir) >= 0.8
