@@ -24,8 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+        summaries = (f"{name:31}{job.__doc__.splitlines()[0]}\n" for name, job in JOBS.items())
+        print("".join(summaries), end="")
         return
 
     job = JOBS[options.job]

@@ -83,6 +83,7 @@ def user_profile_refresh(spark: SparkSession, data_dir: str, root: str | None =
         output_root(spark, root),
         lambda new: incremental.add_ratings(new, data["ratings"], genres),
     )
-    changes = incremental.apply_deliveries(journal, data["source_lines"], genres)
+    touched = incremental.add_deliveries(journal, data["source_lines"], genres)
+    changes = incremental.pending_changes(journal, incremental.PROFILES, touched, "tag", "weight")
     journal.commit()
     return changes

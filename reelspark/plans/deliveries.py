@@ -7,7 +7,7 @@ from reelspark.plans.dataset import Dataset
 from reelspark.sources.journal import open_journal
 from reelspark.sources.scratch import output_root
 from reelspark.sources.tables import write_table
-from reelspark.warehouse import deliveries, refresh
+from reelspark.warehouse import deliveries, refresh, store
 
 
 def csv_read_unquoted(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -19,7 +19,8 @@ def csv_read_unquoted(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def csv_read_quoted(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Delivered metadata as typed rows; stores the lines that are not valid quoted CSV."""
-    records, skipped = deliveries.read_metadata(Dataset(spark, data_dir)["source_lines"])
+    lines = Dataset(spark, data_dir)["source_lines"]
+    records, skipped = deliveries.read_quoted(lines, "movie_metadata")
     write_table(skipped, output_root(spark, root), "skipped_lines")
     return records
 
@@ -34,7 +35,22 @@ def request_log_load(spark: SparkSession, data_dir: str, root: str | None = None
 def delivery_quality_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Release only the deliveries that have records in all four sources, and report on each."""
     lines = Dataset(spark, data_dir)["source_lines"]
-    return deliveries.release_deliveries(lines, output_root(spark, root))
+    report, _ = deliveries.release_deliveries(lines, output_root(spark, root))
+    return report
+
+
+def warehouse_with_deliveries(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Build and check the warehouse from its sources plus all deliveries that pass the gate."""
+    data, root = Dataset(spark, data_dir), output_root(spark, root)
+    _, released = deliveries.release_deliveries(data["source_lines"], root)
+
+    def extended(source: str) -> DataFrame:
+        return data[source].unionByName(deliveries.additions_to(source, released))
+
+    store.Loader(spark, extended, root).load_all()
+    return store.check_tables(spark, root, list(store.TABLES))
 
 
 def rating_delivery_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans.dataset import Dataset
 from reelspark.plans.trending import movies_with_trending_people
-from reelspark.recommender import by_cast, evaluation, model, personal, serving
+from reelspark.recommender import by_cast, evaluation, incremental, model, personal, serving
 from reelspark.recommender.store import build_model
 from reelspark.session import side_by_side
+from reelspark.sources.journal import Journal, open_journal
 from reelspark.sources.scratch import output_root, stage
 from reelspark.sources.tables import write_table
 from reelspark.trending.feed import FEED_LENGTH, FeedCatalogue, make_feed, publish_feed
@@ -87,6 +88,25 @@ def recommend_all_users(spark: SparkSession, data_dir: str, root: str | None = N
     return write_table(lists, output_root(spark, root), "recommendations")
 
 
+def recommendation_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Remake the stored lists of the users in rating deliveries; gives the places that changed."""
+    data = Dataset(spark, data_dir)
+    movies, genres = data.genre_sets, model.movie_profile(data.genre_sets)
+
+    def seed(new: Journal) -> None:
+        everybody = incremental.add_ratings(new, data["ratings"], genres)
+        incremental.refresh_lists(new, everybody, movies)
+
+    journal = open_journal(spark, output_root(spark, root), seed)
+    touched = incremental.add_deliveries(journal, data["source_lines"], genres)
+    incremental.refresh_lists(journal, touched, movies)
+    places = incremental.pending_changes(journal, incremental.LISTS, touched, "rank", "movie_id")
+    journal.commit()
+    return places.where("old_movie_id IS DISTINCT FROM new_movie_id")
+
+
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each genre adds to a returning user's recommendation, and the movie to thank for it."""
     data = Dataset(spark, data_dir)

@@ -9,21 +9,18 @@ a ``MatchIndex``. The result is the same as that of scoring every pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.numbers import best_first
 from reelspark.functions.text import actor_names
 from reelspark.operators.joins import skew_join
 from reelspark.operators.match_index import MatchIndex
-from reelspark.operators.ranking import top_per_group
 from reelspark.recommender import model
-from reelspark.recommender.personal import LIST_LENGTH, best_unrated
+from reelspark.recommender.model import PAIR
+from reelspark.recommender.personal import LIST_LENGTH, best_unrated, sum_unrated, top_lists
 from reelspark.sources.scratch import stage
 
 # Up to MAX_STARS of the actors with more than STAR_MOVIES movies take the indexed way.
 STAR_MOVIES = 250
 MAX_STARS = 256
 
-_PAIR = ["user_id", "movie_id"]
-
 
 def recommend_by_cast(catalogue: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``k`` best unrated movies among those with an actor of a movie they rated."""
@@ -33,22 +30,18 @@ def recommend_by_cast(catalogue: DataFrame, ratings: DataFrame, k: int = LIST_LE
     tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))
     term = (F.col("idf") * F.col("weight")).alias("term")
     terms = skew_join(tastes, idf.drop("n_movies"), "tag").select("user_id", "tag", term)
-    rated = ratings.select(*_PAIR).distinct()
+    rated = ratings.select(*PAIR).distinct()
 
     prolific = idf.where(F.col("n_movies") > STAR_MOVIES).orderBy(F.desc("n_movies"), "tag")
     stars = [row.tag for row in prolific.take(MAX_STARS)]
     if stars:
-        scores = _scores_with_stars(stage(terms), movies, stars, rated, k)
-    else:
-        scores = _joined_scores(terms, movies, rated)
-    best = top_per_group(scores, ["user_id"], [best_first("score"), "movie_id"], k)
-    return best.select("user_id", "rank", "movie_id", "score")
+        return top_lists(_scores_with_stars(stage(terms), movies, stars, rated, k), k)
+    return top_lists(_joined_scores(terms, movies, rated), k)
 
 
 def _joined_scores(terms: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
     credited = skew_join(terms, model.movie_profile(movies), "tag")
-    scores = credited.groupBy(*_PAIR).agg(F.sum("term").alias("score"))
-    return scores.join(rated, _PAIR, "left_anti")
+    return sum_unrated(credited.withColumnRenamed("term", "vote"), rated)
 
 
 def _scores_with_stars(
@@ -61,14 +54,14 @@ def _scores_with_stars(
 
     joined = _joined_scores(terms.where(~is_star), movies, rated)
     joined = skew_join(skew_join(joined, starring, "movie_id", "left"), fans, "user_id", "left")
-    complete = joined.select(*_PAIR, (F.col("score") + model.score()).alias("score"))
+    complete = joined.select(*PAIR, (F.col("score") + model.score()).alias("score"))
 
     # The index sees only the stars' share of a score, which must not be more than the whole. So it
     # skips the movies with a disliked lesser actor; the join has scored those in full.
     disliked = terms.where(~is_star & (F.col("term") < 0))
-    lowered = skew_join(disliked, model.movie_profile(movies), "tag").select(*_PAIR)
+    lowered = skew_join(disliked, model.movie_profile(movies), "tag").select(*PAIR)
     index = MatchIndex(model.as_items(starring))
     by_stars = best_unrated(index, fans, rated.unionByName(lowered), k, min_overlap=1)
 
-    shortlist = top_per_group(complete, ["user_id"], [best_first("score"), "movie_id"], k)
-    return shortlist.unionByName(by_stars).groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    shortlist = top_lists(complete, k).unionByName(by_stars)
+    return shortlist.groupBy(*PAIR).agg(F.max("score").alias("score"))

@@ -1,4 +1,4 @@
-"""Stored user profiles that follow new ratings without a rebuild.
+"""Stored profiles and lists that follow new ratings without a rebuild.
 
 A profile is a mean of means, so it cannot be patched from its old value. What can be added up is
 the sum and count of each user and movie. Those are appended, and the profiles of the users they
@@ -10,42 +10,62 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
 from reelspark.operators.joins import skew_join
-from reelspark.recommender.model import user_profile
+from reelspark.recommender import model, personal
 from reelspark.sources.journal import Journal, Table
+from reelspark.sources.scratch import stage
 from reelspark.warehouse.deliveries import DELIVERIES, accepted, new_rating_lines
+from reelspark.warehouse.dimensions import user_dim
 
 RATING_SUMS = Table("rating_sums", "user_id bigint, movie_id bigint, total double, n bigint")
 PROFILES = Table(
     "profiles", "user_id bigint, tag string, weight double, n_movies bigint", key=("user_id",)
 )
+LISTS = Table("lists", "user_id bigint, rank int, movie_id bigint, score double", key=("user_id",))
+
+
+def _of_users(journal: Journal, table: Table, users: DataFrame) -> DataFrame:
+    return skew_join(journal.read(table), users, "user_id", "left_semi")
 
 
 def add_ratings(journal: Journal, ratings: DataFrame, movie_profile: DataFrame) -> DataFrame:
-    """Take in more ratings. Returns the new profiles of the users whom they touch."""
+    """Take in more ratings and replace the profiles of their users. Returns those users."""
     usable = F.when(is_finite("rating"), F.col("rating"))
-    sums = ratings.groupBy("user_id", "movie_id").agg(
-        F.sum(usable).alias("total"), F.count(usable).alias("n")
-    )
+    sums = ratings.groupBy(model.PAIR).agg(F.sum(usable).alias("total"), F.count(usable).alias("n"))
     is_first = not journal.has(RATING_SUMS)
     sums = journal.write(RATING_SUMS, sums)
-    touched = sums.select("user_id").distinct()
+    # Staged, so that a small batch is seen to be small before the stored sums are shuffled for it.
+    touched = stage(user_dim(sums))
     if not is_first:
-        sums = (
-            skew_join(journal.read(RATING_SUMS), touched, "user_id", "left_semi")
-            .groupBy("user_id", "movie_id")
-            .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-        )
+        by_pair = _of_users(journal, RATING_SUMS, touched).groupBy(model.PAIR)
+        sums = by_pair.agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     matrix = sums.withColumn("rating", F.try_divide("total", "n"))
-    return journal.write(PROFILES, user_profile(matrix, movie_profile), keys=touched)
+    journal.write(PROFILES, model.user_profile(matrix, movie_profile), keys=touched)
+    return touched
 
 
-def apply_deliveries(journal: Journal, lines: DataFrame, movie_profile: DataFrame) -> DataFrame:
-    """Take in the deliveries not applied before. Returns their users' old and new weights."""
+def add_deliveries(journal: Journal, lines: DataFrame, movie_profile: DataFrame) -> DataFrame:
+    """``add_ratings`` for the good lines of the deliveries that were not applied before."""
     fresh = new_rating_lines(lines, journal)
-    touched = accepted(fresh).select("user_id").distinct()
-    before = journal.read(PROFILES).join(touched, "user_id", "left_semi")
-    after = add_ratings(journal, accepted(fresh), movie_profile)
     journal.write(DELIVERIES, fresh.select("delivery").distinct())
-    old = before.select("user_id", "tag", F.col("weight").alias("old_weight"))
-    new = after.select("user_id", "tag", F.col("weight").alias("new_weight"))
-    return old.join(new, ["user_id", "tag"], "full")
+    return add_ratings(journal, accepted(fresh), movie_profile)
+
+
+def refresh_lists(journal: Journal, users: DataFrame, movies: DataFrame) -> None:
+    """Replace some users' stored top lists. Nobody else's depends on their ratings."""
+    tastes = _of_users(journal, PROFILES, users)
+    terms = model.user_terms(users, tastes, model.genre_idf(movies))
+    content = model.ContentModel(movies, terms, tastes)
+    lists = personal.recommend(content, _of_users(journal, RATING_SUMS, users))
+    journal.write(LISTS, lists, keys=users)
+
+
+def pending_changes(
+    journal: Journal, table: Table, users: DataFrame, by: str, value: str
+) -> DataFrame:
+    """Per user and ``by``: the committed ``old_<value>`` beside the uncommitted ``new_<value>``."""
+    states = {"old": Journal(journal.spark, journal.root), "new": journal}
+    old, new = (
+        _of_users(state, table, users).select("user_id", by, F.col(value).alias(f"{age}_{value}"))
+        for age, state in states.items()
+    )
+    return old.join(new, ["user_id", by], "full")

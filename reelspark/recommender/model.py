@@ -14,6 +14,8 @@ from reelspark.operators.joins import gather, skew_join
 from reelspark.operators.match_index import score_summary
 from reelspark.warehouse.dimensions import user_dim
 
+PAIR = ["user_id", "movie_id"]
+
 # The genres that the request form offers.
 GENRES = (
     "animation",

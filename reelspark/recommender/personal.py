@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.numbers import best_first
+from reelspark.functions.numbers import best_first, is_finite
 from reelspark.operators.joins import each_bucket, skew_join
 from reelspark.operators.match_index import MatchIndex
 from reelspark.operators.ranking import first_per_group, number_rows, top_per_group
 from reelspark.recommender import model
-from reelspark.recommender.model import ContentModel
+from reelspark.recommender.model import PAIR, ContentModel
 
 LIST_LENGTH = 10
 
@@ -23,6 +23,21 @@ def best_unrated(
     return found.withColumnsRenamed({generic: own for own, generic in names.items()})
 
 
+def sum_unrated(votes: DataFrame, rated: DataFrame) -> DataFrame:
+    """Add up each ``vote`` into a ``score`` per user and movie, except for the ``rated`` pairs.
+
+    Those enter the sum as a veto, which spares the many candidates the sort of an anti join.
+    """
+    vetoes = rated.select(*PAIR, F.lit(float("-inf")).alias("vote"))
+    ballots = votes.select(*PAIR, "vote").union(vetoes)
+    return ballots.groupBy(*PAIR).agg(F.sum("vote").alias("score")).where(is_finite("score"))
+
+
+def top_lists(scores: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(scores, ["user_id"], [best_first("score"), "movie_id"], k)
+    return best.select("user_id", "rank", "movie_id", "score")
+
+
 def recommend(content: ContentModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` best unrated movies for every user of the model; ties go to the lowest id."""
     return best_unrated(MatchIndex(model.as_items(content.movies)), content.users, ratings, k)

@@ -6,6 +6,7 @@ spreads over the cluster like many small ones.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelspark.functions import csv_lines
 from reelspark.operators.joins import skew_join
@@ -18,8 +19,14 @@ from reelspark.sources.tables import write_table
 FILE = ["delivery", "file_kind"]
 LINE = ["delivery", "line_no"]
 
-# The files that a delivery needs in order to feed the warehouse.
-REQUIRED_KINDS = ["rating", "movie", "metadata", "tag"]
+# The kind of file that adds to each warehouse source. A delivery needs all of them.
+KIND_OF_SOURCE = {
+    "ratings": "rating",
+    "movies": "movie",
+    "movie_metadata": "metadata",
+    "tag_names": "tag",
+}
+REQUIRED_KINDS = list(KIND_OF_SOURCE.values())
 
 DELIVERED_RATINGS = Table("rating", f"delivery string, line_no bigint, {INPUTS['ratings']}")
 QUARANTINE = Table("quarantine", "delivery string, line_no bigint, status string, line_text string")
@@ -70,10 +77,10 @@ def read_unquoted(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return fields, skipped
 
 
-def read_metadata(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Read metadata files as quoted CSV. Returns the typed rows and the skipped lines."""
-    values = csv_lines.typed_fields("fields", INPUTS["movie_metadata"])
-    bodies, is_record = _bodies(lines, "metadata"), _is_quoted_record(len(values))
+def read_quoted(lines: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:
+    """Read one source's files as quoted CSV. Returns the typed rows and the skipped lines."""
+    values = csv_lines.typed_fields("fields", INPUTS[source])
+    bodies, is_record = _bodies(lines, KIND_OF_SOURCE[source]), _is_quoted_record(len(values))
     records = bodies.where(is_record).withColumn("fields", csv_lines.quoted_fields("line_text"))
     return records.select(*LINE, *values), bodies.where(~is_record).select(*LINE, "line_text")
 
@@ -121,6 +128,13 @@ def accepted(rating_lines: DataFrame) -> DataFrame:
     return rating_lines.where(F.col("status") == "loaded")
 
 
+def additions_to(source: str, lines: DataFrame) -> DataFrame:
+    """The delivered rows that a warehouse source can take: good ratings, or rows with an id."""
+    columns = StructType.fromDDL(INPUTS[source]).names
+    rows = accepted(read_ratings(lines)) if source == "ratings" else read_quoted(lines, source)[0]
+    return rows.select(columns).where(F.isnotnull(columns[0]))
+
+
 def load_ratings(lines: DataFrame, root: str) -> Journal:
     """Append the good rating lines of new deliveries and quarantine the others.
 
@@ -158,9 +172,9 @@ def gate_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def release_deliveries(lines: DataFrame, root: str) -> DataFrame:
-    """Store the ``gate_report`` and publish the lines of the deliveries that it releases."""
+def release_deliveries(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store and return the ``gate_report`` and the lines of the deliveries that it releases."""
     report = write_table(gate_report(lines), root, "gate_report")
     released = report.where("released").select("delivery").distinct()
-    write_table(skew_join(lines, released, "delivery", "left_semi"), root, "released_lines")
-    return report
+    published = skew_join(lines, released, "delivery", "left_semi")
+    return report, write_table(published, root, "released_lines")

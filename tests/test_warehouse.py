@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from reelspark.plans import content, deliveries, resumable, warehouse
+from reelspark.plans import content, deliveries, recommendations, resumable, warehouse
 from reelspark.plans.dataset import Dataset
 from reelspark.plans.registry import JOBS
 from reelspark.recommender import model
-from reelspark.recommender.incremental import PROFILES
+from reelspark.recommender.incremental import LISTS, PROFILES
 from reelspark.recommender.store import read_model_table
 from reelspark.sources.csv_files import write_source
 from reelspark.sources.journal import Journal
@@ -19,6 +19,7 @@ from reelspark.warehouse.catalogue import link_metadata
 from reelspark.warehouse.quality import QualityError
 from reelspark.warehouse.refresh import LINKED_MOVIES
 from reelspark.warehouse.store import SOURCES, Loader, build_warehouse, read_warehouse
+from tests.awkward import awkward_inputs
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -173,6 +174,37 @@ def test_refreshed_profiles_equal_a_rebuild_and_count_a_delivery_once(spark, awk
     assert_rows(Journal(spark, root).read(PROFILES), rebuilt.collect())
 
 
+def test_refreshed_lists_equal_a_rebuild(spark, awkward_dir, tmp_path, root):
+    inputs, lines = awkward_inputs(), expected_rows(awkward_dir, "rating_delivery_load")
+    inputs["ratings"] += [line[3:] for line in lines if line[2] == "loaded"]
+    rebuilt_dir = write_inputs(tmp_path / "all", **inputs)
+    old, new = (
+        {row[:2]: row[2] for row in expected_rows(folder, "recommend_all_users")}
+        for folder in (awkward_dir, rebuilt_dir)
+    )
+    places = [(*place, old.get(place), new.get(place)) for place in old | new]
+    changed = [place for place in places if place[2] != place[3]]
+    assert changed
+    assert_rows(recommendations.recommendation_refresh(spark, awkward_dir, root), changed)
+    assert_rows(recommendations.recommendation_refresh(spark, awkward_dir, root), [])
+    assert_matches_sql(Journal(spark, root).read(LISTS), rebuilt_dir, "recommend_all_users")
+
+
+def test_only_released_deliveries_enter_the_warehouse(spark, awkward_dir, tmp_path, root):
+    inputs, lines = awkward_inputs(), expected_rows(awkward_dir, "rating_delivery_load")
+    records = expected_rows(awkward_dir, "csv_read_quoted")
+    inputs["ratings"] += [line[3:] for line in lines if line[0] == "a" and line[2] == "loaded"]
+    inputs["movie_metadata"] += [record[2:] for record in records if record[2] is not None]
+    inputs["movies"] += [(1, "Beta, The (1996)", "drama"), (2, "Gamma", None)]
+    inputs["tag_names"] += [(1, "NaN")]
+    rebuilt_dir = write_inputs(tmp_path / "all", **inputs)
+    report = deliveries.warehouse_with_deliveries(spark, awkward_dir, root)
+    assert_matches_sql(report, rebuilt_dir, "warehouse_build")
+    assert_matches_sql(read_warehouse(spark, root, "rating"), rebuilt_dir, "rating_fact")
+    linked = read_warehouse(spark, root, "movies").select("movie_id", "title", "meta_id")
+    assert_rows(linked, [row[:3] for row in expected_rows(rebuilt_dir, "catalogue")])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_fuzzy_matches_equal_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
