@@ -1,6 +1,7 @@
 """Addresses on the metadata site, and the poster image in its pages."""
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -28,6 +29,7 @@ class _PosterFinder(HTMLParser):
         super().__init__()
         self.image: dict | None = None
         self._open: list[str] = []
+        self._n_open = Counter()
         self._holder_depth: int | None = None
 
     def handle_starttag(self, tag, attrs):
@@ -39,13 +41,15 @@ class _PosterFinder(HTMLParser):
             if self._holder_depth is None and _POSTER_CLASSES.issubset(classes):
                 self._holder_depth = len(self._open)
             self._open.append(tag)
+            self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        if tag in self._open:
-            while self._open.pop() != tag:
-                pass
-            if self._holder_depth is not None and len(self._open) <= self._holder_depth:
-                self._holder_depth = None
+        closed = None
+        while self._n_open[tag] and closed != tag:
+            closed = self._open.pop()
+            self._n_open[closed] -= 1
+        if self._holder_depth is not None and len(self._open) <= self._holder_depth:
+            self._holder_depth = None
 
 
 def _poster_path(html: str) -> str | None:

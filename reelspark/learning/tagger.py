@@ -21,7 +21,7 @@ _HASHED_FEATURES = 2**15
 
 # A link, a word (up to a link that is glued to it) or any other character, with the space before.
 _SPACE = r"[\s\p{Z}]"
-_TOKEN = rf"(?s){_SPACE}*+(https?://\S++|(?:(?!https?://)[\p{{L}}\p{{M}}\p{{Nd}}_])++|.)"
+_TOKEN = rf"(?s)\G{_SPACE}*+(https?://\S++|(?:(?!https?://)[\p{{L}}\p{{M}}\p{{Nd}}_])++|.)"
 
 # A token's shape is the first of these patterns that it starts with, or else the token itself.
 _SHAPES = {
@@ -54,7 +54,7 @@ class Tagger:
 
     def __call__(self, texts: DataFrame) -> DataFrame:
         """The entities in (``text_id``, ``text``) rows, with their positions in code points."""
-        tokens = _with_features(_tokens(texts.select("text_id", "text")))
+        tokens = _with_features(_tokens(texts))
         inside = self.model.transform(tokens).where(F.col("prediction") > 0)
         label = F.col("prediction").cast("int") - 1
         entity_type = F.get(F.lit(list(self.types)), F.shiftright(label, 1))
@@ -86,24 +86,10 @@ def train(
     texts: DataFrame, annotations: DataFrame, types: tuple[str, ...] = ENTITY_TYPES
 ) -> Tagger:
     """Learn from the texts whose id has marked ``spans``. Malformed spans are ignored."""
-
-    def is_usable(span: Column) -> Column:
-        in_text = (span["start_pos"] >= 0) & (span["end_pos"] <= F.length("text"))
-        return in_text & span["entity_type"].isin(*types)
-
-    def covers(span: Column) -> Column:
-        return (span["start_pos"] <= F.col("start_pos")) & (F.col("end_pos") <= span["end_pos"])
-
-    marked = texts.join(annotations.withColumnRenamed("post_id", "text_id"), "text_id")
-    tokens = _tokens(marked.withColumn("spans", F.filter("spans", is_usable)))
-    tokens = tokens.withColumn("span", F.get(F.filter("spans", covers), 0))
-    type_no = F.array_position(F.lit(list(types)), F.col("span.entity_type"))
-    label = 2 * type_no - (F.col("span.start_pos") == F.col("start_pos")).cast("int")
-    examples = tokens.select("clues", F.coalesce(label, F.lit(0)).alias("label"))
-
     # With one blank example, no annotations give a model that finds nothing instead of an error.
     blank = literal_table(texts.sparkSession, [([], 0)], "clues array<int>, label bigint")
-    examples = stage(examples.union(blank).groupBy("clues", "label").count())
+    examples = _examples(texts, annotations, types).union(blank)
+    examples = stage(examples.groupBy("clues", "label").count())
     # Standardising would lift the penalty from rare clues, which would then memorise missed spans.
     regression = LogisticRegression(
         family="multinomial",
@@ -116,6 +102,24 @@ def train(
     return Tagger(regression.fit(_with_features(examples)), types)
 
 
+def _examples(texts: DataFrame, annotations: DataFrame, types: tuple[str, ...]) -> DataFrame:
+    """The ``clues`` and the class ``label`` of every token of the annotated texts."""
+    marked = texts.join(annotations.withColumnRenamed("post_id", "text_id"), "text_id")
+    spans = (
+        marked.select("text_id", F.length("text").alias("n_chars"), "spans")
+        .select("text_id", "n_chars", F.explode("spans").alias("span"))
+        .where(F.col("span.entity_type").isin(*types) & (F.col("span.end_pos") <= F.col("n_chars")))
+        .groupBy("text_id", "span.start_pos")
+        .agg(F.max("span").alias("span"))
+    )
+    last_begun = F.last("span", ignorenulls=True).over(Window.partitionBy("text_id").orderBy("n"))
+    tokens = _tokens(marked).join(spans, ["text_id", "start_pos"], "left")
+    type_no = F.array_position(F.lit(list(types)), F.col("span.entity_type"))
+    begins = (F.col("span.start_pos") == F.col("start_pos")).cast("int")
+    label = F.when(F.col("end_pos") <= F.col("span.end_pos"), 2 * type_no - begins).otherwise(0)
+    return tokens.withColumn("span", last_begun).select("clues", label.alias("label"))
+
+
 def _tokens(texts: DataFrame) -> DataFrame:
     """One row per token with its positions and ``clues``, the hashes of what is known about it."""
     found = F.arrays_zip(
@@ -123,7 +127,7 @@ def _tokens(texts: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(_TOKEN), 1).alias("token"),
     )
     # Whole texts are cheaper to shuffle than the tokens that the window below would move.
-    tokens = spread(texts, "text_id").select("*", F.posexplode(found).alias("n", "found"))
+    tokens = spread(texts, "text_id").select("text_id", F.posexplode(found).alias("n", "found"))
     tokens = tokens.select("*", "found.*")
     fits = [F.col("token").rlike(rf"\A{start}") for start in _SHAPES.values()]
     shape = F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits)), F.hash("token"))

@@ -1,6 +1,7 @@
 """Mention counts by hour, and the rankings and feeds that follow them as posts arrive."""
 
 from datetime import date, datetime, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.functions.text import single_line
 from reelspark.functions.times import add_hours, hour_start
+from reelspark.operators.joins import skew_join
 from reelspark.session import side_by_side
 from reelspark.sources.journal import Journal, Table
 from reelspark.sources.scratch import stage
@@ -97,7 +99,7 @@ def rank_sliding_windows(
 
     Windows are summed from the hourly counts, and only those with a changed hour are ranked again.
     """
-    reach = range(-(hours // 24) - 1, hours // 24 + 2)
+    n_days = ceil(hours / 24)
 
     def in_windows(hourly: DataFrame) -> DataFrame:
         starts = [add_hours("hour_start", -back) for back in range(hours)]
@@ -106,10 +108,10 @@ def rank_sliding_windows(
     def apply(journal: Journal, batch: DataFrame) -> None:
         changed_hours, days = _count_batch(journal, batch)
         stale = in_windows(changed_hours).select("window_start").distinct()
-        nearby = {day + timedelta(shift) for day in days for shift in reach}
+        nearby = {day + timedelta(shift) for day in days for shift in range(-n_days, n_days + 1)}
+        hourly = in_windows(journal.read(HOURLY_MENTIONS, nearby))
         counts = (
-            in_windows(journal.read(HOURLY_MENTIONS, nearby))
-            .join(stale, "window_start", "left_semi")
+            skew_join(hourly, stale, "window_start", "left_semi")
             .groupBy("window_start", "person")
             .agg(F.sum("mentions").alias("mentions"))
         )
@@ -137,7 +139,8 @@ def refresh_feeds(
         covered = covered_span(journal)
         span = [min(covered + arrived), max(covered + arrived)]
         all_hours, old_hours = (feed.hours_of(journal.spark, ends) for ends in (span, covered))
-        counts = journal.read(HOURLY_MENTIONS, days).join(changed_hours, "hour_start", "left_semi")
+        counts = journal.read(HOURLY_MENTIONS, days)
+        counts = skew_join(counts, changed_hours, "hour_start", "left_semi")
         stale = changed_hours.union(all_hours.subtract(old_hours)).distinct()
         catalogue = feed.FeedCatalogue.stored(journal.spark, warehouse_root)
         feeds = feed.make_feeds(stale, top_people(counts, ["hour_start"]), catalogue)
