@@ -4,7 +4,7 @@ import pytest
 
 from reelspark.session import build_session
 from tests.awkward import awkward_inputs
-from tests.support import write_inputs
+from tests.support import assert_scalable_plan, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +49,16 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def root(tmp_path) -> str:
     return str(tmp_path / "root")
+
+
+@pytest.fixture
+def scalable_writes(spark, monkeypatch) -> None:
+    """Check the plan of every frame that is written or staged during a test."""
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def checked_writer(frame):
+        assert_scalable_plan(frame)
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(checked_writer))

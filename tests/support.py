@@ -78,6 +78,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
     assert_rows(frame, rows)
 
 
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """The plan has no cross join, not even one the optimiser made, and no row-by-row Python."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in plan, plan
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -8,6 +8,8 @@ from reelspark.operators import blocks, match_index
 from reelspark.operators.match_index import MatchIndex, score_summary
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 LIMITS = {
     "broadcast": {},
     "beyond_the_cut": {"DEPTH": 3},

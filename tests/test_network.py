@@ -10,6 +10,8 @@ from reelspark.operators import graph
 from reelspark.plans import analytics
 from tests.support import assert_rows, expected_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 
 def make_credits(chain_length: int) -> list[tuple[int, str]]:
     rng = random.Random(6)

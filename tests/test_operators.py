@@ -16,6 +16,8 @@ from reelspark.operators.ranking import number_rows
 from tests.measures import neighbour_recall
 from tests.support import assert_rows, edit_distance, rows_of, settings
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 
 def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark):
     tiny_partitions = {
