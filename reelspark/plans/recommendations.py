@@ -1,5 +1,7 @@
 """Jobs that make, serve, explain and evaluate recommendations."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans.dataset import Dataset
@@ -13,7 +15,6 @@ from reelspark.sources.tables import write_table
 from reelspark.trending.feed import FEED_LENGTH, FeedCatalogue, make_feed, publish_feed
 from reelspark.warehouse.dimensions import user_dim
 from reelspark.warehouse.links import display_cards
-from reelspark.warehouse.store import read_warehouse
 
 
 def _ratings_of_requesters(data: Dataset) -> DataFrame:
@@ -26,7 +27,22 @@ def _for_requesters(data: Dataset) -> tuple[serving.Recommender, DataFrame]:
     ratings, movies = side_by_side(
         data.spark, lambda: _ratings_of_requesters(data), lambda: data.genre_sets
     )
-    return serving.Recommender(model.fit(ratings, movies), ratings), ratings
+    # Newcomers get the average of everybody's tastes, not only the requesters'.
+    everybody = model.user_profile(data.rating_matrix, model.movie_profile(movies))
+    content = replace(model.fit(ratings, movies), user_profile=everybody)
+    return serving.Recommender(content, ratings), ratings
+
+
+def _feed(data: Dataset) -> DataFrame:
+    return stage(make_feed(data.trending_people, FeedCatalogue.of(data.catalogue())))
+
+
+def _answers(data: Dataset) -> DataFrame:
+    """The rows of ``serve_requests``, without storing a warehouse and a whole model first."""
+    (recommender, _), feed = side_by_side(
+        data.spark, lambda: _for_requesters(data), lambda: _feed(data)
+    )
+    return recommender.answer_all(data["requests"], feed)
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,21 +80,17 @@ def serve_requests(spark: SparkSession, data_dir: str, root: str | None = None)
     return serving.serve(data["requests"], root)
 
 
-def recommendation_cards(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Every served answer as a display card with title, link and poster address."""
-    root = output_root(spark, root)
-    answers = serve_requests(spark, data_dir, root)
-    pages = Dataset(spark, data_dir)["movie_pages"]
-    return display_cards(answers, read_warehouse(spark, root, "movies"), pages)
+def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer to a request as a display card with title, link and poster address."""
+    data = Dataset(spark, data_dir)
+    answers = stage(_answers(data))
+    return display_cards(answers, data.catalogue(through="title"), data["movie_pages"])
 
 
-def recommendation_exposure(
-    spark: SparkSession, data_dir: str, root: str | None = None
-) -> DataFrame:
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue each strategy shows, and how concentrated its lists are."""
-    root = output_root(spark, root)
-    answers = serve_requests(spark, data_dir, root)
-    return evaluation.exposure(answers, read_warehouse(spark, root, "movies"))
+    data = Dataset(spark, data_dir)
+    return evaluation.exposure(_answers(data), data.genre_sets)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -131,11 +143,7 @@ def personalised_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie in the trending feed, the hundred users most likely to want it."""
     data = Dataset(spark, data_dir)
-    content, feed = side_by_side(
-        spark,
-        lambda: data.content_model,
-        lambda: stage(make_feed(data.trending_people, FeedCatalogue.of(data.catalogue()))),
-    )
+    content, feed = side_by_side(spark, lambda: data.content_model, lambda: _feed(data))
     return personal.feed_audience(content, feed, FEED_LENGTH, data["ratings"])
 
 

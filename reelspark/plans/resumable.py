@@ -38,9 +38,9 @@ class _Progress:
 
     def ensure(self, task: str, work: Callable[[], int]) -> bool:
         """Run a task unless it is done, and say whether it is now. ``work`` returns a row count."""
+        if task in self.done:
+            return True
         for retry in range(self._retries + 1):
-            if task in self.done:
-                return True
             time.sleep(self._pause_seconds if retry else 0)
             try:
                 record = {"attempt": self._attempt, "n_rows": work()}

@@ -30,7 +30,7 @@ def recommend_by_cast(catalogue: DataFrame, ratings: DataFrame, k: int = LIST_LE
     tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))
     term = (F.col("idf") * F.col("weight")).alias("term")
     terms = skew_join(tastes, idf.drop("n_movies"), "tag").select("user_id", "tag", term)
-    rated = ratings.select(*PAIR).distinct()
+    rated = ratings.select(*PAIR)
 
     prolific = idf.where(F.col("n_movies") > STAR_MOVIES).orderBy(F.desc("n_movies"), "tag")
     stars = [row.tag for row in prolific.take(MAX_STARS)]

@@ -73,7 +73,7 @@ class Recommender:
         answers = skew_join(asked, lists, "query_id")
         return answers.withColumnRenamed("item_id", "movie_id").drop("query_id")
 
-    def answer(self, routed: DataFrame) -> DataFrame:
+    def answer_from_model(self, routed: DataFrame) -> DataFrame:
         """The answers to the ``known`` and the ``genres`` requests."""
         known, by_genres = side_by_side(
             routed.sparkSession,
@@ -82,6 +82,16 @@ class Recommender:
         )
         return known.unionByName(by_genres)
 
+    def answer_all(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
+        """Route every request and give it its list with titles; the default is ``feed``."""
+        routed = stage(route(requests, self.content.users))
+        personal = self.with_titles(self.answer_from_model(routed))
+        listed = feed.select("rank", "movie_id", "title")
+        defaults = with_list(routed_to(routed, "trending"), listed, self.k)
+        return personal.unionByName(defaults, allowMissingColumns=True).select(
+            "request_id", "rank", "user_id", "strategy", "movie_id", "title", "score"
+        )
+
     def with_titles(self, answers: DataFrame) -> DataFrame:
         return skew_join(answers, self.content.movies.select("movie_id", "title"), "movie_id")
 
@@ -102,11 +112,6 @@ def serve(
 
     Another ``feed``, such as the hourly stream's ``current_feed``, can replace the published one.
     """
-    recommender = Recommender.load(requests.sparkSession, root, k)
-    routed = stage(route(requests, recommender.content.users))
-    personal = recommender.with_titles(recommender.answer(routed))
-    feed = read_feed(requests.sparkSession, root) if feed is None else feed
-    defaults = with_list(routed_to(routed, "trending"), feed.select("rank", "movie_id", "title"), k)
-    answers = personal.unionByName(defaults, allowMissingColumns=True)
-    columns = ["request_id", "rank", "user_id", "strategy", "movie_id", "title", "score"]
-    return write_table(answers.select(columns), root, "answers")
+    spark = requests.sparkSession
+    feed = read_feed(spark, root) if feed is None else feed
+    return write_table(Recommender.load(spark, root, k).answer_all(requests, feed), root, "answers")

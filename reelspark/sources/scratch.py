@@ -1,5 +1,6 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.sources import files
 
+_log = logging.getLogger(__name__)
+
 _application_folders: dict[str, str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession, root: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder."""
-    return root or f"{shared_folder(spark)}/reelspark-output-{uuid.uuid4().hex}"
+    root = root or f"{shared_folder(spark)}/reelspark-output-{uuid.uuid4().hex}"
+    _log.info("Storing tables under %s", root)
+    return root
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def stream_input(
         folder, file_name = posixpath.split(path)
         literal = re.sub(r"([][{}*?,\\])", r"\\\1", file_name)
         path = f"{folder}/{{{literal}}}"
-    reader = spark.readStream.schema(INPUTS[name])
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(INPUTS[name]).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -53,8 +53,8 @@ def serve_stream(
     def apply(journal: Journal, batch: DataFrame) -> None:
         routed = stage(route(batch, recommender.content.users))
         defaults = _answer_from_feeds(routed_to(routed, "trending"), warehouse_root, recommender.k)
-        answers = recommender.answer(routed).unionByName(defaults, allowMissingColumns=True)
-        journal.write(ANSWERS, answers)
+        personal = recommender.answer_from_model(routed)
+        journal.write(ANSWERS, personal.unionByName(defaults, allowMissingColumns=True))
 
     requests = stream_input(spark, request_folder, "requests", pace.max_files)
     return start_journaled(requests, root, pace, apply)

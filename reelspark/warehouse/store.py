@@ -125,8 +125,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Replace all warehouse tables from the CSV sources and report on the stored result.
 
-    An empty table is reported with ``passed`` false. With ``strict`` it raises a ``QualityError``,
-    as an unknown genre then does.
+    An empty table is reported with ``passed`` false, which ``quality.require_passed`` turns into a
+    ``QualityError``. ``strict`` does that at once, and raises on an unknown genre too.
     """
     source = partial(read_source, spark, source_folder, quoted=quoted)
     loader = Loader(spark, source, root, movie_limit, strict)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from reelspark.cli import main
@@ -13,6 +15,11 @@ def test_list_describes_every_job(capsys):
     assert list(described) == list(JOBS)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_run_stores_tables_and_result(spark, small_dir, root):
     main(["run", "rating_fact", small_dir, "--root", root, "--output", f"{root}/result"])
     for name in ("rating", "result"):

@@ -1,5 +1,6 @@
 """Streams give the batch result however they are cut, reordered, stopped and restarted."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -77,6 +78,14 @@ def test_a_batch_counts_once_wherever_the_job_dies(spark, tmp_path, root, monkey
     assert Journal(spark, root).version == 2
 
 
+def test_a_file_that_was_held_up_for_months_still_counts(spark, tmp_path, root):
+    deliver(tmp_path, "posts", [post(1, 5, "film by Ann Lee")])
+    streams.stream_hourly_mentions(spark, str(tmp_path), root)
+    folder = deliver(tmp_path, "posts", [post(2, 5, "film by Ann Lee")])
+    os.utime(f"{folder}/1.parquet", (TEN.timestamp(), TEN.timestamp()))
+    assert_rows(streams.stream_hourly_mentions(spark, str(tmp_path), root), [(TEN, "Ann Lee", 2)])
+
+
 def test_tables_without_their_checkpoint_are_not_streamed_into(spark, tmp_path, root):
     journal = Journal(spark, root)
     journal.notes["batch"] = 4
