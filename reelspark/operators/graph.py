@@ -18,6 +18,9 @@ REMNANT_EDGES = 500_000
 # Steps between two cuts of the lineage. Within such a stretch the shuffles of the edges are reused.
 STEPS_PER_STAGE = 5
 
+# A search that is still going after this many hops stops carrying what it can never reach.
+LONG_SEARCH = 8
+
 
 def alternate(
     edges: DataFrame, state: DataFrame, sides: tuple[str, str], update: Column, steps: int
@@ -110,9 +113,20 @@ def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
         widest = max(widest, n_frontier)
         links = frontier.select("link").distinct()
         edges = mark(unvisited, skew_join(unvisited, links, "link", "left_semi"))
+        if hops == LONG_SEARCH:
+            edges = _connected_to_frontier(edges)
     return found.distinct()
 
 
+def _connected_to_frontier(edges: DataFrame) -> DataFrame:
+    anchors = edges.groupBy("link").agg(F.min("node").alias("b"))
+    ties = skew_join(edges, anchors, "link").selectExpr("node AS a", "b")
+    rooted = skew_join(edges, components(ties), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    touched = rooted.where("reached").select("root").distinct()
+    return stage(skew_join(rooted, touched, "root", "left_semi").drop("root"))
+
+
 def _finish_hops(edges: pd.DataFrame) -> pd.DataFrame:
     node, nodes = pd.factorize(edges["node"])
     link = pd.factorize(edges["link"])[0] + len(nodes)

@@ -8,14 +8,14 @@ depends on the feature vocabulary rather than on the number of items. Queries me
 matrix product inside each task, and nothing but their top ``k`` leaves it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import best_first
@@ -32,17 +32,19 @@ from reelspark.operators.joins import bucket, each_bucket, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
 
-# How many items of a class the index can offer. One more is kept to mark where the class was cut.
-DEPTH = 64
+# How many items of a class the index offers, and how many it does at the second try. One more is
+# kept to mark where the class was cut. The last try offers all items.
+DEPTHS = (64, 999)
 
-# The most classes, or whole items, that one task holds. An index of one block is broadcast.
+# The most classes, and items, that one task holds. An index of one block is broadcast.
 BLOCK_CLASSES = 32_000
-BLOCK_ITEMS = 200_000
+BLOCK_ITEMS = 1_000_000
 
 # Classes are searched in bands of this many: first the best bands, then the best classes in those.
 _BAND = 16
 
 _CLASS = ["features", "scale"]
+_RESULT = ["query_id", "rank", "item_id", "score"]
 
 
 class MatchIndex:
@@ -51,10 +53,15 @@ class MatchIndex:
     Queries are frames with a unique ``query_id`` and ``weights``, a map from feature to number.
     """
 
-    def __init__(self, items: DataFrame):
+    def __init__(self, items: DataFrame, depths: Sequence[int] | None = None):
         self._items = _scaled(items)
-        heads = top_per_group(self._items, _CLASS, ["item_id"], DEPTH + 1)
-        self._classes, self._n_blocks = _in_blocks(_as_classes(heads, _CLASS))
+        self._depth, *self._further = (DEPTHS if depths is None else depths) or [inf]
+        if self._depth == inf:
+            self._classes, self._n_blocks = _whole_classes(self._items)
+        else:
+            heads = top_per_group(self._items, _CLASS, ["item_id"], self._depth + 1)
+            classes = _as_classes(heads, _CLASS)
+            self._classes, self._n_blocks = _in_blocks(classes, F.size("item_ids"))
 
     def best(
         self, queries: DataFrame, k: int, excluded: DataFrame | None = None, min_overlap: int = 0
@@ -64,28 +71,49 @@ class MatchIndex:
         Ties go to the lowest id. The (``query_id``, ``item_id``) pairs in ``excluded`` are left
         out, as are items with fewer than ``min_overlap`` of the query's features.
         """
-        search = partial(_search, excluded=excluded, k=k, min_overlap=min_overlap)
-        found = search(queries, self._classes, self._n_blocks, depth=DEPTH)
-        if excluded is None and k <= DEPTH:
-            return found.drop("at_cut")
+        found = self._search(queries, k, excluded, min_overlap)
+        if self._depth == inf or (excluded is None and k <= self._depth):
+            return found.select(_RESULT)
 
-        # A query that excludes most of what is kept of a class runs into the cut. Those few are
-        # asked again against all items, in blocks that also split up their long exclusion lists.
+        # A query that excludes most of what is kept of a class runs into the cut. Those few come
+        # back with their weights and are put to a deeper index.
         found = stage(found)
         if found.where("at_cut").isEmpty():
-            return found.drop("at_cut")
-        unsettled = found.where("at_cut").select("query_id")
-        n_blocks = ceil(self._items.count() / BLOCK_ITEMS)
-        everything = self._items.withColumn("block", bucket(n_blocks, "item_id"))
-        classes = _as_classes(everything, [*_CLASS, "block"])
-        again = search(queries.join(unsettled, "query_id", "left_semi"), classes, n_blocks)
-        return found.join(unsettled, "query_id", "left_anti").unionByName(again).drop("at_cut")
+            return found.select(_RESULT)
+        weights = F.map_from_arrays(F.first("features"), F.first("weights")).alias("weights")
+        unsettled = stage(found.where("at_cut").groupBy("query_id").agg(weights))
+        if excluded is not None:
+            excluded = stage(skew_join(excluded, unsettled, "query_id", "left_semi"))
+        again = MatchIndex(self._items, self._further).best(unsettled, k, excluded, min_overlap)
+        return found.select(_RESULT).join(unsettled, "query_id", "left_anti").unionByName(again)
+
+    def _search(
+        self, queries: DataFrame, k: int, excluded: DataFrame | None, min_overlap: int
+    ) -> DataFrame:
+        probes = _probes(queries, self._n_blocks)
+        if excluded is None:
+            probes = probes.withColumn("excluded", F.array().cast("array<bigint>"))
+        else:
+            # Only exclusions within a block travel with the query, which bounds the list.
+            indexed = self._classes.select("block", F.explode("item_ids").alias("item_id"))
+            relevant = skew_join(excluded, indexed, "item_id").groupBy("query_id", "block")
+            lists = relevant.agg(F.collect_set("item_id").alias("excluded"))
+            probes = probes.join(lists, ["query_id", "block"], "left")
+        kernel = partial(_search_kernel, k=k, min_overlap=min_overlap, depth=self._depth)
+        columns = (
+            "rank int, item_id bigint, score double, at_cut boolean, "
+            f"features {dict(probes.dtypes)['features']}, weights array<double>"
+        )
+        found = _run(probes, self._classes, self._n_blocks, kernel, columns)
+        if self._n_blocks == 1:
+            return found
+        return top_per_group(found, ["query_id"], [best_first("score"), "item_id"], k)
 
 
 def score_summary(queries: DataFrame, items: DataFrame) -> DataFrame:
     """Per ``query_id``, over all items: ``n_overlap``, ``mean_score`` and ``max_score``."""
     sizes = _scaled(items).groupBy(*_CLASS).agg(F.count("*").alias("n_items"))
-    classes, n_blocks = _in_blocks(sizes)
+    classes, n_blocks = _in_blocks(sizes, n_listed=F.lit(0))
     columns = "n_items bigint, n_overlap bigint, total double, max_score double"
     parts = _run(_probes(queries, n_blocks), classes, n_blocks, _summary_kernel, columns)
     return parts.groupBy("query_id").agg(
@@ -105,12 +133,23 @@ def _as_classes(items: DataFrame, key: list[str]) -> DataFrame:
     return items.groupBy(*key).agg(ids.alias("item_ids"), F.min("item_id").alias("first_id"))
 
 
-def _in_blocks(classes: DataFrame) -> tuple[DataFrame, int]:
+def _in_blocks(classes: DataFrame, n_listed: Column) -> tuple[DataFrame, int]:
+    """Measure classes that each list a few items, and deal them out to enough blocks."""
     classes = stage(classes)
-    n_blocks = max(1, ceil(classes.count() / BLOCK_CLASSES))
+    n_classes, n_items = classes.agg(F.count("*"), F.sum(n_listed)).first()
+    n_blocks = max(1, ceil(n_classes / BLOCK_CLASSES), ceil((n_items or 0) / BLOCK_ITEMS))
     return classes.withColumn("block", bucket(n_blocks, *_CLASS)), n_blocks
 
 
+def _whole_classes(items: DataFrame) -> tuple[DataFrame, int]:
+    """All items in blocks. A large class is split between blocks, and its exclusions with it."""
+    n_classes, n_items = items.agg(F.count_distinct(*_CLASS), F.count("*")).first()
+    by_class, by_item = ceil(n_classes / BLOCK_CLASSES) or 1, ceil(n_items / BLOCK_ITEMS) or 1
+    block = bucket(by_class, *_CLASS) * by_item + bucket(by_item, "item_id")
+    classes = _as_classes(items.withColumn("block", block), [*_CLASS, "block"])
+    return stage(classes), by_class * by_item
+
+
 def _probes(queries: DataFrame, n_blocks: int) -> DataFrame:
     return queries.select(
         "query_id",
@@ -123,38 +162,12 @@ def _probes(queries: DataFrame, n_blocks: int) -> DataFrame:
 def _run(
     probes: DataFrame, classes: DataFrame, n_blocks: int, kernel: Kernel, columns: str
 ) -> DataFrame:
-    schema = f"query_id {probes.schema['query_id'].dataType.simpleString()}, {columns}"
+    schema = f"query_id {dict(probes.dtypes)['query_id']}, {columns}"
     if n_blocks == 1:
         return against_one_block(probes, classes, kernel, schema)
     return against_own_block(stage(probes), "query_id", classes, kernel, schema)
 
 
-def _search(
-    queries: DataFrame,
-    classes: DataFrame,
-    n_blocks: int,
-    excluded: DataFrame | None,
-    k: int,
-    min_overlap: int,
-    depth: int | None = None,
-) -> DataFrame:
-    probes = _probes(queries, n_blocks)
-    if excluded is None:
-        probes = probes.withColumn("excluded", F.array().cast("array<bigint>"))
-    else:
-        # Only exclusions within a block travel with the query, which bounds the list.
-        indexed = classes.select("block", F.explode("item_ids").alias("item_id"))
-        relevant = skew_join(excluded, indexed, "item_id").groupBy("query_id", "block")
-        lists = relevant.agg(F.collect_set("item_id").alias("excluded"))
-        probes = probes.join(lists, ["query_id", "block"], "left")
-    kernel = partial(_search_kernel, k=k, min_overlap=min_overlap, depth=depth)
-    columns = "rank int, item_id bigint, score double, at_cut boolean"
-    found = _run(probes, classes, n_blocks, kernel, columns)
-    if n_blocks == 1:
-        return found
-    return top_per_group(found, ["query_id"], [best_first("score"), "item_id"], k)
-
-
 class _ClassMatrix:
     """A block of classes as a dense matrix over the features that occur in it."""
 
@@ -224,7 +237,7 @@ def _search_kernel(
     batches: Iterable[pa.RecordBatch],
     k: int,
     min_overlap: int,
-    depth: int | None,
+    depth: float,
 ) -> Iterator[pa.RecordBatch]:
     classes = classes.sort_by("first_id")
     padding = _BAND - len(classes) % _BAND
@@ -235,7 +248,7 @@ def _search_kernel(
     sorted_ids = item_ids[by_id]
     sizes = np.bincount(class_of, minlength=len(classes) + padding)
     starts = np.cumsum(sizes) - sizes
-    at_cut = np.arange(len(item_ids)) - starts[class_of] >= (depth or np.inf)
+    at_cut = np.arange(len(item_ids)) - starts[class_of] >= depth
 
     for queries in (chunk for batch in batches for chunk in chunks(batch, len(sizes))):
         scores = matrix.scores(queries)
@@ -255,14 +268,17 @@ def _search_kernel(
         item, query, score = item[allowed], query[allowed], score[allowed]
 
         best, rank = best_per_owner(query, score, item_ids[item], k)
-        item = item[best]
+        item, query = item[best], query[best]
+        to_repeat = pa.array(query, mask=~at_cut[item])
         yield pa.record_batch(
             {
-                "query_id": queries["query_id"].take(query[best]),
+                "query_id": queries["query_id"].take(query),
                 "rank": rank,
                 "item_id": item_ids[item],
                 "score": score[best],
                 "at_cut": at_cut[item],
+                "features": queries["features"].take(to_repeat),
+                "weights": queries["weights"].take(to_repeat),
             }
         )
 

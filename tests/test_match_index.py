@@ -12,8 +12,8 @@ pytestmark = pytest.mark.usefixtures("scalable_writes")
 
 LIMITS = {
     "broadcast": {},
-    "beyond_the_cut": {"DEPTH": 3},
-    "in_blocks": {"DEPTH": 6, "BLOCK_CLASSES": 9, "BLOCK_ITEMS": 70},
+    "beyond_the_cuts": {"DEPTHS": (3, 20)},
+    "in_blocks": {"DEPTHS": (6,), "BLOCK_CLASSES": 9, "BLOCK_ITEMS": 70},
 }
 
 

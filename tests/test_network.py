@@ -78,10 +78,11 @@ def test_groups(spark, monkeypatch, remnant):
     assert_rows(network.collaboration_groups(frame_of(spark, credits)), groups_of(credits))
 
 
-@pytest.mark.parametrize(("remnant", "chain_length"), [(0, 12), (10_000, 400)])
+@pytest.mark.parametrize(("remnant", "chain_length"), [(0, 12), (10_000, 400), (900, 400)])
 def test_distances(spark, monkeypatch, remnant, chain_length):
     monkeypatch.setattr(graph, "REMNANT_EDGES", remnant)
-    credits, people = make_credits(chain_length), ["hub", "nobody"]
+    troupes = [(10_000 + n // 2, f"troupe {n // 3}") for n in range(1000)]
+    credits, people = make_credits(chain_length) + troupes, ["hub", "nobody"]
     movies = {movie for movie, _ in credits} | {777}
     found = network.distance_to_people(
         spark.createDataFrame([(movie,) for movie in movies], "movie_id bigint"),
