@@ -1,26 +1,16 @@
 """Iterative jobs on graphs that are given as edge tables."""
 
-from itertools import count
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.arrays import ranges
 from reelspark.operators.joins import skew_join
 from reelspark.sources.scratch import stage
 
-# Each pass over the cluster shrinks the graph. Once no more than this many edges are left, one
-# task finishes them, which spares long thin chains a Spark job for every step.
-REMNANT_EDGES = 500_000
-
 # Steps between two cuts of the lineage. Within such a stretch the shuffles of the edges are reused.
 STEPS_PER_STAGE = 5
 
-# A search that is still going after this many hops stops carrying what it can never reach.
-LONG_SEARCH = 8
-
 
 def alternate(
     edges: DataFrame, state: DataFrame, sides: tuple[str, str], update: Column, steps: int
@@ -48,98 +38,46 @@ def components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     neighbour with the least hash, which shrinks any graph by a constant factor per pass, chains
-    included.
+    included, until no edge is left. Nodes may be of any ordered type. Loops and edges with a null
+    end are ignored.
     """
     merges = []
-    edges = stage(edges.where("a <> b"))
-    for seed in count():
+    edges = stage(edges.select("a", "b").where("a <> b"))
+    while not edges.isEmpty():
         ends = F.array("a", "b")
         around = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
         around = around.select("node", F.explode("ends").alias("near"))
-        into = F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("into")
+        into = F.min_by("near", F.xxhash64("near", F.lit(len(merges)))).alias("into")
         merges.append(stage(around.groupBy("node").agg(into)))
         for end in ("a", "b"):
             edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         edges = edges.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b")).toDF("a", "b")
         edges = stage(edges.where("a <> b").distinct())
-        if edges.count() <= REMNANT_EDGES:
-            break
 
-    roots = edges.groupBy().applyInPandas(_finish_components, "node bigint, root bigint")
-    for merge in reversed(merges):
+    roots = (merges.pop() if merges else edges).toDF("node", "root")
+    for step, merge in enumerate(reversed(merges), 1):
         traced = skew_join(merge, roots.toDF("into", "root"), "into", "left")
-        roots = stage(traced.select("node", F.coalesce("root", "into").alias("root")))
+        roots = traced.select("node", F.coalesce("root", "into").alias("root"))
+        if step % STEPS_PER_STAGE == 0 or step == len(merges):
+            roots = stage(roots)
     return roots
 
 
-def _finish_components(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-    a, b = ends[0::2], ends[1::2]
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
-
-
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from a source to each ``node`` that can be reached.
+    """The fewest ``hops`` from a source to each ``node`` that can be reached, however far.
 
-    ``edges`` has ``node`` and ``link``, and nodes that share a link are neighbours. Neighbours are
-    never paired up: a pass goes from the frontier to its distinct links and on to their nodes, and
-    drops the edges that it has used.
+    ``edges`` has ``node`` and ``link`` and should be staged. Nodes that share a link are
+    neighbours, but are never paired up: a hop goes from the frontier to its distinct links and on
+    to their nodes. Only the new frontier is written. Its neighbours lie one hop nearer, as near or
+    one hop further, so the last two frontiers are all that has to be excluded.
     """
-
-    def mark(unvisited: DataFrame, frontier: DataFrame) -> DataFrame:
-        marks = frontier.select("node").distinct().withColumn("reached", F.lit(True))
-        return stage(skew_join(unvisited, marks, "node", "left").fillna(False, "reached"))
-
-    edges = mark(edges.select("node", "link"), sources)
-    found = edges.select("node", F.lit(0).alias("hops")).limit(0)
-    widest = 0
-    for hops in count():
-        frontier, unvisited = edges.where("reached"), edges.where("NOT reached").drop("reached")
-        found = found.union(frontier.select("node", F.lit(hops)))
-        n_frontier, n_edges = edges.agg(F.count_if("reached"), F.count("*")).first()
-        if n_frontier in (0, n_edges):
+    frontiers = [stage(sources.select("node").distinct().join(edges, "node", "left_semi"))]
+    while True:
+        links = skew_join(edges, frontiers[-1], "node", "left_semi").select("link").distinct()
+        near = skew_join(edges, links, "link", "left_semi").select("node").distinct()
+        ahead = stage(near.join(reduce(DataFrame.union, frontiers[-2:]), "node", "left_anti"))
+        if ahead.isEmpty():
             break
-        if n_frontier <= widest and n_edges <= REMNANT_EDGES:
-            rest = edges.groupBy().applyInPandas(_finish_hops, "node bigint, hops int")
-            found = found.union(rest.select("node", F.col("hops") + hops))
-            break
-        if hops and hops % STEPS_PER_STAGE == 0:
-            found = stage(found.distinct())
-        widest = max(widest, n_frontier)
-        links = frontier.select("link").distinct()
-        edges = mark(unvisited, skew_join(unvisited, links, "link", "left_semi"))
-        if hops == LONG_SEARCH:
-            edges = _connected_to_frontier(edges)
-    return found.distinct()
-
-
-def _connected_to_frontier(edges: DataFrame) -> DataFrame:
-    anchors = edges.groupBy("link").agg(F.min("node").alias("b"))
-    ties = skew_join(edges, anchors, "link").selectExpr("node AS a", "b")
-    rooted = skew_join(edges, components(ties), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    touched = rooted.where("reached").select("root").distinct()
-    return stage(skew_join(rooted, touched, "root", "left_semi").drop("root"))
-
-
-def _finish_hops(edges: pd.DataFrame) -> pd.DataFrame:
-    node, nodes = pd.factorize(edges["node"])
-    link = pd.factorize(edges["link"])[0] + len(nodes)
-    origin, destination = np.append(node, link), np.append(link, node)
-    destination = destination[np.argsort(origin)]
-    degree = np.bincount(origin)
-    first = np.cumsum(degree) - degree
-
-    steps = np.full(len(degree), -1, np.int32)
-    frontier = np.unique(node[edges["reached"]])
-    for step in count():
-        steps[frontier] = step
-        ahead = np.unique(destination[ranges(first[frontier], degree[frontier])])
-        frontier = ahead[steps[ahead] < 0]
-        if not len(frontier):
-            return pd.DataFrame({"node": nodes, "hops": steps[: len(nodes)] // 2}).query("hops > 0")
+        frontiers.append(ahead)
+    levels = (nodes.withColumn("hops", F.lit(hops)) for hops, nodes in enumerate(frontiers))
+    return reduce(DataFrame.union, levels)

@@ -36,7 +36,7 @@ def output_root(spark: SparkSession, root: str | None) -> str:
     return root
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once, store it in the shared folder and continue from the stored copy.
 
     This cuts the lineage in a way that survives lost executors. Unlike a plain checkpoint, the
@@ -45,7 +45,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
