@@ -8,11 +8,10 @@ keys. The budgets of the whole chain then prune the candidates before all 64 bit
 
 from collections.abc import Callable
 from functools import partial
-from itertools import accumulate, product, repeat
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from reelspark.llm import texts
 from reelspark.llm.batches import piecewise_udf
 from reelspark.llm.collisions import connect, shared_keys
 from reelspark.llm.frames import one_row_per_id, stage
+from reelspark.llm.xxh64 import xxh64_of_spans
 from reelspark.operators.arrays import ranges
 from reelspark.operators.joins import skew_join
 
@@ -124,9 +124,7 @@ def _fingerprints(contents: pa.Array, shingle_words: int) -> pa.Array:
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     first = ranges(words.bounds[:-1], n_shingles)
     last = first + np.repeat(np.minimum(n_words, shingle_words) - 1, n_shingles)
-    spans = map(slice, memoryview(words.start[first]), memoryview(words.end[last]))
-    shingles = map(spaced.tobytes().__getitem__, spans)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64, len(first))
+    hashes = xxh64_of_spans(spaced, words.start[first], words.end[last], seed=42)
 
     # One sum counts two bit positions, one in each half of a 64-bit number.
     shingle_bounds = texts.bounds_of(n_shingles)
