@@ -202,7 +202,9 @@ def _fit_calibrated(rates: np.ndarray, label: np.ndarray, held_out: np.ndarray)
     """Weights and a bias for the raw rates, with the calibration folded in."""
     centre, scale = rates[~held_out].mean(axis=0), rates[~held_out].std(axis=0) + 1e-9
     standard = (rates - centre) / scale
-    weights, bias = _logistic(standard[~held_out], label[~held_out], penalty=10.0)
+    # Overlapping n-grams repeat one another, so the penalty grows with their number. It keeps wrong
+    # labels from being learned by heart, and the calibration undoes the caution that it adds.
+    weights, bias = _logistic(standard[~held_out], label[~held_out], penalty=rates.shape[1])
     n_true, n_false = label[held_out].sum(), (1 - label[held_out]).sum()
     if n_true and n_false:
         softened = np.interp(label[held_out], (0, 1), (1 / (n_false + 2), 1 - 1 / (n_true + 2)))
