@@ -147,7 +147,8 @@ def _compile(definition: str) -> Tokenizer:
 def _check_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     variations = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]
-    options = [spec.get("normalizer"), splitter.get("add_prefix_space"), *map(model.get, variations)]
+    options = [spec.get("normalizer"), splitter.get("add_prefix_space")]
+    options += map(model.get, variations)
     for token in spec["added_tokens"]:
         options += map(token.get, ("lstrip", "rstrip", "single_word"))
     kinds = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)

@@ -4,10 +4,11 @@ The arcs are labelled with tokens, and the automaton accepts exactly the token s
 pair encoding can produce. So each word has one path whose labels spell it, which is its encoding.
 
 Construction starts with one state that loops on every byte. The merge of ``u`` and ``v`` adds a
-gadget: an arc ``uv`` beside every arc ``u``, to the state that ``v`` leads to, and a fresh state for
-``u`` to lead to, which is the old one without its arc ``v``. A token thus leads to the same state
-from everywhere, and states differ only in the arcs they lack. Those are stored as ranges: a state
-without ``v`` also lacks all later tokens that start with ``v``, and these are numbered in a row.
+gadget: an arc ``uv`` beside every arc ``u``, to the state that ``v`` leads to, and a fresh state
+for ``u`` to lead to, which is the old one without its arc ``v``. A token thus leads to the same
+state from everywhere, and states differ only in the arcs they lack. Those are stored as ranges: a
+state without ``v`` also lacks all later tokens that start with ``v``, and these are numbered in a
+row.
 """
 
 from bisect import bisect_right
@@ -114,7 +115,9 @@ class TokenAutomaton:
                 token = longest[node]
 
 
-def compile_merges(labels: Sequence[bytes], merges: Sequence[tuple[int, int, int]]) -> TokenAutomaton:
+def compile_merges(
+    labels: Sequence[bytes], merges: Sequence[tuple[int, int, int]]
+) -> TokenAutomaton:
     """Build the automaton from each id's bytes and the (left, right, merged) ids in rank order."""
     alphabet = [token for token, label in enumerate(labels) if len(label) == 1]
     if sorted(labels[token][0] for token in alphabet) != list(range(256)):

@@ -33,10 +33,10 @@ _ENTRY = np.dtype([("key", "i8"), ("node", "i8"), ("slot", "i4"), ("repeated", "
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The entries of the ``keys`` lists whose key occurs more than once anywhere.
 
-    ``keyed`` has ``node`` and ``keys`` and should be staged. Returns ``node``, ``key`` and ``slot``,
-    the place in the list. Most keys occur once, so they travel packed, many to a row. A key that
-    repeats within a task is known to be shared: one witness goes to the key's shard and the other
-    entries go anywhere, which keeps a hot key from filling one shard.
+    ``keyed`` has ``node`` and ``keys`` and should be staged. Returns ``node``, ``key`` and
+    ``slot``, the place in the list. Most keys occur once, so they travel packed, many to a row. A
+    key that repeats within a task is known to be shared: one witness goes to the key's shard and
+    the other entries go anywhere, which keeps a hot key from filling one shard.
     """
     n_keys = keyed.agg(F.sum(F.array_size("keys"))).first()[0] or 1
     n_shards = max(math.ceil(n_keys / SHARD_KEYS), _n_partitions(keyed))
@@ -149,7 +149,7 @@ def _forest(rows: pa.Table, verifier: Verifier) -> pa.Table:
     another label, passes its label to those it matches, and leaves.
     """
     rows = rows.sort_by([(name, "ascending") for name in ("key", "tile", "inside", "node")])
-    key, tile, label = (pd.factorize(np.asarray(rows[name]))[0] for name in ("key", "tile", "label"))
+    key, tile, label = (pd.factorize(np.asarray(rows[n]))[0] for n in ("key", "tile", "label"))
     tile = texts.dense_ids(key, tile)
     label = texts.dense_ids(tile, label)
     similar, node = verifier(rows, tile), np.asarray(rows["node"])

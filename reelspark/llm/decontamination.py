@@ -22,9 +22,9 @@ def find_contamination(
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated`` to each document.
 
     Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z lower-cased. A
-    window is ``window_words`` consecutive words of a benchmark item, or all words of a shorter item.
-    A document's word is hit if it lies in an occurrence of a window, and ``item_ids`` lists the
-    items with such a window in order. The document is contaminated if some words, and at least
+    window is ``window_words`` consecutive words of a benchmark item, or all words of a shorter
+    item. A document's word is hit if it lies in an occurrence of a window, and ``item_ids`` lists
+    the items with such a window in order. The document is contaminated if some words, and at least
     ``min_share`` of them, are hit. No occurrence is missed and each is verified word for word.
 
     A null text has no words, and an item without words has no window. Items may be repeated; one
@@ -113,11 +113,13 @@ def _overlaps(
     hits = stage(skew_join(extended, lookup("window", "length"), ["window", "length"], "left_semi"))
 
     end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
     covered = hits.withColumn("fresh", fresh).groupBy("doc_id", "n_words")
     covered = covered.agg(F.sum("fresh").alias("n_hit"))
-    named = skew_join(hits.select("doc_id", "window").distinct(), lookup("window", "item_id"), "window")
+    found = hits.select("doc_id", "window").distinct()
+    named = skew_join(found, lookup("window", "item_id"), "window")
     named = named.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     contaminated = F.col("n_hit") / F.col("n_words") >= min_share
     return stage(covered.join(named, "doc_id").withColumn("contaminated", contaminated))
@@ -148,7 +150,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _width(span: int) -> int:
-    """The number of k-grams in a window. Most of the span goes to k, which keeps chance hits rare."""
+    """The number of k-grams in a window. Most of the span goes to k, to keep chance hits rare."""
     return max(span // 2, 1)
 
 

@@ -14,7 +14,7 @@ WITH split AS (
     SELECT DISTINCT least(len(words), 13) AS size FROM split WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT is_item, id, size, unnest(range(len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[n + 1 : n + size], ' ') FOR n IN range(len(words) - size + 1)])
+        unnest([array_to_string(words[n + 1:n + size], ' ') FOR n IN range(len(words) - size + 1)])
             AS spelling
     FROM split, sizes
     WHERE NOT is_item OR size = least(len(words), 13)
@@ -27,8 +27,9 @@ WITH split AS (
         array_to_string(list_sort(list(DISTINCT CAST(item_id AS VARCHAR))), ',') AS listed
     FROM hits GROUP BY id
 )
-SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, coalesce(20 * hit >= len(words), false) AS contaminated
+SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit,
+    coalesce(items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
+    coalesce(20 * hit >= len(words), false) AS contaminated
 FROM split LEFT JOIN totals USING (id)
 WHERE NOT is_item
 """

@@ -39,11 +39,11 @@ _UNSEEN = set("audio button canvas datalist object select svg template video".sp
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog"
-    " disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo rail recommended related replies"
-    " reply respond responses search share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav"
+    " navbar navigation newsletter notice pager pagination popup promo rail recommended related"
+    " replies reply respond responses search share sharing side sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar widget".split()
 )
 # The same for the article itself. A higher number is a surer sign.
 _BODY_WORDS = {"article": 3, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}

@@ -23,7 +23,7 @@ from reelspark.llm.html_blocks import FEATURES, describe_blocks, split_blocks
 
 @dataclass(frozen=True)
 class BlockTree:
-    """A leaf with the ``share`` of main text among its blocks, or a test ``feature <= threshold``."""
+    """A leaf with the ``share`` of main text in it, or a test ``feature <= threshold``."""
 
     share: float
     feature: int = 0
@@ -58,7 +58,8 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 7, min_blocks: int = 5)
     Null counts as empty. Without any block to learn from, the tree keeps every block.
     """
     labelled = labelled.select(*(valid_text(name).alias(name) for name in ("html", "main_text")))
-    blocks = stage(map_pieces(labelled, "html", _label_blocks, "features array<double>, label double"))
+    schema = "features array<double>, label double"
+    blocks = stage(map_pieces(labelled, "html", _label_blocks, schema))
     if blocks.isEmpty():
         return BlockTree(share=1.0)
     # On labels of 0 and 1, splitting by variance is splitting by Gini impurity.
@@ -81,7 +82,8 @@ def _label_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
     wanted = [set(text.split("\n")) for text in batch["main_text"].to_pylist()]
     labels = [float(block.text in lines) for page, lines in zip(pages, wanted) for block in page]
     features = np.vstack([describe_blocks(page) for page in pages]).ravel()
-    yield {"features": as_lists(features, len(FEATURES) * np.arange(len(labels) + 1)), "label": labels}
+    bounds = len(FEATURES) * np.arange(len(labels) + 1)
+    yield {"features": as_lists(features, bounds), "label": labels}
 
 
 def _main_texts(tree: BlockTree, contents: pa.Array) -> pa.Array:

@@ -35,7 +35,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), rules, page_links(pages)).drop("url")
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     tokenizer = bpe.load_tokenizer(vocabulary)
     encoded = bpe.encode_texts(_texts(spark, data_dir), tokenizer)
@@ -74,7 +76,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str, root: str | None = No
     """Write all pages to WARC files, read these back, and describe each page's record."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
     folder = f"{output_root(spark, root)}/warc"
-    warc.write_archives(warc.chunk_payloads(pages.toDF("record_id", "target_uri", "payload")), folder)
+    records = pages.toDF("record_id", "target_uri", "payload")
+    warc.write_archives(warc.chunk_payloads(records), folder)
     return warc.describe_records(warc.read_archives(spark, folder)).select(
         warc.record_number("record_id").alias("page_id"),
         "payload_bytes",

@@ -45,7 +45,8 @@ class _Page:
             self.part("menu", self.links(1, 2)),
             self.part("advert", self.words(3, 25)),
         )
-        comments = (f"<div><b>{self.words(1, 2)}</b><p>{self.words(3, 50)}</p></div>" for _ in "abc")
+        comment = "<div><b>{}</b><p>{}</p></div>".format
+        comments = (comment(self.words(1, 2), self.words(3, 50)) for _ in range(3))
         bottom = self.some(
             self.part("sidebar", f"<h3>{self.words(1, 3)}</h3><p>{self.words(5, 40)}</p>"),
             self.part("related", f"<h3>{self.words(1, 3)}</h3>{self.links(3, 10)}"),
@@ -79,7 +80,7 @@ class _Page:
             case "list":
                 return f"<ul>{''.join(f'<li>{self.main(1, 15)}</li>' for _ in 'abc')}</ul>"
             case "table":
-                return f"<table><tr><td>{self.main(1, 5)}</td><td>{self.main(1, 9)}</td></tr></table>"
+                return f"<table><tr><td>{self.main(1, 5)}<td>{self.main(1, 9)}</table>"
             case "related":
                 return self.part(kind, self.links(1, 9))
             case _:

@@ -24,7 +24,7 @@ def dedup_paragraphs(
     passage_words: int = 50,
     recall: float = 0.99,
 ) -> DataFrame:
-    """Keep the first paragraph, by ``doc_id`` and position, of each connected group of similar ones.
+    """Keep the first, by ``doc_id`` and position, of each connected group of similar paragraphs.
 
     A paragraph is a line of at least ``min_words`` words, which lie between ASCII white space and
     have A-Z lower-cased. Paragraphs that collide in a MinHash band link if the exact Jaccard

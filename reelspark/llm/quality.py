@@ -228,7 +228,8 @@ def _logistic(features: np.ndarray, target: np.ndarray, penalty: float) -> tuple
         chance = _sigmoid(features @ weights.astype(features.dtype))
         gradient = features.T @ (chance - target).astype(features.dtype) + ridge * weights
         weighted = features * np.sqrt(chance * (1 - chance))[:, None]
-        step, before = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), gradient), loss(weights)
+        step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), gradient)
+        before = loss(weights)
         while (after := loss(weights - step)) > before:
             step /= 2
         weights -= step

@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, with pigeonring filtering (Qin and Xiao, 2018).
 
 A fingerprint is read as a ring of eight one-byte segments. If two differ in at most ``d`` bits,
-there is a segment from which on every chain of ``n`` segments differs in at most ``n * d / 8`` bits.
-The budgets of the first segments are so tight that most of them must be equal, which gives join
-keys. The budgets of the whole chain then prune the candidates before all 64 bits are compared.
+there is a segment from which on every chain of ``n`` segments differs in at most ``n * d / 8``
+bits. The budgets of the first segments are so tight that most of them must be equal, which gives
+join keys. The budgets of the whole chain then prune the candidates before all 64 bits are compared.
 """
 
 from collections.abc import Callable

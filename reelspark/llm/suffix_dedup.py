@@ -9,7 +9,7 @@ few bytes before it that its windows need.
    cannot be part of a repeat, and never leave their document.
 2. Splitters sampled from the others cut them into ranges by their lead. A lead that fills several
    ranges is split further by offset, window and position, so no bucket grows with a hot passage.
-3. A bucket sorts its suffixes by multikey quicksort, and the bytes before them likewise. Two windows
+3. A bucket sorts its suffixes by multikey quicksort, and likewise the bytes before them. Windows
    are equal if both orders give them a long enough common prefix. The last window of the bucket
    before takes part, which carries the comparison across the boundary.
 """
@@ -124,7 +124,7 @@ class _Windows:
         yield {"node": batch["doc_id"], "keys": as_lists(keys, np.searchsorted(start, bounds))}
 
     def suffixes(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        """The suffixes in the given slots. Those with an earlier twin in the batch are only spans."""
+        """The suffixes in the given slots. One with an earlier twin in the batch is just a span."""
         batch = batch.sort_by("doc_id")
         data, bounds = texts.unpack(batch["text"])
         start, end, anchor = self._anchors(data, bounds)
@@ -203,7 +203,8 @@ class _Windows:
             first[later] = anchor[later] - offset
             last[later] = np.maximum(last[later], first[later])
         hit = first >= 0
-        return pa.table({"doc_id": doc_id[hit], "start": first[hit], "end": last[hit] + self.length})
+        end = last[hit] + self.length
+        return pa.table({"doc_id": doc_id[hit], "start": first[hit], "end": end})
 
     def _anchors(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end and anchor of each run of windows that share an anchor."""

@@ -72,7 +72,7 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.ndarr
 
 
 def windows(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first position of every run of ``size`` positions within a row, and these runs' bounds."""
+    """Where each run of ``size`` positions within a row starts, and the bounds of these runs."""
     counts = np.maximum(np.diff(bounds) - size + 1, 0)
     return ranges(bounds[:-1], counts), bounds_of(counts)
 
@@ -156,7 +156,7 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def dense_ids(*columns: np.ndarray) -> np.ndarray:
-    """Number the distinct tuples of small non-negative integers from 0, without any hashing loss."""
+    """Number the distinct tuples of small non-negative integers from 0, exactly."""
     ids = np.zeros(len(columns[0]), np.int64)
     for column in columns:
         width = int(column.max(initial=0)) + 1

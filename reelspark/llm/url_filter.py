@@ -1,5 +1,7 @@
 """Allowing and blocking URLs by rules that follow redirects and canonical links."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,7 +139,8 @@ class _RuleBook:
         """For each ``url`` that a rule fits, ``own``: the winning rule's action and name."""
         host = F.col("host")
         counts = F.sequence(F.lit(1), F.lit(self.n_labels or 1))
-        domains = F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+        last_labels = partial(F.call_function, "substring_index", host, F.lit("."))
+        domains = F.transform(counts, lambda n: last_labels(-n))
         tries = urls.select("url", url_host("url").alias("host"), url_path("url").alias("path"))
         tries = tries.withColumn("domain", F.explode(F.array_distinct(domains)))
         lengths = self.rules.select("domain", F.length("prefix").alias("length")).distinct()

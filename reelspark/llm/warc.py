@@ -129,7 +129,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
 
 def describe_records(chunks: DataFrame) -> DataFrame:
-    """One row per record read, with the ``payload_bytes`` and ``payload_digest`` that were measured.
+    """One row per record read, with its measured ``payload_bytes`` and ``payload_digest``.
 
     A revisit has those of the record it refers to, or nulls if that is missing. ``intact`` says
     whether the digest is the stated one, and is null if either is unknown.

@@ -6,7 +6,7 @@ from reelspark.sources.tables import literal_table
 
 DOCS = "doc_id bigint, text string"
 
-ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "one", "Two WORDS", "\x00", "É é\xa0ß İ Σ", "\U0001f600 " * 60]
+ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "one", "Two WORDS", "\x00", "É é\xa0ß İ Σ", "😀 " * 60]
 
 
 def prose(n_words: int, seed) -> str:

@@ -52,11 +52,12 @@ def test_random_merges_accept_just_the_canonical_sequences(seed):
 
 def test_random_texts_encode_as_in_the_library(library):
     dice = random.Random(0)
-    parts = [*"'' \n\t\xa0\x85\x1c!stdm7½é中\u0301\U0001f600\ua7ce", "  ", "re", "ll", "ve", "The", "ing"]
+    parts = [*"'' \n\t\xa0\x85\x1c!stdm7½é中́\U0001f600꟎"]
+    parts += ["  ", "re", "ll", "ve", "The", "ing"]
     parts += ["<|endoftext|>", "<|endof", "text|>"]
     samples = ["".join(dice.choices(parts, k=dice.randrange(14))) for _ in range(20_000)]
     samples += ["".join(map(chr, range(start, start + 64))) for start in range(0, 0xD800, 64)]
-    expected = [encoding.ids for encoding in library.encode_batch(samples, add_special_tokens=False)]
+    expected = [found.ids for found in library.encode_batch(samples, add_special_tokens=False)]
     assert bpe.load_tokenizer().encode(pa.array(samples)).to_pylist() == expected
 
 
@@ -73,7 +74,7 @@ def test_round_trip_with_odd_rows(spark, library):
 def test_any_ids_decode_as_in_the_library(spark, library):
     dice = random.Random(1)
     lists = [dice.choices([*range(90, 260), 50256, 60000], k=n % 9) for n in range(500)]
-    frame = literal_table(spark, [(ids,) for ids in [*lists, None, [None, -1]]], "token_ids array<int>")
+    frame = literal_table(spark, zip([*lists, None, [None, -1]]), "token_ids array<int>")
     found = [row.decoded for row in bpe.decode_tokens(frame, bpe.load_tokenizer()).collect()]
     assert found == [*library.decode_batch(lists, skip_special_tokens=False), "", ""]
 

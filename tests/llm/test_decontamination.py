@@ -25,12 +25,14 @@ def test_hits_equal_brute_force(spark, monkeypatch, broadcast_rows):
         return " ".join(dice.choices(["heads", "tails"], [5, 1], k=n_words))
 
     items = [(n, prose(n, f"item {n}")) for n in range(1, 40)]
-    items += [(50, coins(60)), (51, "É é"), (52, None), (53, "?!"), (None, "no id"), (9, items[20][1])]
-    texts = [coins(n) for n in range(10, 60)] + ["é é", "É, é", "NO ID", prose(30_000, 0) + " no id"]
+    items += [(50, coins(60)), (51, "É é"), (52, None), (53, "?!")]
+    items += [(None, "no id"), (9, items[20][1])]
+    texts = [*map(coins, range(10, 60)), "é é", "É, é", "NO ID", prose(30_000, 0) + " no id"]
     for n in range(150):
         words = dice.choice(items[:39])[1].split()
-        quoted = dice.choice([" ", ",\n"]).join(words[dice.choice([0, 0, 3]) :][: dice.choice([12, 13, 99])])
-        texts.append(f"{prose(dice.randrange(300), n)} {quoted.replace('k', 'K')} {prose(n % 3, -n)}")
+        words = words[dice.choice([0, 0, 3]) :][: dice.choice([12, 13, 99])]
+        quoted = dice.choice([" ", ",\n"]).join(words).replace("k", "K")
+        texts.append(f"{prose(dice.randrange(300), n)} {quoted} {prose(n % 3, -n)}")
     docs = numbered(*texts, *ODD_TEXTS)
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = find_contamination(frame_of(spark, docs), literal_table(spark, items * 2, ITEMS))

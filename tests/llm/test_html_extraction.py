@@ -17,13 +17,13 @@ COMMENTS = f"<h3>Comments</h3><article><p>{prose(200, 4)}</p></article>"
 
 LAYOUTS = [
     f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}</article>"
-    f"<section id=comments>{COMMENTS}</section></main><aside>{ASIDE}</aside><footer>{ASIDE}</footer>",
+    f"<section id=comments>{COMMENTS}</section></main><aside>{ASIDE}</aside><footer>{ASIDE}",
     f'<body class="sidebar"><div class="cookieBanner">{ASIDE}</div><div class="page has-sidebar">'
     f'<div class="entry-content">{ARTICLE}<div class="ad-slot">{ASIDE}</div></div>'
     f'<div id="sidebar"><div class="content"><p>{ASIDE}</p></div></div></div>',
-    f"<body><div>{MENU}</div><div><p>{ASIDE}</p></div><div>{ARTICLE}</div><div><p>© A site</p></div>",
+    f"<body><div>{MENU}</div><div><p>{ASIDE}</p></div><div>{ARTICLE}</div><div><p>© A site</div>",
     f"<table><tr><td>{MENU}<td>{ARTICLE}<td><p>{ASIDE}</table>",
-    f"<form><div>{MENU}</div><main>{ARTICLE}<p hidden>{ASIDE}</p><button>Like</button></main></form>",
+    f"<form><div>{MENU}</div><main>{ARTICLE}<p hidden>{ASIDE}</p><button>Like</button></main>",
     f"<article><header><h1>The title</h1></header><div>{ARTICLE[18:]}</div>{MENU}"
     f"<form><p>{ASIDE}</p></form></article>",
 ]

@@ -134,5 +134,6 @@ def test_every_document_that_repeats_fifty_words_is_cut(spark, small_dir, docs):
 
 def test_quality_verdicts(spark, small_dir, docs):
     found = jobs.quality_verdicts(spark, small_dir).collect()
-    assert {row[0]: row[1:7] for row in found} == {n: brute_force.text_counts(docs[n]) for n in docs}
+    counts = {n: brute_force.text_counts(text) for n, text in docs.items()}
+    assert {row[0]: row[1:7] for row in found} == counts
     assert not any(row.kept and row.base_failed for row in found)

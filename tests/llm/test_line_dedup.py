@@ -16,7 +16,8 @@ from tests.support import assert_rows, edit_distance
 
 
 def plain(line: str) -> str:
-    return " ".join(re.findall(WORD, re.sub(f"[{re.escape(string.punctuation)}]", " ", line.lower())))
+    spaced = re.sub(f"[{re.escape(string.punctuation)}]", " ", line.lower())
+    return " ".join(re.findall(WORD, spaced))
 
 
 def blocks_of(lines: list[str]):
@@ -27,10 +28,11 @@ def test_edit_distances():
     dice = random.Random(0)
     for _ in range(400):
         left = "".join(dice.choices("abé", k=dice.randrange(60)))
-        right = "".join(dice.choices([letter, "", "a", letter + "b"], [20, 1, 1, 1])[0] for letter in left)
+        right = "".join(dice.choices([old, "", "a", old + "b"], [20, 1, 1, 1])[0] for old in left)
         distance = edit_distance(left, right)
         assert levenshtein(left, right) == distance
-        assert within_distance(left, right, distance) and not within_distance(left, right, distance - 1)
+        assert within_distance(left, right, distance)
+        assert not within_distance(left, right, distance - 1)
 
 
 def test_normalising():
@@ -48,7 +50,8 @@ def test_blocks_bring_edited_lines_together_and_keep_others_apart():
 
 def test_removals_equal_brute_force(spark):
     dice = random.Random(1)
-    pool = [edited(prose(45, n % 6), n, n % 3) for n in range(90)] + [prose(5, n) for n in range(30)]
+    pool = [edited(prose(45, n % 6), n, n % 3) for n in range(90)]
+    pool += [prose(5, n) for n in range(30)]
     pool += ["Read more", "read MORE!", "", "* * *", "ab", "ba", "\U0001f600"]
     texts = ["\n".join(dice.choices(pool, k=dice.randrange(8))) for _ in range(90)]
     docs = numbered(*texts, prose(90_000, 0), edited(prose(90_000, 0), 0, 5), "x\n" * 9000)
@@ -71,7 +74,7 @@ def test_removals_equal_brute_force(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b\nc"), (1, "a b\nc"), (1, "z"), (2, "A b.\r\nd"), (None, "c"), (3, None), (4, "")]
+    rows = [(1, "a b\nc")] * 2 + [(1, "z"), (2, "A b.\r\nd"), (None, "c"), (3, None), (4, "")]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS), "kept", "removed")
     expected = [(1, "a b\nc", 0), (2, "d", 1), (None, "c", 0), (3, None, 0), (4, "", 0)]
     found = dedup_lines(docs).selectExpr("doc_id", "kept", "size(removed)", "start")

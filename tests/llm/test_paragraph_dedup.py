@@ -12,7 +12,8 @@ from tests.support import assert_rows
 
 
 def kept_of(spark, docs: dict, **options) -> dict:
-    return dict(dedup_paragraphs(frame_of(spark, docs), **options).select("doc_id", "kept").collect())
+    cut = dedup_paragraphs(frame_of(spark, docs), **options)
+    return dict(cut.select("doc_id", "kept").collect())
 
 
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95, 1])
@@ -25,7 +26,8 @@ def test_groups_equal_brute_force(spark):
     docs = numbered(*(edited(prose(80, n % 25), n, n % 4) for n in range(200)))
     shingles = {n: set(zip(*(text.split()[k:] for k in range(5)))) for n, text in docs.items()}
     pairs = combinations(shingles.items(), 2)
-    groups = smallest_reachable(docs, ((a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)))
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    groups = smallest_reachable(docs, links)
     assert 40 < len(set(groups.values())) < 150
     found = kept_of(spark, docs, passage_words=100, recall=0.9999)
     assert found == {n: text if groups[n] == n else "" for n, text in docs.items()}
@@ -46,7 +48,8 @@ def test_a_passage_inside_longer_paragraphs_is_kept_once(spark):
 
 def test_odd_rows(spark):
     text = prose(30, 0)
-    rows = [(1, text), (1, text), (2, f"a\n{text.replace('k', 'K')}\nb"), (None, text), (3, None), (4, "")]
+    recased = f"a\n{text.replace('k', 'K')}\nb"
+    rows = [(1, text), (1, text), (2, recased), (None, text), (3, None), (4, "")]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS), "kept", "removed")
     expected = [(1, text), (2, "a\n\nb"), (None, text), (3, None), (4, "")]
     found = dedup_paragraphs(docs).select("doc_id", "kept", "start")

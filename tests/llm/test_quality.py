@@ -20,12 +20,14 @@ def test_counts_equal_brute_force_and_without_labels_the_rules_decide(spark):
     parts = ["a", "A", "b#", "é", "<|>", " ", " ", " ", "\n", "\r", "\x0b", "\x1c", "\xa0"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(300))) for _ in range(300)]
     half = f"{prose(25, 0)} {prose(50, 1)} {prose(25, 0)}"
-    texts += [*ODD_TEXTS, prose(49, 0), prose(50, 0), prose(120_000, 0), half, half.replace(" ", "", 30)]
+    texts += [*ODD_TEXTS, *(prose(n, 0) for n in (49, 50, 120_000))]
+    texts += [half, f"{prose(25, 0)} {prose(49, 1)} {prose(25, 0)}"]
     rows = [*enumerate(texts), (0, texts[0]), (None, half)]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS), "kept", "n_words", "quality")
     model = fit_quality_model(docs, literal_table(spark, [(None, 1, 0), (1, None, None)], LABELS))
     found = judge_quality(docs, model).select("doc_id", *COUNTS, "base_failed", "kept", "quality")
-    assert_rows(found, [(n, *text_counts(text), not text_counts(text)[-1], "own") for n, text in rows])
+    counted = [(n, *text_counts(text)) for n, text in rows]
+    assert_rows(found, [(*row, not row[-1], "own") for row in counted])
 
 
 def test_held_out_accuracy_and_calibration(spark):

@@ -8,7 +8,15 @@ import pytest
 from reelspark.llm import collisions, simhash
 from reelspark.sources.tables import literal_table
 from tests.llm import brute_force
-from tests.llm.samples import DOCS, ODD_TEXTS, edited, frame_of, numbered, prose, with_clashing_columns
+from tests.llm.samples import (
+    DOCS,
+    ODD_TEXTS,
+    edited,
+    frame_of,
+    numbered,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 
@@ -35,7 +43,8 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(collisions, "SLICE_ROWS", 20)
     crowd = [edited(prose(150, 0), n, 1 + n % 2) for n in range(200)]
     copies = [prose(40, 1), prose(40, 1).replace("k", "K").replace(" ", " \n")] * 30
-    docs = numbered(*crowd, *copies, *ODD_TEXTS, prose(70_000, 2), *(prose(9, n) for n in range(40)))
+    others = [prose(70_000, 2), *(prose(9, n) for n in range(40))]
+    docs = numbered(*crowd, *copies, *ODD_TEXTS, *others)
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in docs.items()}
     groups = brute_force.simhash_components(prints)
     found = simhash.simhash_groups(frame_of(spark, docs)).collect()
@@ -45,7 +54,7 @@ def test_groups_equal_brute_force(spark, monkeypatch):
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(2, "a b c d"), (2, "a b c d"), (2, "x"), (5, "A b c d"), (None, "a b c d"), (7, None), (8, "")]
+    rows = [(2, "a b c")] * 2 + [(2, "x"), (5, "A b c"), (None, "a b c"), (7, None), (8, "")]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS), "fingerprint", "component_id")
     own = ["own"] * (len(docs.columns) - 2)
     assert_rows(simhash.drop_near_duplicates(docs), [(*rows[n], *own) for n in (0, 4, 5)])

@@ -9,7 +9,15 @@ from reelspark.llm import suffix_dedup
 from reelspark.llm.suffix_sort import multikey_quicksort
 from reelspark.sources.tables import literal_table
 from tests.llm.brute_force import without_repeats
-from tests.llm.samples import DOCS, ODD_TEXTS, edited, frame_of, numbered, prose, with_clashing_columns
+from tests.llm.samples import (
+    DOCS,
+    ODD_TEXTS,
+    edited,
+    frame_of,
+    numbered,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 

@@ -19,7 +19,7 @@ def judge(spark, urls, rules=URL_RULES, links=()):
 def test_the_longest_fitting_rule_wins(spark):
     long = "a." * 20_000 + "com"
     expected = [
-        ("https://WWW.Example.ORG/en/12?x", "www.example.org", "/en/12", "example.org/en/1", "block"),
+        ("https://M.Example.ORG/en/12?x", "m.example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/2#/es/", "example.org", "/en/2", "org/", "allow"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         ("http://É.com/DE/", "É.com", "/DE/", None, "allow"),
@@ -29,7 +29,8 @@ def test_the_longest_fitting_rule_wins(spark):
         (f"http://{long}/de/", long, "/de/", "com/de/", "block"),
         *[(url, "", "", None, "allow") for url in ("a.com/de/", "", None, None)],
     ]
-    odd_rules = [("Tie.net", "", "block"), ("tie.net", "", "allow"), (None, "/", "block"), ("com", "/", "?")]
+    odd_rules = [("Tie.net", "", "block"), ("tie.net", "", "allow")]
+    odd_rules += [(None, "/", "block"), ("com", "/", "?")]
     found = judge(spark, [row[0] for row in expected] * 2, URL_RULES * 2 + odd_rules)
     found = found.select("url", "host", "path", "rule", "verdict", "own")
     assert_rows(found, [(*row, "own") for row in expected] * 2)
@@ -39,11 +40,14 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     hops = [f"http://hop.net/{n}" for n in range(30)]
     fans = [f"http://fan{n}.net/" for n in range(300)]
     links = [*zip(hops, hops[1:]), (hops[-1], "http://uncrawled.com/de/"), (hops[3], hops[0])]
-    links += [(fan, "http://a.com/de/") for fan in fans] + [(None, hops[0]), ("http://free.net/", "")]
+    links += [(fan, "http://a.com/de/") for fan in fans]
+    links += [(None, hops[0]), ("http://free.net/", "")]
     links += [("http://both.net/", "http://b.com/de/"), ("http://b.com/de/", "http://b.org/")]
-    expected = [(url, "block", "com/de/") for url in [hops[0], *fans, "https://WWW.hop.net/5/?utm_id=1#a"]]
+    aliases = [hops[0], *fans, "https://WWW.hop.net/5/?utm_id=1#a"]
+    expected = [(url, "block", "com/de/") for url in aliases]
     expected += [("http://both.net/", "allow", "org/"), ("http://b.com/de/", "block", None)]
-    expected += [(url, "allow", None) for url in ("http://free.net/", "http://hop.net/5?page=2", None)]
+    unrelated = ["http://free.net/", "http://hop.net/5?page=2", None]
+    expected += [(url, "allow", None) for url in unrelated]
     found = judge(spark, [row[0] for row in expected], links=links)
     assert_rows(found.select("url", "verdict", "alias_rule"), expected)
 
@@ -59,7 +63,8 @@ def test_links_are_read_from_pages(spark):
         canonical("?p=2"): "http://a.net/one/two/page?p=2",
         """<meta content="0; URL='../moved'" http-equiv="Refresh">""": "http://a.net/one/moved",
     }
-    without = [f"<!-- {canonical('/x')} -->", f"<script>'{canonical('/x')}'</script>", canonical(""), None]
+    link = canonical("/x")
+    without = [f"<!-- {link} -->", f"<script>'{link}'</script>", canonical(""), None]
     without += ['<meta http-equiv="refresh" content="30">', "canonical " + "<link " * 50_000]
     rows = [("http://a.net/one/two/page?q", html) for html in [*cases, *without]]
     found = page_links(literal_table(spark, rows, "url string, html string"))

@@ -27,24 +27,29 @@ FOREIGN = (
 
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     big, folder = prose(200_000, 0).encode(), str(tmp_path / "with space")
-    payloads = {-1: None, 0: b"", 1: b"x" * 999, 2: b"x" * 999, 3: FOREIGN + b"\xff", 4: big, 5: big}
+    payloads = {-1: None, 0: b"", 1: b"x" * 999, 2: b"x" * 999, 3: FOREIGN + b"\xff"}
+    payloads |= {4: big, 5: big}
     payloads |= dict.fromkeys(range(10, 200), b"y" * 1000)
-    rows = [(n, None if n % 2 else "http://a.net/é \r\nX: 1", data) for n, data in payloads.items()]
+    rows = [(n, None if n % 2 else "http://a.net/é \r\nX: 1", payloads[n]) for n in payloads]
     records = literal_table(spark, [*rows, rows[3], (2, None, b"z"), (None, None, b"z")], RECORDS)
     chunks = warc.chunk_payloads(with_clashing_columns(records, "data", "digest"), 50_000)
-    assert sum(row.n_records for row in warc.write_archives(chunks, folder).collect()) == len(payloads)
+    written = warc.write_archives(chunks, folder).collect()
+    assert sum(file.n_records for file in written) == len(payloads)
 
     chunks = warc.read_archives(spark, folder, 30_000)
     originals = dict.fromkeys(range(10, 199), 199) | {4: 5}
     stored = {}
-    for n, _, data in sorted(chunks.select(warc.record_number("record_id"), "chunk_no", "data").collect()):
+    numbered = chunks.select(warc.record_number("record_id"), "chunk_no", "data")
+    for n, _, data in sorted(numbered.collect()):
         stored[n] = stored.get(n, b"") + data
         assert len(data) <= 30_000
     assert stored == {n: b"" if n in originals else data or b"" for n, data in payloads.items()}
     numbers = map(warc.record_number, ("record_id", "refers_to"))
-    found = warc.describe_records(chunks).select(*numbers, "payload_bytes", "payload_digest", "intact")
+    measures = ["payload_bytes", "payload_digest", "intact"]
+    found = warc.describe_records(chunks).select(*numbers, *measures)
     whole = {n: data or b"" for n, data in payloads.items()}
-    expected = [(n, originals.get(n), len(whole[n]), sha1(whole[n]).hexdigest(), True) for n in whole]
+    digests = {n: sha1(data).hexdigest() for n, data in whole.items()}
+    expected = [(n, originals.get(n), len(whole[n]), digests[n], True) for n in whole]
     assert_rows(found, expected)
 
     first_member = zlib.decompressobj(31).decompress(next(Path(folder).glob("*.gz")).read_bytes())
