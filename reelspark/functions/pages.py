@@ -2,6 +2,9 @@
 
 import re
 from collections import Counter
+from contextlib import suppress
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -16,14 +19,20 @@ _POSTER_CLASSES = {"image_content", "backdrop"}
 # The HTML elements that have no content and no end tag.
 _VOID_ELEMENTS = set("area base br col embed hr img input link meta source track wbr".split())
 
+_REFERENCE = re.compile(r"&(#[0-9]{1,20};?|#[xX][0-9a-fA-F]+;?|[0-9a-zA-Z]+[;=]?)")
+
 
 def movie_url(meta_id: str, site: str = SITE) -> Column:
     """A movie's page, or the site's movie index if its id is unknown."""
     return F.concat_ws("", F.lit(f"{site}/movie/"), F.col(meta_id).cast("string"))
 
 
+class _Found(Exception):
+    """Ends the parsing of a page early."""
+
+
 class _PosterFinder(HTMLParser):
-    """Notes the attributes of the first image inside a poster element."""
+    """Notes the attributes of the first image inside a poster element, and stops there."""
 
     def __init__(self):
         super().__init__()
@@ -34,10 +43,11 @@ class _PosterFinder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         attributes = dict(reversed(attrs))
-        if tag == "img" and self._holder_depth is not None and self.image is None:
+        if tag == "img" and self._holder_depth is not None:
             self.image = attributes
+            raise _Found
         if tag not in _VOID_ELEMENTS:
-            classes = re.split(r"[ \t\n\f\r]", attributes.get("class") or "")
+            classes = re.split(r"[ \t\n\f\r]", _decoded(attributes.get("class") or ""))
             if self._holder_depth is None and _POSTER_CLASSES.issubset(classes):
                 self._holder_depth = len(self._open)
             self._open.append(tag)
@@ -51,12 +61,27 @@ class _PosterFinder(HTMLParser):
         if self._holder_depth is not None and len(self._open) <= self._holder_depth:
             self._holder_depth = None
 
+    def parse_marked_section(self, i, report=True):
+        """Skip ``<![...>`` like a comment, as browsers do, instead of giving up on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
+
+def _decoded(value: str) -> str:
+    """Decode references as in an attribute, where ``&copy=2`` and ``&region`` are plain text."""
+
+    def decode(reference: re.Match) -> str:
+        name = reference[1]
+        return unescape(reference[0]) if name[0] == "#" else html5.get(name, reference[0])
+
+    return _REFERENCE.sub(decode, value)
+
 
 def _poster_path(html: str) -> str | None:
     finder = _PosterFinder()
-    # Browsers skip "<![...>" like a comment, whereas this parser gives up on unknown ones.
-    finder.feed(html.replace("<![", "<! ["))
-    return (finder.image or {}).get("data-src") or None
+    # The parser decodes attributes by the rule for text. Escaped again, they come out as written.
+    with suppress(_Found):
+        finder.feed(html.replace("&", "&amp;"))
+    return _decoded((finder.image or {}).get("data-src") or "") or None
 
 
 def _poster_paths(pages: pd.Series) -> pd.Series:
@@ -64,5 +89,12 @@ def _poster_paths(pages: pd.Series) -> pd.Series:
 
 
 def poster_url(html: Column | str, site: str = SITE) -> Column:
-    """The address of a page's poster, or null. Nesting puts this beyond a regular expression."""
-    return F.concat(F.lit(site), F.pandas_udf(_poster_paths, "string")(html))
+    """The address of a page's poster, or null.
+
+    Nesting puts this beyond a regular expression, but only the pages that can name both classes,
+    plainly or through a character reference, are sent to the parser.
+    """
+    html = F.col(html) if isinstance(html, str) else html
+    names_both = html.contains("image_content") & html.contains("backdrop")
+    likely = F.when(names_both | html.rlike("&(?:#|lowbar|UnderBar)"), html)
+    return F.concat(F.lit(site), F.pandas_udf(_poster_paths, "string")(likely))

@@ -108,3 +108,10 @@ def test_poster_url(check):
     ]
     check(poster_url, dict.fromkeys(with_poster, "https://movies.example/p.jpg"))
     check(poster_url, dict.fromkeys(without))
+
+
+def test_poster_addresses_are_decoded_as_attributes(check):
+    page = '<div class="image&#95;content backdrop"><img data-src="{}"></div>'
+    paths = {path: path for path in ("/p.jpg?w=1&copy=2&region=us", "/<![x].jpg", "/&notit;")}
+    paths |= {"/a&amp;b&copy;&amp;amp;": "/a&b©&amp;", "/a&copy.jpg": "/a©.jpg", "/&#x41": "/A"}
+    check(poster_url, {page.format(raw): f"https://movies.example{paths[raw]}" for raw in paths})
