@@ -1,15 +1,21 @@
 """A rating as the overall mean, plus the movie's quality, plus the user's generosity."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.learning.folds import is_validation_pair
 from reelspark.operators.graph import alternate
 from reelspark.operators.joins import skew_join
+from reelspark.session import side_by_side
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table, read_table, write_table
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 
+DAMPINGS = (1, 3, 10)
+
 
 def _centred(matrix: DataFrame) -> tuple[DataFrame, float]:
     """The pairs with the ``residual`` of their rating from the mean, and that mean."""
@@ -39,9 +45,28 @@ def debiased_ratings(matrix: DataFrame, sweeps: int = 10, damping: float = 10) -
     )
 
 
-def train_predictor(matrix: DataFrame, root: str, sweeps: int = 2, damping: float = 3) -> None:
-    """Fit the biases and store them under ``root``."""
+def _validation_error(pairs: DataFrame, sweeps: int, damping: float) -> float:
+    """The squared error on the validation pairs of biases that are fitted to the others."""
+    fitting, left = pairs.where(~is_validation_pair()), pairs.where(is_validation_pair())
+    movies = stage(_movie_biases(fitting, sweeps, damping))
+    users = alternate(fitting, movies, ("movie_id", "user_id"), _bias(damping), steps=1)
+    for biases, key in ((movies, "movie_id"), (users, "user_id")):
+        rest = (F.col("residual") - F.coalesce("value", F.lit(0.0))).alias("residual")
+        left = skew_join(left, biases, key, "left").select("user_id", "movie_id", rest)
+    return round(left.agg(F.avg(F.col("residual") ** 2)).first()[0] or 0, 9)
+
+
+def train_predictor(
+    matrix: DataFrame, root: str, sweeps: int = 2, damping: float | None = None
+) -> None:
+    """Fit the biases and store them under ``root``.
+
+    Unless it is given, the damping is the best of ``DAMPINGS`` on a validation split of ``matrix``.
+    """
     pairs, mean = _centred(matrix)
+    if damping is None:
+        trials = (partial(_validation_error, pairs, sweeps, value) for value in DAMPINGS)
+        _, damping = min(zip(side_by_side(matrix.sparkSession, *trials), DAMPINGS))
     write_table(literal_table(matrix.sparkSession, [(mean,)], "mean double"), root, "mean_rating")
     movies = write_table(_movie_biases(pairs, sweeps, damping), root, "movie_biases")
     users = alternate(pairs, movies, ("movie_id", "user_id"), _bias(damping), steps=1)

@@ -2,6 +2,9 @@
 
 Candidates come from close titles, read in a few ways. A logistic regression then weighs how close
 they are, whether the genres agree, and whether another movie already claims the row.
+
+Movies, and rows, that the evidence cannot tell apart form a class, and only classes are paired. So
+a placeholder title costs its number of genre sets however many rows share it, and loses none.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +16,7 @@ from reelspark.functions.numbers import best_first
 from reelspark.functions.text import folded, plain_title, split_stripped, strip_year
 from reelspark.learning.folds import is_held_out
 from reelspark.operators.edit_join import closest_texts
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import fan_out_join, skew_join
 from reelspark.operators.ranking import first_per_group
 from reelspark.session import side_by_side
 from reelspark.sources.scratch import stage
@@ -21,13 +24,13 @@ from reelspark.sources.scratch import stage
 # A movie whose best candidate is less likely than this gets no match.
 MIN_CONFIDENCE = 0.1
 
-# A title that more rows than this share says too little, and the genres must then be equal too.
-COMMON_TITLE = 16
-
 # What is cut from the end of a title in each reading: the year and what follows it, anything from
 # the first parenthesis, and a subtitle as well.
 _READINGS = (r"(?s) \(\d{4}\).*", r"(?s)\s*\(.*", r"(?s)(?::[^:(]*)?\s*(?:\(.*|\z)")
 
+_MOVIE_CLASS = ["probe", "is_cut", "own_title", "own_genres"]
+_ROW_CLASS = ["target", "title", "genres", "is_claimed"]
+
 
 def link_titles(movies: DataFrame, metadata: DataFrame, links: DataFrame) -> DataFrame:
     """A ``meta_id`` with its ``confidence``, or nulls, for each movie without a training link."""
@@ -37,12 +40,14 @@ def link_titles(movies: DataFrame, metadata: DataFrame, links: DataFrame) -> Dat
         lambda: stage(_movie_readings(movies, taught)),
         lambda: stage(_metadata_rows(metadata, taught)),
     )
-    candidates = stage(_candidates(readings, rows))
-    confidence = _fit(candidates.where("is_right IS NOT NULL"))
-
-    rated = candidates.where("is_right IS NULL").withColumn("confidence", confidence)
-    likely = rated.where(F.col("confidence") >= MIN_CONFIDENCE)
-    best = first_per_group(likely, ["movie_id"], [best_first("confidence"), "meta_id"])
+    asks, offers = _classes(readings.where("probe <> ''"), rows)
+    pairs = stage(fan_out_join(asks, offers, "target").withColumn("evidence", _evidence()))
+    confidence = _fit(_examples(pairs, readings, rows))
+
+    in_order = [best_first("confidence"), "meta_id"]
+    likely = pairs.withColumn("confidence", confidence).where(F.col("confidence") >= MIN_CONFIDENCE)
+    answers = skew_join(readings, first_per_group(likely, _MOVIE_CLASS, in_order), _MOVIE_CLASS)
+    best = first_per_group(answers, ["movie_id"], in_order)
     open_movies = readings.where("taught_id IS NULL").select("movie_id").distinct()
     return open_movies.join(best.select("movie_id", "meta_id", "confidence"), "movie_id", "left")
 
@@ -60,7 +65,7 @@ def _movie_readings(movies: DataFrame, taught: DataFrame) -> DataFrame:
         .select(
             "movie_id",
             "taught_id",
-            "reading",
+            (F.col("reading") > 0).alias("is_cut"),
             plain_title(folded("text")).alias("probe"),
             strip_year("title").alias("own_title"),
             _genre_set(r"\|").alias("own_genres"),
@@ -78,53 +83,61 @@ def _metadata_rows(metadata: DataFrame, taught: DataFrame) -> DataFrame:
         _genre_set(",").alias("genres"),
     )
     rows = rows.where("target <> ''").distinct()
-    return skew_join(rows, claims, "meta_id", "left").fillna(0, "n_claims")
+    rows = skew_join(rows, claims, "meta_id", "left").fillna(0, "n_claims")
+    return rows.withColumn("is_claimed", F.col("n_claims") > 0)
 
 
-def _candidates(readings: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pairs of movie and metadata row with their ``evidence`` and, where known, ``is_right``."""
-    forms = rows.groupBy("target").agg(F.count("*").alias("n_rows"))
-    near = closest_texts(readings.where("probe <> ''").select("probe"), forms.select("target"))
-    is_common = F.col("n_rows") > COMMON_TITLE
+def _classes(readings: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classes of movies with each ``target`` near them, and of rows with their lowest id."""
+    offers = rows.groupBy(_ROW_CLASS).agg(F.min("meta_id").alias("meta_id"))
+    forms = stage(offers.groupBy("target").agg(F.count("*").alias("n_offers")))
+    near = closest_texts(readings.select("probe"), forms.select("target"))
+    asks = readings.groupBy(_MOVIE_CLASS).agg(F.count("taught_id").alias("n_taught"))
+    return stage(skew_join(asks, skew_join(near, forms, "target"), "probe")), stage(offers)
 
-    def narrowed(frame: DataFrame, genres: str) -> DataFrame:
-        return frame.withColumn("must_share", F.when(is_common, F.col(genres)).otherwise(F.array()))
 
-    asking = narrowed(skew_join(readings, skew_join(near, forms, "target"), "probe"), "own_genres")
-    # Under a common title the evidence cannot tell equal rows apart, so the lowest id stands in.
-    offers = narrowed(skew_join(rows, forms, "target"), "genres").withColumn(
-        "kind", F.when(is_common, F.least("n_claims", F.lit(1))).otherwise(F.col("meta_id"))
-    )
-    offers = first_per_group(offers, ["target", "genres", "kind"], ["meta_id", "title"])
+def _genre_overlap() -> Column:
+    n_genres = F.size(F.array_union("own_genres", "genres"))
+    return F.size(F.array_intersect("own_genres", "genres")) / F.greatest(n_genres, F.lit(1))
+
 
-    is_right = F.col("taught_id") == F.col("meta_id")
-    n_shared = F.size(F.array_intersect("own_genres", "genres"))
-    evidence = [
+def _evidence() -> Column:
+    signs = [
         F.col("own_title") == F.col("title"),
         F.col("distance") == 1,
         F.col("distance") == 2,
-        F.col("reading") > 0,
-        F.log("n_rows"),
-        F.col("n_claims") > F.coalesce(is_right.cast("int"), F.lit(0)),
-        n_shared > 0,
-        n_shared / F.greatest(F.size(F.array_union("own_genres", "genres")), F.lit(1)),
+        F.col("is_cut"),
+        F.log("n_offers"),
+        F.col("is_claimed"),
+        _genre_overlap() > 0,
+        _genre_overlap(),
         F.size("genres") == 0,
     ]
-    return skew_join(asking, offers.drop("n_rows"), ["target", "must_share"]).select(
-        "movie_id",
-        "meta_id",
-        "distance",
-        is_right.alias("is_right"),
-        F.array(*(sign.cast("double") for sign in evidence)).alias("evidence"),
+    return F.array(*(sign.cast("double") for sign in signs))
+
+
+def _examples(pairs: DataFrame, readings: DataFrame, rows: DataFrame) -> DataFrame:
+    """How many times each ``evidence`` has each ``label``.
+
+    Every pair of classes is wrong for all its taught movies but those whose row is in the class. To
+    these, the row counts as claimed only if another movie claims it too.
+    """
+    links = skew_join(readings, rows.withColumnRenamed("meta_id", "taught_id"), "taught_id")
+    right = skew_join(links, pairs, [*_MOVIE_CLASS, *_ROW_CLASS])
+    as_seen = right.withColumn("is_claimed", F.col("n_claims") > 1)
+    tallies = (
+        pairs.select("evidence", F.lit(0).alias("label"), F.col("n_taught").alias("count"))
+        .union(right.select("evidence", F.lit(0), F.lit(-1)))
+        .union(as_seen.select(_evidence(), F.lit(1), F.lit(1)))
     )
+    totals = tallies.groupBy("evidence", "label").agg(F.sum("count").alias("count"))
+    return stage(totals.where("count > 0"))
 
 
-def _fit(examples: DataFrame) -> Column:
-    """The probability of a candidate. Without examples of both kinds, closeness alone decides."""
-    label = F.col("is_right").cast("int").alias("label")
-    patterns = stage(examples.groupBy("evidence", label).count())
+def _fit(patterns: DataFrame) -> Column:
+    """The probability of a pair. Without examples of both kinds, closeness and genres decide."""
     if patterns.select("label").distinct().count() < 2:
-        return 1 / (F.col("distance") + 2)
+        return (2 + _genre_overlap()) / (3 * F.col("distance") + 6)
     regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=15, tol=1e-3)
     fitted = regression.fit(patterns.withColumn("features", array_to_vector("evidence")))
     terms = (F.col("evidence")[i] * weight for i, weight in enumerate(fitted.coefficients.tolist()))

@@ -1,0 +1,134 @@
+"""Finding the feature sets that can reach a query's top list, without scoring all of them."""
+
+import numpy as np
+
+from reelspark.operators.arrays import best_columns, comparable, ranges
+
+# This many classes are scored for every query, to get a first bar that all others must reach.
+SEED_CLASSES = 384
+
+# Bounds are exact for up to this many further features. Beyond that they allow any number.
+_MAX_ROOM = 6
+
+
+class ClassTrie:
+    """Classes as paths through their features, the rarest first, for branch and bound.
+
+    No class below a node scores more than the node's own features plus the best of the query's
+    later ones, as many as the deepest class there has room for. Classes are numbered in the order
+    in which they win ties. ``owner`` and ``feature`` list which class has which feature.
+    """
+
+    def __init__(self, owner: np.ndarray, feature: np.ndarray, scale: np.ndarray, n_features: int):
+        self._scale = scale
+        self._by_rarity = np.argsort(np.bincount(feature, minlength=n_features), kind="stable")
+        feature = np.argsort(self._by_rarity)[feature]
+        sizes = np.bincount(owner, minlength=len(scale))
+        self._build(feature[np.lexsort((feature, owner))], sizes)
+
+        # The largest classes tend to score best, and the first ones win where scores are equal.
+        largest = np.argsort(-sizes * scale, kind="stable")[: SEED_CLASSES * 3 // 4]
+        self._seeds = np.union1d(largest, np.arange(len(scale))[: SEED_CLASSES // 4])
+        seeded = np.isin(owner, self._seeds)
+        self._seed_features = np.zeros((n_features, len(self._seeds)))
+        self._seed_features[feature[seeded], np.searchsorted(self._seeds, owner[seeded])] = 1
+        self.n_scored = 0
+
+    @property
+    def n_nodes(self) -> int:
+        return len(self._feature)
+
+    def contenders(
+        self, weights: np.ndarray, present: np.ndarray, spoiled: tuple, k: int, min_overlap: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, class, score) for at least the classes that fewer than ``k`` unspoiled ones beat.
+
+        ``weights`` and ``present`` have a row per query and a column per feature. ``spoiled`` lists
+        the (queries, classes) that may be contenders but must not count toward the ``k``.
+        """
+        weights, present = weights[:, self._by_rarity], present[:, self._by_rarity]
+        bar, bar_class = self._first_bars(weights, present, spoiled, k, min_overlap)
+        gains, more_shared = _best_sums(weights), _best_sums(present) if min_overlap else None
+
+        def reaches(score: np.ndarray, first_class: np.ndarray, query: np.ndarray) -> np.ndarray:
+            return comparable(score) >= bar[query] + (first_class > bar_class[query])
+
+        query = np.arange(len(weights))
+        node, total, shared = np.zeros_like(query), np.zeros(len(query)), np.zeros(len(query))
+        found = []
+        while len(query):
+            at, members = _expand(self._class_bounds, node)
+            members = self._classes[members]
+            score = total[at] * self._scale[members]
+            good = reaches(score, members, query[at]) & (shared[at] >= min_overlap)
+            found.append((query[at[good]], members[good], score[good]))
+
+            at, node = _expand(self._child_bounds, node)
+            query = query[at]
+            cell = query * weights.shape[1] + self._feature[node]
+            total, ahead = total[at] + weights.take(cell), cell + self._room[node] * weights.size
+            best = total + gains.take(ahead) + 1e-9
+            best = np.maximum(best * self._least_scale[node], best * self._most_scale[node])
+            alive = np.flatnonzero(reaches(best, self._first_class[node], query))
+            shared = shared[at[alive]] + present.take(cell[alive])
+            if min_overlap:
+                enough = shared + more_shared.take(ahead[alive]) >= min_overlap
+                alive, shared = alive[enough], shared[enough]
+            self.n_scored += len(query)
+            query, node, total = query[alive], node[alive], total[alive]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _first_bars(self, weights, present, spoiled: tuple, k: int, min_overlap: int) -> tuple:
+        """The score and the number of each query's ``k``-th best seed."""
+        if len(self._seeds) < k:
+            return np.full(len(weights), -np.inf), np.zeros(len(weights), int)
+        scores = weights @ (self._seed_features * self._scale[self._seeds])
+        self.n_scored += scores.size
+        if min_overlap:
+            scores[present @ self._seed_features < min_overlap] = -np.inf
+        query, members = spoiled
+        seeded = np.isin(members, self._seeds)
+        scores[query[seeded], np.searchsorted(self._seeds, members[seeded])] = -np.inf
+        last = best_columns(scores, k)[:, -1]
+        return comparable(scores[np.arange(len(last)), last]), self._seeds[last]
+
+    def _build(self, paths: np.ndarray, sizes: np.ndarray) -> None:
+        """Number the nodes level by level, so that each node's children follow one another."""
+        starts, reached = np.cumsum(sizes) - sizes, np.zeros(len(sizes), np.int64)
+        steps, passes, n_nodes = [np.array([-1 << 32])], [], 1
+        for depth in range(sizes.max(initial=0)):
+            going = np.flatnonzero(sizes > depth)
+            level, step = np.unique_inverse(reached[going] << 32 | paths[starts[going] + depth])
+            reached[going] = n_nodes + step
+            n_nodes += len(level)
+            steps.append(level)
+            passes.append((reached[going], going, np.minimum(sizes[going] - depth - 1, _MAX_ROOM)))
+        parent, self._feature = np.divmod(np.concatenate(steps), 1 << 32)
+        self._child_bounds = np.searchsorted(parent, np.arange(n_nodes + 1))
+        self._classes = np.argsort(reached, kind="stable")
+        self._class_bounds = np.searchsorted(reached[self._classes], np.arange(n_nodes + 1))
+
+        self._room, self._first_class = np.zeros(n_nodes, np.int64), np.full(n_nodes, len(sizes))
+        self._least_scale, self._most_scale = np.full(n_nodes, np.inf), np.full(n_nodes, -np.inf)
+        for node, members, room in passes:
+            np.maximum.at(self._room, node, room)
+            np.minimum.at(self._first_class, node, members)
+            np.minimum.at(self._least_scale, node, self._scale[members])
+            np.maximum.at(self._most_scale, node, self._scale[members])
+
+
+def _expand(bounds: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Everything that the nodes own, each with the place of its node in the given list."""
+    counts = bounds[node + 1] - bounds[node]
+    return np.repeat(np.arange(len(node)), counts), ranges(bounds[node], counts)
+
+
+def _best_sums(weights: np.ndarray) -> np.ndarray:
+    """``[n, query, feature]``: the most that up to ``n`` of the features after that one can add."""
+    later = np.maximum(weights[:, :0:-1], 0)
+    sums = np.zeros((_MAX_ROOM + 1, *weights.shape))
+    backward = sums[:, :, ::-1]
+    for room in range(1, _MAX_ROOM):
+        backward[room, :, 1:] = np.maximum.accumulate(later + backward[room - 1, :, :-1], axis=1)
+    backward[_MAX_ROOM, :, 1:] = later.cumsum(axis=1)
+    return sums

@@ -1,10 +1,21 @@
 """Joins, grouping and salting for keys that may hold a large share of all rows."""
 
+import json
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.sources.scratch import stage
+
+# A dictionary of up to this many entries is put into the plan instead of being joined.
+MAX_INLINED = 4096
+
+# A key's rows meet in tiles of at most about this many rows from either side.
+TILE_SIDE = 1000
+_MAX_TASKS = 100_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,6 +33,41 @@ def skew_join(
     return left.join(right.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, split by its output size.
+
+    Adaptive execution looks at input bytes and cannot see such a key. Here each key is cut into a
+    grid of tiles, and the tiles are spread over as many tasks as the whole output needs. Both sides
+    are read twice and should be staged, and neither may repeat a row.
+    """
+    sizes = [side.groupBy(key).count().toDF(key, n) for side, n in ((left, "n"), (right, "m"))]
+    sizes = stage(sizes[0].join(sizes[1], key))
+    n_pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("m"))).first()[0] or 0
+    n_tasks = min(max(ceil(n_pairs / TILE_SIDE**2), _n_cores(left)), _MAX_TASKS)
+    grid = {"_row": F.ceil(F.col("n") / TILE_SIDE), "_column": F.ceil(F.col("m") / TILE_SIDE)}
+    grids = sizes.withColumns(grid).where("_row * _column > 1").select(key, *grid)
+    grids = stage(grids)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = skew_join(side, grids, key, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, bucket(F.col(own), *side.columns))
+        return placed.withColumn(other, each_bucket(F.col(other))).repartition(n_tasks, key, *grid)
+
+    others = tiled(right, "_column", "_row").hint("merge")
+    return tiled(left, "_row", "_column").join(others, [key, *grid]).drop(*grid)
+
+
+def inlined(dictionary: DataFrame) -> Column | None:
+    """A table of distinct keys and their values as a literal map; None if it is too large."""
+    entries = dictionary.take(MAX_INLINED + 1)
+    if len(entries) > MAX_INLINED:
+        return None
+    (_, key_type), (_, value_type) = dictionary.dtypes
+    listed = json.dumps([{"key": key, "value": value} for key, value in entries])
+    schema = f"array<struct<key: {key_type}, value: {value_type}>>"
+    return F.map_from_entries(F.from_json(F.lit(listed), schema))
+
+
 def gather(frame: DataFrame, key: Sequence[str], *lists: Column) -> DataFrame:
     """Aggregate groups that are known to be small into arrays or maps.
 
@@ -36,9 +82,13 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
     """
+    return frame.repartition(_n_cores(frame), *key)
+
+
+def _n_cores(frame: DataFrame) -> int:
     spark = frame.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *key)
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
 
 
 def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:

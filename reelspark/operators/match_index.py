@@ -4,8 +4,8 @@ A query gives weights to features, and an item scores the sum of the weights of
 its own ``scale``. Scoring every query against every item is out of reach, and a join on features
 prunes next to nothing when there are few of them. But items with equal features score alike and
 rank by id. So the index keeps one row per such *class* with only its lowest ids, and its size
-depends on the feature vocabulary rather than on the number of items. Queries meet the classes in a
-matrix product inside each task, and nothing but their top ``k`` leaves it.
+depends on the feature vocabulary rather than on the number of items. Inside each task a query
+skips the classes that a score bound rules out, and nothing but its top ``k`` leaves the task.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,15 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import best_first
-from reelspark.operators.arrays import (
-    best_columns,
-    best_per_owner,
-    chunks,
-    comparable,
-    flatten,
-    ranges,
-)
+from reelspark.operators.arrays import best_per_owner, chunks, flatten, ranges
 from reelspark.operators.blocks import Kernel, against_one_block, against_own_block
+from reelspark.operators.class_trie import ClassTrie
 from reelspark.operators.joins import bucket, each_bucket, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
@@ -37,11 +31,8 @@ from reelspark.sources.scratch import stage
 DEPTHS = (64, 999)
 
 # The most classes, and items, that one task holds. An index of one block is broadcast.
-BLOCK_CLASSES = 32_000
-BLOCK_ITEMS = 1_000_000
-
-# Classes are searched in bands of this many: first the best bands, then the best classes in those.
-_BAND = 16
+BLOCK_CLASSES = 250_000
+BLOCK_ITEMS = 4_000_000
 
 _CLASS = ["features", "scale"]
 _RESULT = ["query_id", "rank", "item_id", "score"]
@@ -71,43 +62,48 @@ class MatchIndex:
         Ties go to the lowest id. The (``query_id``, ``item_id``) pairs in ``excluded`` are left
         out, as are items with fewer than ``min_overlap`` of the query's features.
         """
-        found = self._search(queries, k, excluded, min_overlap)
-        if self._depth == inf or (excluded is None and k <= self._depth):
-            return found.select(_RESULT)
-
-        # A query that excludes most of what is kept of a class runs into the cut. Those few come
-        # back with their weights and are put to a deeper index.
-        found = stage(found)
-        if found.where("at_cut").isEmpty():
-            return found.select(_RESULT)
-        weights = F.map_from_arrays(F.first("features"), F.first("weights")).alias("weights")
-        unsettled = stage(found.where("at_cut").groupBy("query_id").agg(weights))
-        if excluded is not None:
-            excluded = stage(skew_join(excluded, unsettled, "query_id", "left_semi"))
-        again = MatchIndex(self._items, self._further).best(unsettled, k, excluded, min_overlap)
-        return found.select(_RESULT).join(unsettled, "query_id", "left_anti").unionByName(again)
-
-    def _search(
-        self, queries: DataFrame, k: int, excluded: DataFrame | None, min_overlap: int
-    ) -> DataFrame:
+        if k > self._depth:
+            return self._deeper().best(queries, k, excluded, min_overlap)
         probes = _probes(queries, self._n_blocks)
         if excluded is None:
-            probes = probes.withColumn("excluded", F.array().cast("array<bigint>"))
-        else:
-            # Only exclusions within a block travel with the query, which bounds the list.
-            indexed = self._classes.select("block", F.explode("item_ids").alias("item_id"))
-            relevant = skew_join(excluded, indexed, "item_id").groupBy("query_id", "block")
-            lists = relevant.agg(F.collect_set("item_id").alias("excluded"))
-            probes = probes.join(lists, ["query_id", "block"], "left")
-        kernel = partial(_search_kernel, k=k, min_overlap=min_overlap, depth=self._depth)
-        columns = (
-            "rank int, item_id bigint, score double, at_cut boolean, "
-            f"features {dict(probes.dtypes)['features']}, weights array<double>"
+            nothing = F.array().cast("array<bigint>")
+            return self._search(probes.withColumn("excluded", nothing), k, min_overlap)
+        lists = stage(self._exclusion_lists(excluded, k))
+        probes = probes.join(lists.drop("at_cut"), ["query_id", "block"], "left")
+        unsettled = lists.where("at_cut").select("query_id")
+        if unsettled.isEmpty():
+            return self._search(probes, k, min_overlap)
+
+        # A query that excludes most of what is kept of a class would run into the cut. Those few
+        # are put to a deeper index.
+        unsettled = stage(queries.join(unsettled, "query_id", "left_semi"))
+        excluded = stage(skew_join(excluded, unsettled, "query_id", "left_semi"))
+        found = self._search(probes.join(unsettled, "query_id", "left_anti"), k, min_overlap)
+        return found.unionByName(self._deeper().best(unsettled, k, excluded, min_overlap))
+
+    def _deeper(self) -> "MatchIndex":
+        return MatchIndex(self._items, self._further)
+
+    def _exclusion_lists(self, excluded: DataFrame, k: int) -> DataFrame:
+        """Only the exclusions within a block travel with a query, which bounds their list."""
+        spare = F.when(F.size("item_ids") > self._depth, F.size("item_ids") - k).alias("spare")
+        item = F.explode("item_ids").alias("item_id")
+        indexed = self._classes.select("block", "first_id", spare, item)
+        lost = skew_join(excluded, indexed, "item_id")
+        by_class = lost.groupBy("query_id", "block", "first_id", "spare")
+        by_class = by_class.agg(F.collect_set("item_id").alias("lost"))
+        return by_class.groupBy("query_id", "block").agg(
+            F.flatten(F.collect_list("lost")).alias("excluded"),
+            F.bool_or(F.size("lost") > F.col("spare")).alias("at_cut"),
         )
+
+    def _search(self, probes: DataFrame, k: int, min_overlap: int) -> DataFrame:
+        kernel = partial(_search_kernel, k=k, min_overlap=min_overlap)
+        columns = "rank int, item_id bigint, score double"
         found = _run(probes, self._classes, self._n_blocks, kernel, columns)
-        if self._n_blocks == 1:
-            return found
-        return top_per_group(found, ["query_id"], [best_first("score"), "item_id"], k)
+        if self._n_blocks > 1:
+            found = top_per_group(found, ["query_id"], [best_first("score"), "item_id"], k)
+        return found.select(_RESULT)
 
 
 def score_summary(queries: DataFrame, items: DataFrame) -> DataFrame:
@@ -168,117 +164,64 @@ def _run(
     return against_own_block(stage(probes), "query_id", classes, kernel, schema)
 
 
-class _ClassMatrix:
-    """A block of classes as a dense matrix over the features that occur in it."""
+class _Vocabulary:
+    """The features that occur in a block of classes, numbered."""
 
-    def __init__(self, classes: pa.Table, padding: int = 0):
-        row, features = flatten(classes["features"])
-        self._vocabulary = pc.unique(features)
-        column = np.asarray(pc.index_in(features, self._vocabulary))
-        self._has = np.zeros((len(classes) + padding, len(self._vocabulary)), np.float32)
-        self._has[row, column] = 1
-        self._values = np.zeros(self._has.shape)
-        self._values[row, column] = np.asarray(classes["scale"])[row]
+    def __init__(self, classes: pa.Table):
+        self.owner, features = flatten(classes["features"])
+        self._names = pc.unique(features)
+        self.feature = np.asarray(pc.index_in(features, self._names))
+        self.size = len(self._names)
 
-    def scores(self, queries: pa.RecordBatch) -> np.ndarray:
-        """One row per class and one column per query."""
-        weights = np.asarray(pc.list_flatten(queries["weights"]))
-        return self._values @ self._spread(queries, weights)
-
-    def overlaps(self, queries: pa.RecordBatch) -> np.ndarray:
-        """How many features each class has in common with each query."""
-        return self._has @ self._spread(queries, np.float32(1))
-
-    def _spread(self, queries: pa.RecordBatch, values) -> np.ndarray:
+    def spread(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's weight for each feature, and whether it has one."""
         query, features = flatten(queries["features"])
-        unknown = len(self._vocabulary)
-        dense = np.zeros((unknown + 1, len(queries)), values.dtype)
-        row = np.asarray(pc.index_in(features, self._vocabulary).fill_null(unknown))
-        dense[row, query] = values
-        return dense[:unknown]
-
-
-def _best_classes(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each query, its ``k`` best classes in order. Of equal ones, the earlier wins."""
-    n_queries = scores.shape[1]
-    band_best = scores.reshape(-1, _BAND, n_queries).max(axis=1)
-    bands = np.sort(best_columns(band_best.T, k), axis=1)
-    classes = (bands[:, :, None] * _BAND + np.arange(_BAND)).reshape(n_queries, -1)
-    best = best_columns(scores[classes, np.arange(n_queries)[:, None]], k)
-    return np.take_along_axis(classes, best, axis=1)
-
-
-def _candidate_classes(scores: np.ndarray, lost_class, lost_query, k: int) -> tuple:
-    """The (query, class, score, number of leading items) that can reach a top ``k``.
-
-    Classes come in order of their first item, so a query's n-th best intact class has n - 1 items
-    ahead of it. A class from which the query excludes items is handled apart and read further.
-    """
-    n_queries = scores.shape[1]
-    cells, n_lost = np.unique(lost_class * n_queries + lost_query, return_counts=True)
-    hit_class, hit_query = np.divmod(cells, n_queries)
-    hit_score = scores[hit_class, hit_query]
-    scores[hit_class, hit_query] = -np.inf
-
-    intact = _best_classes(scores, k)
-    query, place = np.indices(intact.shape)
-    intact_score = scores[intact, query]
-    in_reach = comparable(hit_score) >= comparable(intact_score[hit_query, -1])
-    return (
-        np.append(query, hit_query),
-        np.append(intact, hit_class),
-        np.append(intact_score, hit_score),
-        np.append(k - place, (k + n_lost) * in_reach),
-    )
+        column = np.asarray(pc.index_in(features, self._names).fill_null(self.size))
+        weights, present = np.zeros((2, len(queries), self.size + 1))
+        weights[query, column], present[query, column] = pc.list_flatten(queries["weights"]), 1
+        return weights[:, :-1], present[:, :-1]
 
 
 def _search_kernel(
-    classes: pa.Table,
-    batches: Iterable[pa.RecordBatch],
-    k: int,
-    min_overlap: int,
-    depth: float,
+    classes: pa.Table, batches: Iterable[pa.RecordBatch], k: int, min_overlap: int
 ) -> Iterator[pa.RecordBatch]:
     classes = classes.sort_by("first_id")
-    padding = _BAND - len(classes) % _BAND
-    matrix = _ClassMatrix(classes, padding)
+    words = _Vocabulary(classes)
+    trie = ClassTrie(words.owner, words.feature, np.asarray(classes["scale"]), words.size)
     class_of, item_ids = flatten(classes["item_ids"])
     item_ids = np.asarray(item_ids)
     by_id = np.argsort(item_ids)
     sorted_ids = item_ids[by_id]
-    sizes = np.bincount(class_of, minlength=len(classes) + padding)
+    sizes = np.bincount(class_of, minlength=len(classes))
     starts = np.cumsum(sizes) - sizes
-    at_cut = np.arange(len(item_ids)) - starts[class_of] >= depth
 
-    for queries in (chunk for batch in batches for chunk in chunks(batch, len(sizes))):
-        scores = matrix.scores(queries)
-        scores[len(classes) :] = -np.inf
-        if min_overlap:
-            scores[matrix.overlaps(queries) < min_overlap] = -np.inf
+    cells_per_query = max(trie.n_nodes // 8, 8 * words.size, 512)
+    for queries in (chunk for batch in batches for chunk in chunks(batch, cells_per_query)):
         lost_query, lost_ids = flatten(queries["excluded"])
         lost = by_id[np.searchsorted(sorted_ids, np.asarray(lost_ids))]
-        query, chosen, score, wanted = _candidate_classes(scores, class_of[lost], lost_query, k)
-
-        taken = np.minimum(wanted, sizes[chosen]) * (score > -np.inf)
+        spoiled = lost_query, class_of[lost]
+        query, chosen, score = trie.contenders(*words.spread(queries), spoiled, k, min_overlap)
+
+        # A query's n-th best whole class has n - 1 items ahead of it. A class from which the query
+        # excludes items is read further instead.
+        losses, cell = np.sort(lost_query << 32 | class_of[lost]), query << 32 | chosen
+        n_lost = np.searchsorted(losses, cell, "right") - np.searchsorted(losses, cell)
+        wanted, whole = np.where(n_lost, k + n_lost, 0), np.flatnonzero(n_lost == 0)
+        best, place = best_per_owner(query[whole], score[whole], chosen[whole], k)
+        wanted[whole[best]] = k + 1 - place
+
+        taken = np.minimum(wanted, sizes[chosen])
         item = ranges(starts[chosen], taken)
         query, score = np.repeat(query, taken), np.repeat(score, taken)
         allowed = ~np.isin(item * len(queries) + query, lost * len(queries) + lost_query)
-        # The item at a cut stands for all that follow it, so excluding it does not remove it.
-        allowed |= at_cut[item]
         item, query, score = item[allowed], query[allowed], score[allowed]
-
         best, rank = best_per_owner(query, score, item_ids[item], k)
-        item, query = item[best], query[best]
-        to_repeat = pa.array(query, mask=~at_cut[item])
         yield pa.record_batch(
             {
-                "query_id": queries["query_id"].take(query),
+                "query_id": queries["query_id"].take(query[best]),
                 "rank": rank,
-                "item_id": item_ids[item],
+                "item_id": item_ids[item[best]],
                 "score": score[best],
-                "at_cut": at_cut[item],
-                "features": queries["features"].take(to_repeat),
-                "weights": queries["weights"].take(to_repeat),
             }
         )
 
@@ -286,16 +229,20 @@ def _search_kernel(
 def _summary_kernel(
     classes: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    matrix = _ClassMatrix(classes)
+    words = _Vocabulary(classes)
+    has = np.zeros((words.size, len(classes)))
+    has[words.feature, words.owner] = 1
+    values = has * np.asarray(classes["scale"])
     sizes = np.asarray(classes["n_items"]).astype(np.float64)
     for queries in (chunk for batch in batches for chunk in chunks(batch, len(sizes))):
-        scores = matrix.scores(queries)
+        weights, present = words.spread(queries)
+        scores = weights @ values
         yield pa.record_batch(
             {
                 "query_id": queries["query_id"],
                 "n_items": np.full(len(queries), sizes.sum(), np.int64),
-                "n_overlap": (sizes @ (matrix.overlaps(queries) > 0)).astype(np.int64),
-                "total": sizes @ scores,
-                "max_score": scores.max(axis=0, initial=-np.inf),
+                "n_overlap": ((present @ has > 0) @ sizes).astype(np.int64),
+                "total": scores @ sizes,
+                "max_score": scores.max(axis=1, initial=-np.inf),
             }
         )

@@ -22,7 +22,8 @@ from reelspark.operators.joins import gather, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
 
-# A cell with more than MAX_CELL members is split into up to MAX_FAN_OUT cells of about AIM_CELL.
+# The vectors are always split into up to MAX_FAN_OUT cells of about AIM_CELL members. A cell that
+# still has more than MAX_CELL is split again.
 MAX_CELL = 4000
 AIM_CELL = 500
 MAX_FAN_OUT = 256
@@ -49,7 +50,7 @@ def nearest_neighbours(entries: DataFrame, k: int, probes: int) -> DataFrame:
     )
     for level in count():
         sizes = points.where("is_member").groupBy("block").count()
-        crowded = stage(sizes.where(F.col("count") > MAX_CELL))
+        crowded = stage(sizes.where(F.col("count") > (MAX_CELL if level else 0)))
         if crowded.isEmpty():
             break
         points = _split(points, crowded, probes)

@@ -3,14 +3,15 @@
 Most actors have few movies, so joining tastes to credits finds the candidates cheaply. A star
 would pair most users with a large part of the catalogue. Stars are therefore never joined: they
 are added to the scores of the candidates, and the best movies that match on stars alone come from
-a ``MatchIndex``. The result is the same as that of scoring every pair.
+a ``MatchIndex``. Any further popular actor is joined in tiles of bounded output. The result is the
+same as that of scoring every pair.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import actor_names
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import fan_out_join, skew_join
 from reelspark.operators.match_index import MatchIndex
 from reelspark.recommender import model
 from reelspark.recommender.model import PAIR
@@ -29,18 +30,18 @@ def recommend_by_cast(catalogue: DataFrame, ratings: DataFrame, k: int = LIST_LE
     idf = stage(model.genre_idf(movies))
     tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))
     term = (F.col("idf") * F.col("weight")).alias("term")
-    terms = skew_join(tastes, idf.drop("n_movies"), "tag").select("user_id", "tag", term)
+    terms = stage(skew_join(tastes, idf.drop("n_movies"), "tag").select("user_id", "tag", term))
     rated = ratings.select(*PAIR)
 
     prolific = idf.where(F.col("n_movies") > STAR_MOVIES).orderBy(F.desc("n_movies"), "tag")
     stars = [row.tag for row in prolific.take(MAX_STARS)]
     if stars:
-        return top_lists(_scores_with_stars(stage(terms), movies, stars, rated, k), k)
+        return top_lists(_scores_with_stars(terms, movies, stars, rated, k), k)
     return top_lists(_joined_scores(terms, movies, rated), k)
 
 
 def _joined_scores(terms: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
-    credited = skew_join(terms, model.movie_profile(movies), "tag")
+    credited = fan_out_join(terms, model.movie_profile(movies), "tag")
     return sum_unrated(credited.withColumnRenamed("term", "vote"), rated)
 
 
@@ -59,9 +60,11 @@ def _scores_with_stars(
     # The index sees only the stars' share of a score, which must not be more than the whole. So it
     # skips the movies with a disliked lesser actor; the join has scored those in full.
     disliked = terms.where(~is_star & (F.col("term") < 0))
-    lowered = skew_join(disliked, model.movie_profile(movies), "tag").select(*PAIR)
+    if not disliked.isEmpty():
+        lowered = fan_out_join(disliked, model.movie_profile(movies), "tag")
+        rated = rated.union(lowered.select(*PAIR))
     index = MatchIndex(model.as_items(starring))
-    by_stars = best_unrated(index, fans, rated.unionByName(lowered), k, min_overlap=1)
+    by_stars = best_unrated(index, fans, rated, k, min_overlap=1)
 
     shortlist = top_lists(complete, k).unionByName(by_stars)
     return shortlist.groupBy(*PAIR).agg(F.max("score").alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
-from reelspark.operators.joins import gather, skew_join
+from reelspark.operators.joins import gather, inlined, skew_join
 from reelspark.operators.match_index import score_summary
 from reelspark.warehouse.dimensions import user_dim
 
@@ -56,8 +56,17 @@ class ContentModel:
 
 def fit(ratings: DataFrame, movies: DataFrame) -> ContentModel:
     """The model of the users in ``ratings``, over movies as given by ``genre_sets``."""
-    tastes = user_profile(rating_matrix(ratings), movie_profile(movies))
-    return ContentModel(movies, user_terms(ratings, tastes, genre_idf(movies)), tastes)
+    return _fit(ratings, rating_matrix(ratings), movies)
+
+
+def fit_pairs(pairs: DataFrame, movies: DataFrame) -> ContentModel:
+    """``fit`` from ``rated_pairs``, for jobs that need those anyway."""
+    return _fit(pairs, pairs, movies)
+
+
+def _fit(users: DataFrame, matrix: DataFrame, movies: DataFrame) -> ContentModel:
+    tastes = user_profile(matrix, movie_profile(movies))
+    return ContentModel(movies, user_terms(users, tastes, genre_idf(movies)), tastes)
 
 
 def genre_sets(titles: DataFrame, profile: DataFrame) -> DataFrame:
@@ -86,6 +95,12 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
     return pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("n_ratings"))
 
 
+def rated_pairs(ratings: DataFrame) -> DataFrame:
+    """Like ``rating_matrix``, but a pair without a finite rating stays, with a null."""
+    usable = F.when(is_finite("rating"), F.col("rating"))
+    return ratings.groupBy(PAIR).agg(F.avg(usable).alias("rating"))
+
+
 def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:
     """Each user's mean rating per ``tag``. A pair whose mean is 0 counts as not rated."""
     return (
@@ -102,9 +117,16 @@ def genre_idf(movies: DataFrame) -> DataFrame:
     return counts.withColumn("idf", F.log(n_all / F.col("n_movies")))
 
 
+def _with_idf(tagged: DataFrame, idf: DataFrame) -> DataFrame:
+    weights = inlined(idf.select("tag", "idf"))
+    if weights is None:
+        return skew_join(tagged, idf.select("tag", "idf"), "tag")
+    return tagged.withColumn("idf", weights[F.col("tag")])
+
+
 def movie_tfidf(movies: DataFrame) -> DataFrame:
     """Each movie's genres weighed by their idf, with no normalisation by length."""
-    weighed = skew_join(movie_profile(movies), genre_idf(movies), "tag")
+    weighed = _with_idf(movie_profile(movies), genre_idf(movies))
     return weighed.select("movie_id", "tag", F.col("idf").alias("tfidf"))
 
 
@@ -120,7 +142,7 @@ def tag_map(value: Column | str) -> Column:
 
 def user_terms(ratings: DataFrame, tastes: DataFrame, idf: DataFrame) -> DataFrame:
     """The user factor of ``ContentModel``."""
-    weighed = skew_join(tastes, idf, "tag").withColumn("term", F.col("idf") * F.col("weight"))
+    weighed = _with_idf(tastes, idf).withColumn("term", F.col("idf") * F.col("weight"))
     terms = gather(weighed, ["user_id"], tag_map("term").alias("terms"))
     return user_dim(ratings).join(terms, "user_id", "left")
 

@@ -1,7 +1,6 @@
 """Building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -85,19 +84,6 @@ def assert_scalable_plan(frame: DataFrame) -> None:
         assert step not in plan, plan
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def edit_distance(left: str, right: str) -> int:
     above = list(range(len(right) + 1))
     for n, letter in enumerate(left, 1):

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelspark.learning import biases, collaborative, segments, tagger
+from reelspark.learning import biases, collaborative, linking, segments, tagger
 from reelspark.plans import learning
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.tables import literal_table
@@ -65,6 +65,17 @@ def test_collaborative_lists(spark, medium_dir, root):
     assert collaborative.recommend(newcomer, root).count() == 10
 
 
+def test_held_out_movies_change_no_collaborative_list(spark, awkward_dir, tmp_path):
+    held_out = {row[:2] for row in expected_rows(awkward_dir, "held_out_pairs")}
+
+    def alter(user, movie, rating, time):
+        return user, 10**6 if (user, movie) in held_out else movie, rating, time
+
+    folders = awkward_dir, altered_copy(awkward_dir, tmp_path, "ratings", alter)
+    plain, altered = (learning.collaborative_recommendations(spark, folder) for folder in folders)
+    assert_rows(altered, plain.collect())
+
+
 def test_taste_clusters(spark, medium_dir):
     found = rows_of(learning.taste_clusters(spark, medium_dir))
     n_clusters, settled, spread_left = measures.cluster_quality(found, medium_dir)
@@ -104,6 +115,54 @@ def test_genre_imputation(spark, medium_dir):
     assert measures.imputation_gain(found, medium_dir) >= 0.25
 
 
+def test_held_out_genres_change_no_guess(spark, tmp_path):
+    def guesses(held_out_genre: str):
+        genres = {n: ("war", "drama")[n % 2] if n % 5 else held_out_genre for n in range(1, 40)}
+        data_dir = write_inputs(
+            tmp_path / held_out_genre,
+            tag_names=[(1, "war"), (2, "drama"), (3, "noir")],
+            movies=[(n, f"M{n}", None) for n in genres],
+            movie_metadata=[(n, f"M{n}", genres[n], *[None] * 4) for n in genres],
+            tag_scores=[(n, n % 2, 0.9) for n in genres] + [(n, 9, 1.0) for n in range(5, 40, 5)],
+        )
+        return learning.genre_imputation(spark, data_dir)
+
+    for held_out_genre in ("noir", "war"):
+        expected = [(n, True, ("war", "drama")[n % 2]) for n in range(5, 40, 5)]
+        assert_rows(guesses(held_out_genre), expected)
+
+
+def test_a_title_links_alike_however_many_rows_share_it(spark, small_dir, tmp_path):
+    names = ("movies", "movie_metadata", "movie_links")
+    inputs = {name: read_rows(small_dir, name) for name in names}
+    expected = []
+    cases = [(10**6, "Hamlet", 16), (10**7, "Othello", 17), (10**8, "Macbeth", 5000)]
+    for first_id, title, n_rows in cases:
+        inputs["movies"] += [(first_id, f"{title} (1990)", "Drama|War")]
+        genres = ["comedy"] * 3 + ["drama"] + ["comedy"] * (n_rows - 4)
+        rows = enumerate(genres, first_id)
+        inputs["movie_metadata"] += [(n, title, genre, *[None] * 4) for n, genre in rows]
+        expected.append((first_id, first_id + 3))
+    found = learning.learned_title_linking(spark, write_inputs(tmp_path, **inputs))
+    assert_rows(found.where("movie_id >= 1e6").drop("confidence"), expected)
+
+
+def test_a_placeholder_title_is_paired_by_class_and_not_by_row(spark, tmp_path, monkeypatch):
+    join, n_pairs = linking.fan_out_join, []
+
+    def counted(*arguments):
+        n_pairs.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(linking, "fan_out_join", counted)
+    rows = [(n, "Untitled", ("war", "drama")[n % 2]) for n in range(2000)]
+    metadata = [(*row, *[None] * 4) for row in rows]
+    data_dir = write_inputs(tmp_path, movies=rows, movie_metadata=metadata)
+    found = learning.learned_title_linking(spark, data_dir)
+    assert_rows(found.drop("confidence"), [(n, n % 2) for n in range(2000)])
+    assert n_pairs == [4]
+
+
 def test_title_linking(spark, medium_dir):
     found = rows_of(learning.learned_title_linking(spark, medium_dir))
     assert measures.linking_error_ratio(found, medium_dir) <= 0.7

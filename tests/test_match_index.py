@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from reelspark.operators import blocks, match_index
+from reelspark.operators import blocks, class_trie, match_index
 from reelspark.operators.match_index import MatchIndex, score_summary
 from tests.support import assert_rows
 
@@ -20,6 +21,7 @@ LIMITS = {
 @pytest.fixture(params=LIMITS)
 def limits(request, monkeypatch):
     monkeypatch.setattr(blocks, "SLICE_ROWS", 15)
+    monkeypatch.setattr(class_trie, "SEED_CLASSES", 12)
     for name, value in LIMITS[request.param].items():
         monkeypatch.setattr(match_index, name, value)
 
@@ -93,3 +95,20 @@ def test_without_items_there_are_no_lists_and_no_scores(spark):
     items, queries, excluded = frames(spark, [], [(1, {"a": 1.0})], [(1, 1)])
     assert_rows(MatchIndex(items).best(queries, 3, excluded), [])
     assert_rows(score_summary(queries, items), [(1, 0, None, None)])
+
+
+@pytest.mark.parametrize("min_overlap", [0, 2])
+def test_bounds_skip_most_classes_and_lose_none_of_the_best(min_overlap):
+    rng = np.random.default_rng(0)
+    has = rng.permutation(np.unique(rng.random((40_000, 20)) < 0.22, axis=0))
+    scale = rng.choice([1.0, 0.9], len(has))
+    present = (rng.random((60, 20)) < rng.random((60, 1))).astype(float)
+    weights = present * rng.integers(-3, 20, present.shape)
+    trie = class_trie.ClassTrie(*np.nonzero(has), scale, 20)
+    nothing = np.empty((2, 0), int)
+    query, members, _ = trie.contenders(weights, present, nothing, 10, min_overlap)
+    for n in range(len(weights)):
+        eligible = np.flatnonzero(has @ present[n] >= min_overlap)
+        scores = np.round(has @ weights[n] * scale, 6)[eligible]
+        assert set(eligible[np.argsort(-scores, kind="stable")[:10]]) <= set(members[query == n])
+    assert trie.n_scored < len(has) * len(weights) / 5

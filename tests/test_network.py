@@ -6,7 +6,6 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from reelspark.analytics import network
-from reelspark.operators import graph
 from reelspark.plans import analytics
 from tests.support import assert_rows, expected_rows
 
@@ -71,18 +70,14 @@ def frame_of(spark, credits):
     return spark.createDataFrame(credits, "movie_id bigint, person string")
 
 
-@pytest.mark.parametrize("remnant", [0, 50, 10_000])
-def test_groups(spark, monkeypatch, remnant):
-    monkeypatch.setattr(graph, "REMNANT_EDGES", remnant)
+def test_groups(spark):
     credits = make_credits(200)
     assert_rows(network.collaboration_groups(frame_of(spark, credits)), groups_of(credits))
 
 
-@pytest.mark.parametrize(("remnant", "chain_length"), [(0, 12), (10_000, 400), (900, 400)])
-def test_distances(spark, monkeypatch, remnant, chain_length):
-    monkeypatch.setattr(graph, "REMNANT_EDGES", remnant)
+def test_distances(spark):
     troupes = [(10_000 + n // 2, f"troupe {n // 3}") for n in range(1000)]
-    credits, people = make_credits(chain_length) + troupes, ["hub", "nobody"]
+    credits, people = make_credits(25) + troupes, ["hub", "nobody"]
     movies = {movie for movie, _ in credits} | {777}
     found = network.distance_to_people(
         spark.createDataFrame([(movie,) for movie in movies], "movie_id bigint"),

@@ -9,12 +9,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from reelspark.operators import blocks, cooccurrence, edit_join, neighbours
+from reelspark.operators import blocks, cooccurrence, edit_join, joins, neighbours
 from reelspark.operators.joins import skew_join
 from reelspark.operators.phrase_join import find_phrases
 from reelspark.operators.ranking import number_rows
+from reelspark.session import changed_settings
 from tests.measures import neighbour_recall
-from tests.support import assert_rows, edit_distance, rows_of, settings
+from tests.support import assert_rows, edit_distance, rows_of
 
 pytestmark = pytest.mark.usefixtures("scalable_writes")
 
@@ -33,14 +34,24 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark):
         assert len(totals.collect()) == 51
         return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
-    with settings(spark, tiny_partitions):
+    with changed_settings(spark, tiny_partitions):
         assert is_split(skew_join(facts, lookup, "key"))
         assert not is_split(facts.join(lookup, "key"))
 
 
+def test_no_task_makes_most_of_a_joins_output(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 50)
+    rows = spark.range(900).selectExpr("if(id < 400, 0, id)", "id")
+    sides = [rows.toDF("key", name) for name in "ab"]
+    joined = joins.fan_out_join(*sides, "key")
+    assert_rows(joined, sides[0].join(sides[1], "key").collect())
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 8
+
+
 def test_numbering_has_no_gaps_across_partitions(spark):
     names = spark.range(3000).select(F.md5(F.col("id").cast("string")).alias("name"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(names, ["name"], "n", start=7)
     assert len(numbered.inputFiles()) > 1
     assert_rows(numbered, enumerate(sorted(row.name for row in names.collect()), 7))
@@ -48,8 +59,13 @@ def test_numbering_has_no_gaps_across_partitions(spark):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"UNIT_CELLS": 1500, "PIECE_ITEMS": 7}, {"UNIT_CELLS": 500, "BUSY_ITEMS": 20}],
-    ids=["one_unit", "split_items", "busy_members"],
+    [
+        {},
+        {"UNIT_CELLS": 150},
+        {"UNIT_CELLS": 500, "BUSY_ITEMS": 20},
+        {"UNIT_CELLS": 500, "BUSY_ITEMS": 20, "_MASK_BITS": 3},
+    ],
+    ids=["one_unit", "split_items", "busy_members", "more_busy_members_than_bits"],
 )
 def test_top_partners_equal_brute_force(spark, monkeypatch, limits):
     for name, value in limits.items():
