@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelspark.operators.joins import spread
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table, read_table, write_table
+from reelspark.trending.entities import join_tokens
 
 ENTITY_TYPES = ("PERSON", "ORG", "PLACE", "WORK")
 
@@ -58,22 +59,7 @@ class Tagger:
         inside = self.model.transform(tokens).where(F.col("prediction") > 0)
         label = F.col("prediction").cast("int") - 1
         entity_type = F.get(F.lit(list(self.types)), F.shiftright(label, 1))
-        inside = inside.withColumns({"entity_type": entity_type, "continues": label % 2 == 1})
-
-        in_order = Window.partitionBy("text_id").orderBy("n")
-        follows = (F.lag("n").over(in_order) == F.col("n") - 1) & (
-            F.lag("entity_type").over(in_order) == F.col("entity_type")
-        )
-        begins = F.when(F.col("continues") & follows, 0).otherwise(1)
-        spans = inside.withColumn("span", begins).withColumn("span", F.sum("span").over(in_order))
-        pieces = F.array_join(F.sort_array(F.collect_list(F.struct("n", "piece")))["piece"], "")
-        start, end = F.min("start_pos"), F.max("end_pos")
-        entities = spans.groupBy("text_id", "span", "entity_type").agg(
-            start.alias("start_pos"),
-            end.alias("end_pos"),
-            F.right(pieces, end - start).alias("entity"),
-        )
-        return entities.select("text_id", "start_pos", "end_pos", "entity", "entity_type")
+        return join_tokens(inside.withColumn("entity_type", entity_type), label % 2 == 1)
 
 
 def post_texts(posts: DataFrame) -> DataFrame:

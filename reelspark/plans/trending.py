@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelspark.learning import tagger
 from reelspark.plans.dataset import Dataset
 from reelspark.session import side_by_side
 from reelspark.sources.scratch import output_root, stage
 from reelspark.trending import entities, feed, posts, resolution
+from reelspark.trending.token_model import TokenModel
 
 
 def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +29,11 @@ def named_entities(
 ) -> DataFrame:
     """The persons that a language model finds in on-topic posts.
 
-    Pass a pretrained ``model``, such as ``spacy_model(...)`` or a stored ``Tagger``. Without one,
-    a tagger is first learned from the hand-marked posts.
+    The ``model`` is pretrained: by default the one in the ``entity_model`` table, or else a stored
+    ``Tagger`` or a ``python_model``.
     """
     data = Dataset(spark, data_dir)
-    model = model or tagger.train(tagger.post_texts(data["posts"]), data["post_annotations"])
+    model = model or TokenModel(data["entity_model"])
     return entities.named_persons(data.found_posts, model)
 
 

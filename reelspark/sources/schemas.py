@@ -25,6 +25,10 @@ INPUTS = {
     ),
     "movie_pages": "meta_id bigint, fetched_at timestamp_ntz, http_status int, html string",
     "source_lines": "delivery string, file_kind string, line_no bigint, line_text string",
+    "entity_model": (
+        "weight_id bigint, feature string, feature_value string, token_offset int, label string, "
+        "weight int"
+    ),
 }
 
 METADATA_COLUMNS = [field.split()[0] for field in _METADATA.split(", ")]

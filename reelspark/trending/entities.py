@@ -1,17 +1,16 @@
 """Finding the persons in posts with a language model instead of by capitalisation."""
 
 from collections.abc import Callable, Iterable, Iterator
-from importlib import import_module
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.sources.scratch import stage
 
 ENTITY_COLUMNS = "text_id bigint, start_pos int, end_pos int, entity string, entity_type string"
 
-# Turns a frame of (text_id, text) into one of ENTITY_COLUMNS, as a learned ``Tagger`` does.
+# Turns a frame of (text_id, text) into one of ENTITY_COLUMNS, as ``TokenModel`` and ``Tagger`` do.
 EntityModel = Callable[[DataFrame], DataFrame]
 
 # Gives, for each of some texts, its entities as (start, end, type).
@@ -49,14 +48,22 @@ def python_model(load: Callable[[], SpanFinder]) -> EntityModel:
     return lambda texts: texts.mapInPandas(label, ENTITY_COLUMNS)
 
 
-def spacy_model(name: str) -> EntityModel:
-    """A pretrained spaCy pipeline. It and spaCy must be installed on the executors."""
+def join_tokens(tokens: DataFrame, may_continue: Column) -> DataFrame:
+    """Join neighbouring tokens of one ``entity_type`` into entities with ``ENTITY_COLUMNS``.
 
-    def load() -> SpanFinder:
-        pipeline = import_module("spacy").load(name)
-        return lambda texts: (
-            [(entity.start_char, entity.end_char, entity.label_) for entity in document.ents]
-            for document in pipeline.pipe(texts)
-        )
-
-    return python_model(load)
+    A token has its number ``n``, its positions, and as ``piece`` its text with the space before.
+    """
+    in_order = Window.partitionBy("text_id").orderBy("n")
+    follows = (F.lag("n").over(in_order) == F.col("n") - 1) & (
+        F.lag("entity_type").over(in_order) == F.col("entity_type")
+    )
+    begins = F.when(may_continue & follows, 0).otherwise(1)
+    spans = tokens.withColumn("span", begins).withColumn("span", F.sum("span").over(in_order))
+    pieces = F.array_join(F.sort_array(F.collect_list(F.struct("n", "piece")))["piece"], "")
+    start, end = F.min("start_pos"), F.max("end_pos")
+    entities = spans.groupBy("text_id", "span", "entity_type").agg(
+        start.alias("start_pos"),
+        end.alias("end_pos"),
+        F.right(pieces, end - start).alias("entity"),
+    )
+    return entities.select("text_id", "start_pos", "end_pos", "entity", "entity_type")

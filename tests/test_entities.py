@@ -11,6 +11,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     expected_rows,
+    read_rows,
     rows_of,
     run_sql,
     write_inputs,
@@ -57,17 +58,33 @@ def test_a_callers_model_sees_each_on_topic_post_once(spark, tmp_path):
     assert_matches_sql(feed, data_dir, "trending_feed")
 
 
-def test_the_default_model_takes_fewer_things_for_persons_than_capitalisation(spark, medium_dir):
+def test_the_pretrained_model_on_posts_that_it_has_not_seen(spark, medium_dir):
     _, persons = run_sql(medium_dir, MARKED_PERSONS)
-    marked = {(post, " ".join(name.split())) for post, name in persons}
-    annotated = {post for post, _ in marked}
+    on_topic = {row[0] for row in expected_rows(medium_dir, "search_posts")}
+    annotated = {row[0] for row in read_rows(medium_dir, "post_annotations")} & on_topic
+    marked = {(post, " ".join(name.split())) for post, name in persons if post in annotated}
 
-    def precision(mentions: list[tuple]) -> float:
+    def precision_and_recall(mentions: list[tuple]) -> tuple[float, float]:
         guesses = {(row[0], " ".join(row[-1].split())) for row in mentions if row[0] in annotated}
-        return len(guesses & marked) / len(guesses)
+        return len(guesses & marked) / len(guesses), len(guesses & marked) / len(marked)
 
-    by_model = precision(rows_of(trending.named_entities(spark, medium_dir)))
-    assert by_model >= 0.9 > precision(expected_rows(medium_dir, "person_mentions"))
+    precision, recall = precision_and_recall(rows_of(trending.named_entities(spark, medium_dir)))
+    by_capitals = precision_and_recall(expected_rows(medium_dir, "person_mentions"))
+    assert precision >= 0.85 > by_capitals[0]
+    assert recall >= 0.85 > by_capitals[1]
+
+
+def test_places_push_a_person_out_of_the_plain_feed_only(spark, tmp_path):
+    places = ", ".join(f"Port {letter}ay" for letter in "ABCDEFGHIJKLMNOPQRST")
+    data_dir = write_inputs(
+        tmp_path,
+        posts=posts_of((MONDAY, f"film: {places}"), (MONDAY, f"film: {places}, with Ann Lee")),
+        movies=[(1, "A", None)],
+        movie_metadata=[(1, "A", None, "Ann Lee", None, 1, 1.0)],
+    )
+    assert trending.trending_feed(spark, data_dir).first().source == "popular"
+    by_model = trending.entity_trending_feed(spark, data_dir, model=pattern_model())
+    assert by_model.first().source == "trending"
 
 
 def test_mentions_resolve_by_post_then_day_then_credits(spark, tmp_path):
@@ -103,3 +120,14 @@ def test_resolution_finds_at_least_the_exactly_spelt_names(spark, medium_dir):
     exact = Counter(dict(row[:2] for row in expected_rows(medium_dir, "credited_people_mentions")))
     assert (exact & n_resolved).total() >= 0.95 * exact.total()
     assert n_resolved.total() > exact.total()
+
+
+def test_resolution_against_hand_made_links(spark, medium_dir):
+    credited = {row[1] for row in expected_rows(medium_dir, "movie_participants")}
+    on_topic = {row[0] for row in expected_rows(medium_dir, "search_posts")}
+    links = dict(row for row in read_rows(medium_dir, "mention_links") if row[0] in on_topic)
+    marked = {(post, link["person"]) for post in links for link in links[post]}
+    marked = {pair for pair in marked if pair[1] in credited}
+    found = rows_of(trending.mention_resolution(spark, medium_dir))
+    guesses = {(row[0], row[4]) for row in found if row[0] in links}
+    assert len(guesses & marked) >= 0.8 * max(len(guesses), len(marked))
