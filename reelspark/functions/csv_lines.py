@@ -30,14 +30,25 @@ def raw_quoted_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
+def unquote(raw: Column) -> Column:
+    inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inside).otherwise(raw)
+
+
 def quoted_fields(line: Column | str) -> Column:
     """The values of a well-quoted line."""
+    return F.transform(raw_quoted_fields(line), unquote)
 
-    def unquote(raw: Column) -> Column:
-        inside = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return F.when(raw.startswith('"'), inside).otherwise(raw)
 
-    return F.transform(raw_quoted_fields(line), unquote)
+def has_odd_quotes(line: str) -> Column:
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return F.col(line).contains('"') & (n_quotes % 2 == 1)
+
+
+def without_return(line: str) -> Column:
+    """The line without the carriage return of a two-character line end."""
+    text = F.col(line)
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def field(fields: Column | str, position: Column | int) -> Column:
@@ -45,15 +56,19 @@ def field(fields: Column | str, position: Column | int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
+def strictly_typed(text: Column, kind: str) -> Column:
+    """The value of a field; null if it is empty or not written as its type."""
+    if kind == "string":
+        return F.nullif(text, F.lit(""))
+    return F.when(text.rlike(_FORMATS[kind]), text.try_cast(kind))
+
+
 def typed_fields(fields: Column | str, schema: str) -> list[Column]:
-    """One column per field of a schema. A value that is not written as its type is null."""
-    columns = []
-    for position, declared in enumerate(StructType.fromDDL(schema)):
-        value, kind = field(fields, position), declared.dataType.simpleString()
-        if kind != "string":
-            value = F.when(value.rlike(_FORMATS[kind]), value.try_cast(kind))
-        columns.append(value.alias(declared.name))
-    return columns
+    """One ``strictly_typed`` column per field of a schema."""
+    return [
+        strictly_typed(F.get(fields, position), column.dataType.simpleString()).alias(column.name)
+        for position, column in enumerate(StructType.fromDDL(schema))
+    ]
 
 
 def whole_part(number: Column) -> Column:

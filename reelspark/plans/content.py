@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.plans.dataset import Dataset
 from reelspark.recommender import incremental, model
 from reelspark.recommender.store import build_model, model_report
-from reelspark.sources.journal import open_journal
 from reelspark.sources.scratch import output_root, stage
 from reelspark.warehouse.catalogue import movie_genres
 from reelspark.warehouse.dimensions import user_dim
@@ -78,11 +77,7 @@ def user_profile_refresh(spark: SparkSession, data_dir: str, root: str | None =
     """Apply rating deliveries to the stored profiles; gives touched users' old and new weights."""
     data = Dataset(spark, data_dir)
     genres = data.genre_lookup
-    journal = open_journal(
-        spark,
-        output_root(spark, root),
-        lambda new: incremental.add_ratings(new, data["ratings"], genres),
-    )
+    journal = incremental.open_profiles(data["ratings"], genres, output_root(spark, root))
     touched = incremental.add_deliveries(journal, data["source_lines"], genres)
     changes = incremental.pending_changes(journal, incremental.PROFILES, touched, "tag", "weight")
     journal.commit()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.plans.dataset import Dataset
-from reelspark.sources.journal import open_journal
 from reelspark.sources.scratch import output_root
 from reelspark.sources.tables import write_table
 from reelspark.warehouse import deliveries, refresh, store
@@ -45,31 +44,23 @@ def warehouse_with_deliveries(
     """Build and check the warehouse from its sources plus all deliveries that pass the gate."""
     data, root = Dataset(spark, data_dir), output_root(spark, root)
     _, released = deliveries.release_deliveries(data["source_lines"], root)
-
-    def extended(source: str) -> DataFrame:
-        return data[source].unionByName(deliveries.additions_to(source, released))
-
-    store.Loader(spark, extended, root).load_all()
+    sources = {name: deliveries.extended(data[name], name, released) for name in store.SOURCES}
+    store.Loader(spark, sources.get, root).load_all()
     return store.check_tables(spark, root, list(store.TABLES))
 
 
 def rating_delivery_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load good rating lines, quarantine the rest, and return the status of every stored line."""
     lines = Dataset(spark, data_dir)["source_lines"]
-    journal = deliveries.load_ratings(lines, output_root(spark, root))
-    rejected = journal.read(deliveries.QUARANTINE).drop("line_text")
-    loaded = journal.read(deliveries.DELIVERED_RATINGS).withColumn("status", F.lit("loaded"))
-    return rejected.unionByName(loaded, allowMissingColumns=True)
+    loaded, rejected = deliveries.load_ratings(lines, output_root(spark, root))
+    loaded = loaded.withColumn("status", F.lit("loaded"))
+    return rejected.drop("line_text").unionByName(loaded, allowMissingColumns=True)
 
 
 def current_ratings_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge delivered ratings into the stored table of each user's latest rating of each movie."""
     data = Dataset(spark, data_dir)
-    journal = open_journal(
-        spark,
-        output_root(spark, root),
-        lambda new: new.write(refresh.CURRENT_RATINGS, refresh.keyed_ratings(data["ratings"])),
-    )
+    journal = refresh.open_current_ratings(data["ratings"], output_root(spark, root))
     delivered = deliveries.accepted(deliveries.read_ratings(data["source_lines"]))
     refresh.merge_ratings(journal, delivered)
     journal.commit()

@@ -9,7 +9,6 @@ from reelspark.plans.trending import movies_with_trending_people
 from reelspark.recommender import by_cast, evaluation, incremental, model, personal, serving
 from reelspark.recommender.store import build_model
 from reelspark.session import side_by_side
-from reelspark.sources.journal import Journal, open_journal
 from reelspark.sources.scratch import output_root, stage
 from reelspark.sources.tables import write_table
 from reelspark.trending.feed import FEED_LENGTH, FeedCatalogue, make_feed, publish_feed
@@ -96,7 +95,10 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the ten best unrated movies of every user."""
     data = Dataset(spark, data_dir)
-    lists = personal.recommend(data.content_model, data["ratings"])
+    pairs, movies = side_by_side(
+        spark, lambda: stage(model.rated_pairs(data["ratings"])), lambda: data.genre_sets
+    )
+    lists = personal.recommend(model.fit_pairs(pairs, movies), pairs)
     return write_table(lists, output_root(spark, root), "recommendations")
 
 
@@ -106,12 +108,7 @@ def recommendation_refresh(
     """Remake the stored lists of the users in rating deliveries; gives the places that changed."""
     data = Dataset(spark, data_dir)
     movies, genres = data.genre_sets, model.movie_profile(data.genre_sets)
-
-    def seed(new: Journal) -> None:
-        everybody = incremental.add_ratings(new, data["ratings"], genres)
-        incremental.refresh_lists(new, everybody, movies)
-
-    journal = open_journal(spark, output_root(spark, root), seed)
+    journal = incremental.open_lists(data["ratings"], movies, output_root(spark, root))
     touched = incremental.add_deliveries(journal, data["source_lines"], genres)
     incremental.refresh_lists(journal, touched, movies)
     places = incremental.pending_changes(journal, incremental.LISTS, touched, "rank", "movie_id")

@@ -11,12 +11,23 @@ from reelspark.plans import (
     deliveries,
     learning,
     recommendations,
+    site,
     streams,
     trending,
     warehouse,
 )
 
-AREAS = (warehouse, deliveries, content, recommendations, trending, streams, analytics, learning)
+AREAS = (
+    site,
+    warehouse,
+    deliveries,
+    content,
+    recommendations,
+    trending,
+    streams,
+    analytics,
+    learning,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelspark.recommender.store import build_model, read_model_table
 from reelspark.session import side_by_side
 from reelspark.sources import files
-from reelspark.sources.csv_files import read_source
 from reelspark.sources.tables import literal_table
 from reelspark.warehouse.quality import QualityError
+from reelspark.warehouse.raw_sources import RawSources
 from reelspark.warehouse.store import LOAD_CHAINS, TABLES, Loader, check_tables
 
 _log = logging.getLogger(__name__)
@@ -23,9 +23,9 @@ TASKS = [f"{step}_{table}" for table in TABLES for step in ("load", "check")] +
 class _Progress:
     """The stored record of finished tasks. A task is entered only after its work is complete."""
 
-    def __init__(self, spark: SparkSession, root: str, retries: int, pause_seconds: float):
+    def __init__(self, spark: SparkSession, folder: str, retries: int, pause_seconds: float):
         self._spark = spark
-        self._folder = f"{root}/_progress"
+        self._folder = folder
         self._retries = retries
         self._pause_seconds = pause_seconds
         self._attempt = len(files.list_names(spark, f"{self._folder}/attempts")) + 1
@@ -60,15 +60,33 @@ class _Progress:
 
 
 def build_all(
-    spark: SparkSession, source_folder: str, root: str, retries: int = 3, pause_seconds: float = 0
+    spark: SparkSession,
+    sources: str | DataFrame,
+    root: str,
+    retries: int = 3,
+    pause_seconds: float = 0,
+    *,
+    quoted: bool = True,
+    strict: bool = False,
+    more_tags: DataFrame | None = None,
+    run: str = "first",
 ) -> DataFrame:
     """Do whatever is unfinished of warehouse and model, and return the state of every task.
 
-    A table that keeps failing blocks its check and the model, but not the other tables. Finished
-    tasks are never repeated, so a new load of the sources belongs under a new root.
+    ``sources`` is a folder of CSV files or a table of their lines, read as ``RawSources`` says.
+    ``strict`` fails the movies on an unknown genre, and ``more_tags`` adds to the tag dictionary.
+
+    A table that keeps failing blocks its check and the model, but not the other tables. The tasks
+    that a ``run`` has finished are never repeated, so a new load needs a new name for its run.
     """
-    progress = _Progress(spark, root, retries, pause_seconds)
-    loader = Loader(spark, partial(read_source, spark, source_folder), root)
+    progress = _Progress(spark, f"{root}/_progress/{run}", retries, pause_seconds)
+    raw = RawSources(spark, sources, root, quoted)
+
+    def source(name: str) -> DataFrame:
+        has_more = name == "tag_names" and more_tags is not None
+        return raw(name).unionByName(more_tags) if has_more else raw(name)
+
+    loader = Loader(spark, source, root, strict=strict)
 
     def load(table: str) -> int:
         if table == "movies":

@@ -10,11 +10,10 @@ from reelspark.plans.dataset import Dataset
 from reelspark.recommender.incremental import PROFILES
 from reelspark.recommender.store import build_model
 from reelspark.session import side_by_side
-from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import output_root
 from reelspark.sources.tables import input_path
 from reelspark.streaming import archive, mentions, requests, upserts
-from reelspark.warehouse.refresh import METADATA
+from reelspark.warehouse.refresh import METADATA, metadata_journal
 
 
 def stream_post_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -30,7 +29,7 @@ def stream_hourly_mentions(
     """Mentions per name and hour, with late posts counted in their own hour."""
     root = output_root(spark, root)
     mentions.count_mentions(spark, input_path(data_dir, "posts"), root).awaitTermination()
-    return Journal(spark, root).read(mentions.HOURLY_MENTIONS)
+    return mentions.count_journal(spark, root).read(mentions.HOURLY_MENTIONS)
 
 
 def stream_closed_hour_mentions(
@@ -39,14 +38,14 @@ def stream_closed_hour_mentions(
     """Mentions per name and hour, with those over ten minutes late counted apart."""
     root = output_root(spark, root)
     mentions.close_hours(spark, input_path(data_dir, "posts"), root).awaitTermination()
-    return Journal(spark, root).read(mentions.CLOSED_HOURS)
+    return mentions.closing_journal(spark, root).read(mentions.CLOSED_HOURS)
 
 
 def stream_sliding_people(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The top names of every six-hour window, moving hourly."""
     root = output_root(spark, root)
     mentions.rank_sliding_windows(spark, input_path(data_dir, "posts"), root).awaitTermination()
-    return Journal(spark, root).read(mentions.WINDOW_RANKINGS)
+    return mentions.window_journal(spark, root).read(mentions.WINDOW_RANKINGS)
 
 
 def stream_trending_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -61,7 +60,7 @@ def stream_user_profile(spark: SparkSession, data_dir: str, root: str | None = N
     """Every user's genre profile, kept current as ratings arrive."""
     data, root = Dataset(spark, data_dir), output_root(spark, root)
     upserts.follow_profiles(data.movie_profile, data.path("ratings"), root).awaitTermination()
-    return Journal(spark, root).read(PROFILES)
+    return upserts.profile_journal(spark, root).read(PROFILES)
 
 
 def stream_metadata_upsert(
@@ -71,7 +70,7 @@ def stream_metadata_upsert(
     data, root = Dataset(spark, data_dir), output_root(spark, root)
     updates = data.path("metadata_updates")
     upserts.follow_metadata(data["movie_metadata"], updates, root).awaitTermination()
-    return Journal(spark, root).read(METADATA)
+    return metadata_journal(spark, root).read(METADATA)
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -83,8 +82,8 @@ def stream_serve_requests(spark: SparkSession, data_dir: str, root: str | None =
         lambda: build_model(spark, root),
         lambda: mentions.refresh_feeds(spark, data.path("posts"), root).awaitTermination(),
     )
-    requests.serve_stream(spark, data.path("requests"), root, f"{root}/serving").awaitTermination()
-    return Journal(spark, f"{root}/serving").read(requests.ANSWERS)
+    requests.serve_stream(spark, data.path("requests"), root).awaitTermination()
+    return requests.serving_journal(spark, root).read(requests.ANSWERS)
 
 
 def stream_request_followups(
@@ -94,4 +93,4 @@ def stream_request_followups(
     data, root = Dataset(spark, data_dir), output_root(spark, root)
     query = requests.follow_requests(spark, data.path("requests"), data.path("ratings"), root)
     query.awaitTermination()
-    return Journal(spark, root).read(requests.FOLLOWUPS)
+    return requests.followup_journal(spark, root).read(requests.FOLLOWUPS)

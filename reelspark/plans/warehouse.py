@@ -9,7 +9,6 @@ from reelspark.plans.dataset import Dataset
 from reelspark.plans.resumable import build_all
 from reelspark.session import side_by_side
 from reelspark.sources.csv_files import write_source
-from reelspark.sources.journal import open_journal
 from reelspark.sources.scratch import output_root, stage
 from reelspark.warehouse import dimensions, links, quality, refresh
 from reelspark.warehouse.fuzzy_titles import fuzzy_matches
@@ -32,7 +31,7 @@ def warehouse_model_restart(
 ) -> DataFrame:
     """Build warehouse and model once before and once after the ratings arrive; list the tasks."""
     data, root = Dataset(spark, data_dir), output_root(spark, root)
-    sources = f"{root}/sources"
+    sources = f"{root}/arriving_sources"
     _export(data, sources, "movies", "movie_metadata", "tag_names")
     build_all(spark, sources, root)
     _export(data, sources, "ratings")
@@ -130,16 +129,8 @@ def metadata_upsert(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def actor_dim_extend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add the actors first credited in updates to the stored dimension, keeping all old ids."""
-    journal = open_journal(
-        spark,
-        output_root(spark, root),
-        lambda new: new.write(
-            refresh.ACTORS, actor_dim(spark, data_dir).withColumn("is_new", F.lit(False))
-        ),
-    )
-    refresh.extend_actors(journal, Dataset(spark, data_dir)["metadata_updates"])
-    journal.commit()
-    return journal.read(refresh.ACTORS)
+    data, root = Dataset(spark, data_dir), output_root(spark, root)
+    return refresh.extend_actors(data["movie_metadata"], data["metadata_updates"], root)
 
 
 def movie_dim_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -147,8 +138,8 @@ def movie_dim_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
     catalogue, root = Dataset(spark, data_dir).catalogue(), output_root(spark, root)
     journal, metadata = side_by_side(
         spark,
-        lambda: open_journal(spark, root, lambda new: new.write(refresh.LINKED_MOVIES, catalogue)),
-        lambda: metadata_upsert(spark, data_dir, f"{root}/upserted"),
+        lambda: refresh.open_linked_movies(catalogue, root),
+        lambda: metadata_upsert(spark, data_dir, root),
     )
     changes = refresh.relink_movies(journal, metadata)
     journal.commit()

@@ -11,20 +11,49 @@ from pyspark.sql import functions as F
 from reelspark.functions.numbers import is_finite
 from reelspark.operators.joins import skew_join
 from reelspark.recommender import model, personal
-from reelspark.sources.journal import Journal, Table
+from reelspark.sources.journal import Journal, Table, open_journal
 from reelspark.sources.scratch import stage
-from reelspark.warehouse.deliveries import DELIVERIES, accepted, new_rating_lines
+from reelspark.warehouse.deliveries import accepted, read_ratings
 from reelspark.warehouse.dimensions import user_dim
 
-RATING_SUMS = Table("rating_sums", "user_id bigint, movie_id bigint, total double, n bigint")
+RATING_SUMS = Table(
+    "rating_sums", "user_id bigint, movie_id bigint, total double, n bigint", hashed_by="user_id"
+)
 PROFILES = Table(
-    "profiles", "user_id bigint, tag string, weight double, n_movies bigint", key=("user_id",)
+    "profiles",
+    "user_id bigint, tag string, weight double, n_movies bigint",
+    key=("user_id",),
+    hashed_by="user_id",
+)
+LISTS = Table(
+    "lists",
+    "user_id bigint, rank int, movie_id bigint, score double",
+    key=("user_id",),
+    hashed_by="user_id",
 )
-LISTS = Table("lists", "user_id bigint, rank int, movie_id bigint, score double", key=("user_id",))
+APPLIED_DELIVERIES = Table("applied_deliveries", "delivery string")
+
+
+def open_profiles(ratings: DataFrame, movie_profile: DataFrame, root: str) -> Journal:
+    """The ``PROFILES`` that follow the deliveries. New ones start from ``ratings``."""
+
+    def seed(journal: Journal) -> None:
+        add_ratings(journal, ratings, movie_profile)
+
+    return open_journal(ratings.sparkSession, f"{root}/refreshed_profiles", PROFILES, seed)
+
+
+def open_lists(ratings: DataFrame, movies: DataFrame, root: str) -> Journal:
+    """The ``LISTS`` that follow the deliveries. New ones start from ``ratings``."""
+
+    def seed(journal: Journal) -> None:
+        refresh_lists(journal, add_ratings(journal, ratings, model.movie_profile(movies)), movies)
+
+    return open_journal(ratings.sparkSession, f"{root}/refreshed_lists", LISTS, seed)
 
 
 def _of_users(journal: Journal, table: Table, users: DataFrame) -> DataFrame:
-    return skew_join(journal.read(table), users, "user_id", "left_semi")
+    return skew_join(journal.read_around(table, users), users, "user_id", "left_semi")
 
 
 def add_ratings(journal: Journal, ratings: DataFrame, movie_profile: DataFrame) -> DataFrame:
@@ -45,8 +74,9 @@ def add_ratings(journal: Journal, ratings: DataFrame, movie_profile: DataFrame)
 
 def add_deliveries(journal: Journal, lines: DataFrame, movie_profile: DataFrame) -> DataFrame:
     """``add_ratings`` for the good lines of the deliveries that were not applied before."""
-    fresh = new_rating_lines(lines, journal)
-    journal.write(DELIVERIES, fresh.select("delivery").distinct())
+    unseen = skew_join(lines, journal.read(APPLIED_DELIVERIES), "delivery", "left_anti")
+    fresh = stage(read_ratings(unseen))
+    journal.write(APPLIED_DELIVERIES, fresh.select("delivery").distinct())
     return add_ratings(journal, accepted(fresh), movie_profile)
 
 
@@ -63,7 +93,7 @@ def pending_changes(
     journal: Journal, table: Table, users: DataFrame, by: str, value: str
 ) -> DataFrame:
     """Per user and ``by``: the committed ``old_<value>`` beside the uncommitted ``new_<value>``."""
-    states = {"old": Journal(journal.spark, journal.root), "new": journal}
+    states = {"old": journal.committed(), "new": journal}
     old, new = (
         _of_users(state, table, users).select("user_id", by, F.col(value).alias(f"{age}_{value}"))
         for age, state in states.items()

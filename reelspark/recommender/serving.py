@@ -4,7 +4,10 @@ Lists are made once per distinct user or choice of genres and only then joined t
 the form's preset user costs no more than any other.
 """
 
-from functools import cached_property
+from collections.abc import Sequence
+from copy import copy
+from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +51,24 @@ class Recommender:
     def __init__(self, content: ContentModel, ratings: DataFrame, k: int = LIST_LENGTH):
         self.content = content
         self.k = k
-        self._ratings = ratings
+        self.ratings = ratings
         self._index = MatchIndex(model.as_items(content.movies))
+        self._typical_terms = cache(partial(_typical_terms, content))
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, k: int = LIST_LENGTH) -> "Recommender":
         return cls(load_model(spark, root), read_warehouse(spark, root, "rating"), k)
 
+    def narrowed(self, users: DataFrame, ratings: DataFrame) -> "Recommender":
+        """The same recommender, looking users and their ratings up in smaller tables."""
+        narrow = copy(self)
+        narrow.content, narrow.ratings = replace(self.content, users=users), ratings
+        return narrow
+
     def answer_known(self, requests: DataFrame) -> DataFrame:
         """The best unrated movies, for the requests of users whom the model knows."""
         users = of_requesters(self.content.users, requests)
-        lists = best_unrated(self._index, users, of_requesters(self._ratings, requests), self.k)
+        lists = best_unrated(self._index, users, of_requesters(self.ratings, requests), self.k)
         return skew_join(requests, lists, "user_id")
 
     def answer_by_genres(self, requests: DataFrame) -> DataFrame:
@@ -67,7 +77,7 @@ class Recommender:
         asked = requests.withColumn("query_id", F.array_join(chosen, ","))
         choices = asked.select("query_id").distinct()
         terms = F.map_filter(
-            self._typical_terms, lambda tag, _: F.array_contains(F.split("query_id", ","), tag)
+            self._typical_terms(), lambda tag, _: F.array_contains(F.split("query_id", ","), tag)
         )
         lists = self._index.best(choices.withColumn("weights", terms), self.k)
         answers = skew_join(asked, lists, "query_id")
@@ -82,27 +92,29 @@ class Recommender:
         )
         return known.unionByName(by_genres)
 
-    def answer_all(self, requests: DataFrame, feed: DataFrame) -> DataFrame:
+    def answer_all(
+        self, requests: DataFrame, feed: DataFrame, key: Sequence[str] = ("request_id",)
+    ) -> DataFrame:
         """Route every request and give it its list with titles; the default is ``feed``."""
         routed = stage(route(requests, self.content.users))
         personal = self.with_titles(self.answer_from_model(routed))
         listed = feed.select("rank", "movie_id", "title")
         defaults = with_list(routed_to(routed, "trending"), listed, self.k)
         return personal.unionByName(defaults, allowMissingColumns=True).select(
-            "request_id", "rank", "user_id", "strategy", "movie_id", "title", "score"
+            *key, "rank", "user_id", "strategy", "movie_id", "title", "score"
         )
 
     def with_titles(self, answers: DataFrame) -> DataFrame:
         return skew_join(answers, self.content.movies.select("movie_id", "title"), "movie_id")
 
-    @cached_property
-    def _typical_terms(self) -> Column:
-        """The terms of an average user for the twenty selectable genres, as a literal map."""
-        offered = self.content.user_profile.where(F.col("tag").isin(*GENRES))
-        typical = model.genre_prior(offered).join(model.genre_idf(self.content.movies), "tag")
-        terms = dict(typical.select("tag", F.col("idf") * F.col("prior")).collect())
-        values = [terms.get(genre, 0.0) for genre in GENRES]
-        return F.map_from_arrays(F.lit(list(GENRES)), F.lit(values))
+
+def _typical_terms(content: ContentModel) -> Column:
+    """The terms of an average user for the twenty selectable genres, as a literal map."""
+    offered = content.user_profile.where(F.col("tag").isin(*GENRES))
+    typical = model.genre_prior(offered).join(model.genre_idf(content.movies), "tag")
+    terms = dict(typical.select("tag", F.col("idf") * F.col("prior")).collect())
+    values = [terms.get(genre, 0.0) for genre in GENRES]
+    return F.map_from_arrays(F.lit(list(GENRES)), F.lit(values))
 
 
 def serve(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelspark.recommender import model
 from reelspark.session import side_by_side
 from reelspark.sources.tables import read_table, write_table
-from reelspark.warehouse.dimensions import decode_genres
-from reelspark.warehouse.store import read_warehouse
+from reelspark.warehouse.dimensions import decode_genres, has_shared_ids
+from reelspark.warehouse.store import GENRES_BY_NAME, read_warehouse
 
 # "scores" is stored as its two factors, which take users plus movies rows instead of their product.
 TABLES = {
@@ -35,8 +35,12 @@ def build_model(spark: SparkSession, root: str) -> None:
     ratings, catalogue, tags = (
         read_warehouse(spark, root, name) for name in ("rating", "movies", "tags")
     )
-    genres = decode_genres(catalogue, tags)
-    movies = write_table(model.genre_sets(catalogue, genres), root, "scores/movies")
+    if has_shared_ids(tags):
+        genres = read_table(spark, root, GENRES_BY_NAME, TABLES["movie_profile"])
+        movies = model.genre_sets(catalogue, genres)
+    else:
+        movies = decode_genres(catalogue, tags)
+    movies = write_table(movies, root, "scores/movies")
 
     def publish_users() -> None:
         tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))

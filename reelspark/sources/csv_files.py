@@ -1,12 +1,15 @@
-"""The warehouse's sources as headed CSV files. With quoting, every value survives unchanged."""
+"""Headed CSV files as numbered lines. With quoting, every value survives unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from reelspark.functions import csv_lines
+from reelspark.operators.joins import gather, skew_join
 from reelspark.sources import files
-from reelspark.sources.schemas import INPUTS
+from reelspark.sources.scratch import stage
+
+# A quote that is not closed within this many lines counts as never closed.
+MAX_RECORD_LINES = 10_000
 
 _DIALECT = {
     "header": True,
@@ -15,10 +18,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# By default Spark reads "" as null, like an empty field. With a null marker that no text contains
-# (these are Unicode noncharacters) only the empty field is null.
-_NULL_MARKER = "\ufdd0\ufdd1"
-
 
 def source_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
@@ -30,33 +29,66 @@ def write_source(frame: DataFrame, folder: str, name: str) -> None:
     as_text.write.mode("overwrite").options(**_DIALECT).csv(source_path(folder, name))
 
 
-def read_source(spark: SparkSession, folder: str, name: str, quoted: bool = True) -> DataFrame:
-    """Read a CSV source, one file or a folder of them, with its declared schema.
+def read_lines(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
+    """The ``file``, ``line_no`` and ``line_text`` of each line of a file or a folder of files.
 
-    Text may hold line breaks, which keeps Spark from splitting a file between tasks. Sources
-    without text columns, such as the large ratings source, therefore stay in line mode.
+    Files are always read line by line, so a large one is split between tasks. With quoting, the
+    lines of a record with line breaks in its values are then joined, under the first one's number.
     """
-    path, schema = source_path(folder, name), StructType.fromDDL(INPUTS[name])
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The source {path} has not arrived")
-    if not quoted:
-        return _read_unquoted(spark, path, schema)
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    if any(field.dataType == StringType() for field in schema):
-        reader = reader.options(multiLine=True, nullValue=_NULL_MARKER)
-    return reader.csv(path)
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+        (F.lit(quoted) & csv_lines.has_odd_quotes("value")).alias("is_torn"),
+    )
+    raw = stage(raw)
+    by_block = raw.groupBy("file", "block")
+    blocks = by_block.agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
+    shift = (lines_before + 1 - F.col("first")).alias("shift")
+    shifts = stage(blocks.select("file", "block", shift))
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    lines = skew_join(raw, shifts, ["file", "block"])
+    lines = lines.select("file", line_no, "line_text", "is_torn")
+    if not raw.where("is_torn").isEmpty():
+        lines = _join_torn_records(lines)
+    return lines.select("file", "line_no", csv_lines.without_return("line_text").alias("line_text"))
 
 
-def _read_unquoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Split at every comma, skip lines with too many fields and pad those with too few.
+def _join_torn_records(lines: DataFrame) -> DataFrame:
+    """Join the lines from one open quote to the next, if they make a record with all its fields.
 
-    Spark's DROPMALFORMED mode would drop the short lines too, and only when all columns are read.
+    Lines that do not are left as they are, so a stray quote spoils only its own.
     """
-    lines = spark.read.csv(path, "line string", header=True, quote="", sep=_NULL_MARKER)
-    split = lines.select(csv_lines.unquoted_fields("line").alias("fields"))
-    return split.where(F.size("fields") <= len(schema)).select(
-        [
-            csv_lines.field("fields", position).try_cast(field.dataType).alias(field.name)
-            for position, field in enumerate(schema)
-        ]
-    )
+    in_order = Window.partitionBy("file").orderBy("start")
+    torn = lines.where("is_torn").withColumnRenamed("line_no", "start")
+    opens = csv_lines.is_well_quoted(F.concat("line_text", F.lit('"')))
+    closes = csv_lines.is_well_quoted(F.concat(F.lit('"'), csv_lines.without_return("line_text")))
+    torn = torn.select("file", "start", opens.alias("opens"), closes.alias("closes"))
+    end = F.lead(F.when(F.col("closes"), F.col("start"))).over(in_order)
+    spans = torn.withColumn("end", end).where(f"opens AND end - start < {MAX_RECORD_LINES}")
+
+    def lines_of(ranges: DataFrame) -> DataFrame:
+        each_line = F.explode(F.sequence("start", "end")).alias("line_no")
+        return ranges.select("file", "start", "end", each_line)
+
+    in_turn = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    parts = lines_of(spans).join(lines, ["file", "line_no"])
+    text = F.array_join(in_turn, "\n").alias("line_text")
+    records = gather(parts, ["file", "start", "end"], text)
+    width = F.size(csv_lines.raw_quoted_fields(csv_lines.without_return("line_text")))
+    headers = lines.where("line_no = 1").select("file", width.alias("width"))
+    records = stage(skew_join(records.withColumn("width", width), headers, ["file", "width"]))
+
+    # A line that can both close and open makes a chain of overlapping spans. Every other one holds.
+    apart = ~F.col("start").eqNullSafe(F.lag("end").over(in_order))
+    chains = records.drop("line_text").withColumn("head", F.when(apart, F.col("start")))
+    chains = chains.withColumn("head", F.max("head").over(in_order))
+    turn = F.row_number().over(Window.partitionBy("file", "head").orderBy("start"))
+    whole = stage(chains.withColumn("turn", turn).where("turn % 2 = 1"))
+    joined = records.join(whole, ["file", "start"], "left_semi")
+    others = lines.join(lines_of(whole), ["file", "line_no"], "left_anti")
+    return others.drop("is_torn").union(joined.select("file", "start", "line_text"))

@@ -1,27 +1,29 @@
 """Parquet tables that change together and in one step.
 
 Every write goes to a new folder. A commit then publishes one small file that lists the live
-folders of all tables under the root, and readers follow the newest such file. A job that stops at
+folders of all tables of the journal, and readers follow the newest such file. A job that stops at
 any point therefore leaves the previous contents readable, and a change costs what it writes
 rather than what the table already holds.
+
+A journal has one writer at a time, so every job keeps its own, in its own folder under the root.
 """
 
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelspark.sources import files
 from reelspark.sources.tables import literal_table
 
-# A keyed table is rewritten in one piece once readers have this many writes to merge.
-MAX_WRITES = 24
+# A part of a table is rewritten in one piece once readers have this many writes to merge.
+MAX_WRITES = 16
 
-_EPOCH = date(1970, 1, 1)
+# A table is hashed into as many parts as there are shuffle partitions when it is first written.
+MAX_HASHED_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -29,126 +31,175 @@ class Table:
     """A table of a journal.
 
     With a ``key``, a write replaces all earlier rows of the keys it holds; without one it appends.
-    ``dated_by`` names a timestamp column by whose day the files are laid out, so that readers can
-    skip other days. In a keyed table that column must be part of the key. A table that reaches
-    back many years avoids tiny files with a larger ``days_per_folder``.
+    So that readers can skip most of it, a table may be laid out in parts: by the day of the
+    timestamp column ``dated_by``, or by a hash of the column ``hashed_by`` and sorted by that. In a
+    keyed table the column must belong to the key. A table that reaches back many years avoids tiny
+    files with a larger ``days_per_part``.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
-    days_per_folder: int = 1
+    days_per_part: int = 1
+    hashed_by: str | None = None
 
 
 class Journal:
-    """The tables under a root as of the last commit, plus this object's uncommitted writes."""
+    """The tables in a folder as of the last commit, plus this object's uncommitted writes.
+
+    Passing a version that is known to exist, as ``since``, saves listing all commits.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, folder: str, since: int = 0):
         self.spark = spark
-        self.root = root
-        commits = files.list_names(spark, f"{root}/_commits")
-        last = files.read_record(spark, f"{root}/_commits/{commits[-1]}") if commits else {}
-        self.version: int = last.get("version", 0)
+        self.folder = folder
+        commits = [] if since else files.list_names(spark, f"{folder}/_commits")
+        self.version = int(commits[-1].removesuffix(".json")) if commits else since
+        while files.exists(spark, self._commit_path(self.version + 1)):
+            self.version += 1
+        last = files.read_record(spark, self._commit_path(self.version)) if self.version else {}
         self.notes: dict = last.get("notes", {})
-        self._writes: dict[str, list[list[str]]] = last.get("tables", {})
+        self._tables: dict[str, dict] = last.get("tables", {})
 
     def has(self, table: Table) -> bool:
-        return table.name in self._writes
-
-    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows of a table, or of the folders that hold some days."""
-        writes = self._writes_of(table)
-        if days is not None:
-            firsts = {day - timedelta((day - _EPOCH).days % table.days_per_folder) for day in days}
-            endings = tuple(f"/from_day={day}" for day in firsts)
-            writes = [[folder for folder in write if folder.endswith(endings)] for write in writes]
-        oldest, *others = [write for write in writes if write] or [[]]
-        newer = [folder for write in others for folder in write]
-        if not table.key:
-            return self._scan(table.schema, oldest + newer)
+        return table.name in self._tables
 
-        schema = f"{table.schema}, _write int, _live boolean"
-        rows = self._scan(schema, oldest)
-        if newer:
-            # The oldest write holds the bulk of the table. It is only filtered, never sorted.
-            changes = self._scan(schema, newer)
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_write"))
-            latest = changes.withColumn("_write", F.rank().over(newest_first)).where("_write = 1")
-            rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
-            rows = rows.unionByName(latest)
-        return rows.where("_live").drop("_write", "_live")
+    def committed(self) -> "Journal":
+        """The journal without this object's uncommitted writes."""
+        return Journal(self.spark, self.folder, self.version)
+
+    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """The current rows of a table, or of the parts that hold some days, counted from 1970."""
+        if days is None:
+            return self._read_parts(table, self._folders(table))
+        return self._read_parts(table, {str(day // table.days_per_part) for day in days})
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows of just those parts into which ``rows`` would fall."""
+        if not self.has(table):
+            return self.read(table)
+        parts = rows.select(self._part(table, self._tables[table.name])).distinct().collect()
+        return self._read_parts(table, {str(part) for (part,) in parts})
 
     def write(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Append rows or, in a keyed table, replace the rows of their keys; return them as stored.
 
         ``keys``, if given, lists each key to replace once, so that a key can lose all of its rows.
         """
-        if table.key and not table.dated_by and len(self._writes_of(table)) >= MAX_WRITES:
-            self.compact(table)
-        return self._add(table, self._writes_of(table), rows, keys)
+        full = [part for part, live in self._folders(table).items() if len(live) >= MAX_WRITES]
+        if full:
+            self._add(table, self._read_parts(table, full), replaced=full)
+        return self._add(table, rows, keys)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table. ``rows`` may be derived from the table itself."""
-        return self._add(table, [], rows)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table in one piece, so that readers have nothing to merge."""
-        self.overwrite(table, self.read(table).hint("rebalance"))
+        return self._add(table, rows, replaced=list(self._folders(table)))
 
     def commit(self) -> None:
         """Publish all writes so far, together with ``notes``."""
+        record = {"notes": self.notes, "tables": self._tables}
+        files.create_record(self.spark, self._commit_path(self.version + 1), record)
         self.version += 1
-        record = {"version": self.version, "notes": self.notes, "tables": self._writes}
-        files.create_record(self.spark, f"{self.root}/_commits/{self.version:012d}.json", record)
+
+    def live_folders(self, table: Table) -> list[str]:
+        return [f"{self.folder}/{name}" for part in self._folders(table).values() for name in part]
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced or abandoned writes, for whoever is in charge of retention."""
-        used = {path.split("/")[1] for write in self._writes_of(table) for path in write}
-        names = files.list_names(self.spark, f"{self.root}/{table.name}")
-        return [f"{self.root}/{table.name}/{name}" for name in names if name not in used]
+        folders = [f"{self.folder}/{table.name}"]
+        for _ in range(2 if table.dated_by or table.hashed_by else 1):
+            listings = {top: files.list_names(self.spark, top) for top in folders}
+            folders = [f"{top}/{name}" for top in listings for name in listings[top]]
+        return sorted(set(folders) - set(self.live_folders(table)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:012d}.json"
+
+    def _folders(self, table: Table) -> dict[str, list[str]]:
+        """The live folders of each part, oldest first."""
+        return self._tables.get(table.name, {}).get("folders", {})
+
+    def _read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        chosen = [folders for part, folders in self._folders(table).items() if part in parts]
+        oldest = [folders[0] for folders in chosen]
+        newer = [folder for folders in chosen for folder in folders[1:]]
+        if not table.key:
+            return self._scan(table.schema, oldest + newer)
 
-    def _writes_of(self, table: Table) -> list[list[str]]:
-        """The folders of each live write, oldest first."""
-        return self._writes.get(table.name, [])
+        schema = f"{table.schema}, _write int, _live boolean"
+        rows = self._scan(schema, oldest)
+        if newer:
+            # The oldest write holds the bulk of a part. It is only filtered, never sorted.
+            changes = self._scan(schema, newer)
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_write"))
+            latest = changes.withColumn("_write", F.rank().over(newest_first)).where("_write = 1")
+            rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
+            rows = rows.unionByName(latest)
+        return rows.where("_live").drop("_write", "_live")
 
     def _add(
-        self, table: Table, earlier: list[list[str]], rows: DataFrame, keys: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        replaced: Collection[str] = (),
     ) -> DataFrame:
+        n_hashed = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MAX_HASHED_PARTS)
+        state = self._tables.get(table.name, {"n_hashed": n_hashed, "n_writes": 0, "folders": {}})
         rows = rows.select(StructType.fromDDL(table.schema).names)
         if table.key:
             rows = rows.withColumn("_live", F.lit(True))
             if keys is not None:
                 rows = rows.unionByName(keys.select(*table.key), allowMissingColumns=True)
-            rows = rows.withColumn("_write", F.lit(len(earlier)))
-        folders = self._store(table, rows)
-        self._writes[table.name] = [*earlier, folders]
-        if not table.key:
-            return self._scan(table.schema, folders)
-        return self._scan(f"{table.schema}, _live boolean", folders).where("_live").drop("_live")
+            rows = rows.withColumn("_write", F.lit(state["n_writes"]))
+        written = self._store(table, rows, self._part(table, state), regroup=bool(replaced))
 
-    def _store(self, table: Table, rows: DataFrame) -> list[str]:
+        folders = {part: old for part, old in state["folders"].items() if part not in replaced}
+        folders |= {part: [*folders.get(part, ()), new] for part, new in written.items()}
+        self._tables[table.name] = state | {"n_writes": state["n_writes"] + 1, "folders": folders}
+        if not table.key:
+            return self._scan(table.schema, written.values())
+        stored = self._scan(f"{table.schema}, _live boolean", written.values())
+        return stored.where("_live").drop("_live")
+
+    def _part(self, table: Table, state: dict) -> Column | None:
+        if table.dated_by:
+            return F.floor(F.unix_date(F.col(table.dated_by).cast("date")) / table.days_per_part)
+        if table.hashed_by:
+            return F.pmod(F.xxhash64(table.hashed_by), F.lit(state["n_hashed"]))
+        return None
+
+    def _store(
+        self, table: Table, rows: DataFrame, part: Column | None, regroup: bool
+    ) -> dict[str, str]:
+        """Write rows to a new folder for each part, and return these folders by part."""
         folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{folder}"
-        if not table.dated_by:
-            rows.write.parquet(path)
-            return [folder]
-        day = F.col(table.dated_by).cast("date")
-        first = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(table.days_per_folder)))
-        rows.withColumn("from_day", first).write.partitionBy("from_day").parquet(path)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
-
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        path = f"{self.folder}/{folder}"
+        if part is None:
+            (rows.hint("rebalance") if regroup else rows).write.parquet(path)
+            return {"all": folder}
+        rows = rows.withColumn("part", part)
+        if regroup or table.hashed_by:
+            order = table.hashed_by or table.dated_by
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", order)
+        rows.write.partitionBy("part").parquet(path)
+        names = files.list_names(self.spark, path)
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    def _scan(self, schema: str, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], schema)
-        paths = [f"{self.root}/{folder}" for folder in folders]
+        paths = [f"{self.folder}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def open_journal(spark: SparkSession, root: str, seed: Callable[[Journal], object]) -> Journal:
-    """Open a journal. If it is new, first commit what ``seed`` writes to it."""
-    journal = Journal(spark, root)
-    if not journal.version:
+def open_journal(
+    spark: SparkSession, folder: str, table: Table, seed: Callable[[Journal], object]
+) -> Journal:
+    """Open a journal. If it lacks ``table``, first commit what ``seed`` writes to it."""
+    journal = Journal(spark, folder)
+    if not journal.has(table):
         seed(journal)
         journal.commit()
     return journal

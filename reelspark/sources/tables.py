@@ -3,15 +3,20 @@
 import posixpath
 import re
 from collections.abc import Iterable, Sequence
+from random import randrange
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelspark.sources import files
 from reelspark.sources.schemas import INPUTS
 
+# Writes with the same attempt number share a folder for pending files, so an append would also
+# publish whatever a killed one had left there.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -48,6 +53,29 @@ def write_table(frame: DataFrame, root: str, name: str) -> DataFrame:
     return read_table(frame.sparkSession, root, name, frame.schema)
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a write of the named table has ever been completed since it was last replaced."""
+    return files.exists(spark, f"{root}/{name}/_SUCCESS")
+
+
+def append(writer: DataFrameWriter, path: str) -> None:
+    writer.option(_ATTEMPT, randrange(1, 2**31)).parquet(path, mode="append")
+
+
+def append_missing(frame: DataFrame, root: str, name: str, key: Sequence[str]) -> DataFrame:
+    """Append the rows whose key the named table lacks, and return the table in the frame's columns.
+
+    The table is its own record of what has arrived. So a row is stored once however often it is
+    offered, wherever an earlier run stopped, and also after the table has been replaced.
+    """
+    spark, missing = frame.sparkSession, frame
+    if files.exists(spark, f"{root}/{name}"):
+        stored = read_table(spark, root, name, frame.schema)
+        missing = frame.join(stored, list(key), "left_anti").select(frame.columns)
+    append(missing.write, f"{root}/{name}")
+    return read_table(spark, root, name, frame.schema)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a table that lives in the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,7 +1,5 @@
 """The data lake of posts: every post once, in a folder per date and hour."""
 
-from random import randrange
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelspark.functions.times import hour_start
 from reelspark.sources import files
 from reelspark.sources.schemas import INPUTS
-from reelspark.sources.tables import stream_input
+from reelspark.sources.tables import append, stream_input
 from reelspark.streaming.runner import CATCH_UP, Pace, start
 from reelspark.trending.posts import POST
 
-# Writes with the same attempt number share a folder for pending files, so an append would also
-# publish whatever a killed one had left there.
-_ATTEMPT = "mapreduce.job.application.attempt.id"
-
 
 def archive_posts(
     spark: SparkSession, post_folder: str, root: str, pace: Pace = CATCH_UP
@@ -39,9 +33,10 @@ def archive_posts(
             same_post = [posts[name].eqNullSafe(stored[name]) for name in POST]
             posts = posts.join(stored, same_post, "left_anti")
         by_hour = posts.hint("rebalance", "date", "hour").write.partitionBy("date", "hour")
-        by_hour.option(_ATTEMPT, randrange(1, 2**31)).parquet(f"{root}/posts", mode="append")
+        append(by_hour, f"{root}/posts")
 
-    return start(stream_input(spark, post_folder, "posts", pace.max_files), root, pace, land)
+    arriving = stream_input(spark, post_folder, "posts", pace.max_files)
+    return start(arriving, f"{root}/post_archive", pace, land)
 
 
 def _existing_folders(placed: DataFrame, root: str) -> list[str]:

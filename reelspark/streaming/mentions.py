@@ -1,6 +1,6 @@
 """Mention counts by hour, and the rankings and feeds that follow them as posts arrive."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from math import ceil
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
@@ -51,7 +51,7 @@ def count_mentions(
 ) -> StreamingQuery:
     """Keep ``HOURLY_MENTIONS`` up to date."""
     posts = stream_input(spark, post_folder, "posts", pace.max_files)
-    return start_journaled(posts, root, pace, _count_batch)
+    return start_journaled(posts, count_journal(spark, root), pace, _count_batch)
 
 
 def close_hours(
@@ -89,7 +89,7 @@ def close_hours(
         )
 
     posts = stream_input(spark, post_folder, "posts", pace.max_files)
-    return start_journaled(posts, root, pace, apply)
+    return start_journaled(posts, closing_journal(spark, root), pace, apply)
 
 
 def rank_sliding_windows(
@@ -108,7 +108,7 @@ def rank_sliding_windows(
     def apply(journal: Journal, batch: DataFrame) -> None:
         changed_hours, days = _count_batch(journal, batch)
         stale = in_windows(changed_hours).select("window_start").distinct()
-        nearby = {day + timedelta(shift) for day in days for shift in range(-n_days, n_days + 1)}
+        nearby = {day + shift for day in days for shift in range(-n_days, n_days + 1)}
         hourly = in_windows(journal.read(HOURLY_MENTIONS, nearby))
         counts = (
             skew_join(hourly, stale, "window_start", "left_semi")
@@ -118,7 +118,7 @@ def rank_sliding_windows(
         journal.write(WINDOW_RANKINGS, top_people(counts, ["window_start"]), keys=stale)
 
     posts = stream_input(spark, post_folder, "posts", pace.max_files)
-    return start_journaled(posts, root, pace, apply)
+    return start_journaled(posts, window_journal(spark, root), pace, apply)
 
 
 def refresh_feeds(
@@ -148,7 +148,22 @@ def refresh_feeds(
         journal.notes["span"] = [hour.isoformat() for hour in span]
 
     posts = stream_input(spark, post_folder, "posts", pace.max_files)
-    return start_journaled(posts, f"{warehouse_root}/trending", pace, apply)
+    return start_journaled(posts, feed_journal(spark, warehouse_root), pace, apply)
+
+
+def count_journal(spark: SparkSession, root: str) -> Journal:
+    """The tables of ``count_mentions``."""
+    return Journal(spark, f"{root}/mention_counts")
+
+
+def closing_journal(spark: SparkSession, root: str) -> Journal:
+    """The tables of ``close_hours``."""
+    return Journal(spark, f"{root}/closed_mention_counts")
+
+
+def window_journal(spark: SparkSession, root: str) -> Journal:
+    """The tables of ``rank_sliding_windows``."""
+    return Journal(spark, f"{root}/sliding_people")
 
 
 def feed_journal(spark: SparkSession, warehouse_root: str) -> Journal:
@@ -165,7 +180,7 @@ def current_feed(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """The feed of the newest hour, read from that day's files alone."""
     journal = feed_journal(spark, warehouse_root)
     newest = covered_span(journal)[-1:]
-    last_day = journal.read(HOURLY_FEEDS, [hour.date() for hour in newest])
+    last_day = journal.read(HOURLY_FEEDS, [(hour - datetime(1970, 1, 1)).days for hour in newest])
     return last_day.join(feed.hours_of(spark, newest), "hour_start", "left_semi")
 
 
@@ -183,7 +198,7 @@ def _mentions(named: DataFrame) -> GroupedData:
     return mentions.groupBy(hour_start("posted_at").alias("hour_start"), "person")
 
 
-def _count_batch(journal: Journal, batch: DataFrame) -> tuple[DataFrame, set[date]]:
+def _count_batch(journal: Journal, batch: DataFrame) -> tuple[DataFrame, set[int]]:
     """Count the posts that were not seen before. Returns the changed hours and the batch's days."""
     days = days_of(batch, "posted_at")
     named = _with_digest(_with_names(batch)).select(*_IDENTITY, "names").distinct()
@@ -197,7 +212,7 @@ def _count_batch(journal: Journal, batch: DataFrame) -> tuple[DataFrame, set[dat
     return totals.select("hour_start").distinct(), days
 
 
-def _add_counts(journal: Journal, table: Table, changes: DataFrame, days: set[date]) -> DataFrame:
+def _add_counts(journal: Journal, table: Table, changes: DataFrame, days: set[int]) -> DataFrame:
     """Add to the stored counts of some hours and persons, and return their new totals."""
     if not journal.has(table):
         return journal.write(table, changes)

@@ -1,6 +1,6 @@
 """Streams of requests: answering them, and seeing who goes on to rate something."""
 
-from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from reelspark.analytics.followups import ratings_within_a_day
 from reelspark.functions.times import add_hours, hour_start, instant
 from reelspark.operators.joins import skew_join
 from reelspark.recommender.serving import Recommender, route, routed_to
+from reelspark.recommender.store import TABLES as MODEL_TABLES
 from reelspark.session import side_by_side
 from reelspark.sources.journal import Journal, Table
 from reelspark.sources.scratch import stage
@@ -23,6 +24,8 @@ ANSWERS = Table(
     "answers",
     "request_id bigint, rank int, strategy string, feed_hour timestamp_ntz, movie_id bigint",
 )
+USER_TERMS = Table("user_terms", MODEL_TABLES["scores/users"], hashed_by="user_id")
+RATED_MOVIES = Table("rated_movies", "user_id bigint, movie_id bigint", hashed_by="user_id")
 SEEN_REQUESTS = Table(
     "requests",
     "request_id bigint, user_id bigint, requested_at timestamp_ntz",
@@ -32,7 +35,7 @@ SEEN_RATINGS = Table(
     "ratings",
     "user_id bigint, movie_id bigint, rated_at timestamp_ntz",
     dated_by="rated_at",
-    days_per_folder=28,
+    days_per_part=28,
 )
 FOLLOWUPS = Table(
     "followups",
@@ -41,23 +44,46 @@ FOLLOWUPS = Table(
 )
 
 
+def serving_journal(spark: SparkSession, root: str) -> Journal:
+    """The tables of ``serve_stream``."""
+    return Journal(spark, f"{root}/serving")
+
+
+def followup_journal(spark: SparkSession, root: str) -> Journal:
+    """The tables of ``follow_requests``."""
+    return Journal(spark, f"{root}/request_followups")
+
+
 def serve_stream(
-    spark: SparkSession, request_folder: str, warehouse_root: str, root: str, pace: Pace = CATCH_UP
+    spark: SparkSession, request_folder: str, root: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append each arriving request's list to ``ANSWERS``.
 
-    The model is loaded when the job starts, and the hourly feeds are read anew for every batch.
+    The model is loaded when the job starts, and the hourly feeds are read anew for every batch. A
+    new model's users and their rated movies are laid out by user once, so that a batch reads only
+    the parts that hold its own.
     """
-    recommender = Recommender.load(spark, warehouse_root)
+    recommender, served = Recommender.load(spark, root), serving_journal(spark, root)
+    users, ratings = recommender.content.users, recommender.ratings
+    sources = sha256(str(sorted(users.inputFiles() + ratings.inputFiles())).encode()).hexdigest()
+    if served.notes.get("sources") != sources:
+        side_by_side(
+            spark,
+            lambda: served.overwrite(USER_TERMS, users),
+            lambda: served.overwrite(RATED_MOVIES, ratings),
+        )
+        served.notes["sources"] = sources
+        served.commit()
 
     def apply(journal: Journal, batch: DataFrame) -> None:
-        routed = stage(route(batch, recommender.content.users))
-        defaults = _answer_from_feeds(routed_to(routed, "trending"), warehouse_root, recommender.k)
-        personal = recommender.answer_from_model(routed)
+        terms, rated = (journal.read_around(table, batch) for table in (USER_TERMS, RATED_MOVIES))
+        routed = stage(route(batch, terms))
+        defaults = _answer_from_feeds(routed_to(routed, "trending"), root, recommender.k)
+        personal = recommender.narrowed(terms, rated).answer_from_model(routed)
         journal.write(ANSWERS, personal.unionByName(defaults, allowMissingColumns=True))
 
     requests = stream_input(spark, request_folder, "requests", pace.max_files)
-    return start_journaled(requests, root, pace, apply)
+    return start_journaled(requests, served, pace, apply)
 
 
 def _answer_from_feeds(requests: DataFrame, warehouse_root: str, k: int) -> DataFrame:
@@ -73,7 +99,8 @@ def _answer_from_feeds(requests: DataFrame, warehouse_root: str, k: int) -> Data
         feed_hour = F.when(finished >= first, F.least(finished, last))
     timed = requests.withColumn("feed_hour", feed_hour)
 
-    lists = feeds.read(HOURLY_FEEDS).selectExpr("hour_start AS feed_hour", "rank", "movie_id")
+    lists = feeds.read(HOURLY_FEEDS, days_of(timed, "feed_hour"))
+    lists = lists.selectExpr("hour_start AS feed_hour", "rank", "movie_id")
     popular = popular_movies(read_warehouse(feeds.spark, warehouse_root, "movies"))
     too_early = with_list(timed.where("feed_hour IS NULL"), popular.select("rank", "movie_id"), k)
     return skew_join(timed, lists, "feed_hour").unionByName(too_early)
@@ -89,23 +116,24 @@ def follow_requests(
     """
 
     def apply(journal: Journal, batch: DataFrame) -> None:
-        earlier = Journal(journal.spark, root)
+        earlier = journal.committed()
         new_requests, new_ratings = side_by_side(
             journal.spark,
             lambda: journal.write(SEEN_REQUESTS, batch.where("request_id IS NOT NULL")),
             lambda: journal.write(SEEN_RATINGS, batch.where("rated_at IS NOT NULL")),
         )
         rated_days = days_of(new_ratings, "rated_at")
-        in_reach = earlier.read(SEEN_REQUESTS, rated_days | {d - timedelta(1) for d in rated_days})
+        in_reach = earlier.read(SEEN_REQUESTS, rated_days | {day - 1 for day in rated_days})
         raters = new_ratings.select("user_id").distinct()
         reopened = skew_join(in_reach, raters, "user_id", "left_semi")
         open_requests = new_requests.unionByName(reopened)
 
         asked_days = days_of(open_requests, "requested_at")
-        ratings = journal.read(SEEN_RATINGS, asked_days | {d + timedelta(1) for d in asked_days})
+        ratings = journal.read(SEEN_RATINGS, asked_days | {day + 1 for day in asked_days})
         journal.write(FOLLOWUPS, ratings_within_a_day(open_requests, ratings))
 
     requests = stream_input(spark, request_folder, "requests", pace.max_files)
     ratings = stream_input(spark, rating_folder, "ratings", pace.max_files)
     both = requests.unionByName(ratings, allowMissingColumns=True)
-    return start_journaled(both.drop("use_default", "genres", "rating"), root, pace, apply)
+    both = both.drop("use_default", "genres", "rating")
+    return start_journaled(both, followup_journal(spark, root), pace, apply)

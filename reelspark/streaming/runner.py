@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,42 +27,43 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def _checkpoint(root: str) -> str:
-    return f"{root}/_checkpoint"
+def _checkpoint(folder: str) -> str:
+    return f"{folder}/_checkpoint"
 
 
 def start(
-    stream: DataFrame, root: str, pace: Pace, on_batch: Callable[[DataFrame, int], None]
+    stream: DataFrame, folder: str, pace: Pace, on_batch: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Start a stream that resumes from its checkpoint under ``root``."""
+    """Start a stream that resumes from its checkpoint in a ``folder`` that no other stream uses."""
     writer = stream.writeStream.foreachBatch(on_batch)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(root))
+    return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(folder))
 
 
 def start_journaled(
-    stream: DataFrame, root: str, pace: Pace, apply: Callable[[Journal, DataFrame], object]
+    stream: DataFrame, journal: Journal, pace: Pace, apply: Callable[[Journal, DataFrame], object]
 ) -> StreamingQuery:
     """Commit what ``apply`` writes for each batch together with the batch's number.
 
     Spark offers a batch again if it stopped before noting it as done. If that batch had been
     committed it is skipped, and if not, nothing of it was visible.
     """
-    spark = stream.sparkSession
-    if "batch" in Journal(spark, root).notes and not files.exists(spark, _checkpoint(root)):
-        raise RuntimeError(f"{root} has streamed tables but no checkpoint to resume from")
+    if "batch" in journal.notes and not files.exists(journal.spark, _checkpoint(journal.folder)):
+        raise RuntimeError(f"{journal.folder} has streamed tables but no checkpoint to resume from")
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        journal = Journal(batch.sparkSession, root)
+        nonlocal journal
+        journal = Journal(batch.sparkSession, journal.folder, since=journal.version)
         if number > journal.notes.get("batch", -1):
             with short_lived_staging(journal.spark):
                 apply(journal, batch)
             journal.notes["batch"] = number
             journal.commit()
 
-    return start(stream, root, pace, commit_batch)
+    return start(stream, journal.folder, pace, commit_batch)
 
 
-def days_of(frame: DataFrame, time: str) -> set[date]:
-    """The dates that occur in a column. The calendar bounds their number."""
-    return {day for (day,) in frame.select(F.col(time).cast("date")).distinct().collect()}
+def days_of(frame: DataFrame, time: str) -> set[int]:
+    """The days, counted from 1970, that occur in a column. The calendar bounds their number."""
+    days = frame.select(F.unix_date(F.col(time).cast("date"))).dropna().distinct()
+    return {day for (day,) in days.collect()}

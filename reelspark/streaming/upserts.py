@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelspark.recommender.incremental import add_ratings
+from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import stream_input
 from reelspark.streaming.runner import CATCH_UP, Pace, start_journaled
@@ -16,9 +17,9 @@ def follow_metadata(
     metadata: DataFrame, update_folder: str, root: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Start ``METADATA`` from a full copy, unless it exists, and merge updates as they arrive."""
-    spark = open_metadata(metadata, root).spark
-    updates = stream_input(spark, update_folder, "metadata_updates", pace.max_files)
-    return start_journaled(updates, root, pace, merge_metadata)
+    journal = open_metadata(metadata, root)
+    updates = stream_input(journal.spark, update_folder, "metadata_updates", pace.max_files)
+    return start_journaled(updates, journal, pace, merge_metadata)
 
 
 def follow_profiles(
@@ -27,4 +28,9 @@ def follow_profiles(
     """Keep ``PROFILES`` equal to the profiles of all ratings that have arrived."""
     ratings = stream_input(movie_profile.sparkSession, rating_folder, "ratings", pace.max_files)
     apply = partial(add_ratings, movie_profile=stage(movie_profile))
-    return start_journaled(ratings, root, pace, apply)
+    return start_journaled(ratings, profile_journal(ratings.sparkSession, root), pace, apply)
+
+
+def profile_journal(spark: SparkSession, root: str) -> Journal:
+    """The tables of ``follow_profiles``."""
+    return Journal(spark, f"{root}/streamed_profiles")

@@ -11,10 +11,9 @@ from pyspark.sql.types import StructType
 from reelspark.functions import csv_lines
 from reelspark.operators.joins import skew_join
 from reelspark.session import side_by_side
-from reelspark.sources.journal import Journal, Table
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.scratch import stage
-from reelspark.sources.tables import write_table
+from reelspark.sources.tables import append_missing, write_table
 
 FILE = ["delivery", "file_kind"]
 LINE = ["delivery", "line_no"]
@@ -28,10 +27,6 @@ KIND_OF_SOURCE = {
 }
 REQUIRED_KINDS = list(KIND_OF_SOURCE.values())
 
-DELIVERED_RATINGS = Table("rating", f"delivery string, line_no bigint, {INPUTS['ratings']}")
-QUARANTINE = Table("quarantine", "delivery string, line_no bigint, status string, line_text string")
-DELIVERIES = Table("deliveries", "delivery string")
-
 
 def _bodies(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where((F.col("file_kind") == kind) & (F.col("line_no") > 1))
@@ -118,39 +113,37 @@ def read_ratings(lines: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).drop("file_kind", "fields")
 
 
-def new_rating_lines(lines: DataFrame, journal: Journal) -> DataFrame:
-    """``read_ratings`` of the deliveries that the journal has not recorded yet."""
-    unseen = skew_join(lines, journal.read(DELIVERIES), "delivery", "left_anti")
-    return stage(read_ratings(unseen))
-
-
 def accepted(rating_lines: DataFrame) -> DataFrame:
     return rating_lines.where(F.col("status") == "loaded")
 
 
-def additions_to(source: str, lines: DataFrame) -> DataFrame:
-    """The delivered rows that a warehouse source can take: good ratings, or rows with an id."""
-    columns = StructType.fromDDL(INPUTS[source]).names
-    rows = accepted(read_ratings(lines)) if source == "ratings" else read_quoted(lines, source)[0]
-    return rows.select(columns).where(F.isnotnull(columns[0]))
+def extended(rows: DataFrame, source: str, lines: DataFrame) -> DataFrame:
+    """A warehouse source plus the delivered rows it can take: good ratings, or rows with an id.
+
+    Delivered ratings keep their ``LINE``, by which ``load_ratings`` knows them.
+    """
+    if source == "ratings":
+        delivered = accepted(read_ratings(lines)).select(*rows.columns, *LINE)
+    else:
+        delivered = read_quoted(lines, source)[0].drop(*LINE).where(F.isnotnull(rows.columns[0]))
+    return rows.unionByName(delivered, allowMissingColumns=True)
 
 
-def load_ratings(lines: DataFrame, root: str) -> Journal:
-    """Append the good rating lines of new deliveries and quarantine the others.
+def load_ratings(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Append good rating lines to the warehouse's ``rating`` table and others to ``quarantine``.
 
-    The rows and the record of their deliveries are committed together, so a delivery is stored
-    once however often it is sent and wherever an earlier run stopped.
+    Returns all delivered rows that the two then hold. Each row is stored with its ``LINE``, so a
+    delivery is loaded once however often it is sent and wherever an earlier run stopped.
     """
-    journal = Journal(lines.sparkSession, root)
-    fresh = new_rating_lines(lines, journal)
-    side_by_side(
-        journal.spark,
-        lambda: journal.write(DELIVERED_RATINGS, accepted(fresh)),
-        lambda: journal.write(QUARANTINE, fresh.where(F.col("status") != "loaded")),
-        lambda: journal.write(DELIVERIES, fresh.select("delivery").distinct()),
+    typed = stage(read_ratings(lines))
+    good = accepted(typed).select(*StructType.fromDDL(INPUTS["ratings"]).names, *LINE)
+    bad = typed.where(F.col("status") != "loaded").select(*LINE, "status", "line_text")
+    ratings, quarantine = side_by_side(
+        lines.sparkSession,
+        lambda: append_missing(good, root, "rating", LINE),
+        lambda: append_missing(bad, root, "quarantine", LINE),
     )
-    journal.commit()
-    return journal
+    return ratings.where("delivery IS NOT NULL"), quarantine
 
 
 def gate_report(lines: DataFrame) -> DataFrame:

@@ -4,14 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import actor_names, director_names, genre_names
-from reelspark.operators.joins import gather, skew_join
+from reelspark.operators.joins import gather, inlined, skew_join
 from reelspark.operators.ranking import number_rows
-from reelspark.warehouse.catalogue import (
-    RESERVED_TAG,
-    RESERVED_TAG_ID,
-    genre_dictionary,
-    reserved_tag,
-)
+from reelspark.warehouse.catalogue import genre_dictionary, reserved_tag
 from reelspark.warehouse.quality import QualityError, unknown_genres
 
 
@@ -52,7 +47,7 @@ def movie_dim(
         if examples:
             raise QualityError(f"Genres missing from the tag dictionary, among them {examples}")
     genres = genre_dictionary(tags).select("tag", "tag_id")
-    movies = _with_ids(catalogue, catalogue, "genre_ids", genre_names("genres"), genres)
+    movies = _translated(catalogue, "genre_ids", genre_names("genres"), genres)
     cast = actors.select("actor", "actor_id")
     movies = _with_ids(movies, catalogue, "actor_ids", actor_names("cast_names"), cast)
     return movies.select(
@@ -67,6 +62,17 @@ def movie_dim(
     )
 
 
+def _translated(
+    movies: DataFrame, column: str, entries: Column, dictionary: DataFrame
+) -> DataFrame:
+    """``_with_ids`` for a dictionary that is usually small enough to need no shuffle."""
+    lookup = inlined(dictionary)
+    if lookup is None:
+        return _with_ids(movies, movies, column, entries, dictionary)
+    found = F.transform(entries, lambda entry: F.try_element_at(lookup, entry))
+    return movies.withColumn(column, F.array_compact(found))
+
+
 def _with_ids(
     movies: DataFrame, catalogue: DataFrame, column: str, names: Column, dictionary: DataFrame
 ) -> DataFrame:
@@ -79,12 +85,19 @@ def _with_ids(
     return movies.join(encoded, "movie_id", "left")
 
 
+def has_shared_ids(tags: DataFrame) -> bool:
+    """Whether an id has several names, as after a delivery that reuses one."""
+    names = tags.union(reserved_tag(tags)).groupBy("tag_id")
+    names = names.agg((F.min("tag") != F.max("tag")).alias("is_shared"))
+    return not names.where("is_shared").isEmpty()
+
+
 def decode_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row per ``movie_id`` and distinct ``tag`` of the stored movie dimension."""
-    is_clash = (F.col("tag_id") == RESERVED_TAG_ID) & (F.col("tag") != RESERVED_TAG)
-    names = genre_dictionary(tags).where(~is_clash)
-    ids = movies.select("movie_id", F.explode(F.array_distinct("genre_ids")).alias("tag_id"))
-    return skew_join(ids, names, "tag_id").select("movie_id", "tag")
+    """Each stored movie's id and title, with its sorted, distinct genre names as ``tags``."""
+    names = genre_dictionary(tags).select("tag_id", "tag")
+    named = _translated(movies, "tags", F.array_distinct("genre_ids"), names)
+    tags = F.sort_array(F.coalesce("tags", F.array()))
+    return named.select("movie_id", "title", tags.alias("tags"))
 
 
 def decode_credits(movies: DataFrame, actors: DataFrame) -> DataFrame:

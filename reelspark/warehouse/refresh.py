@@ -1,9 +1,9 @@
-"""Keyed tables that take changes in place: metadata, current ratings, actors and linked movies.
+"""Tables that take changes in place: metadata, current ratings, actors and linked movies.
 
 Each merge looks only at the stored rows whose keys it touches, and writes only those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import actor_names
@@ -11,15 +11,22 @@ from reelspark.operators.ranking import first_per_group, number_rows
 from reelspark.sources.journal import Journal, Table, open_journal
 from reelspark.sources.schemas import INPUTS, METADATA_COLUMNS
 from reelspark.sources.scratch import stage
+from reelspark.sources.tables import append, has_table, read_table, write_table
 from reelspark.warehouse.catalogue import link_metadata, metadata_order
+from reelspark.warehouse.dimensions import actor_dim
 
 METADATA = Table(
-    "metadata", f"{INPUTS['movie_metadata']}, update_id bigint, put_at timestamp_ntz", ("meta_id",)
+    "metadata",
+    f"{INPUTS['movie_metadata']}, update_id bigint, put_at timestamp_ntz",
+    key=("meta_id",),
+    hashed_by="meta_id",
 )
 CURRENT_RATINGS = Table(
-    "current_ratings", f"{INPUTS['ratings']}, origin string", ("user_id", "movie_id")
+    "current_ratings",
+    f"{INPUTS['ratings']}, origin string",
+    key=("user_id", "movie_id"),
+    hashed_by="user_id",
 )
-ACTORS = Table("actors", "actor_id bigint, actor string, is_new boolean")
 LINKED_MOVIES = Table(
     "linked_movies", f"movie_id bigint, {INPUTS['movie_metadata']}", ("movie_id",)
 )
@@ -32,23 +39,45 @@ def upsert(journal: Journal, table: Table, updates: DataFrame, winner_first: lis
     """
     key = list(table.key)
     candidates = stage(first_per_group(updates, key, winner_first))
-    incumbents = journal.read(table).join(candidates, key, "left_semi")
+    incumbents = journal.read_around(table, candidates).join(candidates, key, "left_semi")
     journal.write(table, first_per_group(incumbents.unionByName(candidates), key, winner_first))
 
 
-def open_metadata(metadata: DataFrame, root: str) -> Journal:
-    """The journal with ``METADATA``. A new one starts with one of the given rows per id."""
+def _open(table: Table, rows: DataFrame, root: str) -> Journal:
+    """The journal of one table, which starts with ``rows`` if it is new."""
+    folder = f"{root}/{table.name}"
+    return open_journal(rows.sparkSession, folder, table, lambda new: new.write(table, rows))
+
+
+def metadata_journal(spark: SparkSession, root: str) -> Journal:
+    return Journal(spark, f"{root}/{METADATA.name}")
+
+
+def _keyed_metadata(metadata: DataFrame) -> DataFrame:
     never = F.lit(None)
-    rows = first_per_group(metadata, ["meta_id"], metadata_order(metadata)).withColumns(
+    return first_per_group(metadata, ["meta_id"], metadata_order(metadata)).withColumns(
         {"update_id": never.cast("bigint"), "put_at": never.cast("timestamp_ntz")}
     )
-    return open_journal(metadata.sparkSession, root, lambda new: new.write(METADATA, rows))
+
+
+def _latest_write_first() -> list[Column]:
+    return [F.desc_nulls_last("put_at"), F.desc_nulls_last("update_id")]
+
+
+def open_metadata(metadata: DataFrame, root: str) -> Journal:
+    """The journal with ``METADATA``. A new one starts with one of the given rows per id."""
+    return _open(METADATA, _keyed_metadata(metadata), root)
 
 
 def merge_metadata(journal: Journal, updates: DataFrame) -> None:
     """Let the latest write to each ``meta_id`` replace its whole row."""
-    latest_first = [F.desc_nulls_last("put_at"), F.desc_nulls_last("update_id")]
-    upsert(journal, METADATA, updates, latest_first)
+    upsert(journal, METADATA, updates, _latest_write_first())
+
+
+def updated_metadata(metadata: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that merging would leave, for a starting table that itself keeps growing."""
+    writes = _keyed_metadata(metadata).unionByName(updates)
+    return first_per_group(writes, ["meta_id"], _latest_write_first()).select(METADATA_COLUMNS)
 
 
 def _newest_rating_first() -> list[Column]:
@@ -61,10 +90,11 @@ def _rating_candidates(ratings: DataFrame, origin: str) -> DataFrame:
     return ratings.select("user_id", "movie_id", rating, "rated_at", F.lit(origin).alias("origin"))
 
 
-def keyed_ratings(ratings: DataFrame) -> DataFrame:
-    """The starting rows of ``CURRENT_RATINGS``: each user's latest rating of each movie."""
+def open_current_ratings(ratings: DataFrame, root: str) -> Journal:
+    """The journal with ``CURRENT_RATINGS``. A new one starts with each pair's latest rating."""
     candidates = _rating_candidates(ratings, "stored")
-    return first_per_group(candidates, CURRENT_RATINGS.key, _newest_rating_first())
+    latest = first_per_group(candidates, CURRENT_RATINGS.key, _newest_rating_first())
+    return _open(CURRENT_RATINGS, latest, root)
 
 
 def merge_ratings(journal: Journal, delivered: DataFrame) -> None:
@@ -73,14 +103,30 @@ def merge_ratings(journal: Journal, delivered: DataFrame) -> None:
     upsert(journal, CURRENT_RATINGS, candidates, _newest_rating_first())
 
 
-def extend_actors(journal: Journal, updates: DataFrame) -> None:
-    """Give newly credited actors the next ids, in order of first credit. Existing ids stay."""
-    stored = journal.read(ACTORS)
+def extend_actors(metadata: DataFrame, updates: DataFrame, root: str) -> DataFrame:
+    """Append newly credited actors to the warehouse's dimension, and return it with ``is_new``.
+
+    A missing dimension is first built from ``metadata``. Newcomers take the lowest free ids in
+    order of first credit, so a run that follows a half-published one fills its gaps alike.
+    """
+    spark, schema = metadata.sparkSession, "actor_id bigint, actor string, is_new boolean"
+    if not has_table(spark, root, "actors"):
+        write_table(actor_dim(metadata), root, "actors")
+    stored = read_table(spark, root, "actors", schema)
     credits = updates.select("put_at", F.explode(actor_names("cast_names")).alias("actor"))
     debuts = credits.groupBy("actor").agg(F.min("put_at").alias("first_at"))
-    newcomers = debuts.join(stored, "actor", "left_anti")
-    numbered = number_rows(newcomers, ["first_at", "actor"], "actor_id", start=stored.count())
-    journal.write(ACTORS, numbered.withColumn("is_new", F.lit(True)))
+    debuts = debuts.join(stored, "actor", "left_anti")
+    newcomers = number_rows(debuts, ["first_at", "actor"], "turn")
+    ids = spark.range(stored.count() + newcomers.count()).toDF("actor_id")
+    free_ids = number_rows(ids.join(stored, "actor_id", "left_anti"), ["actor_id"], "turn")
+    numbered = newcomers.join(free_ids, "turn").selectExpr("actor_id", "actor", "true AS is_new")
+    append(numbered.write, f"{root}/actors")
+    return read_table(spark, root, "actors", schema).fillna(False, "is_new")
+
+
+def open_linked_movies(catalogue: DataFrame, root: str) -> Journal:
+    """The journal with ``LINKED_MOVIES``. A new one starts with the given catalogue."""
+    return _open(LINKED_MOVIES, catalogue, root)
 
 
 def relink_movies(journal: Journal, metadata: DataFrame) -> DataFrame:

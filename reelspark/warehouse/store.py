@@ -7,12 +7,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.session import side_by_side
-from reelspark.sources.csv_files import read_source
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import read_table, write_table
 from reelspark.warehouse import dimensions, quality
-from reelspark.warehouse.catalogue import link_metadata, movie_titles
+from reelspark.warehouse.catalogue import link_metadata, movie_genres, movie_titles
+from reelspark.warehouse.deliveries import LINE
+from reelspark.warehouse.raw_sources import RawSources
 
 SOURCES = ("ratings", "movies", "movie_metadata", "tag_names")
 
@@ -28,6 +29,9 @@ TABLES = {
     "rating": INPUTS["ratings"],
 }
 
+# The movies' genres as names. They are stored only if the ids do not tell them.
+GENRES_BY_NAME = "genres_by_name"
+
 # Chains run side by side. Users and times are made from the stored rating table, so that the large
 # ratings source is parsed only once.
 LOAD_CHAINS = (("rating", "users", "time"), ("actors",), ("movies",), ("tags",))
@@ -102,17 +106,22 @@ class Loader:
 
     def _movies(self) -> DataFrame:
         titles = movie_titles(self._source("movies"), self._movie_limit)
-        catalogue, actors = side_by_side(
+        catalogue, actors, has_shared_ids = side_by_side(
             self._spark,
             lambda: stage(link_metadata(titles, self._source("movie_metadata"))),
             self._actors,
+            lambda: dimensions.has_shared_ids(self._source("tag_names")),
         )
-        return dimensions.movie_dim(catalogue, self._source("tag_names"), actors, self._strict)
+        tags = self._source("tag_names")
+        if has_shared_ids:
+            write_table(movie_genres(catalogue, tags), self._root, GENRES_BY_NAME)
+        return dimensions.movie_dim(catalogue, tags, actors, self._strict)
 
 
 def check_tables(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """A ``table_report`` on what the named tables' files really hold."""
-    return quality.table_report({name: spark.read.parquet(f"{root}/{name}") for name in names})
+    """A ``table_report`` on what the named tables' files really hold, apart from row origins."""
+    stored = side_by_side(spark, *(partial(spark.read.parquet, f"{root}/{name}") for name in names))
+    return quality.table_report({name: table.drop(*LINE) for name, table in zip(names, stored)})
 
 
 def build_warehouse(
@@ -126,10 +135,11 @@ def build_warehouse(
     """Replace all warehouse tables from the CSV sources and report on the stored result.
 
     An empty table is reported with ``passed`` false, which ``quality.require_passed`` turns into a
-    ``QualityError``. ``strict`` does that at once, and raises on an unknown genre too.
+    ``QualityError``. ``strict`` does that at once, and raises on an unknown genre too. Lines that
+    make no record are stored with their reason; see ``raw_sources.rejected_lines``.
     """
-    source = partial(read_source, spark, source_folder, quoted=quoted)
-    loader = Loader(spark, source, root, movie_limit, strict)
+    sources = RawSources(spark, source_folder, root, quoted)
+    loader = Loader(spark, sources, root, movie_limit, strict)
     side_by_side(spark, loader.load_all, loader.set_unknown_genres_aside)
     report = stage(check_tables(spark, root, list(TABLES)))
     if strict:

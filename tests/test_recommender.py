@@ -6,6 +6,7 @@ from math import log
 
 import pytest
 
+from reelspark.operators import joins
 from reelspark.plans import recommendations, warehouse
 from reelspark.recommender import by_cast
 from reelspark.sources.tables import literal_table
@@ -60,6 +61,7 @@ def test_stars_can_take_the_indexed_way_without_changing_a_list(
     spark, request, monkeypatch, folder, max_stars
 ):
     data_dir = request.getfixturevalue(folder)
+    monkeypatch.setattr(joins, "TILE_SIDE", 4)
     monkeypatch.setattr(by_cast, "STAR_MOVIES", 2)
     monkeypatch.setattr(by_cast, "MAX_STARS", max_stars)
     found = recommendations.recommend_by_cast(spark, data_dir)
@@ -93,6 +95,12 @@ def test_matches_come_first_and_fillers_never_repeat_them(spark, names, matches,
     assert [row[-1] for row in feed] == ["trending"] * len(matches) + ["popular"] * len(fillers)
 
 
+def test_dictionaries_too_large_for_the_plan_are_joined(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_INLINED", 1)
+    answers = recommendations.serve_requests(spark, awkward_dir)
+    assert_matches_sql(answers, awkward_dir, "serve_requests")
+
+
 def test_noise_is_dropped_after_the_cut(spark):
     counts = [("@Ann Lee", 5), ("Bo Ray", 4), ("Ed Poe", 3)]
     ranked = top_people(literal_table(spark, counts, "person string, mentions int"), n=2)

@@ -1,43 +1,26 @@
-"""CSV files, scratch space and atomic commits."""
+"""Scratch space and atomic commits."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from reelspark.sources import journal as journal_module
-from reelspark.sources.csv_files import read_source, write_source
 from reelspark.sources.journal import Journal, Table
 from reelspark.sources.scratch import shared_folder, stage
-from reelspark.sources.tables import literal_table, read_input
-from reelspark.warehouse.store import SOURCES
-from tests.support import assert_rows, read_rows
+from reelspark.sources.tables import literal_table
+from tests.support import assert_rows
 
 KEYED = Table("keyed", "id int, value string", key=("id",))
 DATED = Table("dated", "at timestamp_ntz, value string", dated_by="at")
+HASHED = Table("hashed", "id int, value string", key=("id",), hashed_by="id")
 
 
 def put(journal: Journal, table: Table, *rows: tuple, keys=None) -> None:
     journal.write(table, literal_table(journal.spark, rows, table.schema), keys)
 
 
-@pytest.mark.parametrize("name", SOURCES)
-def test_every_value_survives_csv(spark, awkward_dir, root, name):
-    write_source(read_input(spark, awkward_dir, name), root, name)
-    assert_rows(read_source(spark, root, name), read_rows(awkward_dir, name))
-
-
-def test_csv_with_and_without_quoting(spark, tmp_path):
-    lines = ['2,"Beta, The",drama', "3,Gamma", "", '4,"Delta",', "x,NaN,n/a"]
-    (tmp_path / "movies.csv").write_text("\r\n".join(["movieId,title,genres", *lines]))
-    alike = [(3, "Gamma", None), (None, "NaN", "n/a")]
-    quoted, unquoted = (read_source(spark, str(tmp_path), "movies", mode) for mode in (True, False))
-    assert_rows(quoted, [*alike, (2, "Beta, The", "drama"), (4, "Delta", None)])
-    assert_rows(unquoted, [*alike, (4, '"Delta"', None)])
-    assert unquoted.count() == 3
-
-
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3))
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
@@ -97,6 +80,29 @@ def test_reading_some_days_opens_only_their_files(spark, root):
     days = [datetime(1969, 12, 31, 23), datetime(2024, 1, 1), datetime(2024, 1, 2)]
     put(writer, DATED, *((day, "first") for day in days))
     put(writer, DATED, (days[0], "second"))
-    some = writer.read(DATED, [date(1969, 12, 31)])
+    some = writer.read(DATED, [-1])
     assert_rows(some, [(days[0], "first"), (days[0], "second")])
     assert len(some.inputFiles()) == 2
+
+
+def test_reading_around_a_key_opens_only_its_part(spark, root):
+    writer = Journal(spark, root)
+    put(writer, HASHED, *((n, "old") for n in range(200)))
+    put(writer, HASHED, (7, "new"))
+    around = writer.read_around(HASHED, literal_table(spark, [(7,)], "id int"))
+    assert_rows(around.where("id = 7"), [(7, "new")])
+    assert len({Path(file).parent.name for file in around.inputFiles()}) == 1
+    assert len(writer.live_folders(HASHED)) == 9
+
+
+def test_fifty_appends_leave_few_live_folders(spark, root):
+    writer, rows = Journal(spark, root), [(datetime(2024, 1, 1), str(n)) for n in range(50)]
+    put(writer, DATED, (datetime(2023, 1, 1), "settled"))
+    settled = writer.live_folders(DATED)
+    for row in rows:
+        put(writer, DATED, row)
+        writer.commit()
+        assert len(writer.live_folders(DATED)) <= 1 + journal_module.MAX_WRITES
+    reader = Journal(spark, root, since=48)
+    assert set(settled) < set(reader.live_folders(DATED))
+    assert_rows(reader.read(DATED), [*rows, (datetime(2023, 1, 1), "settled")])

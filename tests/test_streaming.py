@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from reelspark.plans import streams
 from reelspark.plans.dataset import Dataset
+from reelspark.sources import journal as journal_module
 from reelspark.sources.journal import Journal
 from reelspark.streaming import archive, mentions
 from reelspark.streaming.runner import Pace
@@ -44,7 +45,8 @@ def deliver(folder: Path, name: str, rows: list[tuple]) -> str:
 
 
 @pytest.mark.parametrize("name", STREAMED)
-def test_shuffled_rows_over_several_restarts(spark, tmp_path, root, name):
+def test_shuffled_rows_over_several_restarts(spark, tmp_path, root, monkeypatch, name):
+    monkeypatch.setattr(journal_module, "MAX_WRITES", 2)
     inputs, folder = awkward_inputs(), tmp_path / "data"
     for table, rows in inputs.items():
         random.Random(7).shuffle(rows)
@@ -72,10 +74,10 @@ def test_a_batch_counts_once_wherever_the_job_dies(spark, tmp_path, root, monkey
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Journal, "commit", die)
         streams.stream_hourly_mentions(spark, str(tmp_path), root)
-    visible = Journal(spark, root).read(mentions.HOURLY_MENTIONS)
+    visible = mentions.count_journal(spark, root).read(mentions.HOURLY_MENTIONS)
     assert_rows(visible, [(TEN, "Ann Lee", 2 if committed else 1)])
     assert_rows(streams.stream_hourly_mentions(spark, str(tmp_path), root), [(TEN, "Ann Lee", 2)])
-    assert Journal(spark, root).version == 2
+    assert mentions.count_journal(spark, root).version == 2
 
 
 def test_a_file_that_was_held_up_for_months_still_counts(spark, tmp_path, root):
@@ -87,7 +89,7 @@ def test_a_file_that_was_held_up_for_months_still_counts(spark, tmp_path, root):
 
 
 def test_tables_without_their_checkpoint_are_not_streamed_into(spark, tmp_path, root):
-    journal = Journal(spark, root)
+    journal = mentions.count_journal(spark, root)
     journal.notes["batch"] = 4
     journal.commit()
     with pytest.raises(RuntimeError, match="no checkpoint"):
@@ -124,7 +126,7 @@ def test_a_timely_copy_takes_a_post_off_the_late_list(spark, tmp_path, root):
     deliver(tmp_path, "posts", [post(2, 0, text, delay=70)])
     counts = streams.stream_closed_hour_mentions(spark, str(tmp_path), root)
     assert_rows(counts, [(TEN, "Ann Lee", 1, 1)])
-    late = Journal(spark, root).read(mentions.LATE_POSTS)
+    late = mentions.closing_journal(spark, root).read(mentions.LATE_POSTS)
     assert_rows(late.select("post_id", "post_text"), [(1, text)])
 
 
@@ -153,3 +155,40 @@ def test_a_profile_disappears_when_its_only_pair_averages_zero(spark, tmp_path,
     for rating, expected in profile_after.items():
         deliver(tmp_path, "ratings", [(7, 1, rating, None)])
         assert_rows(streams.stream_user_profile(spark, str(tmp_path), root), expected)
+
+
+@pytest.mark.parametrize("name", ["stream_sliding_people", "stream_request_followups"])
+def test_the_ends_of_the_calendar_pass_through(spark, tmp_path, root, name):
+    first, last = datetime(1, 1, 1, 12), datetime(9999, 12, 31, 12)
+    data_dir = write_inputs(
+        tmp_path,
+        posts=[(1, first, TEN, "film Ann Lee"), (2, last, TEN, "rain"), post(3, 0, "film Bo Ray")],
+        requests=[(n, time, 7, True, None) for n, time in enumerate([first, TEN, last])],
+        ratings=[(7, 1, 3.0, time + timedelta(hours=1)) for time in (first, TEN, last)],
+    )
+    assert_matches_sql(getattr(streams, name)(spark, data_dir, root), data_dir, name)
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [
+        ("stream_user_profile", (3, 1, 4.0, None)),
+        ("stream_metadata_upsert", (999, TEN, 3, *[None] * 6)),
+        ("stream_serve_requests", (999, TEN, 3, None, None)),
+    ],
+)
+def test_a_batch_for_one_key_reads_one_part(spark, tmp_path, root, monkeypatch, name, row):
+    for table, rows in awkward_inputs().items():
+        deliver(tmp_path, table, rows)
+    getattr(streams, name)(spark, str(tmp_path), root)
+    deliver(tmp_path, STREAMED[name][0], [row])
+    read_parts, n_parts_read = Journal._read_parts, []
+
+    def watched(journal, table, parts):
+        if table.hashed_by and journal.notes.get("batch") == 0:
+            n_parts_read.append(len(parts))
+        return read_parts(journal, table, parts)
+
+    monkeypatch.setattr(Journal, "_read_parts", watched)
+    assert_matches_sql(getattr(streams, name)(spark, str(tmp_path), root), str(tmp_path), name)
+    assert set(n_parts_read) == {1}

@@ -126,18 +126,30 @@ def test_running_again_changes_nothing(spark, awkward_dir, root, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir, root), awkward_dir, name)
 
 
-def test_a_load_that_stopped_before_its_commit_is_redone(spark, awkward_dir, root, monkeypatch):
+def test_a_load_that_published_only_some_rows_is_completed(spark, awkward_dir, root):
     lines = Dataset(spark, awkward_dir)["source_lines"]
-    delivered.load_ratings(lines.where("delivery = 'b'"), root)
-    with monkeypatch.context() as patch:
-        patch.setattr(Journal, "commit", lambda journal: None)
-        delivered.load_ratings(lines, root)
+    delivered.load_ratings(lines.where("line_no % 2 = 0"), root)
     result = deliveries.rating_delivery_load(spark, awkward_dir, root)
     assert_matches_sql(result, awkward_dir, "rating_delivery_load")
-    quarantine = rows_of(Journal(spark, root).read(delivered.QUARANTINE))
+    quarantine = rows_of(spark.read.parquet(f"{root}/quarantine"))
     assert ("a", 9, "too_many_fields", "3,1,4,x,y") in quarantine
 
 
+def test_loaded_deliveries_are_in_the_rating_fact_once(spark, awkward_dir, root):
+    lines = expected_rows(awkward_dir, "rating_delivery_load")
+    expected = read_rows(awkward_dir, "ratings") + [row[3:] for row in lines if row[2] == "loaded"]
+    for replacing in ("rating_fact", "rating_fact", "warehouse_with_deliveries"):
+        JOBS[replacing](spark, awkward_dir, root)
+        deliveries.rating_delivery_load(spark, awkward_dir, root)
+        assert_rows(read_warehouse(spark, root, "rating"), expected)
+
+
+def test_half_published_actors_are_completed_with_the_same_ids(spark, awkward_dir, root):
+    complete = warehouse.actor_dim_extend(spark, awkward_dir)
+    complete.where("NOT is_new OR actor_id % 2 = 0").write.parquet(f"{root}/actors")
+    assert_rows(warehouse.actor_dim_extend(spark, awkward_dir, root), complete.collect())
+
+
 def test_what_the_delivery_jobs_set_aside(spark, awkward_dir, root):
     deliveries.delivery_quality_gate(spark, awkward_dir, root)
     deliveries.csv_read_quoted(spark, awkward_dir, root)
@@ -160,7 +172,8 @@ def test_refreshed_movies_equal_a_rebuild(spark, awkward_dir, root):
     assert not warehouse.movie_dim_refresh(spark, awkward_dir, root).isEmpty()
     metadata = warehouse.metadata_upsert(spark, awkward_dir).select(METADATA_COLUMNS)
     rebuilt = link_metadata(Dataset(spark, awkward_dir).titles, metadata)
-    assert_rows(Journal(spark, root).read(LINKED_MOVIES).select(rebuilt.columns), rebuilt.collect())
+    stored = Journal(spark, f"{root}/linked_movies").read(LINKED_MOVIES)
+    assert_rows(stored.select(rebuilt.columns), rebuilt.collect())
     assert warehouse.movie_dim_refresh(spark, awkward_dir, root).isEmpty()
 
 
@@ -171,7 +184,7 @@ def test_refreshed_profiles_equal_a_rebuild_and_count_a_delivery_once(spark, awk
     arrived = delivered.accepted(delivered.read_ratings(data["source_lines"]))
     everything = data["ratings"].unionByName(arrived, allowMissingColumns=True)
     rebuilt = model.user_profile(model.rating_matrix(everything), data.movie_profile)
-    assert_rows(Journal(spark, root).read(PROFILES), rebuilt.collect())
+    assert_rows(Journal(spark, f"{root}/refreshed_profiles").read(PROFILES), rebuilt.collect())
 
 
 def test_refreshed_lists_equal_a_rebuild(spark, awkward_dir, tmp_path, root):
@@ -187,7 +200,8 @@ def test_refreshed_lists_equal_a_rebuild(spark, awkward_dir, tmp_path, root):
     assert changed
     assert_rows(recommendations.recommendation_refresh(spark, awkward_dir, root), changed)
     assert_rows(recommendations.recommendation_refresh(spark, awkward_dir, root), [])
-    assert_matches_sql(Journal(spark, root).read(LISTS), rebuilt_dir, "recommend_all_users")
+    stored = Journal(spark, f"{root}/refreshed_lists").read(LISTS)
+    assert_matches_sql(stored, rebuilt_dir, "recommend_all_users")
 
 
 def test_only_released_deliveries_enter_the_warehouse(spark, awkward_dir, tmp_path, root):
