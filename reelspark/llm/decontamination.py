@@ -33,10 +33,10 @@ def find_contamination(
     have one of the four names.
     """
     docs = one_row_per_id(docs)
-    results = attach(docs, _overlaps(docs, benchmark, window_words, min_share))
+    counted = docs.withColumn("n_words", F.size(_words()).cast("bigint"))
+    results = attach(counted, _overlaps(docs, benchmark, window_words, min_share).drop("n_words"))
     return results.withColumns(
         {
-            "n_words": F.coalesce("n_words", F.size(_words()).cast("bigint")),
             "n_hit": F.coalesce("n_hit", F.lit(0)),
             "item_ids": F.coalesce("item_ids", F.array()),
             "contaminated": F.coalesce("contaminated", F.lit(False)),
@@ -90,7 +90,9 @@ def _overlaps(
 
     marks = _let(_hashes("words"), lambda hashes: F.concat(*(winnow(hashes, n) for n in spans)))
     marked = docs.where("doc_id IS NOT NULL").select("doc_id", _words().alias("words"))
-    marked = marked.select("*", F.inline(marks))
+    # A plain column is exploded in generated code, which does not copy the words for every mark.
+    # The outer form keeps Spark from computing the marks a second time to filter out empty lists.
+    marked = marked.withColumn("marks", marks).select("doc_id", "words", F.inline_outer("marks"))
     reach = _width(spans[-1])
     marked = marked.select(
         "doc_id",

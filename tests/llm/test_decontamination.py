@@ -50,3 +50,9 @@ def test_a_twentieth_is_enough_and_odd_rows_pass(spark):
     found = find_contamination(docs, benchmark.limit(0)).select("doc_id", *RESULTS, "words")
     n_words = {1: 260, 2: 261, None: 13, 3: 0}
     assert_rows(found, [(*row, 0, [], False, "own") for row in n_words.items()])
+
+
+def test_a_very_long_text(spark):
+    docs = frame_of(spark, {1: f"{prose(1000, 0)} " * 500 + prose(13, "item")})
+    found = find_contamination(docs, literal_table(spark, [(7, prose(13, "item"))], ITEMS))
+    assert_rows(found.select(RESULTS), [(500_013, 13, [7], False)])
