@@ -5,9 +5,17 @@ _SEED = 8
 
 
 def within_distance(left: str, right: str, limit: int) -> bool:
-    if abs(len(left) - len(right)) > limit:
+    """The exact answer, from cheap bounds where they decide it."""
+    left, right = sorted((left, right), key=len)
+    excess = len(right) - len(left)
+    if excess > limit:
         return False
-    return _upper_bound(left, right, limit) <= limit or levenshtein(left, right) <= limit
+    if _upper_bound(left, right, limit) <= limit:
+        return True
+    # Distances never fall along a diagonal of the table, so a start that is too far apart decides.
+    if levenshtein(left[: 2 * limit], right[: 2 * limit + excess]) > limit:
+        return False
+    return levenshtein(left, right) <= limit
 
 
 def levenshtein(left: str, right: str) -> int:
@@ -31,8 +39,9 @@ def _upper_bound(left: str, right: str, limit: int) -> int:
     cost = done_left = done_right = 0
     for start in range(0, len(left) - _SEED + 1, _SEED):
         skipped = start - done_left
-        reach = done_right + skipped + 4 * _SEED
-        found = right.find(left[start : start + _SEED], done_right, reach)
+        # The longer nothing is found, the further the search reaches and the more has to match.
+        piece = left[start : start + _SEED + min(skipped // 2, 4 * _SEED)]
+        found = right.find(piece, done_right, done_right + 2 * skipped + 4 * _SEED)
         if found >= 0:
             cost += max(skipped, found - done_right)
             done_left, done_right = start + _SEED, found + _SEED

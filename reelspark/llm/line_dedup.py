@@ -15,12 +15,16 @@ from reelspark.llm.edit_distance import within_distance
 from reelspark.llm.frames import one_row_per_id
 from reelspark.llm.spans import cut_text
 from reelspark.llm.units import digests, later_occurrences
+from reelspark.operators.arrays import ranges
 
 # The features of a line are its distinct runs of four bytes. Each votes with one of 256 fixed
 # random sign vectors or its opposite, so that the votes of many lines are one matrix product.
 _GRAM_BYTES = 4
 _DIRECTIONS = 256
 
+# Very long lines share nearly all runs of four bytes, so from here on runs of sixteen count.
+_LONG_LINE_BYTES = 4096
+
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -68,6 +72,8 @@ def simhash_blocks(lines: pa.Array, n_blocks: int, block_bits: int) -> np.ndarra
     at, grams = texts.windows(bounds, _GRAM_BYTES)
     hashes = texts.eight_bytes(data).astype(np.uint32)[at] * np.uint32(0x9E3779B1)
     hashes = (hashes ^ (hashes >> 15)) * np.uint32(0x85EBCA77)
+    far = ranges(grams[:-1] + _LONG_LINE_BYTES, np.maximum(np.diff(grams) - _LONG_LINE_BYTES, 0))
+    hashes[far] = sum(hashes[far - n * _GRAM_BYTES] * np.uint32(2 * n + 1) for n in range(4))
     # With the line's number in the high bits, one sort brings the repeats of a feature together.
     hash_bits = 32 - len(lines).bit_length()
     owners = np.repeat(np.arange(len(lines), dtype=np.uint32) << hash_bits, np.diff(grams))

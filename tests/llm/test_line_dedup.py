@@ -48,6 +48,14 @@ def test_blocks_bring_edited_lines_together_and_keep_others_apart():
     assert not (blocks[1:] == blocks[:-1]).any()
 
 
+def test_very_long_lines_collide_and_match_only_if_they_are_alike():
+    one, other = prose(100_000, 1), prose(100_000, 2)
+    padded = one[:1000] + prose(300, 3) + one[1000:]
+    blocks = blocks_of([one, other, padded])
+    assert not (blocks[0] == blocks[1]).any() and (blocks[0] == blocks[2]).any()
+    assert within_distance(one, padded, len(one) // 10)
+
+
 def test_removals_equal_brute_force(spark):
     dice = random.Random(1)
     pool = [edited(prose(45, n % 6), n, n % 3) for n in range(90)]
