@@ -5,7 +5,7 @@ its own ``scale``. Scoring every query against every item is out of reach, and a
 prunes next to nothing when there are few of them. But items with equal features score alike and
 rank by id. So the index keeps one row per such *class* with only its lowest ids, and its size
 depends on the feature vocabulary rather than on the number of items. Inside each task a query
-skips the classes that a score bound rules out, and nothing but its top ``k`` leaves the task.
+skips the bands of classes that a score bound rules out, and nothing but its top ``k`` leaves it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.numbers import best_first
 from reelspark.operators.arrays import best_per_owner, chunks, flatten, ranges
 from reelspark.operators.blocks import Kernel, against_one_block, against_own_block
-from reelspark.operators.class_trie import ClassTrie
+from reelspark.operators.class_bands import ClassBands
 from reelspark.operators.joins import bucket, each_bucket, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
@@ -31,7 +31,7 @@ from reelspark.sources.scratch import stage
 DEPTHS = (64, 999)
 
 # The most classes, and items, that one task holds. An index of one block is broadcast.
-BLOCK_CLASSES = 250_000
+BLOCK_CLASSES = 64_000
 BLOCK_ITEMS = 4_000_000
 
 _CLASS = ["features", "scale"]
@@ -165,13 +165,14 @@ def _run(
 
 
 class _Vocabulary:
-    """The features that occur in a block of classes, numbered."""
+    """The features that occur in a block of classes, and which class ``has`` which."""
 
     def __init__(self, classes: pa.Table):
-        self.owner, features = flatten(classes["features"])
+        owner, features = flatten(classes["features"])
         self._names = pc.unique(features)
-        self.feature = np.asarray(pc.index_in(features, self._names))
         self.size = len(self._names)
+        self.has = np.zeros((len(classes), self.size), bool)
+        self.has[owner, np.asarray(pc.index_in(features, self._names))] = True
 
     def spread(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Each query's weight for each feature, and whether it has one."""
@@ -187,7 +188,7 @@ def _search_kernel(
 ) -> Iterator[pa.RecordBatch]:
     classes = classes.sort_by("first_id")
     words = _Vocabulary(classes)
-    trie = ClassTrie(words.owner, words.feature, np.asarray(classes["scale"]), words.size)
+    bands = ClassBands(words.has, np.asarray(classes["scale"]))
     class_of, item_ids = flatten(classes["item_ids"])
     item_ids = np.asarray(item_ids)
     by_id = np.argsort(item_ids)
@@ -195,12 +196,12 @@ def _search_kernel(
     sizes = np.bincount(class_of, minlength=len(classes))
     starts = np.cumsum(sizes) - sizes
 
-    cells_per_query = max(trie.n_nodes // 8, 8 * words.size, 512)
+    cells_per_query = max(len(classes) // 16, 200)
     for queries in (chunk for batch in batches for chunk in chunks(batch, cells_per_query)):
         lost_query, lost_ids = flatten(queries["excluded"])
         lost = by_id[np.searchsorted(sorted_ids, np.asarray(lost_ids))]
         spoiled = lost_query, class_of[lost]
-        query, chosen, score = trie.contenders(*words.spread(queries), spoiled, k, min_overlap)
+        query, chosen, score = bands.contenders(*words.spread(queries), spoiled, k, min_overlap)
 
         # A query's n-th best whole class has n - 1 items ahead of it. A class from which the query
         # excludes items is read further instead.
@@ -230,8 +231,7 @@ def _summary_kernel(
     classes: pa.Table, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     words = _Vocabulary(classes)
-    has = np.zeros((words.size, len(classes)))
-    has[words.feature, words.owner] = 1
+    has = words.has.T.astype(float)
     values = has * np.asarray(classes["scale"])
     sizes = np.asarray(classes["n_items"]).astype(np.float64)
     for queries in (chunk for batch in batches for chunk in chunks(batch, len(sizes))):

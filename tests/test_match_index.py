@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from reelspark.operators import blocks, class_trie, match_index
+from reelspark.operators import blocks, class_bands, match_index
 from reelspark.operators.match_index import MatchIndex, score_summary
 from tests.support import assert_rows
 
@@ -21,7 +21,8 @@ LIMITS = {
 @pytest.fixture(params=LIMITS)
 def limits(request, monkeypatch):
     monkeypatch.setattr(blocks, "SLICE_ROWS", 15)
-    monkeypatch.setattr(class_trie, "SEED_CLASSES", 12)
+    monkeypatch.setattr(class_bands, "MIN_SEEDS", 12)
+    monkeypatch.setattr(class_bands, "BAND_CLASSES", 3)
     for name, value in LIMITS[request.param].items():
         monkeypatch.setattr(match_index, name, value)
 
@@ -104,11 +105,11 @@ def test_bounds_skip_most_classes_and_lose_none_of_the_best(min_overlap):
     scale = rng.choice([1.0, 0.9], len(has))
     present = (rng.random((60, 20)) < rng.random((60, 1))).astype(float)
     weights = present * rng.integers(-3, 20, present.shape)
-    trie = class_trie.ClassTrie(*np.nonzero(has), scale, 20)
+    bands = class_bands.ClassBands(has, scale)
     nothing = np.empty((2, 0), int)
-    query, members, _ = trie.contenders(weights, present, nothing, 10, min_overlap)
+    query, members, _ = bands.contenders(weights, present, nothing, 10, min_overlap)
     for n in range(len(weights)):
         eligible = np.flatnonzero(has @ present[n] >= min_overlap)
         scores = np.round(has @ weights[n] * scale, 6)[eligible]
         assert set(eligible[np.argsort(-scores, kind="stable")[:10]]) <= set(members[query == n])
-    assert trie.n_scored < len(has) * len(weights) / 5
+    assert bands.n_scored < len(has) * len(weights) / 5
