@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelspark.recommender import model
 from reelspark.session import side_by_side
-from reelspark.sources.tables import read_table, write_table
+from reelspark.sources.tables import has_table, read_table, write_table
 from reelspark.warehouse.dimensions import decode_genres, has_shared_ids
 from reelspark.warehouse.store import GENRES_BY_NAME, read_warehouse
 
@@ -35,7 +35,7 @@ def build_model(spark: SparkSession, root: str) -> None:
     ratings, catalogue, tags = (
         read_warehouse(spark, root, name) for name in ("rating", "movies", "tags")
     )
-    if has_shared_ids(tags):
+    if has_table(spark, root, GENRES_BY_NAME) and has_shared_ids(tags):
         genres = read_table(spark, root, GENRES_BY_NAME, TABLES["movie_profile"])
         movies = model.genre_sets(catalogue, genres)
     else:

@@ -1,5 +1,7 @@
 """Headed CSV files as numbered lines. With quoting, every value survives unchanged."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from reelspark.functions import csv_lines
 from reelspark.operators.joins import gather, skew_join
 from reelspark.sources import files
 from reelspark.sources.scratch import stage
+from reelspark.sources.tables import literal_table
 
 # A quote that is not closed within this many lines counts as never closed.
 MAX_RECORD_LINES = 10_000
@@ -45,15 +48,17 @@ def read_lines(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
         (F.lit(quoted) & csv_lines.has_odd_quotes("value")).alias("is_torn"),
     )
     raw = stage(raw)
-    by_block = raw.groupBy("file", "block")
-    blocks = by_block.agg(F.min("position").alias("first"), F.count("*").alias("n"))
-    lines_before = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("n")
-    shift = (lines_before + 1 - F.col("first")).alias("shift")
-    shifts = stage(blocks.select("file", "block", shift))
+    # One row per block, of which Spark has already listed as many to plan the read.
+    blocks = raw.groupBy("file", "block").agg(F.min("position"), F.count("*"), F.max("is_torn"))
+    blocks, lines_before, shifts = sorted(blocks.collect()), Counter(), []
+    for file, block, first, n_lines, _ in blocks:
+        shifts.append((file, block, lines_before[file] + 1 - first))
+        lines_before[file] += n_lines
+    shifts = literal_table(spark, shifts, "file string, block bigint, shift bigint")
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
     lines = skew_join(raw, shifts, ["file", "block"])
     lines = lines.select("file", line_no, "line_text", "is_torn")
-    if not raw.where("is_torn").isEmpty():
+    if any(has_torn_line for *_, has_torn_line in blocks):
         lines = _join_torn_records(lines)
     return lines.select("file", "line_no", csv_lines.without_return("line_text").alias("line_text"))
 

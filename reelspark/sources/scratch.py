@@ -45,7 +45,8 @@ def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path, compression=compression)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

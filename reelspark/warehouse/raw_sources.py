@@ -14,7 +14,7 @@ from reelspark.operators.joins import skew_join
 from reelspark.sources.csv_files import read_lines, source_path
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.scratch import stage
-from reelspark.sources.tables import read_table, write_table
+from reelspark.sources.tables import literal_table, read_table, write_table
 from reelspark.warehouse.deliveries import KIND_OF_SOURCE
 from reelspark.warehouse.quality import QualityError
 
@@ -36,6 +36,7 @@ _OPTIONAL = {("movies", "genres")}
 # A line is rejected if one of these values is garbled. Any other garbled value becomes null.
 _FAULTS = {"rating": "bad_rating", "rated_at": "bad_time"}
 
+_LAYOUT = "file string, header_no bigint, width int, places array<int>, is_usable boolean"
 _REJECTED = "file string, line_no bigint, line_text string, reason string"
 
 
@@ -85,15 +86,18 @@ class RawSources:
             lines = lines.select(F.col("delivery").alias("file"), "line_no", "line_text")
             first = lines.groupBy("file").agg(F.min("line_no").alias("line_no"))
             headers = lines.join(first, ["file", "line_no"])
-        layouts = stage(self._layouts(headers, name))
-        if unusable := [row.file for row in layouts.where("NOT is_usable").take(5)]:
-            problem = f"Files of {name} with an unusable header, among them {unusable}"
+        layouts = self._layouts(headers, name).collect()
+        if unusable := sorted(layout.file for layout in layouts if not layout.is_usable):
+            problem = f"{len(unusable)} files of {name} have an unusable header: {unusable[:5]}"
             if self._exported:
                 raise QualityError(problem)
             warnings.warn(problem, UnusableHeaderWarning, stacklevel=2)
+        layouts = literal_table(self._spark, layouts, _LAYOUT)
         return skew_join(lines, layouts, "file").where("line_no > header_no")
 
     def _layouts(self, headers: DataFrame, name: str) -> DataFrame:
+        """One row per file, with the columns of ``_LAYOUT``."""
+
         def place(column: str) -> Column:
             spellings = [HEADERS.get(column, column), *[column] * self._exported]
             found = (F.nullif(F.array_position("names", text), F.lit(0)) for text in spellings)
