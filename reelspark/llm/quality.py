@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.llm import texts
-from reelspark.llm.batches import as_lists, as_struct, map_pieces, pieces, piecewise_udf
+from reelspark.llm.batches import as_struct, map_pieces, pieces, piecewise_udf
 from reelspark.llm.frames import one_row_per_id, stage, valid_text, with_fields
 from reelspark.llm.text_stats import COUNTS, count_text
 from reelspark.operators.arrays import ranges
 from reelspark.operators.joins import bucket, spread
-from reelspark.operators.ranking import top_per_group
 
 # The label columns, each with the probability that is assumed when nothing can be learned about it.
 LABELS = {"quality": 0.99, "toxic": 0.01}
@@ -95,18 +94,17 @@ def fit_quality_model(
 
     telling = _telling_slots(sample.where("NOT held_out"), max_features)
     slots = np.unique(np.concatenate(telling))
-    schema = "doc_id bigint, held_out boolean, quality double, toxic double, rates array<float>"
-    rows = map_pieces(sample, "text", partial(_rates, slots), schema).toArrow().sort_by("doc_id")
-    rates = np.asarray(rows["rates"].combine_chunks().flatten()).reshape(len(rows), len(slots))
+    schema = "doc_id bigint, held_out boolean, quality double, toxic double, rates binary"
+    rows = sorted(map_pieces(sample, "text", partial(_rates, slots), schema).collect())
 
     weights = np.zeros((len(slots), len(LABELS)))
     bias = np.array([np.log(assumed / (1 - assumed)) for assumed in LABELS.values()])
     for n, name in enumerate(LABELS):
-        label, own = np.asarray(rows[name], float), np.searchsorted(slots, telling[n])
-        known = ~np.isnan(label)
+        own, known = np.searchsorted(slots, telling[n]), [r for r in rows if r[name] is not None]
         if len(own):
-            folds = np.asarray(rows["held_out"])[known]
-            weights[own, n], bias[n] = _fit_calibrated(rates[known][:, own], label[known], folds)
+            rates = np.array([np.frombuffer(r.rates, np.float16)[own] for r in known], np.float32)
+            label, folds = (np.array([r[column] for r in known]) for column in (name, "held_out"))
+            weights[own, n], bias[n] = _fit_calibrated(rates, label, folds)
     return QualityModel(slots, weights, bias)
 
 
@@ -158,8 +156,8 @@ def _measure(model: QualityModel, contents: pa.Array) -> pa.StructArray:
 def _rates(slots: np.ndarray, batch: pa.RecordBatch) -> Iterator[dict]:
     data, bounds = texts.unpack(batch["text"])
     rates = _slot_rates(slots, data, bounds, texts.split_words(data, bounds))
-    lists = as_lists(rates.ravel(), len(slots) * np.arange(len(bounds)))
-    yield {name: batch[name] for name in ("doc_id", "held_out", *LABELS)} | {"rates": lists}
+    packed = [row.tobytes() for row in rates.astype(np.float16)]
+    yield {name: batch[name] for name in ("doc_id", "held_out", *LABELS)} | {"rates": packed}
 
 
 def _telling_slots(sample: DataFrame, max_features: int) -> list[np.ndarray]:
@@ -169,14 +167,18 @@ def _telling_slots(sample: DataFrame, max_features: int) -> list[np.ndarray]:
         F.count("y").alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("variance")
     )
     schema = "label bigint, slot bigint, present double, x double, xx double, xy double"
-    sums = sample.mapInArrow(_slot_sums, schema).groupBy("label", "slot")
+    # Each task has already summed its own rows, so Spark need not try to before the shuffle.
+    sums = sample.mapInArrow(_slot_sums, schema).repartition("slot").groupBy("label", "slot")
     sums = sums.agg(*(F.sum(name).alias(name) for name in ("present", "x", "xx", "xy")))
     evidence = F.expr("try_divide(abs(xy - x * mean), sqrt(abs(xx - x * x / n) * variance))")
     rated = sums.join(F.broadcast(totals), "label").withColumn("evidence", F.round(evidence, 6))
-    rated = rated.where(f"present >= {_MIN_DOCUMENTS} AND evidence >= {_MIN_EVIDENCE}")
-    best = top_per_group(rated, ["label"], [F.desc("evidence"), "slot"], max_features)
-    best = best.select("label", "slot").toPandas()
-    return [np.sort(best["slot"][best["label"] == n].to_numpy(int)) for n in range(len(LABELS))]
+    rated = stage(rated.where(f"present >= {_MIN_DOCUMENTS} AND evidence >= {_MIN_EVIDENCE}"))
+
+    def best(label: int) -> np.ndarray:
+        ranked = rated.where(F.col("label") == label).orderBy(F.desc("evidence"), "slot")
+        return np.array(sorted(row.slot for row in ranked.take(max_features)), int)
+
+    return [best(label) for label in range(len(LABELS))]
 
 
 def _slot_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,9 +195,10 @@ def _slot_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 known = ~np.isnan(y) & (slot > 0)
                 for total, term in zip(label_sums, (np.ones(len(x)), x, x * x, x * y)):
                     np.add.at(total, slot[known], term[known])
-    label, slot = np.nonzero(sums[:, 0])
-    terms = dict(zip(("present", "x", "xx", "xy"), sums[label, :, slot].T))
-    yield pa.record_batch({"label": label, "slot": slot} | terms)
+    for label, label_sums in enumerate(sums):
+        for slot in np.array_split(np.flatnonzero(label_sums[0]), 16):
+            terms = dict(zip(("present", "x", "xx", "xy"), label_sums[:, slot]))
+            yield pa.record_batch({"label": np.full(len(slot), label), "slot": slot} | terms)
 
 
 def _fit_calibrated(rates: np.ndarray, label: np.ndarray, held_out: np.ndarray) -> tuple:
