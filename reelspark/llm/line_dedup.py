@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from reelspark.llm import texts
 from reelspark.llm.batches import as_lists, pieces
 from reelspark.llm.edit_distance import within_distance
-from reelspark.llm.frames import one_row_per_id
+from reelspark.llm.frames import one_row_per_id, stage
 from reelspark.llm.spans import cut_text
 from reelspark.llm.units import digests, later_occurrences
 from reelspark.operators.arrays import ranges
@@ -50,7 +50,8 @@ def dedup_lines(
     docs = one_row_per_id(docs)
     split = partial(_lines, n_blocks=n_blocks, block_bits=block_bits)
     verifier = partial(_edit_verifier, min_similarity)
-    return cut_text(docs, later_occurrences(docs, split, normalise_lines, verifier))
+    repeats = later_occurrences(docs, split, normalise_lines, verifier)
+    return cut_text(docs, stage(repeats.select("doc_id", "start", "end")))
 
 
 def normalise_lines(lines: pa.Array) -> pa.Array:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from reelspark.llm import texts
 from reelspark.llm.batches import as_lists
-from reelspark.llm.frames import one_row_per_id
+from reelspark.llm.frames import one_row_per_id, stage
+from reelspark.llm.margins import shared_margins
 from reelspark.llm.spans import cut_text
 from reelspark.llm.units import digests, later_occurrences
 from reelspark.operators.arrays import ranges
@@ -33,8 +34,9 @@ def dedup_paragraphs(
 
     A passage that is pasted into a longer paragraph does not make it similar to any other. So texts
     are also cut into excerpts at places that their content picks, such that texts sharing
-    ``passage_words`` words in a row share an excerpt. Equal excerpts form a group as well. At most
-    a third of ``passage_words`` can be left at the ends of such a passage.
+    ``passage_words`` words in a row share an excerpt. Equal excerpts form a group as well. A run
+    of removed excerpts then grows at both ends for as long as its words equal those around the
+    first occurrence, so that no stub of the passage is left.
 
     Adds ``kept``, the remaining text, and ``removed``, the byte spans that went. Repeats are judged
     on the input, also within a document. A null text stays null. Rows that share an id are one
@@ -46,7 +48,9 @@ def dedup_paragraphs(
     bands = tune_bands(min_similarity, recall)
     method = _Paragraphs(min_similarity, shingle_words, min_words, passage_words, *bands)
     docs = one_row_per_id(docs)
-    return cut_text(docs, later_occurrences(docs, method.split, _lower, method.verifier))
+    repeats = stage(later_occurrences(docs, method.split, _lower, method.verifier))
+    margins = shared_margins(docs, repeats.where("keyless"), method.period - 1)
+    return cut_text(docs, repeats.select(margins.columns).union(margins))
 
 
 def tune_bands(similarity: float, recall: float, max_hashes: int = 100) -> tuple[int, int]:
@@ -70,6 +74,11 @@ class _Paragraphs:
     n_bands: int
     band_rows: int
 
+    @property
+    def period(self) -> int:
+        """Every passage holds an excerpt that starts at one of its first ``period`` words."""
+        return (self.passage_words - self.shingle_words + 1) // 3
+
     def split(self, batch: pa.RecordBatch) -> Iterator[dict]:
         data, bounds = texts.unpack(batch["text"])
         words = texts.split_words(data, bounds)
@@ -91,7 +100,7 @@ class _Paragraphs:
         first, stop = lines[:-1][long], lines[1:][long]
         yield units(first, stop, self._band_keys(shingles, first, stop - self.shingle_words + 1))
 
-        period = (self.passage_words - self.shingle_words + 1) // 3
+        period = self.period
         passages, _ = texts.windows(words.bounds, self.passage_words)
         first = passages + texts.anchor_offsets(shingles, 3 * period, period)[passages]
         first = np.unique(first[np.diff(first, prepend=-1) != 0])

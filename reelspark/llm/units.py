@@ -36,7 +36,8 @@ def later_occurrences(
 
     ``split`` turns documents into ``UNITS``. Equal units are first reduced to one node, however
     many there are. Text is fetched only for the nodes whose keys collide, and reaches the
-    verifier through ``normalise``.
+    verifier through ``normalise``. Each span comes with that of its group's ``keeper``, and is
+    ``keyless`` if it only matches its equals.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary"))
     units = stage(map_pieces(docs, "text", split, UNITS))
@@ -57,8 +58,8 @@ def later_occurrences(
     grouped = stage(grouped.select("digest", "first", F.coalesce("root", "node").alias("root")))
     keepers = grouped.groupBy("root").agg(F.min("first").alias("keeper"))
     keepers = skew_join(grouped, keepers, "root").select("digest", "keeper")
-    later = skew_join(units, keepers, "digest").where(place != F.col("keeper"))
-    return stage(later.select("doc_id", "start", "end"))
+    units = units.withColumn("keyless", F.isnull("keys")).drop("keys")
+    return skew_join(units, keepers, "digest").where(place != F.col("keeper")).drop("digest")
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, normalise: Callable) -> DataFrame:

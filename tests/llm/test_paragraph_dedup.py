@@ -42,8 +42,29 @@ def test_a_passage_inside_longer_paragraphs_is_kept_once(spark):
     found = kept_of(spark, docs | clean)
     assert all(found[n] == (docs | clean)[n] for n in [*range(20), *clean])
     for n in range(20, 100):
-        assert found[n].startswith(around[n][0]) and found[n].endswith(around[n][1])
-        assert 34 <= len(docs[n].split()) - len(found[n].split()) <= 50
+        assert found[n] == "  ".join(around[n])
+
+
+def test_a_passage_goes_whole_wherever_it_stands(spark):
+    docs, expected = {}, {}
+    for n, length in enumerate([50, 51, 64, 65, 66, 130, 1000]):
+        passage = prose(length, f"passage {n}")
+        own = [f"<{n}.{k} {prose(length, f'own {n} {k}')} {n}.{k}>" for k in range(4)]
+        rewrapped = passage.replace(" ", " \n").replace("k", "K")
+        cases = [
+            (f"{passage} {own[0]} {passage}", f"{passage} {own[0]} "),
+            (f"{passage} {own[1]}", f" {own[1]}"),
+            (f"{own[2]} {rewrapped} {own[3]}", f"{own[2]}  {own[3]}"),
+            (passage, ""),
+        ]
+        for text, kept in cases:
+            docs[len(docs)], expected[len(expected)] = text, kept
+    assert kept_of(spark, docs) == expected
+
+
+def test_whole_copies_have_no_margins(spark):
+    text = prose(52, 0)
+    assert kept_of(spark, {1: text, 2: text}, passage_words=7) == {1: text, 2: ""}
 
 
 def test_odd_rows(spark):
