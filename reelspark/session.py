@@ -16,6 +16,8 @@ def build_session(app_name: str = "reelspark", settings: dict | None = None) ->
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # A job generates more classes than the default cache holds, and a stream needs them again.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # The JVM only interprets longer methods, so such a stage is better compiled step by step.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Noting the Python line behind every column expression costs several calls to the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",

@@ -1,6 +1,8 @@
 """Headed CSV files as numbered lines. With quoting, every value survives unchanged."""
 
-from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,6 @@ from reelspark.functions import csv_lines
 from reelspark.operators.joins import gather, skew_join
 from reelspark.sources import files
 from reelspark.sources.scratch import stage
-from reelspark.sources.tables import literal_table
 
 # A quote that is not closed within this many lines counts as never closed.
 MAX_RECORD_LINES = 10_000
@@ -32,35 +33,55 @@ def write_source(frame: DataFrame, folder: str, name: str) -> None:
     as_text.write.mode("overwrite").options(**_DIALECT).csv(source_path(folder, name))
 
 
-def read_lines(spark: SparkSession, path: str, quoted: bool) -> DataFrame:
-    """The ``file``, ``line_no`` and ``line_text`` of each line of a file or a folder of files.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and ``line_text`` of each line of a file or a folder of files.
 
-    Files are always read line by line, so a large one is split between tasks. With quoting, the
-    lines of a record with line breaks in its values are then joined, under the first one's number.
+    Files are read line by line, so a large one is split between tasks. ``block`` and ``position``
+    put a file's lines in order. They hold for one read only, as the next may split it elsewhere.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The source {path} has not arrived")
-    raw = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-        (F.lit(quoted) & csv_lines.has_odd_quotes("value")).alias("is_torn"),
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
-    raw = stage(raw)
-    # One row per block, of which Spark has already listed as many to plan the read.
-    blocks = raw.groupBy("file", "block").agg(F.min("position"), F.count("*"), F.max("is_torn"))
-    blocks, lines_before, shifts = sorted(blocks.collect()), Counter(), []
-    for file, block, first, n_lines, _ in blocks:
-        shifts.append((file, block, lines_before[file] + 1 - first))
-        lines_before[file] += n_lines
-    shifts = literal_table(spark, shifts, "file string, block bigint, shift bigint")
-    line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    lines = skew_join(raw, shifts, ["file", "block"])
-    lines = lines.select("file", line_no, "line_text", "is_torn")
-    if any(has_torn_line for *_, has_torn_line in blocks):
-        lines = _join_torn_records(lines)
-    return lines.select("file", "line_no", csv_lines.without_return("line_text").alias("line_text"))
+
+
+def find_headers(lines: DataFrame, marks: Iterable[str]) -> DataFrame:
+    """Each ``file`` with its first ``line_text``, and whether a line of it ``is_torn`` in a quote.
+
+    A first line that contains none of the ``marks`` is no header and comes back null. So nearly
+    all lines of a file fall into one group, and none has to be sorted or stored.
+    """
+    in_front = F.col("block") == 0
+    is_marked = reduce(or_, map(F.col("line_text").contains, marks))
+    candidate = F.when(in_front & is_marked, csv_lines.without_return("line_text"))
+    candidates = lines.groupBy("file", candidate.alias("candidate")).agg(
+        F.min(F.when(in_front, F.col("position"))).alias("position"),
+        F.max(csv_lines.has_odd_quotes("line_text")).alias("is_torn"),
+    )
+    return candidates.groupBy("file").agg(
+        F.min_by("candidate", "position").alias("line_text"), F.max("is_torn").alias("is_torn")
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``block`` and ``position`` into ``line_no``. The lines must be complete and staged."""
+    blocks = lines.groupBy("file", "block")
+    blocks = blocks.agg(F.min("position").alias("first"), F.count("*").alias("n_lines"))
+    n_before = F.sum("n_lines").over(Window.partitionBy("file").orderBy("block")) - F.col("n_lines")
+    shifts = blocks.select("file", "block", (n_before + 1 - F.col("first")).alias("shift"))
+    shifted = skew_join(lines, shifts, ["file", "block"])
+    numbered = shifted.withColumn("line_no", F.col("position") + F.col("shift"))
+    return numbered.drop("block", "position", "shift")
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Number the lines, and join those of a record with line breaks under the first's number."""
+    numbered = stage(number_lines(stage(lines))).select("file", "line_no", "line_text")
+    return _join_torn_records(numbered.withColumn("is_torn", csv_lines.has_odd_quotes("line_text")))
 
 
 def _join_torn_records(lines: DataFrame) -> DataFrame:

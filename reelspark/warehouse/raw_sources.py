@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelspark.functions import csv_lines
 from reelspark.operators.joins import skew_join
-from reelspark.sources.csv_files import read_lines, source_path
+from reelspark.sources import csv_files
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table, read_table, write_table
@@ -36,7 +36,10 @@ _OPTIONAL = {("movies", "genres")}
 # A line is rejected if one of these values is garbled. Any other garbled value becomes null.
 _FAULTS = {"rating": "bad_rating", "rated_at": "bad_time"}
 
-_LAYOUT = "file string, header_no bigint, width int, places array<int>, is_usable boolean"
+_LAYOUT = (
+    "file string, header_no bigint, is_torn boolean, width int, places array<int>, "
+    "is_usable boolean"
+)
 _REJECTED = "file string, line_no bigint, line_text string, reason string"
 
 
@@ -68,82 +71,112 @@ class RawSources:
         """Several tables need one source at a time, and whichever comes first parses it."""
         with self._parsing[name]:
             if name not in self._records:
-                judged = stage(self._judge(self._lines(name), name))
-                rejected = judged.where("reason IS NOT NULL").drop("record")
-                rejected = write_table(rejected, self._root, f"rejected_lines/source={name}")
-                if n_rejected := rejected.count():
-                    _log.warning("Rejected %d lines of %s", n_rejected, name)
+                lines, n_files = self._lines(name)
+                judged = stage(self._judge(lines, name))
+                self._set_aside(judged, name, n_files)
                 self._records[name] = judged.where("reason IS NULL").select("record.*")
             return self._records[name]
 
-    def _lines(self, name: str) -> DataFrame:
-        """Each line below a header, with its file's ``width`` and the ``places`` of the columns."""
+    def _set_aside(self, judged: DataFrame, name: str, n_headers: int) -> None:
+        """Store the lines that make no record, apart from the headers, whose id is no number."""
+        n_rejected = judged.where("reason IS NOT NULL").count() - n_headers
+        if n_rejected:
+            _log.warning("Rejected %d lines of %s", n_rejected, name)
+            numbered = judged if "line_no" in judged.columns else csv_files.number_lines(judged)
+            rejected = numbered.where("reason IS NOT NULL AND line_no > header_no")
+            rejected = rejected.select(StructType.fromDDL(_REJECTED).names)
+        else:
+            rejected = literal_table(self._spark, [], _REJECTED)
+        write_table(rejected, self._root, f"rejected_lines/source={name}")
+
+    def _lines(self, name: str) -> tuple[DataFrame, int]:
+        """Each line with the ``_LAYOUT`` of its file, and the number of files."""
         if self._exported:
-            lines = read_lines(self._spark, source_path(self._sources, name), self._quoted)
-            headers = lines.where("line_no = 1")
+            lines = csv_files.read_lines(self._spark, csv_files.source_path(self._sources, name))
+            key = StructType.fromDDL(INPUTS[name]).names[0]
+            headers = csv_files.find_headers(lines, self._spellings(key))
+            headers = headers.withColumn("line_no", F.lit(1))
         else:
             lines = self._sources.where(F.col("file_kind") == KIND_OF_SOURCE[name])
             lines = lines.select(F.col("delivery").alias("file"), "line_no", "line_text")
             first = lines.groupBy("file").agg(F.min("line_no").alias("line_no"))
-            headers = lines.join(first, ["file", "line_no"])
+            headers = lines.join(first, ["file", "line_no"]).withColumn("is_torn", F.lit(False))
         layouts = self._layouts(headers, name).collect()
         if unusable := sorted(layout.file for layout in layouts if not layout.is_usable):
             problem = f"{len(unusable)} files of {name} have an unusable header: {unusable[:5]}"
             if self._exported:
                 raise QualityError(problem)
             warnings.warn(problem, UnusableHeaderWarning, stacklevel=2)
-        layouts = literal_table(self._spark, layouts, _LAYOUT)
-        return skew_join(lines, layouts, "file").where("line_no > header_no")
+        if self._quoted and any(layout.is_torn for layout in layouts):
+            lines = csv_files.whole_records(lines)
+        if self._exported:
+            lines = lines.withColumn("line_text", csv_lines.without_return("line_text"))
+        return skew_join(lines, literal_table(self._spark, layouts, _LAYOUT), "file"), len(layouts)
+
+    def _spellings(self, column: str) -> list[str]:
+        return [HEADERS.get(column, column), *[column] * (self._exported and column in HEADERS)]
 
     def _layouts(self, headers: DataFrame, name: str) -> DataFrame:
         """One row per file, with the columns of ``_LAYOUT``."""
 
         def place(column: str) -> Column:
-            spellings = [HEADERS.get(column, column), *[column] * self._exported]
-            found = (F.nullif(F.array_position("names", text), F.lit(0)) for text in spellings)
-            return F.coalesce(*found).cast("int") - 1
+            found = (F.array_position("names", text) for text in self._spellings(column))
+            return F.coalesce(*(F.nullif(at, F.lit(0)) for at in found)).cast("int") - 1
 
-        columns = StructType.fromDDL(INPUTS[name]).names
-        needed = [place(column) for column in columns if (name, column) not in _OPTIONAL]
-        return headers.withColumn("names", self._fields()).select(
+        places = {column: place(column) for column in StructType.fromDDL(INPUTS[name]).names}
+        needed = [at for column, at in places.items() if (name, column) not in _OPTIONAL]
+        return headers.withColumn("names", F.transform(self._fields(), self._value)).select(
             "file",
             F.col("line_no").alias("header_no"),
+            "is_torn",
             F.array_size("names").alias("width"),
-            F.array(*map(place, columns)).alias("places"),
+            F.array(*places.values()).alias("places"),
             F.forall(F.array(*needed), F.isnotnull).alias("is_usable"),
         )
 
     def _judge(self, lines: DataFrame, name: str) -> DataFrame:
         """Each line's typed ``record``, or the ``reason`` for rejecting it and its text."""
-        reason = (
+        columns = StructType.fromDDL(INPUTS[name])
+        origin = lines.drop("line_text", "is_torn", "width", "places", "is_usable").columns
+        misshapen = (
             F.when(~F.col("is_usable"), "unusable_header")
             .when(F.col("line_text") == "", "blank")
             .when(F.isnull("fields"), "bad_quoting")
             .when(F.size("fields") > F.col("width"), "too_many_fields")
         )
-        values = []
-        for n, column in enumerate(StructType.fromDDL(INPUTS[name])):
-            text, kind = F.get("fields", F.col("places")[n]), column.dataType.simpleString()
+        texts = [
+            self._value(F.get("fields", F.get("places", n))).alias(column)
+            for n, column in enumerate(columns.names)
+        ]
+        split = lines.withColumn("fields", self._fields())
+        split = split.select(*origin, "line_text", misshapen.alias("reason"), *texts)
+
+        reason, values = F.when(F.isnotnull("reason"), F.col("reason")), []
+        for column in columns:
+            text, kind = F.col(column.name), column.dataType.simpleString()
             value = text.try_cast(kind) if self._exported else csv_lines.strictly_typed(text, kind)
             values.append(value.alias(column.name))
+            is_missing = F.isnull(f"record.{column.name}")
             if column.name.endswith("_id"):
-                reason = reason.when(F.isnull(column.name), "bad_id")
+                reason = reason.when(is_missing, "bad_id")
             elif column.name in _FAULTS:
-                reason = reason.when((text != "") & F.isnull(column.name), _FAULTS[column.name])
-        typed = lines.withColumn("fields", self._fields()).select("*", *values)
-        record = F.struct(*typed.columns[-len(values) :]).alias("record")
+                reason = reason.when((text != "") & is_missing, _FAULTS[column.name])
+        typed = split.withColumn("record", F.struct(*values)).withColumn("reason", reason)
         text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-        return typed.withColumn("reason", reason).select("file", "line_no", text, "reason", record)
+        return typed.select(*origin, text, "reason", "record")
 
     def _fields(self) -> Column:
-        """The values of ``line_text``, null where a field is empty; null if it cannot be split."""
+        """The fields of ``line_text`` as they are written; null if it cannot be split."""
         line = F.col("line_text")
         fields = csv_lines.unquoted_fields(line)
         if not self._quoted:
-            return F.transform(fields, lambda raw: F.nullif(raw, F.lit("")))
+            return fields
         fields = F.when(~line.contains('"'), fields)
-        fields = fields.when(csv_lines.is_well_quoted(line), csv_lines.raw_quoted_fields(line))
-        return F.transform(fields, lambda raw: F.when(raw != "", csv_lines.unquote(raw)))
+        return fields.when(csv_lines.is_well_quoted(line), csv_lines.raw_quoted_fields(line))
+
+    def _value(self, field: Column) -> Column:
+        """The text that a field stands for; null if nothing is written there."""
+        return F.when(field != "", csv_lines.unquote(field) if self._quoted else field)
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,25 @@ def test_columns_are_chosen_by_their_header(load):
         load("movie_metadata", ["id,title,genres", "7,A,drama"])
 
 
+def test_only_the_first_line_is_a_header(load):
+    records, rejected = load("tag_names", ["tagId,tag", "1,tagId", "tagId,tag", "tag,tagId", "2,b"])
+    assert_rows(records, [(1, "tagId"), (2, "b")])
+    assert rejected == {3: "bad_id", 4: "bad_id"}
+    with pytest.raises(QualityError, match="unusable header"):
+        load("tag_names", ["1,a", "tagId,tag"])
+
+
+def test_each_file_has_its_own_header_and_line_numbers(spark, tmp_path, root):
+    folder = tmp_path / "tag_names.csv"
+    folder.mkdir()
+    for name, content in {"a": "tagId,tag\n1,a\nx", "b": "tag,tagId\ny\nb,2", "c": ""}.items():
+        (folder / name).write_text(content)
+    one_task = {"spark.sql.files.minPartitionNum": "1"}
+    with changed_settings(spark, one_task):
+        assert_rows(RawSources(spark, str(tmp_path), root)("tag_names"), [(1, "a"), (2, "b")])
+    assert_rows(rejected_lines(spark, root).select("line_no", "line_text"), [(3, "x"), (2, "y")])
+
+
 def test_overlong_and_garbled_ratings_are_set_aside(load):
     lines = ["1,1,4.0,2020-01-02 03:04:05", "2,1,3,5,2020-01-02 03:04:05", "garbage", "3,1,good,"]
     lines = ["userId,movieId,rating,timestamp", *lines, "4,1,,noon", "5,1"]
