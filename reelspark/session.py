@@ -45,7 +45,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Small jobs then fill the cores that large ones leave idle. The actions keep the caller's job
     group, so cancelling the caller cancels them too.
     """
-    as_caller = inheritable_thread_target(spark)
+    # Each decorator holds one copy of the caller's properties, in which Spark also notes the
+    # running query. Actions that shared a decorator would overwrite each other's notes.
+    as_caller = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in as_caller]
         return [action.result() for action in running]
