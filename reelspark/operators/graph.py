@@ -36,19 +36,14 @@ def alternate(
 def components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the (``a``, ``b``) edges a ``root``: one member of its component.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour with the least hash, which shrinks any graph by a constant factor per pass, chains
-    included, until no edge is left. Nodes may be of any ordered type. Loops and edges with a null
-    end are ignored.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020), which shrinks any graph by a
+    constant factor per pass, chains included, until no edge is left. Nodes may be of any ordered
+    type. Loops and edges with a null end are ignored.
     """
     merges = []
     edges = stage(edges.select("a", "b").where("a <> b"))
     while not edges.isEmpty():
-        ends = F.array("a", "b")
-        around = edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        around = around.select("node", F.explode("ends").alias("near"))
-        into = F.min_by("near", F.xxhash64("near", F.lit(len(merges)))).alias("into")
-        merges.append(stage(around.groupBy("node").agg(into)))
+        merges.append(stage(_merge_targets(edges, seed=len(merges))))
         for end in ("a", "b"):
             edges = skew_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         edges = edges.select(F.least("new_a", "new_b"), F.greatest("new_a", "new_b")).toDF("a", "b")
@@ -63,6 +58,26 @@ def components(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """What each ``node`` merges ``into`` in one pass of the contraction.
+
+    Every node picks the least hash among itself and its neighbours, and merges into the pick of
+    its pick. A leaf follows its only neighbour instead. A star, which is what a group of copies or
+    a redirect hub forms, then goes in one pass and not in as many as the logarithm of its size.
+    """
+    a_is_less = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
+    edges = edges.withColumn("lesser", F.when(a_is_less, F.col("a")).otherwise(F.col("b")))
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)", "lesser")
+    picks = arcs.groupBy("node").agg(
+        F.min_by("lesser", F.xxhash64("lesser", F.lit(seed))).alias("pick"),
+        F.when(F.min("near") == F.max("near"), F.min("near")).alias("only_neighbour"),
+    )
+    picks = stage(picks)
+    guides = picks.select("node", F.coalesce("only_neighbour", "pick").alias("guide"))
+    targets = picks.select("node", "pick").toDF("guide", "into")
+    return skew_join(guides, targets, "guide").select("node", "into")
+
+
 def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from a source to each ``node`` that can be reached, however far.
 
