@@ -17,28 +17,34 @@ from reelspark.llm.spans import cut_text
 from reelspark.llm.units import digests, later_occurrences
 from reelspark.operators.arrays import ranges
 
-# The features of a line are its distinct runs of four bytes. Each votes with one of 256 fixed
-# random sign vectors or its opposite, so that the votes of many lines are one matrix product.
+# The features of a line are its distinct runs of this many bytes.
 _GRAM_BYTES = 4
-_DIRECTIONS = 256
+
+# A block in which fewer features vote says too little about its line, and is not joined on.
+_MIN_VOTERS = 6
 
 # Very long lines share nearly all runs of four bytes, so from here on runs of sixteen count.
 _LONG_LINE_BYTES = 4096
 
+# A line's number and a feature's hash share 32 bits, which sort several times faster than 64.
+_SORTED_LINES = 255
+_HASH_BITS = 24
+
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 12, block_bits: int = 32
+    docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 12, block_bits: int = 48
 ) -> DataFrame:
     """Keep the first line, by ``doc_id`` and position, of each connected group of similar lines.
 
     Lines are compared in lower case, with ASCII punctuation and white space reduced to single
-    spaces. Each gets a SimHash of ``n_blocks`` blocks of ``block_bits`` bits. Lines that share a
-    block are candidates; by the pigeonhole principle these include all that differ in fewer than
-    ``n_blocks`` bits. Candidates link if one minus their edit distance over the longer length is
-    at least ``min_similarity``. Narrower blocks find more of the short lines with an edit, and
-    wider ones give fewer false candidates.
+    spaces. Each gets a SimHash of ``n_blocks`` blocks of ``block_bits`` bits, and lines that share
+    a block are candidates. By the pigeonhole principle these include all that differ in fewer bits,
+    or fewer features, than they have blocks. A short line does not fill all blocks, and one of a
+    few words may only match its equals. Candidates link if one minus their edit distance over the
+    longer length is at least ``min_similarity``. Narrower blocks find more of the lines with many
+    edits, and wider ones give fewer false candidates.
 
     Adds ``kept``, the text without the removed lines and their line feeds, and ``removed``, the
     byte spans that went. Lines of nothing but punctuation and white space always stay, and a null
@@ -67,28 +73,36 @@ def normalise_lines(lines: pa.Array) -> pa.Array:
     return pc.ascii_rtrim(joined.view(pa.string()), " ").view(pa.binary())
 
 
-def simhash_blocks(lines: pa.Array, n_blocks: int, block_bits: int) -> np.ndarray:
-    """The SimHash of each normalised line, as a row of blocks."""
+def simhash_blocks(lines: pa.Array, n_blocks: int, block_bits: int) -> np.ma.MaskedArray:
+    """The SimHash of each normalised line as a row of blocks, masked where too few features vote.
+
+    A feature votes only in the block that its hash picks. So an edit disturbs a few blocks and
+    leaves the others exactly as they were, where votes on all bits would disturb each a little.
+    """
+    blocks = np.ma.masked_all(len(lines) * n_blocks, np.int64)
+    for first in range(0, len(lines), _SORTED_LINES):
+        some = lines[first : first + _SORTED_LINES]
+        features = _features(some)
+        lowest = (np.arange(len(some) * n_blocks + 1) << _HASH_BITS) // n_blocks
+        voters = np.searchsorted(features, lowest.astype(np.uint32))
+        votes = texts.mix((features & (1 << _HASH_BITS) - 1).astype(np.uint64))
+        filled = np.flatnonzero(np.diff(voters) >= _MIN_VOTERS)
+        bits = texts.majority_bits(votes, voters) >> (64 - block_bits)
+        blocks[first * n_blocks + filled] = bits[filled]
+    return blocks.reshape(-1, n_blocks)
+
+
+def _features(lines: pa.Array) -> np.ndarray:
+    """The distinct features in order, each as its line's number followed by a hash."""
     data, bounds = texts.unpack(lines)
     at, grams = texts.windows(bounds, _GRAM_BYTES)
     hashes = texts.eight_bytes(data).astype(np.uint32)[at] * np.uint32(0x9E3779B1)
     hashes = (hashes ^ (hashes >> 15)) * np.uint32(0x85EBCA77)
     far = ranges(grams[:-1] + _LONG_LINE_BYTES, np.maximum(np.diff(grams) - _LONG_LINE_BYTES, 0))
     hashes[far] = sum(hashes[far - n * _GRAM_BYTES] * np.uint32(2 * n + 1) for n in range(4))
-    # With the line's number in the high bits, one sort brings the repeats of a feature together.
-    hash_bits = 32 - len(lines).bit_length()
-    owners = np.repeat(np.arange(len(lines), dtype=np.uint32) << hash_bits, np.diff(grams))
-    features = np.sort(owners | (hashes >> (32 - hash_bits)))
-    features = np.append(features[:1], features[1:][features[1:] != features[:-1]])
-    cells = features >> (hash_bits - _DIRECTIONS.bit_length())
-    counts = np.bincount(cells, minlength=2 * _DIRECTIONS * len(lines)).astype(np.float32)
-    weights = (counts[0::2] - counts[1::2]).reshape(-1, _DIRECTIONS)
-
-    coins = texts.mix(np.arange(_DIRECTIONS * n_blocks * block_bits // 64, dtype=np.uint64))
-    signs = 2 * np.unpackbits(coins.view(np.uint8)).astype(np.float32).reshape(_DIRECTIONS, -1) - 1
-    bits = np.zeros((len(lines), n_blocks, 64), bool)
-    bits[:, :, :block_bits] = (weights @ signs > 0).reshape(-1, n_blocks, block_bits)
-    return np.packbits(bits, bitorder="little").view("<i8").reshape(-1, n_blocks)
+    owners = np.repeat(np.arange(len(lines), dtype=np.uint32) << _HASH_BITS, np.diff(grams))
+    features = np.sort(owners | (hashes >> (32 - _HASH_BITS)))
+    return np.append(features[:1], features[1:][features[1:] != features[:-1]])
 
 
 def _lines(batch: pa.RecordBatch, n_blocks: int, block_bits: int) -> Iterator[dict]:
@@ -106,7 +120,7 @@ def _lines(batch: pa.RecordBatch, n_blocks: int, block_bits: int) -> Iterator[di
             "start": line_bounds[line] - bounds[row[line]],
             "end": line_bounds[line + 1] - bounds[row[line]],
             "digest": digests(content, limits[:-1], limits[1:]),
-            "keys": as_lists(keys.ravel(), n_blocks * np.arange(len(lines) + 1)),
+            "keys": as_lists(keys.compressed(), texts.bounds_of(keys.count(axis=1))),
         }
 
 

@@ -125,13 +125,4 @@ def _fingerprints(contents: pa.Array, shingle_words: int) -> pa.Array:
     first = ranges(words.bounds[:-1], n_shingles)
     last = first + np.repeat(np.minimum(n_words, shingle_words) - 1, n_shingles)
     hashes = xxh64_of_spans(spaced, words.start[first], words.end[last], seed=42)
-
-    # One sum counts two bit positions, one in each half of a 64-bit number.
-    shingle_bounds = texts.bounds_of(n_shingles)
-    fingerprints = np.zeros(len(contents), np.uint64)
-    for bit in range(32):
-        votes = texts.row_sums((hashes >> bit) & 0x100000001, shingle_bounds, np.uint64)
-        for half in (0, 32):
-            majority = 2 * ((votes >> half) & 0xFFFFFFFF) > n_shingles
-            fingerprints |= majority.astype(np.uint64) << (bit + half)
-    return pa.array(fingerprints.view(np.int64))
+    return pa.array(texts.majority_bits(hashes, texts.bounds_of(n_shingles)).view(np.int64))

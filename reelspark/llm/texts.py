@@ -155,6 +155,27 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
+def majority_bits(hashes: np.ndarray, bounds: np.ndarray, counter_bits: int = 8) -> np.ndarray:
+    """The SimHash of each row: the bits that are set in over half of its 64-bit hashes.
+
+    One sum counts several bit positions, in counters that lie side by side in a 64-bit number.
+    Rows that overflow them are counted again with wider ones.
+    """
+    sizes, top = np.diff(bounds), counter_bits - 1
+    ones = np.uint64(sum(1 << bit for bit in range(0, 64, counter_bits)))
+    # With this head start, a counter reaches its top bit just when it has a majority.
+    head_start = ((1 << top) - 1 - sizes // 2).astype(np.uint64) * ones
+    bits = np.zeros(len(sizes), np.uint64)
+    for shift in range(counter_bits):
+        votes = row_sums((hashes >> shift) & ones, bounds, np.uint64) + head_start
+        bits |= ((votes >> top) & ones) << shift
+    large = np.flatnonzero(sizes >> counter_bits)
+    if len(large):
+        recounted = hashes[ranges(bounds[large], sizes[large])]
+        bits[large] = majority_bits(recounted, bounds_of(sizes[large]), 2 * counter_bits)
+    return bits
+
+
 def dense_ids(*columns: np.ndarray) -> np.ndarray:
     """Number the distinct tuples of small non-negative integers from 0, exactly."""
     ids = np.zeros(len(columns[0]), np.int64)

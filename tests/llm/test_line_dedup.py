@@ -5,10 +5,13 @@ import re
 import string
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelspark.llm.edit_distance import levenshtein, within_distance
 from reelspark.llm.line_dedup import dedup_lines, normalise_lines, simhash_blocks
+from reelspark.llm.texts import bounds_of, majority_bits
 from reelspark.sources.tables import literal_table
 from tests.llm.brute_force import WORD, smallest_reachable
 from tests.llm.samples import DOCS, edited, frame_of, numbered, prose, with_clashing_columns
@@ -21,7 +24,11 @@ def plain(line: str) -> str:
 
 
 def blocks_of(lines: list[str]):
-    return simhash_blocks(pa.array(lines, pa.binary()), 12, 32)
+    return simhash_blocks(pa.array(lines, pa.binary()), 12, 48)
+
+
+def share_a_block(blocks, others):
+    return (blocks == others).filled(False).any(axis=-1)
 
 
 def test_edit_distances():
@@ -41,18 +48,33 @@ def test_normalising():
     assert normalise_lines(pa.array(lines)).cast(pa.string()).to_pylist() == expected
 
 
-def test_blocks_bring_edited_lines_together_and_keep_others_apart():
-    lines = [prose(45, n) for n in range(300)]
-    blocks, changed = blocks_of(lines), blocks_of([edited(line, n) for n, line in enumerate(lines)])
-    assert (blocks == changed).any(axis=1).mean() >= 0.85
-    assert not (blocks[1:] == blocks[:-1]).any()
+def test_majorities_at_the_limits_of_each_counter():
+    bounds = bounds_of([0, 1, 2, 6, 254, 255, 256, 0, 257, 65_535, 65_536, 70_001, 0])
+    hashes = np.random.default_rng(0).integers(0, 2**64, bounds[-1], np.uint64) << 2 | 1
+    for bits, row in zip(majority_bits(hashes, bounds), np.split(hashes, bounds[1:-1])):
+        assert bits == sum(1 << n for n in range(64) if 2 * (row >> n & 1).sum() > len(row))
+
+
+@pytest.mark.parametrize(("n_words", "n_edits", "recall"), [(10, 1, 0.8), (45, 1, 1), (45, 3, 0.8)])
+def test_blocks_bring_edited_lines_together_and_keep_others_apart(n_words, n_edits, recall):
+    lines = [prose(n_words, n) for n in range(300)]
+    changed = [edited(line, n, n_edits) for n, line in enumerate(lines)]
+    blocks = blocks_of(lines)
+    assert share_a_block(blocks, blocks_of(changed)).mean() >= recall
+    assert not share_a_block(blocks[1:], blocks[:-1]).any()
+
+
+def test_blocks_do_not_depend_on_the_other_lines_of_a_batch():
+    lines = [prose(n, n) for n in range(600)]
+    assert blocks_of(lines).tolist() == [blocks_of([line]).tolist()[0] for line in lines]
+    assert blocks_of([]).shape == (0, 12)
 
 
 def test_very_long_lines_collide_and_match_only_if_they_are_alike():
     one, other = prose(100_000, 1), prose(100_000, 2)
     padded = one[:1000] + prose(300, 3) + one[1000:]
     blocks = blocks_of([one, other, padded])
-    assert not (blocks[0] == blocks[1]).any() and (blocks[0] == blocks[2]).any()
+    assert not share_a_block(blocks[0], blocks[1]) and share_a_block(blocks[0], blocks[2])
     assert within_distance(one, padded, len(one) // 10)
 
 
@@ -71,7 +93,7 @@ def test_removals_equal_brute_force(spark):
     links = [
         (first[a], first[b])
         for (a, x), (b, y) in combinations(zip(first, blocks_of(list(first))), 2)
-        if (x == y).any() and within_distance(a, b, 15 * max(len(a), len(b)) // 100)
+        if share_a_block(x, y) and within_distance(a, b, 15 * max(len(a), len(b)) // 100)
     ]
     keepers = set(smallest_reachable(first.values(), links).values())
     expected = dict.fromkeys(docs, "")
