@@ -28,17 +28,25 @@ SLICE_ROWS = 1000
 SLICE_BYTES = 2 << 20
 
 _ENTRY = np.dtype([("key", "i8"), ("node", "i8"), ("slot", "i4"), ("repeated", "?")])
+_KEY_BYTES = _ENTRY["key"].itemsize
+
+
+def packed_keys(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row's 64-bit keys as one binary value, which Spark stores much faster than an array."""
+    return texts.pack(keys.view(np.uint8), _KEY_BYTES * bounds)
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The entries of the ``keys`` lists whose key occurs more than once anywhere.
 
-    ``keyed`` has ``node`` and ``keys`` and should be staged. Returns ``node``, ``key`` and
-    ``slot``, the place in the list. Most keys occur once, so they travel packed, many to a row. A
-    key that repeats within a task is known to be shared: one witness goes to the key's shard and
-    the other entries go anywhere, which keeps a hot key from filling one shard.
+    ``keyed`` has ``node`` and ``keys``, an array or ``packed_keys``, and should be staged. Returns
+    ``node``, ``key`` and ``slot``, the place in the list. Most keys occur once, so they travel many
+    to a row. A key that repeats within a task is known to be shared: one witness goes to the key's
+    shard and the other entries go anywhere, which keeps a hot key from filling one shard.
     """
-    n_keys = keyed.agg(F.sum(F.array_size("keys"))).first()[0] or 1
+    is_packed = dict(keyed.dtypes)["keys"] == "binary"
+    per_row = F.octet_length("keys") / _KEY_BYTES if is_packed else F.array_size("keys")
+    n_keys = keyed.agg(F.sum(per_row)).first()[0] or 1
     n_shards = max(math.ceil(n_keys / SHARD_KEYS), _n_partitions(keyed))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +65,11 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def _entries(batch: pa.RecordBatch) -> np.ndarray:
-    row, keys = flatten(batch["keys"])
+    if batch["keys"].type in (pa.binary(), pa.large_binary()):
+        data, bounds = texts.unpack(batch["keys"])
+        row, keys = texts.rows_of(bounds // _KEY_BYTES), data.view(np.int64)
+    else:
+        row, keys = flatten(batch["keys"])
     entries = np.zeros(len(row), _ENTRY)
     entries["key"], entries["node"] = keys, np.asarray(batch["node"])[row]
     entries["slot"] = np.arange(len(row)) - texts.bounds_of(np.bincount(row))[row]

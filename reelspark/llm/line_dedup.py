@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelspark.llm import texts
-from reelspark.llm.batches import as_lists, pieces
+from reelspark.llm.batches import pieces
+from reelspark.llm.collisions import packed_keys
 from reelspark.llm.edit_distance import within_distance
 from reelspark.llm.frames import one_row_per_id, stage
 from reelspark.llm.spans import cut_text
@@ -120,7 +121,7 @@ def _lines(batch: pa.RecordBatch, n_blocks: int, block_bits: int) -> Iterator[di
             "start": line_bounds[line] - bounds[row[line]],
             "end": line_bounds[line + 1] - bounds[row[line]],
             "digest": digests(content, limits[:-1], limits[1:]),
-            "keys": as_lists(keys.compressed(), texts.bounds_of(keys.count(axis=1))),
+            "keys": packed_keys(keys.compressed(), texts.bounds_of(keys.count(axis=1))),
         }
 
 

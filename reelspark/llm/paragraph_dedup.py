@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelspark.llm import texts
-from reelspark.llm.batches import as_lists
+from reelspark.llm.collisions import packed_keys
 from reelspark.llm.frames import one_row_per_id, stage
 from reelspark.llm.margins import shared_margins
 from reelspark.llm.spans import cut_text
@@ -104,7 +104,7 @@ class _Paragraphs:
         passages, _ = texts.windows(words.bounds, self.passage_words)
         first = passages + texts.anchor_offsets(shingles, 3 * period, period)[passages]
         first = np.unique(first[np.diff(first, prepend=-1) != 0])
-        no_keys = pa.nulls(len(first), pa.list_(pa.int64()))
+        no_keys = pa.nulls(len(first), pa.binary())
         yield units(first, first + self.passage_words - period + 1, no_keys)
 
     def _band_keys(self, shingles: np.ndarray, first: np.ndarray, stop: np.ndarray) -> pa.Array:
@@ -115,7 +115,7 @@ class _Paragraphs:
         for multipliers in (seeds.astype(np.uint32) | 1).reshape(self.band_rows, self.n_bands):
             least = [np.minimum.reduceat(values * odd, spans_and_gaps)[::2] for odd in multipliers]
             keys = texts.mix(keys ^ np.column_stack(least))
-        return as_lists(keys.ravel().view(np.int64), self.n_bands * np.arange(len(first) + 1))
+        return packed_keys(keys.ravel(), self.n_bands * np.arange(len(first) + 1))
 
     def verifier(self, rows: pa.Table, tile: np.ndarray) -> Callable:
         """Number the shingles apart for each tile, so that all left rows can be marked at once."""

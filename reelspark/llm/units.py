@@ -16,8 +16,8 @@ from reelspark.operators.arrays import flatten
 from reelspark.operators.joins import gather, skew_join
 
 # A unit is a span of bytes. Equal units have equal digests, and similar ones are likely to share
-# one of their keys. A unit whose keys are null only matches its equals.
-UNITS = "doc_id bigint, start int, end int, digest binary, keys array<bigint>"
+# one of their ``packed_keys``. A unit whose keys are null only matches its equals.
+UNITS = "doc_id bigint, start int, end int, digest binary, keys binary"
 
 
 def digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
