@@ -1,8 +1,13 @@
 """Deciding quickly whether two strings are within a Levenshtein distance."""
 
+from bisect import bisect_left
+
 # Length of the pieces by which two strings are roughly aligned.
 _SEED = 8
 
+# An aligned piece is followed for up to this many characters at a time.
+_STRIDE = 512
+
 
 def within_distance(left: str, right: str, limit: int) -> bool:
     """The exact answer, from cheap bounds where they decide it."""
@@ -10,12 +15,16 @@ def within_distance(left: str, right: str, limit: int) -> bool:
     excess = len(right) - len(left)
     if excess > limit:
         return False
-    if _upper_bound(left, right, limit) <= limit:
+    # A shared start or end adds nothing to the distance, and neither does reversing both strings.
+    for _ in range(2):
+        shared = _shared_start(left, right)
+        left, right = left[shared:][::-1], right[shared:][::-1]
+    if len(right) <= limit or _upper_bound(left, right, limit) <= limit:
         return True
     # Distances never fall along a diagonal of the table, so a start that is too far apart decides.
     if levenshtein(left[: 2 * limit], right[: 2 * limit + excess]) > limit:
         return False
-    return levenshtein(left, right) <= limit
+    return len(left) <= 2 * limit or levenshtein(left, right) <= limit
 
 
 def levenshtein(left: str, right: str) -> int:
@@ -36,15 +45,21 @@ def levenshtein(left: str, right: str) -> int:
 
 def _upper_bound(left: str, right: str, limit: int) -> int:
     """The cost of keeping the pieces of ``left`` that turn up in order, and rewriting the rest."""
-    cost = done_left = done_right = 0
-    for start in range(0, len(left) - _SEED + 1, _SEED):
-        skipped = start - done_left
+    cost = done_left = done_right = skipped = 0
+    while done_left + skipped + _SEED <= len(left) and cost + skipped <= limit:
+        start = done_left + skipped
         # The longer nothing is found, the further the search reaches and the more has to match.
         piece = left[start : start + _SEED + min(skipped // 2, 4 * _SEED)]
         found = right.find(piece, done_right, done_right + 2 * skipped + 4 * _SEED)
-        if found >= 0:
-            cost += max(skipped, found - done_right)
-            done_left, done_right = start + _SEED, found + _SEED
-        elif cost + skipped > limit:
-            break
+        if found < 0:
+            skipped += _SEED // 2
+            continue
+        cost += max(skipped, found - done_right)
+        shared = _shared_start(left[start : start + _STRIDE], right[found : found + _STRIDE])
+        done_left, done_right, skipped = start + shared, found + shared, 0
     return cost + max(len(left) - done_left, len(right) - done_right)
+
+
+def _shared_start(left: str, right: str) -> int:
+    """The number of leading characters in which two strings agree."""
+    return bisect_left(range(1, len(left) + 1), True, key=lambda n: left[:n] != right[:n])
