@@ -96,14 +96,20 @@ def simhash_blocks(lines: pa.Array, n_blocks: int, block_bits: int) -> np.ma.Mas
 def _features(lines: pa.Array) -> np.ndarray:
     """The distinct features in order, each as its line's number followed by a hash."""
     data, bounds = texts.unpack(lines)
-    at, grams = texts.windows(bounds, _GRAM_BYTES)
-    hashes = texts.eight_bytes(data).astype(np.uint32)[at] * np.uint32(0x9E3779B1)
-    hashes = (hashes ^ (hashes >> 15)) * np.uint32(0x85EBCA77)
-    far = ranges(grams[:-1] + _LONG_LINE_BYTES, np.maximum(np.diff(grams) - _LONG_LINE_BYTES, 0))
+    lengths = np.diff(bounds)
+    hashes = texts.eight_bytes(data).astype(np.uint32)
+    hashes *= np.uint32(0x9E3779B1)
+    hashes ^= hashes >> 15
+    hashes *= np.uint32(0x85EBCA77)
+    far = ranges(bounds[:-1] + _LONG_LINE_BYTES, np.maximum(lengths - _LONG_LINE_BYTES, 0))
     hashes[far] = sum(hashes[far - n * _GRAM_BYTES] * np.uint32(2 * n + 1) for n in range(4))
-    owners = np.repeat(np.arange(len(lines), dtype=np.uint32) << _HASH_BITS, np.diff(grams))
-    features = np.sort(owners | (hashes >> (32 - _HASH_BITS)))
-    return np.append(features[:1], features[1:][features[1:] != features[:-1]])
+    features = np.repeat(np.arange(len(lines), dtype=np.uint32) << _HASH_BITS, lengths)
+    features |= hashes >> (32 - _HASH_BITS)
+    # Runs that reach past the end of their line sort last, and mark the end of the others.
+    overhang = np.minimum(lengths, _GRAM_BYTES - 1)
+    features[ranges(bounds[1:] - overhang, overhang)] = _SORTED_LINES << _HASH_BITS
+    features.sort()
+    return features[:-1].compress(features[:-1] != features[1:])
 
 
 def _lines(batch: pa.RecordBatch, n_blocks: int, block_bits: int) -> Iterator[dict]:
