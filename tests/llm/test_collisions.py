@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from reelspark.llm import collisions
 from reelspark.llm.frames import stage
@@ -24,6 +25,16 @@ def test_shared_keys(spark, monkeypatch):
     assert_rows(collisions.shared_keys(keyed), [row for row in entries if counts[row[1]] > 1])
 
 
+def test_packed_keys_give_the_same_entries_as_arrays():
+    packed = collisions.packed_keys(np.array([5, -1, 2**62, 5]), np.array([0, 1, 1, 4]))
+    batches = (
+        pa.record_batch({"node": [7, 8, 9], "keys": keys})
+        for keys in (packed, [[5], [], [-1, 2**62, 5]])
+    )
+    one, other = (collisions._entries(batch).tolist() for batch in batches)
+    assert one == other and len(one) == 4
+
+
 def test_a_hot_key_is_spread_over_all_shards():
     entries = np.zeros(10_000, collisions._ENTRY)
     entries["node"] = np.arange(len(entries))
