@@ -1,19 +1,32 @@
 """Removing lines that repeat across a corpus, exactly or with small changes."""
 
+import math
 import string
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelspark.llm import texts
-from reelspark.llm.batches import pieces
+from reelspark.llm.batches import map_pieces, pieces
 from reelspark.llm.collisions import packed_keys
 from reelspark.llm.edit_distance import within_distance
 from reelspark.llm.frames import one_row_per_id, stage
+from reelspark.llm.line_seeds import (
+    LOTS,
+    LengthClass,
+    allowed_edits,
+    length_classes,
+    one_byte_per_character,
+    seed_keys,
+)
+from reelspark.llm.screening import screened_members
 from reelspark.llm.spans import cut_text
 from reelspark.llm.units import digests, later_occurrences
 from reelspark.operators.arrays import ranges
@@ -31,21 +44,41 @@ _LONG_LINE_BYTES = 4096
 _SORTED_LINES = 255
 _HASH_BITS = 24
 
+# To take less disk at once, keys are joined in a pass per this many lines, up to one for each lot.
+PASS_LINES = 135_000
+
+# About as many keys as a line has, for sizing the shards.
+_TYPICAL_KEYS = 80
+
+# A line's sketch is a MinHash of its runs of five characters, with four bits from each of 128 bins.
+_SKETCH_GRAM, _BINS, _BIN_BITS = 5, 128, 4
+
+# It also has counts of characters modulo 256, and the length. The MinHash of a repetitive line is
+# vague: a few edits can change most of it.
+_SKETCH = np.dtype(
+    [("bits", "u8", (2, _BIN_BITS)), ("counts", "i1", 16), ("length", "i4"), ("vague", "?")]
+)
+
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.85, n_blocks: int = 12, block_bits: int = 48
+    docs: DataFrame,
+    min_similarity: float = 0.85,
+    n_blocks: int = 12,
+    block_bits: int = 48,
+    recall: float = 0.99,
 ) -> DataFrame:
     """Keep the first line, by ``doc_id`` and position, of each connected group of similar lines.
 
     Lines are compared in lower case, with ASCII punctuation and white space reduced to single
-    spaces. Each gets a SimHash of ``n_blocks`` blocks of ``block_bits`` bits, and lines that share
-    a block are candidates. By the pigeonhole principle these include all that differ in fewer bits,
-    or fewer features, than they have blocks. A short line does not fill all blocks, and one of a
-    few words may only match its equals. Candidates link if one minus their edit distance over the
-    longer length is at least ``min_similarity``. Narrower blocks find more of the lines with many
-    edits, and wider ones give fewer false candidates.
+    spaces. They link if one minus their edit distance over the longer length is at least
+    ``min_similarity``. Candidates share one of the ``n_blocks`` SimHash blocks of ``block_bits``
+    bits, as close copies do, or a seed, which every line has. They are screened by small sketches
+    before their text is moved. Seeds and screen are sized from the similarity and the length, so
+    that a pair at just that similarity, with its edits at random places, is found with probability
+    ``recall``. Fewer edits, or edits that lie together as in a changed word, are found more surely;
+    evenly spaced ones less so.
 
     Adds ``kept``, the text without the removed lines and their line feeds, and ``removed``, the
     byte spans that went. Lines of nothing but punctuation and white space always stay, and a null
@@ -54,10 +87,15 @@ def dedup_lines(
     """
     if not 1 <= block_bits <= 56 or not 1 <= n_blocks <= 128:
         raise ValueError("There must be 1 to 128 blocks of 1 to 56 bits")
+    if not (0 < min_similarity <= 1 and 0 < recall < 1):
+        raise ValueError("The similarity must be in (0, 1] and the recall in (0, 1)")
     docs = one_row_per_id(docs)
-    split = partial(_lines, n_blocks=n_blocks, block_bits=block_bits)
+    miss = (1 - recall) / 2
+    classes = length_classes(min_similarity, miss)
+    search = _Search(min_similarity, n_blocks, block_bits, miss, classes)
+    candidates = partial(_candidates, search)
     verifier = partial(_edit_verifier, min_similarity)
-    repeats = later_occurrences(docs, split, normalise_lines, verifier)
+    repeats = later_occurrences(docs, _lines, normalise_lines, verifier, candidates)
     return cut_text(docs, stage(repeats.select("doc_id", "start", "end")))
 
 
@@ -112,7 +150,7 @@ def _features(lines: pa.Array) -> np.ndarray:
     return features[:-1].compress(features[:-1] != features[1:])
 
 
-def _lines(batch: pa.RecordBatch, n_blocks: int, block_bits: int) -> Iterator[dict]:
+def _lines(batch: pa.RecordBatch) -> Iterator[dict]:
     data, bounds = texts.unpack(batch["text"])
     line_bounds, row = texts.split_lines(data, bounds)
     all_lines = texts.pack(data, line_bounds)
@@ -121,22 +159,133 @@ def _lines(batch: pa.RecordBatch, n_blocks: int, block_bits: int) -> Iterator[di
         filled = np.flatnonzero(pc.binary_length(lines))
         lines, line = lines.take(filled), filled + some.start
         content, limits = texts.unpack(lines)
-        keys = simhash_blocks(lines, n_blocks, block_bits) | np.arange(n_blocks) << block_bits
         yield {
             "doc_id": batch["doc_id"].take(row[line]),
             "start": line_bounds[line] - bounds[row[line]],
             "end": line_bounds[line + 1] - bounds[row[line]],
             "digest": digests(content, limits[:-1], limits[1:]),
-            "keys": packed_keys(keys.compressed(), texts.bounds_of(keys.count(axis=1))),
+            "keys": pa.repeat(b"", len(lines)),
         }
 
 
+def _candidates(search: "_Search", lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    schema = "node bigint, payload binary, blocks binary, sketch binary"
+    lines = stage(map_pieces(lines, "payload", search.describe, schema))
+    n_lines = max(lines.count(), 1)
+    n_parts = min(1 << (n_lines // PASS_LINES).bit_length(), LOTS)
+    n_keys, found = n_lines * _TYPICAL_KEYS // n_parts, []
+    for part in range(n_parts):
+        keys_of = partial(search.keys, part=part, n_parts=n_parts)
+        members = screened_members(lines, keys_of, n_keys, _SKETCH.itemsize, search.screen)
+        found.append(stage(members))
+    members = reduce(lambda one, other: one.union(other), found).distinct()
+    members = stage(members.withColumn("slot", F.lit(0)))
+    return members, stage(lines.select("node", "payload").join(members, "node", "left_semi"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Keys and a screen, each of which may lose a pair with probability ``miss``."""
+
+    min_similarity: float
+    n_blocks: int
+    block_bits: int
+    miss: float
+    classes: list[LengthClass]
+
+    def describe(self, batch: pa.RecordBatch) -> Iterator[dict]:
+        lines = batch["payload"]
+        keys = simhash_blocks(lines, self.n_blocks, self.block_bits)
+        keys = keys | np.arange(self.n_blocks) << self.block_bits
+        sketches = _sketches(one_byte_per_character(lines)).view(np.uint8)
+        yield {
+            "node": batch["node"],
+            "payload": lines,
+            "blocks": packed_keys(keys.compressed(), texts.bounds_of(keys.count(axis=1))),
+            "sketch": texts.pack(sketches, _SKETCH.itemsize * np.arange(len(lines) + 1)),
+        }
+
+    def keys(self, batch: pa.RecordBatch, part: int, n_parts: int) -> Iterator[tuple]:
+        data, bounds = texts.unpack(batch["blocks"])
+        keys = data.view(np.int64)
+        due = np.flatnonzero(texts.mix(keys.view(np.uint64)) % n_parts == part)
+        yield texts.rows_of(bounds // keys.itemsize)[due], keys[due], -1
+        lines = one_byte_per_character(batch["payload"])
+        yield from seed_keys(lines, self.classes, part, n_parts)
+
+    def screen(self, sketches: np.ndarray, place: np.ndarray) -> Callable:
+        bits, counts, length, vague = (sketches.view(_SKETCH)[n].copy() for n in _SKETCH.names)
+        edits = allowed_edits(length, self.min_similarity).astype(np.int32)
+        rest, slack = length - place, np.where(place < 0, np.iinfo(np.int32).max, edits)
+        intact = self.min_similarity**_SKETCH_GRAM
+        jaccard, deviations = intact / (2 - intact), NormalDist().inv_cdf(1 - self.miss)
+
+        def close(together: np.ndarray, step: int) -> np.ndarray:
+            these, those = slice(len(together)), slice(step, len(together) + step)
+            # Moving a seed by one place from either end of its line takes an edit.
+            moved = np.abs(place[these] - place[those]) + np.abs(rest[these] - rest[those])
+            left = np.flatnonzero(together & (moved <= np.maximum(slack[these], slack[those])))
+            left = left[_counts_allow(counts, length, edits, left, left + step)]
+            pair = bits.take(left, axis=0).T, bits.take(left + step, axis=0).T
+            return left[_bins_allow(*pair, jaccard, deviations) | vague[left] | vague[left + step]]
+
+        return close
+
+
+def _sketches(lines: pa.Array) -> np.ndarray:
+    """The sketches of lines of one byte per character. An empty bin has no bit set."""
+    sketches = np.zeros(len(lines), _SKETCH)
+    sketches["counts"], sketches["length"] = _character_counts(lines)
+    # With margins, the characters at the ends of a line lie in as many runs as the others.
+    margin, nothing = (pa.scalar(b" " * n, lines.type) for n in (_SKETCH_GRAM - 1, 0))
+    data, bounds = texts.unpack(pc.binary_join_element_wise(margin, lines, nothing))
+    runs = texts.eight_bytes(np.append(data, data[: _SKETCH_GRAM - 1]))[: len(data)]
+    hashes = texts.mix(runs << (64 - 8 * _SKETCH_GRAM))
+    cell = _BINS * texts.rows_of(bounds) + (hashes.view(np.int64) & _BINS - 1)
+    least = np.full((len(lines), _BINS), 1 << 31, np.uint32)
+    np.minimum.at(least.ravel(), cell, (hashes >> 33).astype(np.uint32))
+    filled = least < 1 << 31
+    values = (least % (2**_BIN_BITS - 1) + 1).astype(np.uint8) * filled
+    for bit in range(_BIN_BITS):
+        sketches["bits"][..., bit] = np.packbits(values & 1 << bit, axis=1).view(np.uint64)
+    n_distinct = filled.sum(axis=1) * 2.0**31 / (least.mean(axis=1) + 1)
+    sketches["vague"] = sketches["length"] > 4 * n_distinct
+    return sketches
+
+
+def _bins_allow(one: np.ndarray, other: np.ndarray, jaccard: float, deviations: float):
+    """False where so many standard deviations fewer bins agree than at that Jaccard similarity."""
+    filled, also_filled, unequal = (reduce(np.bitwise_or, x) for x in (one, other, one ^ other))
+    marks = filled | also_filled, filled & also_filled, filled & ~unequal
+    either, both, agreeing = (np.add(*np.bitwise_count(words)) for words in marks)
+    expected = jaccard * either + np.maximum(both - jaccard * either, 0) / (2**_BIN_BITS - 1)
+    return agreeing + 0.5 >= expected - deviations * np.sqrt(expected * (1 - expected / either))
+
+
+def _character_counts(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = texts.unpack(lines)
+    kind = data * np.uint8(157) >> 4
+    counts = np.bincount(16 * texts.rows_of(bounds) + kind, minlength=16 * len(lines))
+    return counts.astype(np.int8).reshape(-1, 16), np.diff(bounds)
+
+
+def _counts_allow(counts, length, edits, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """True for all similar pairs: an edit changes counts and length by at most two in all."""
+    apart = np.abs(counts.take(left, axis=0) - counts.take(right, axis=0)).view(np.uint8)
+    changes = apart.sum(axis=1, dtype=np.int32) + np.abs(length[left] - length[right])
+    return changes <= 2 * np.maximum(edits[left], edits[right])
+
+
 def _edit_verifier(min_similarity: float, rows: pa.Table, _: np.ndarray) -> Callable:
     lines = rows["payload"].cast(pa.string()).to_pylist()
+    counts, length = _character_counts(one_byte_per_character(rows["payload"]))
+    edits = allowed_edits(length, min_similarity)
 
-    def similar(left: int, right: int) -> bool:
-        longest = max(len(lines[left]), len(lines[right]))
-        limit = int(round((1 - min_similarity) * longest, 9))
-        return within_distance(lines[left], lines[right], limit)
+    def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        verdicts = _counts_allow(counts, length, edits, left, right)
+        left, right = left[verdicts], right[verdicts]
+        cases = zip(left, right, np.maximum(edits[left], edits[right]).tolist())
+        verdicts[verdicts.copy()] = [within_distance(lines[a], lines[b], n) for a, b, n in cases]
+        return verdicts
 
-    return np.vectorize(similar, otypes=[bool])
+    return similar

@@ -31,6 +31,7 @@ def later_occurrences(
     split: Callable[[pa.RecordBatch], Iterator[dict]],
     normalise: Callable[[pa.Array], pa.Array],
     verifier: Verifier,
+    candidates: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
 ) -> DataFrame:
     """The spans of all units but the first, by ``doc_id`` and position, of each connected group.
 
@@ -38,6 +39,9 @@ def later_occurrences(
     many there are. Text is fetched only for the nodes whose keys collide, and reaches the
     verifier through ``normalise``. Each span comes with that of its group's ``keeper``, and is
     ``keyless`` if it only matches its equals.
+
+    Units with too many keys to store leave them empty. ``candidates`` then gets the ``payload`` of
+    every ``node``, and returns the members and payloads to ``connect``.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary"))
     units = stage(map_pieces(docs, "text", split, UNITS))
@@ -50,9 +54,14 @@ def later_occurrences(
     nodes = nodes.where("copies > 1 OR keys IS NOT NULL")
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    members = stage(shared_keys(nodes))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
-    roots = connect(members, stage(_fetch(docs, wanted, normalise)), verifier)
+    if candidates:
+        wanted = nodes.where("keys IS NOT NULL").select("node", "first.*")
+        members, payloads = candidates(_fetch(docs, wanted, normalise))
+    else:
+        members = stage(shared_keys(nodes))
+        wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
+        payloads = stage(_fetch(docs, wanted, normalise))
+    roots = connect(members, payloads, verifier)
 
     grouped = nodes.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
     grouped = stage(grouped.select("digest", "first", F.coalesce("root", "node").alias("root")))

@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelspark.llm import screening
 from reelspark.llm.edit_distance import levenshtein, within_distance
 from reelspark.llm.line_dedup import dedup_lines, normalise_lines, simhash_blocks
+from reelspark.llm.line_seeds import length_classes, one_byte_per_character, seed_keys
 from reelspark.llm.texts import bounds_of, majority_bits
 from reelspark.sources.tables import literal_table
 from tests.llm.brute_force import WORD, smallest_reachable
@@ -92,8 +94,8 @@ def test_removals_equal_brute_force(spark):
         first.setdefault(plain(lines[place]), place)
     links = [
         (first[a], first[b])
-        for (a, x), (b, y) in combinations(zip(first, blocks_of(list(first))), 2)
-        if share_a_block(x, y) and within_distance(a, b, 15 * max(len(a), len(b)) // 100)
+        for a, b in combinations(first, 2)
+        if within_distance(a, b, 15 * max(len(a), len(b)) // 100)
     ]
     keepers = set(smallest_reachable(first.values(), links).values())
     expected = dict.fromkeys(docs, "")
@@ -103,6 +105,49 @@ def test_removals_equal_brute_force(spark):
     assert dict(dedup_lines(frame_of(spark, docs)).select("doc_id", "kept").collect()) == expected
 
 
+def mistyped(line: str, seed: int) -> str:
+    """Made-up typos at random places, as many as a similarity of 0.85 allows."""
+    dice, letters = random.Random(seed), list(line)
+    for place in dice.sample(range(len(line)), 15 * len(line) // 100):
+        letters[place] = dice.choice(["", dice.choice("cjß"), letters[place] + dice.choice("cjß")])
+    return plain("".join(letters))
+
+
+def due_and_removed(spark, lines: list[str]) -> tuple[set, set]:
+    """The lines that go if all pairs are compared, and those that do go."""
+    docs = dict(enumerate(lines))
+    links = [
+        (a, b)
+        for (a, x), (b, y) in combinations(docs.items(), 2)
+        if within_distance(x, y, 15 * max(len(x), len(y)) // 100)
+    ]
+    due = {n for n, root in smallest_reachable(docs, links).items() if root != n}
+    cut = dedup_lines(frame_of(spark, docs)).where("kept = ''")
+    return due, {row.doc_id for row in cut.collect()}
+
+
+def test_every_line_has_seeds():
+    lines = [prose(200, n)[:n] for n in range(1, 400)] + ["a" * 5000, "é😀" * 300]
+    found = seed_keys(one_byte_per_character(pa.array(lines)), length_classes(0.85, 0.005))
+    assert {row for rows, *_ in found for row in rows} == set(range(len(lines)))
+
+
+def test_short_lines_against_all_pairs(spark):
+    lines = [plain(prose(30, n)[: 7 + n % 53]) for n in range(318)]
+    lines += [mistyped(line, n) for n, line in enumerate(lines)]
+    lines += ["sign up", "signup", "all rights reserved", "all right reserve"]
+    due, removed = due_and_removed(spark, lines)
+    assert {len(lines) - 3, len(lines) - 1} <= removed <= due
+    assert len(removed) >= 0.99 * len(due) > 300
+
+
+def test_a_crowd_of_near_copies_keeps_one(spark):
+    line = prose(20, "crowd")
+    crowd = "".join(f"{line} {n}\n" for n in range(2 * screening.CROWDED_ENTRIES))
+    cut = dedup_lines(frame_of(spark, {1: crowd, 2: f"{line} x", 3: prose(20, 3)}))
+    assert_rows(cut.select("doc_id", "kept"), [(1, f"{line} 0\n"), (2, ""), (3, prose(20, 3))])
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b\nc")] * 2 + [(1, "z"), (2, "A b.\r\nd"), (None, "c"), (3, None), (4, "")]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS), "kept", "removed")
