@@ -44,10 +44,11 @@ _LONG_LINE_BYTES = 4096
 _SORTED_LINES = 255
 _HASH_BITS = 24
 
-# To take less disk at once, keys are joined in a pass per this many lines, up to one for each lot.
-PASS_LINES = 135_000
+# Keys with their sketches are many times the size of the text, so they are joined in passes. Each
+# shuffles no more than about the size of the text, or this many bytes if that is more.
+PASS_BYTES = 256 << 20
 
-# About as many keys as a line has, for sizing the shards.
+# About as many keys as a line has, for sizing the passes and shards.
 _TYPICAL_KEYS = 80
 
 # A line's sketch is a MinHash of its runs of five characters, with four bits from each of 128 bins.
@@ -171,9 +172,11 @@ def _lines(batch: pa.RecordBatch) -> Iterator[dict]:
 def _candidates(search: "_Search", lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = "node bigint, payload binary, blocks binary, sketch binary"
     lines = stage(map_pieces(lines, "payload", search.describe, schema))
-    n_lines = max(lines.count(), 1)
-    n_parts = min(1 << (n_lines // PASS_LINES).bit_length(), LOTS)
-    n_keys, found = n_lines * _TYPICAL_KEYS // n_parts, []
+    n_lines, n_bytes = lines.agg(F.count("*"), F.sum(F.octet_length("payload"))).first()
+    all_keys = n_lines * _TYPICAL_KEYS
+    n_full = all_keys * _SKETCH.itemsize // max(n_bytes or 0, PASS_BYTES)
+    n_parts = min(1 << n_full.bit_length(), LOTS)
+    n_keys, found = all_keys // n_parts, []
     for part in range(n_parts):
         keys_of = partial(search.keys, part=part, n_parts=n_parts)
         members = screened_members(lines, keys_of, n_keys, _SKETCH.itemsize, search.screen)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelspark.llm import screening
+from reelspark.llm import line_dedup, screening
 from reelspark.llm.edit_distance import levenshtein, within_distance
 from reelspark.llm.line_dedup import dedup_lines, normalise_lines, simhash_blocks
 from reelspark.llm.line_seeds import length_classes, one_byte_per_character, seed_keys
@@ -141,6 +141,15 @@ def test_short_lines_against_all_pairs(spark):
     assert len(removed) >= 0.99 * len(due) > 300
 
 
+def test_long_lines_at_the_threshold_against_all_pairs(spark, monkeypatch):
+    lines = [prose(round(10 * 1.04**n), n) for n in range(100)] + ["ha " * 99 + "ha"]
+    lines += [mistyped(line, n) for n, line in enumerate(lines)]
+    due, removed = due_and_removed(spark, lines)
+    assert removed <= due and len(removed) >= 0.99 * len(due) > 99
+    monkeypatch.setattr(line_dedup, "PASS_BYTES", 1 << 20)
+    assert due_and_removed(spark, lines)[1] == removed
+
+
 def test_a_crowd_of_near_copies_keeps_one(spark):
     line = prose(20, "crowd")
     crowd = "".join(f"{line} {n}\n" for n in range(2 * screening.CROWDED_ENTRIES))
