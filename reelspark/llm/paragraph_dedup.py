@@ -27,10 +27,11 @@ def dedup_paragraphs(
 ) -> DataFrame:
     """Keep the first, by ``doc_id`` and position, of each connected group of similar paragraphs.
 
-    A paragraph is a line of at least ``min_words`` words, which lie between ASCII white space and
-    have A-Z lower-cased. Paragraphs that collide in a MinHash band link if the exact Jaccard
-    similarity of their shingles is at least ``min_similarity``. The bands are tuned so that a pair
-    at just that similarity collides with probability ``recall``.
+    A paragraph has at least ``min_words`` words, which lie between ASCII white space and have A-Z
+    lower-cased. It is one line, or consecutive shorter lines up to a blank one; what is still too
+    short is joined across blank lines. Paragraphs that collide in a MinHash band link if the exact
+    Jaccard similarity of their shingles is at least ``min_similarity``. The bands are tuned so that
+    a pair at just that similarity collides with probability ``recall``.
 
     A passage that is pasted into a longer paragraph does not make it similar to any other. So texts
     are also cut into excerpts at places that their content picks, such that texts sharing
@@ -96,8 +97,7 @@ class _Paragraphs:
             }
 
         lines = np.searchsorted(words.start, texts.split_lines(data, bounds)[0])
-        long = np.diff(lines) >= self.min_words
-        first, stop = lines[:-1][long], lines[1:][long]
+        first, stop = self._paragraphs(lines, words.bounds)
         yield units(first, stop, self._band_keys(shingles, first, stop - self.shingle_words + 1))
 
         period = self.period
@@ -107,6 +107,15 @@ class _Paragraphs:
         no_keys = pa.nulls(len(first), pa.binary())
         yield units(first, first + self.passage_words - period + 1, no_keys)
 
+    def _paragraphs(self, cuts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words at which paragraphs start and stop, from the bounds of lines and documents."""
+        blank_lines = cuts[:-1][np.diff(cuts) == 0]
+        for breaks in (np.append(docs, blank_lines), docs):
+            long = np.diff(cuts) >= self.min_words
+            cuts = np.unique(np.concatenate([breaks, cuts[:-1][long], cuts[1:][long]]))
+        long = np.diff(cuts) >= self.min_words
+        return cuts[:-1][long], cuts[1:][long]
+
     def _band_keys(self, shingles: np.ndarray, first: np.ndarray, stop: np.ndarray) -> pa.Array:
         values = np.append(shingles.astype(np.uint32), np.uint32(0))
         spans_and_gaps = np.column_stack([first, stop]).ravel()

@@ -1,6 +1,7 @@
 """Paragraph deduplication against the exact similarity of all pairs."""
 
 from itertools import combinations
+from textwrap import fill
 
 import pytest
 
@@ -62,6 +63,20 @@ def test_a_passage_goes_whole_wherever_it_stands(spark):
     assert kept_of(spark, docs) == expected
 
 
+def test_short_lines_are_joined_into_paragraphs(spark):
+    one, two, three, own = (prose(45, n) for n in range(4))
+    dialogue = fill(f"{three} x", 40).replace("\n", "\n\n")
+    docs = {
+        1: f"{fill(one, 60)}\n\n{fill(two, 60)}\n{three}",
+        2: f"Title\n\n{fill(f'{two} x', 40)}\n \n{fill(own, 40)}",
+        3: fill(f"x {one}", 30),
+        4: dialogue,
+        5: "too\nshort",
+        6: "too\nshort",
+    }
+    assert kept_of(spark, docs) == docs | {2: f"Title\n\n\n \n{fill(own, 40)}", 3: "", 4: ""}
+
+
 def test_whole_copies_have_no_margins(spark):
     text = prose(52, 0)
     assert kept_of(spark, {1: text, 2: text}, passage_words=7) == {1: text, 2: ""}
