@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -61,31 +62,38 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A class such as "has-sidebar" or "tag-social" describes the page, and not the element.
 _PAGE_STATE = re.compile(r"\b(?:has|no|with|without|tag|category)[-_][\w-]*")
 
-# Browsers stop nesting at about this depth too.
-_MAX_DEPTH = 256
 
-
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False, repr=False, slots=True)
 class _Element:
     tag: str
+    parent: "_Element | None" = None
+    depth: int = 0
     furniture: bool = False
     body_sign: int = 0
+    # These hold for the element together with all those around it.
+    surest_sign: int = 0
     unseen: bool = False
     link: bool = False
+    title: bool = False
+    heading: bool = False
+    paragraph: bool = False
+    # The nearest elements around it that are not inline, and not a wrapper.
+    outer_block: "_Element | None" = None
+    outer_group: "_Element | None" = None
 
 
 class Block(NamedTuple):
     text: str
     words: int
     link_words: int
-    path: tuple[_Element, ...]
+    holder: _Element
 
 
 def split_blocks(html: str) -> list[Block]:
     """The visible runs of text between block-level tags, in page order. Any markup is accepted."""
     blocks, parts, link_parts = [], [], []
-    path: tuple[_Element, ...] = (_Element(""),)
-    holder = path
+    holder = current = _Element("")
+    open_tags = Counter()
 
     def flush() -> None:
         if words := "".join(parts).split():
@@ -97,16 +105,19 @@ def split_blocks(html: str) -> list[Block]:
     for token in _TOKEN.finditer(html):
         text, tag, attributes = token.group("text", "tag", "attributes")
         if text:
-            if not path[-1].unseen and (parts or not text.isspace()):
-                holder = min(holder, path, key=len) if parts else path
+            if not current.unseen and (parts or not text.isspace()):
+                holder = holder if parts and holder.depth <= current.depth else current
                 parts.append(_decode(text))
-                if path[-1].link:
+                if current.link:
                     link_parts.append(parts[-1])
         elif tag:
             tag = tag.lower()
-            if parts and tag not in _INLINE and tag not in _UNSEEN and not path[-1].unseen:
+            if parts and tag not in _INLINE and tag not in _UNSEEN and not current.unseen:
                 flush()
-            path = _close(path, tag) if token["closes"] else _open(path, tag, attributes)
+            if token["closes"]:
+                current = _close(current, open_tags, tag)
+            else:
+                current = _open(current, open_tags, tag, attributes)
     flush()
     return blocks
 
@@ -115,10 +126,12 @@ def describe_blocks(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` for each block of a page."""
     if not blocks:
         return np.empty((0, len(FEATURES)))
-    furniture = _furniture(blocks)
-    aside = [not furniture.isdisjoint(block.path) for block in blocks]
+    elements = _elements(blocks)
+    furniture = _within(elements, _furniture(blocks, elements))
+    aside = [block.holder in furniture for block in blocks]
     groups = [_group(block) for block in blocks]
     body = _body([pair for pair, skipped in zip(zip(blocks, groups), aside) if not skipped])
+    in_body = _within(elements, {body})
     group_words, group_links = Counter(), Counter()
     for block, group in zip(blocks, groups):
         group_words[group] += block.words
@@ -128,10 +141,10 @@ def describe_blocks(blocks: list[Block]) -> np.ndarray:
     padded = np.vstack([(0, 0), own, (0, 0)])
     places = [
         (
-            any(element.tag in _HEADINGS for element in block.path),
-            any(element.tag in _PARAGRAPHS for element in block.path),
+            block.holder.heading,
+            block.holder.paragraph,
             skipped,
-            body in block.path,
+            block.holder in in_body,
             group_links[group] / group_words[group],
         )
         for block, group, skipped in zip(blocks, groups, aside)
@@ -144,71 +157,107 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#[0-9]{99,};?", "\ufffd", text)) if "&" in text else text
 
 
-def _open(path: tuple[_Element, ...], tag: str, attributes: str) -> tuple[_Element, ...]:
+def _open(current: _Element, open_tags: Counter, tag: str, attributes: str) -> _Element:
     if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
-        return path
+        return current
     if tag == "a":
-        path = _close(path, "a")
+        current = _close(current, open_tags, "a")
     elif tag in _INLINE and not attributes:
-        return path
-    elif tag not in _INLINE and tag not in _UNSEEN and not path[-1].unseen:
+        return current
+    elif tag not in _INLINE and tag not in _UNSEEN and not current.unseen:
         # A block ends an open paragraph, and an item or cell ends the one before it.
-        inner = next(element.tag for element in reversed(path) if element.tag not in _INLINE)
+        inner = _nearest_block(current).tag
         if inner == "p" or (inner == tag and tag in ("li", "td", "th", "dd", "dt")):
-            path = _close(path, inner)
-    return (*path, _element(path, tag, attributes)) if len(path) < _MAX_DEPTH else path
+            current = _close(current, open_tags, inner)
+    open_tags[tag] += 1
+    return _element(current, tag, attributes)
 
 
-def _close(path: tuple[_Element, ...], tag: str) -> tuple[_Element, ...]:
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag == tag:
-            return path[:depth]
-    return path
+def _close(current: _Element, open_tags: Counter, tag: str) -> _Element:
+    n_open = open_tags[tag]
+    while n_open and open_tags[tag] == n_open:
+        open_tags[current.tag] -= 1
+        current = current.parent
+    return current
 
 
-def _element(path: tuple[_Element, ...], tag: str, attributes: str) -> _Element:
+def _element(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = _PAGE_STATE.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
     words = set() if tag in ("html", "body") else set(re.findall("[a-z]+", names))
     signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    if signs == {"header"} and any(element.body_sign > 1 for element in path):
+    if signs == {"header"} and parent.surest_sign > 1:
         signs = set()
     hidden = "hidden" in values or re.search(r"display:\s*none", values.get("style", ""))
     sign = min(max((_BODY_WORDS.get(word, 0) for word in words), default=0), 2)
+    sign = 0 if tag in _WRAPPERS else max(sign, _BODY_WORDS.get(tag, 0))
     return _Element(
         tag,
+        parent,
+        depth=parent.depth + 1,
         furniture=bool(signs),
-        body_sign=0 if tag in _WRAPPERS else max(sign, _BODY_WORDS.get(tag, 0)),
-        unseen=path[-1].unseen or tag in _UNSEEN or bool(hidden),
-        link=path[-1].link or (tag == "a" and "href" in values),
+        body_sign=sign,
+        surest_sign=max(parent.surest_sign, sign),
+        unseen=parent.unseen or tag in _UNSEEN or bool(hidden),
+        link=parent.link or (tag == "a" and "href" in values),
+        title=parent.title or tag == "h1",
+        heading=parent.heading or tag in _HEADINGS,
+        paragraph=parent.paragraph or tag in _PARAGRAPHS,
+        outer_block=_nearest_block(parent),
+        outer_group=parent.outer_group if parent.tag in _WRAPPERS else parent,
     )
 
 
-def _furniture(blocks: list[Block]) -> set[_Element]:
-    """The elements named as furniture, but for those that wrap the title and most of the text."""
-    words, titled = Counter(), set()
+def _nearest_block(element: _Element) -> _Element:
+    return element.outer_block if element.tag in _INLINE else element
+
+
+def _path(element: _Element | None, known: Container[_Element] = ()) -> list[_Element]:
+    """The elements down to this one, from the root or from below the nearest known one."""
+    path = []
+    while element and element not in known:
+        path.append(element)
+        element = element.parent
+    return path[::-1]
+
+
+def _elements(blocks: list[Block]) -> list[_Element]:
+    """All elements around the blocks, each after its parent."""
+    found = {}
     for block in blocks:
-        named = [element for element in block.path if element.furniture]
-        for element in named:
-            words[element] += block.words - block.link_words
-        for depth, element in enumerate(block.path if named else ()):
-            if element.tag == "main" or (element.tag == "h1" and _has_body_sign(block)):
-                titled.update(block.path[:depth])
-    total = sum(block.words - block.link_words for block in blocks)
-    return {element for element, n in words.items() if element not in titled or 2 * n < total}
+        found |= dict.fromkeys(_path(block.holder, found))
+    return list(found)
+
+
+def _within(elements: list[_Element], outer: set[_Element | None]) -> set[_Element]:
+    inside = set()
+    for element in elements:
+        if element in outer or element.parent in inside:
+            inside.add(element)
+    return inside
 
 
-def _has_body_sign(block: Block) -> bool:
-    return any(element.body_sign for element in block.path)
+def _furniture(blocks: list[Block], elements: list[_Element]) -> set[_Element]:
+    """The elements named as furniture, but for those that wrap the title and most of the text."""
+    words, titled = dict.fromkeys([None, *elements], 0), set()
+    for block in blocks:
+        words[block.holder] += block.words - block.link_words
+    signed = {block.holder for block in blocks if block.holder.surest_sign}
+    for element in reversed(elements):
+        words[element.parent] += words[element]
+        if has_sign := element in signed:
+            signed.add(element.parent)
+        if element in titled or element.tag == "main" or (element.tag == "h1" and has_sign):
+            titled.add(element.parent)
+    named, total = (element for element in elements if element.furniture), words[elements[0]]
+    return {element for element in named if element not in titled or 2 * words[element] < total}
 
 
 def _group(block: Block) -> _Element:
     """The element that holds a block together with its siblings."""
-    outer = [element for element in block.path if element.tag not in _INLINE]
-    if not outer[-1].body_sign and outer[-1].tag not in ("", "td"):
-        outer.pop()
-    return next(element for element in reversed(outer) if element.tag not in _WRAPPERS)
+    inner = _nearest_block(block.holder)
+    return inner if inner.body_sign or inner.tag in ("", "td") else inner.outer_group
 
 
 def _body(grouped: list[tuple[Block, _Element]]) -> _Element | None:
@@ -217,20 +266,19 @@ def _body(grouped: list[tuple[Block, _Element]]) -> _Element | None:
     It starts as the group with the most unlinked words, where a title or a telling name counts
     extra. It grows to the surest sign of an article around it, or else to take in the title.
     """
-    weight, paths, title = Counter(), {}, None
+    weight, title = Counter(), None
     for block, group in grouped:
-        paths[group] = block.path[: block.path.index(group) + 1]
-        is_title = not block.link_words and any(element.tag == "h1" for element in block.path)
+        is_title = not block.link_words and block.holder.title
         title = title or (block if is_title else None)
-        sign = max(element.body_sign for element in block.path)
+        sign = block.holder.surest_sign
         weight[group] += (block.words - block.link_words + 25 * is_title) * (1 + sign * sign)
     if not weight:
         return None
-    path = paths[weight.most_common(1)[0][0]]
+    path = _path(weight.most_common(1)[0][0])
     surest = max(path, key=lambda element: element.body_sign)
     if surest.body_sign < 3 and title:
         inner = path.index(surest) if surest.body_sign == 2 else len(path) - 1
         for element in reversed(path[max(inner - 1, 0) : inner + 1]):
-            if element in title.path and element.tag not in ("", "html", "body"):
+            if element in _path(title.holder) and element.tag not in ("", "html", "body"):
                 return element
     return surest if surest.body_sign > 1 else path[-1]

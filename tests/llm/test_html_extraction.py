@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelspark.llm.html_blocks import split_blocks
+from reelspark.llm.html_blocks import describe_blocks, split_blocks
 from reelspark.llm.html_extraction import extract_main_text, fit_block_tree
 from reelspark.llm.labelled_pages import labelled_pages
 from reelspark.sources.tables import literal_table
@@ -50,6 +50,20 @@ def test_blocks(html, blocks):
     assert [block.text for block in split_blocks(html)] == blocks
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font size=2>"])
+@pytest.mark.parametrize("depth", [300, 20_000])
+def test_blocks_keep_their_marks_at_any_depth(opening, depth):
+    page = f"<div><p hidden>{ASIDE}</p>{LAYOUTS[0]}"
+    shallow, deep = split_blocks(page), split_blocks(opening * depth + "</table>" * depth + page)
+    assert [block.text for block in deep] == [block.text for block in shallow]
+    assert describe_blocks(deep).tolist() == describe_blocks(shallow).tolist()
+
+
+def test_end_tags_of_deep_elements_leave_the_outer_ones_open():
+    html = "<div hidden>" + "<div>" * 300 + "</div>" * 300 + "unseen</div>seen"
+    assert [block.text for block in split_blocks(html)] == ["seen"]
+
+
 def test_layouts_and_odd_rows(spark, tree):
     long = [prose(50, n) for n in range(3000)]
     cases = dict.fromkeys(LAYOUTS, MAIN_TEXT) | dict.fromkeys([None, "", f"<nav>{MENU}</nav>"], "")
