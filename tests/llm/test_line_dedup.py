@@ -3,14 +3,15 @@
 import random
 import re
 import string
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelspark.llm import line_dedup, screening
-from reelspark.llm.edit_distance import levenshtein, within_distance
+from reelspark.llm import collisions, line_dedup, screening
+from reelspark.llm.edit_distance import Strings, levenshtein, within_distance
 from reelspark.llm.line_dedup import dedup_lines, normalise_lines, simhash_blocks
 from reelspark.llm.line_seeds import length_classes, one_byte_per_character, seed_keys
 from reelspark.llm.texts import bounds_of, majority_bits
@@ -44,6 +45,36 @@ def test_edit_distances():
         assert not within_distance(left, right, distance - 1)
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdé ", [chr(0x4E00 + n) for n in range(600)]])
+def test_many_edit_distances_at_once(letters):
+    dice, lines = random.Random(0), []
+    for length in [0, 1, 63, 64, 65, 128, 150, 300] * 100:
+        line = "".join(dice.choices(letters, k=length))
+        fates = ([old, "", dice.choice(letters), old + dice.choice(letters)] for old in line)
+        other = "".join(dice.choices(fate, [20, 1, 1, 1])[0] for fate in fates)
+        lines += [line, dice.choice([other, other[9:], "x" * 20 + other, other[15:] + "y" * 15])]
+    distance = np.array(list(map(levenshtein, lines[::2], lines[1::2])))
+    strings, left = Strings(pa.array(lines)), np.arange(0, len(lines), 2)
+    assert strings.within_distance(left, left + 1, distance).all()
+    assert not strings.within_distance(left, left + 1, distance - 1).any()
+
+
+def test_a_bucket_of_distant_variants_is_not_compared_pair_by_pair(monkeypatch):
+    lines = [mistyped(prose(30, 0), n) for n in range(99)] + [prose(30, 0)]
+    pairs = combinations(enumerate(lines), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * levenshtein(x, y) <= max(len(x), len(y))]
+    nodes, same, alone = range(100), [0] * 100, []
+    monkeypatch.setattr(
+        "reelspark.llm.edit_distance.levenshtein",
+        lambda *pair: alone.append(pair) or levenshtein(*pair),
+    )
+    columns = {"node": nodes, "label": nodes, "key": same, "tile": same, "inside": same}
+    rows = pa.table(columns | {"payload": lines})
+    edges = collisions._forest(rows, partial(line_dedup._edit_verifier, 0.8), 10_000).to_pydict()
+    assert smallest_reachable(nodes, list(zip(*edges.values()))) == smallest_reachable(nodes, links)
+    assert links and len(alone) < 100
+
+
 def test_normalising():
     lines = [b"  Read  MORE...\r\n", "Ét, é!".encode(), b"--", b"", b"a\xffb"]
     expected = ["read more", "ét é", "", "", "a\ufffdb"]
