@@ -84,6 +84,20 @@ def assert_scalable_plan(frame: DataFrame) -> None:
         assert step not in plan, plan
 
 
+def shuffle_metric(frame: DataFrame, name: str) -> list[int]:
+    """Run a frame, and give the named metric of each of its shuffles, the last shuffle first."""
+
+    def below(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply(name).value()] if node.nodeName() == "Exchange" else []
+        children = map(node.children().apply, range(node.children().size()))
+        return own + [value for child in children for value in below(child)]
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def edit_distance(left: str, right: str) -> int:
     above = list(range(len(right) + 1))
     for n, letter in enumerate(left, 1):
