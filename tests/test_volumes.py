@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reelspark.learning import collaborative
 from reelspark.operators import cooccurrence
 from reelspark.sources.scratch import stage
 from tests.support import shuffle_metric
@@ -17,3 +18,10 @@ def test_baskets_are_not_shuffled_once_per_pair_of_groups(spark, monkeypatch):
     partners = cooccurrence.top_partners(rated_pairs(spark).toDF("member", "item"), 1, 6)
     assert sum(shuffle_metric(partners, "shuffleRecordsWritten")) < 5000
     assert partners.count() > 0
+
+
+def test_votes_are_not_shuffled_one_by_one(spark, root):
+    rated = rated_pairs(spark)
+    collaborative.train(rated, rated, root, weight=0.3)
+    lists = collaborative.recommend(rated, root)
+    assert sum(shuffle_metric(lists, "shuffleRecordsWritten")) < 4 * rated.count()
