@@ -1,18 +1,23 @@
 """Applying a pretrained linear model of token labels, given as a table of weights."""
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import skew_join, spread
+from reelspark.operators.joins import by_size, skew_join
 from reelspark.sources.scratch import stage
 from reelspark.trending.entities import join_tokens
 
 # Of labels with equal sums, the first wins.
 LABELS = ("NONE", "ORG", "PERSON", "PLACE", "WORK")
 OFFSETS = (-2, -1, 0, 1, 2)
+_SLOTS = list(product(LABELS, OFFSETS))
+
+# A feature with up to this many values is broadcast. A larger one is joined by a shuffle.
+BROADCAST_VALUES = 200_000
 
 # A run of letters, a run of digits or any other character, with the spaces before it.
 _PIECE = r"(?s)\G *+(?:\p{L}[\p{L}\p{M}]*+|\p{Nd}++|.)"
@@ -30,41 +35,47 @@ class TokenModel:
 
     def __call__(self, texts: DataFrame) -> DataFrame:
         pieces = F.regexp_extract_all("text", F.lit(_PIECE), 0)
-
-        def tokens_of(frame: DataFrame) -> DataFrame:
-            tokens = frame.select("text_id", F.posexplode(pieces).alias("n", "piece"))
-            return tokens.withColumn("token", F.ltrim("piece"))
-
-        votes = stage(self._votes(tokens_of(texts).select("token").distinct()))
-        tokens = skew_join(tokens_of(spread(texts, "text_id")), votes, "token")
+        # Only whole texts are shuffled. The weights come to their tokens, which stay together.
+        texts = by_size(texts, "text_id", growth=4)
+        tokens = texts.select("text_id", F.posexplode(pieces).alias("n", "piece"))
+        tokens = self._with_votes(tokens.withColumn("token", F.ltrim("piece")))
 
         in_order = Window.partitionBy("text_id").orderBy("n")
+        near = {f"votes_{n}": F.lead("votes", n).over(in_order) for n in OFFSETS if n}
+        end = F.sum(F.length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        tokens = tokens.withColumns(near | {"votes_0": F.col("votes"), "end_pos": end.cast("int")})
 
         def total(label: str) -> Column:
-            names = ((f"{label}_{offset}", offset) for offset in OFFSETS)
-            return sum(F.lead(name, n, 0).over(in_order) if n else F.col(name) for name, n in names)
+            votes = (F.get(f"votes_{n}", _SLOTS.index((label, n))) for n in OFFSETS)
+            return sum(map(F.zeroifnull, votes))
 
-        end = F.sum(F.length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        sums = {label: total(label) for label in LABELS}
-        tokens = tokens.withColumns(sums | {"end_pos": end.cast("int")})
+        tokens = tokens.withColumns({label: total(label) for label in LABELS})
         winner = F.coalesce(*(F.when(F.col(name) == F.greatest(*LABELS), name) for name in LABELS))
         start = F.col("end_pos") - F.length("token")
         labelled = tokens.withColumns({"entity_type": winner, "start_pos": start})
         return join_tokens(labelled.where("entity_type <> 'NONE'"), may_continue=F.lit(True))
 
-    def _votes(self, vocabulary: DataFrame) -> DataFrame:
-        """What each distinct token adds to each label at each offset."""
+    def _with_votes(self, tokens: DataFrame) -> DataFrame:
+        """Add ``votes``: what each token adds to each label at each offset."""
         shape = F.regexp_replace("token", r"(?:\p{Ll}\p{M}*+)++", "x")
         shape = F.regexp_replace(shape, r"(?:\p{Lu}\p{M}*+)++", "X")
         values = {"word": F.col("token"), "suffix": F.right("token", F.lit(3)), "shape": shape}
-        features = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-        described = vocabulary.select("token", F.explode(features))
-        described = described.toDF("token", "feature", "feature_value")
-        matched = skew_join(described, self.weights, ["feature", "feature_value"], "left")
-        sums = [
-            F.expr(f"sum(if(label = '{label}' AND token_offset = {offset}, weight, 0))").alias(
-                f"{label}_{offset}"
-            )
-            for label, offset in product(LABELS, OFFSETS)
-        ]
-        return matched.groupBy("token").agg(*sums)
+        sums = (
+            F.expr(f"sum(if(label = '{label}' AND token_offset = {offset}, nvl(weight, 0), 0))")
+            for label, offset in _SLOTS
+        )
+        used = self.weights.where(F.col("feature").isin(*values))
+        by_value = used.groupBy("feature", "feature_value")
+        votes = stage(by_value.agg(F.array(*sums).alias("votes")))
+        sizes = dict(votes.groupBy("feature").count().collect())
+
+        described, none = tokens, F.lit([0] * len(_SLOTS)).cast("array<bigint>")
+        for feature, value in values.items():
+            known = votes.where(F.col("feature") == feature).select("feature_value", "votes")
+            if sizes.get(feature, 0) <= BROADCAST_VALUES:
+                known = F.broadcast(known)
+            described = described.withColumn("feature_value", value)
+            described = skew_join(described, known, "feature_value", "left")
+            described = described.withColumn(feature, F.coalesce("votes", none)).drop("votes")
+        total = reduce(lambda one, other: F.zip_with(one, other, lambda a, b: a + b), values)
+        return described.select(*tokens.columns, total.alias("votes"))

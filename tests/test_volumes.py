@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from reelspark.learning import collaborative
 from reelspark.operators import cooccurrence
+from reelspark.session import changed_settings
 from reelspark.sources.scratch import stage
+from reelspark.trending.token_model import TokenModel
 from tests.support import shuffle_metric
 
 
@@ -25,3 +27,17 @@ def test_votes_are_not_shuffled_one_by_one(spark, root):
     collaborative.train(rated, rated, root, weight=0.3)
     lists = collaborative.recommend(rated, root)
     assert sum(shuffle_metric(lists, "shuffleRecordsWritten")) < 4 * rated.count()
+
+
+def test_tokens_are_not_shuffled_unless_the_model_is_large(spark, monkeypatch):
+    weights = spark.createDataFrame(
+        [("shape", "Xx", 0, "PERSON", 2), ("word", "in", -1, "PLACE", 3)],
+        "feature string, feature_value string, token_offset int, label string, weight int",
+    )
+    texts = spark.range(200).selectExpr("id AS text_id", "concat(id, ' met Ann Lee in Ayr') text")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = TokenModel(weights)(texts)
+        assert sum(shuffle_metric(found, "shuffleRecordsWritten")) == 200
+        assert {row[3:] for row in found.collect()} == {("Ann Lee", "PERSON"), ("Ayr", "PLACE")}
+        monkeypatch.setattr("reelspark.trending.token_model.BROADCAST_VALUES", 0)
+        assert sorted(TokenModel(weights)(texts).collect()) == sorted(found.collect())
