@@ -3,24 +3,30 @@
 Every vector is a *member* of one cell and *probes* the few cells whose centres are closest to it.
 Cells with too many members are split until none is left, so each vector is compared with a
 bounded number of others however many there are.
+
+While the tree grows, the centres come to the vectors, each of which stays one row. A vector is
+copied only to be compared: first in its closest cell, so that the others need only report what
+rivals the neighbours found there.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import count
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import best_first
-from reelspark.operators.arrays import chunks, flatten
-from reelspark.operators.blocks import against_own_block
-from reelspark.operators.joins import gather, skew_join
+from reelspark.operators.arrays import CHUNK_CELLS, chunks, flatten, ranges
+from reelspark.operators.blocks import against_one_block, against_own_block
+from reelspark.operators.joins import bucket, by_size, skew_join
 from reelspark.operators.ranking import top_per_group
-from reelspark.sources.scratch import stage
+from reelspark.sources.scratch import short_lived_shuffles, stage
 
 # The vectors are always split into up to MAX_FAN_OUT cells of about AIM_CELL members. A cell that
 # still has more than MAX_CELL is split again.
@@ -28,11 +34,19 @@ MAX_CELL = 4000
 AIM_CELL = 500
 MAX_FAN_OUT = 256
 
+# A level whose centres have more coordinates than this is broadcast in several turns.
+BROADCAST_COORDINATES = 2_000_000
+
 _SAMPLE_PER_CENTRE = 30
 _KMEANS_ITERATIONS = 8
 
-_VECTOR = "features array<bigint>, values array<double>"
-_POINT = f"id bigint, {_VECTOR}, is_member boolean, block bigint, closeness double"
+# Values are scaled by their norm only when used, because as given they compress far better.
+_VECTOR = "features array<bigint>, values array<double>, norm double"
+_OWN = ["id", "features", "values", "norm"]
+
+# A point is a member of its ``home``, if it has one, and probes its ``blocks``, the closest first.
+_POINT = f"id bigint, {_VECTOR}, home bigint, blocks array<bigint>, closeness array<double>"
+_FOUND = "others array<bigint>, cosines array<double>"
 
 
 def nearest_neighbours(entries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -41,58 +55,72 @@ def nearest_neighbours(entries: DataFrame, k: int, probes: int) -> DataFrame:
     Gives ``id``, ``rank``, ``other`` and ``similarity``, which is the true and positive cosine.
     More ``probes`` find more of the true neighbours.
     """
-    in_one_cell = {"block": F.lit(0).cast("bigint"), "closeness": F.lit(0.0)}
-    vectors = stage(_unit_vectors(entries.toDF("id", "feature", "value")).withColumns(in_one_cell))
-    # Of any number of equal vectors, only the lowest ids can be anybody's neighbours.
-    members = top_per_group(vectors, ["features", "values"], ["id"], k + 1).drop("rank")
-    points = members.withColumn("is_member", F.lit(True)).unionByName(
-        vectors.withColumn("is_member", F.lit(False))
-    )
-    for level in count():
-        sizes = points.where("is_member").groupBy("block").count()
-        crowded = stage(sizes.where(F.col("count") > (MAX_CELL if level else 0)))
-        if crowded.isEmpty():
-            break
-        points = _split(points, crowded, probes)
-        if level:
-            closest = [F.desc("closeness"), "block"]
-            points = top_per_group(points, ["id", "is_member"], closest, probes).drop("rank")
-        points = stage(points)
-
-    found = against_own_block(
-        points.where("NOT is_member"),
-        "id",
-        points.where("is_member"),
-        partial(_compare, k=k),
-        "id bigint, other bigint, similarity double",
-    )
+    with short_lived_shuffles(entries.sparkSession):
+        points = stage(_in_one_cell(entries.toDF("id", "feature", "value"), k), "zstd")
+        for level in count():
+            members = points.where("home IS NOT NULL").select(*_OWN, F.col("home").alias("block"))
+            sizes = members.groupBy("block").count()
+            crowded = stage(sizes.where(F.col("count") > (MAX_CELL if level else 0)))
+            if crowded.isEmpty():
+                break
+            points = _descend(points, _centres(members, crowded), probes)
+
+        closest = points.select(*_OWN, "blocks", F.get("blocks", 0).alias("block"))
+        kernel = partial(_compare, k=k, carried=[*_OWN, "blocks"])
+        schema = f"id bigint, {_VECTOR}, blocks array<bigint>, {_FOUND}"
+        closest = closest.withColumn("floor", F.lit(0.0))
+        first = stage(against_own_block(closest, "id", members, kernel, schema), "zstd")
+
+    # The margin lets through whatever may tie with the last neighbour at six decimals.
+    last = F.when(F.size("cosines") == k, F.array_min("cosines") - 2e-6)
+    further = first.withColumn("floor", F.greatest(last, F.lit(0.0)))
+    further = further.select(*_OWN, "floor", F.explode(F.slice("blocks", 2, probes)).alias("block"))
+    kernel = partial(_compare, k=k, carried=["id"])
+    rivals = against_own_block(further, "id", members, kernel, f"id bigint, {_FOUND}")
+    lists = first.select(rivals.columns).union(rivals).where(F.size("others") > 0)
+    pairs = F.inline(F.arrays_zip("others", "cosines")).alias("other", "similarity")
+    found = by_size(lists, "id").select("id", pairs)
     best = top_per_group(found, ["id"], [best_first("similarity"), "other"], k)
     return best.select("id", "rank", "other", "similarity")
 
 
-def _unit_vectors(entries: DataFrame) -> DataFrame:
+def _in_one_cell(entries: DataFrame, k: int) -> DataFrame:
     entry = F.struct(F.xxhash64("feature").alias("feature"), "value")
-    vectors = gather(
-        entries.where(F.col("value") != 0),
-        ["id"],
-        F.sort_array(F.collect_list(entry)).alias("entries"),
+    listed = F.sort_array(F.collect_list(entry))
+    by_id = by_size(entries.where(F.col("value") != 0), "id").groupBy("id")
+    vectors = by_id.agg(
+        listed["feature"].alias("features"),
+        listed["value"].cast("array<double>").alias("values"),
         F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
     )
-    values = F.transform("entries.value", lambda value: value / F.col("norm"))
-    return vectors.select("id", F.col("entries.feature").alias("features"), values.alias("values"))
+    vectors = stage(vectors, "zstd")
+    # Of any number of equal vectors, only the lowest ids can be anybody's neighbours.
+    unit = vectors.withColumn("values", F.transform("values", lambda value: value / F.col("norm")))
+    root = F.lit(0).cast("bigint")
+    members = top_per_group(unit, ["features", "values"], ["id"], k + 1)
+    points = vectors.join(members.select("id", root.alias("home")), "id", "left")
+    return points.withColumns({"blocks": F.array(root), "closeness": F.array(F.lit(0.0))})
 
 
-def _split(points: DataFrame, crowded: DataFrame, probes: int) -> DataFrame:
-    """Move the points of crowded cells to new ones, whose centres are fitted on a sample."""
-    moving = skew_join(points, crowded, "block")
+def _centres(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The centres of the cells into which the crowded ones are split, fitted on a sample."""
     fan_out = F.least(F.lit(MAX_FAN_OUT), F.ceil(F.col("count") / AIM_CELL))
-    sample = moving.withColumns(
-        {"fan_out": fan_out, "lot": F.pmod(F.xxhash64("id", "block"), "count")}
-    ).where(F.col("is_member") & (F.col("lot") < F.col("fan_out") * _SAMPLE_PER_CENTRE))
+    lots = {"fan_out": fan_out, "lot": F.pmod(F.xxhash64("id", "block"), "count")}
+    moving = skew_join(members, crowded, "block").withColumns(lots)
+    sample = moving.where(F.col("lot") < F.col("fan_out") * _SAMPLE_PER_CENTRE)
     centres = sample.groupBy("block").applyInArrow(_fit_centres, f"block bigint, n int, {_VECTOR}")
-    centres = centres.withColumn("child", F.xxhash64("block", "n"))
-    moved = against_own_block(moving, "id", centres, partial(_route, probes=probes), _POINT)
-    return skew_join(points, crowded, "block", "left_anti").unionByName(moved)
+    return stage(centres.withColumn("child", F.xxhash64("block", "n")))
+
+
+def _descend(points: DataFrame, centres: DataFrame, probes: int) -> DataFrame:
+    """Move the points of the cells that are split to the new ones."""
+    n_turns = ceil((centres.agg(F.sum(F.size("values"))).first()[0] or 1) / BROADCAST_COORDINATES)
+    for turn in range(n_turns):
+        some = centres.where(bucket(n_turns, "block") == turn)
+        # A point's cells can be weighed against each other only once all of them are split.
+        kernel = partial(_route, probes=probes, n_kept=probes if turn == n_turns - 1 else probes**2)
+        points = stage(against_one_block(points, some, kernel, _POINT), "zstd")
+    return points
 
 
 def _vocabulary(vectors: pa.Table) -> pa.Array:
@@ -103,7 +131,8 @@ def _dense(vectors, vocabulary: pa.Array) -> np.ndarray:
     row, features = flatten(vectors["features"])
     column = np.asarray(pc.index_in(features, vocabulary).fill_null(len(vocabulary)))
     matrix = np.zeros((len(vectors), len(vocabulary) + 1))
-    matrix[row, column] = np.asarray(pc.list_flatten(vectors["values"]))
+    values = np.asarray(pc.list_flatten(vectors["values"]))
+    matrix[row, column] = values / np.asarray(vectors["norm"])[row]
     return matrix[:, :-1]
 
 
@@ -113,6 +142,11 @@ def _highest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(scores)), n), np.argpartition(scores, -n)[:, -n:].ravel()
 
 
+def _as_lists(row: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListArray:
+    offsets = np.searchsorted(row, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def _fit_centres(sample: pa.Table) -> pa.Table:
     sample = sample.sort_by([("lot", "ascending"), ("id", "ascending")])
     vocabulary = _vocabulary(sample)
@@ -130,40 +164,72 @@ def _fit_centres(sample: pa.Table) -> pa.Table:
             "n": np.arange(len(centres), dtype=np.int32),
             "features": pa.ListArray.from_arrays(offsets, np.tile(vocabulary, len(centres))),
             "values": pa.ListArray.from_arrays(offsets, centres.ravel()),
+            "norm": np.ones(len(centres)),
         }
     )
 
 
 def _route(
-    centres: pa.Table, batches: Iterable[pa.RecordBatch], probes: int
+    centres: pa.Table, batches: Iterable[pa.RecordBatch], probes: int, n_kept: int
 ) -> Iterator[pa.RecordBatch]:
-    centres = centres.sort_by("n")
-    vocabulary, children = _vocabulary(centres), np.asarray(centres["child"])
-    matrix = _dense(centres, vocabulary).T
-    for points in (chunk for batch in batches for chunk in chunks(batch, max(matrix.shape))):
-        # A trace of repeatable noise spreads near copies over centres that are near copies too.
-        noise = np.outer(np.asarray(points["id"]), children) * (1e-6 / 2**63)
-        closeness = _dense(points, vocabulary) @ matrix + noise
-        row, cell = _highest(closeness, probes)
-        kept = ~np.asarray(points["is_member"])[row] | (cell == closeness.argmax(axis=1)[row])
-        row, cell = row[kept], cell[kept]
-        moved = points.select(["id", "features", "values", "is_member"]).take(row)
-        moved = moved.append_column("block", pa.array(children[cell]))
-        yield moved.append_column("closeness", pa.array(closeness[row, cell]))
+    centres = centres.combine_chunks()
+    rows_of_split = _rows_by_value(np.asarray(centres["block"]))
+
+    @cache
+    def split(block: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        own = centres.take(rows_of_split[block]).sort_by("n")
+        vocabulary = _vocabulary(own)
+        return vocabulary, np.asarray(own["child"]), _dense(own, vocabulary).T
+
+    def moves(points: pa.RecordBatch, row: np.ndarray, block: np.ndarray, n: int) -> Iterator:
+        """For rows in blocks that are split: each row's ``n`` closest new cells, and how close."""
+        for parent, entries in _rows_by_value(block).items():
+            if parent in rows_of_split:
+                vocabulary, children, matrix = split(parent)
+                n_chunks = ceil(len(entries) / max(CHUNK_CELLS // max(matrix.shape), 1))
+                for rows in np.array_split(row[entries], n_chunks):
+                    some = points.take(rows)
+                    # A trace of repeatable noise spreads near copies over nearly equal centres.
+                    noise = np.outer(np.asarray(some["id"]), children) * (1e-6 / 2**63)
+                    closeness = _dense(some, vocabulary) @ matrix + noise
+                    at, cell = _highest(closeness, n)
+                    yield rows[at], children[cell], closeness[at, cell]
+
+    for batch in batches:
+        points = batch.select(_OWN)
+        home, homeless = np.array(batch["home"].fill_null(0)), np.asarray(batch["home"].is_null())
+        for rows, cells, _ in moves(points, np.flatnonzero(~homeless), home[~homeless], 1):
+            home[rows] = cells
+
+        row, block = map(np.asarray, flatten(batch["blocks"]))
+        stays = ~np.isin(block, list(rows_of_split))
+        staying = row[stays], block[stays], np.asarray(pc.list_flatten(batch["closeness"]))[stays]
+        probed = zip(staying, *moves(points, row, block, probes))
+        row, block, closeness = map(np.concatenate, probed)
+        sizes = np.bincount(row)
+        kept = np.lexsort((block, -closeness, row))[ranges(np.zeros_like(sizes), sizes) < n_kept]
+        lists = (_as_lists(row[kept], values[kept], len(points)) for values in (block, closeness))
+        columns = [*points.columns, pa.array(home, mask=homeless), *lists]
+        yield pa.record_batch(columns, [*_OWN, "home", "blocks", "closeness"])
+
+
+def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    return pd.Series(values).groupby(values).indices
 
 
 def _compare(
-    members: pa.Table, batches: Iterable[pa.RecordBatch], k: int
+    members: pa.Table, batches: Iterable[pa.RecordBatch], k: int, carried: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    if not len(members):
-        return
+    """The ``carried`` columns of each point, and those of its ``k`` best that beat its floor."""
     members = members.sort_by("id")
     vocabulary, others = _vocabulary(members), np.asarray(members["id"])
     matrix = _dense(members, vocabulary).T
     for points in (chunk for batch in batches for chunk in chunks(batch, max(matrix.shape))):
-        ids = np.asarray(points["id"])
         cosines = _dense(points, vocabulary) @ matrix
-        cosines[ids[:, None] == others] = 0
+        cosines[np.asarray(points["id"])[:, None] == others] = 0
         row, column = _highest(cosines, k)
-        found = {"id": ids[row], "other": others[column], "similarity": cosines[row, column]}
-        yield pa.record_batch(found).filter(found["similarity"] > 0)
+        kept = cosines[row, column] > np.asarray(points["floor"])[row]
+        row, column = row[kept], column[kept]
+        lists = (_as_lists(row, x, len(points)) for x in (others[column], cosines[row, column]))
+        columns = [*points.select(carried).columns, *lists]
+        yield pa.record_batch(columns, [*carried, "others", "cosines"])

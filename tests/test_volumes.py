@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelspark.learning import collaborative
 from reelspark.operators import cooccurrence
+from reelspark.operators.neighbours import nearest_neighbours
 from reelspark.session import changed_settings
 from reelspark.sources.scratch import stage
 from reelspark.trending.token_model import TokenModel
@@ -41,3 +42,15 @@ def test_tokens_are_not_shuffled_unless_the_model_is_large(spark, monkeypatch):
         assert {row[3:] for row in found.collect()} == {("Ann Lee", "PERSON"), ("Ayr", "PLACE")}
         monkeypatch.setattr("reelspark.trending.token_model.BROADCAST_VALUES", 0)
         assert sorted(TokenModel(weights)(texts).collect()) == sorted(found.collect())
+
+
+def test_neighbours_are_shuffled_as_short_lists(spark, monkeypatch):
+    monkeypatch.setattr("reelspark.operators.neighbours.MAX_FAN_OUT", 4)
+    monkeypatch.setattr("reelspark.operators.neighbours.AIM_CELL", 50)
+    monkeypatch.setattr("reelspark.operators.neighbours.MAX_CELL", 200)
+    entries = spark.range(5000).selectExpr("id div 5", "id % 5", "1D + pmod(xxhash64(id), 99)")
+    found = nearest_neighbours(entries, 10, 4)
+    assert sum(shuffle_metric(found, "shuffleRecordsWritten")) < found.count() == 10_000
+    monkeypatch.setattr("reelspark.operators.neighbours.BROADCAST_COORDINATES", 30)
+    in_turns = nearest_neighbours(entries, 10, 4)
+    assert {row[:3] for row in in_turns.collect()} == {row[:3] for row in found.collect()}
