@@ -24,6 +24,9 @@ TASK_BYTES = 4 << 20
 _MEASURED_FILES = 200
 _ROW_BYTES = 10
 
+# A lookup table of fewer stored bytes is left for Spark to broadcast.
+HASHED_BYTES = 512 << 10
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -41,6 +44,17 @@ def skew_join(
     return left.join(right.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A ``skew_join`` with a table of few rows per key, which spares the many ``rows`` a sort."""
+    return skew_join(rows, table.hint("shuffle_hash") if suits_hash_join(table) else table, key)
+
+
+def suits_hash_join(table: DataFrame) -> bool:
+    """Whether a table is too large to broadcast, yet each shuffle partition of it fits memory."""
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return HASHED_BYTES < _stored_bytes(table) <= 2 * TASK_BYTES * n_partitions
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which a key may have many rows on both sides, split by its output size.
 
@@ -99,7 +113,8 @@ def by_size(frame: DataFrame, *key: str, growth: float = 1) -> DataFrame:
     For grouping that shrinks little. Spark would first hash all rows of a task that it sized by
     compressed bytes, which takes gigabytes. ``growth`` says how much the rows swell afterwards.
     """
-    n_tasks = min(ceil(growth * _stored_bytes(frame) / TASK_BYTES), _MAX_TASKS)
+    n_bytes = _stored_bytes(frame) or frame.count() * _ROW_BYTES
+    n_tasks = min(ceil(growth * n_bytes / TASK_BYTES), _MAX_TASKS)
     if n_tasks <= 1:
         return frame.repartition(*key)
     return frame.repartition(max(n_tasks, frame.sparkSession.sparkContext.defaultParallelism), *key)
@@ -108,7 +123,7 @@ def by_size(frame: DataFrame, *key: str, growth: float = 1) -> DataFrame:
 def _stored_bytes(frame: DataFrame) -> float:
     paths = sorted(frame.inputFiles())
     if not paths:
-        return frame.count() * _ROW_BYTES
+        return 0
     measured = paths[:: ceil(len(paths) / _MEASURED_FILES)]
     return files.total_size(frame.sparkSession, measured) * len(paths) / len(measured)
 

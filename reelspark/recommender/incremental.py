@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import by_size, skew_join
 from reelspark.recommender import model, personal
 from reelspark.sources.journal import Journal, Table, open_journal
 from reelspark.sources.scratch import stage
@@ -59,13 +59,14 @@ def _of_users(journal: Journal, table: Table, users: DataFrame) -> DataFrame:
 def add_ratings(journal: Journal, ratings: DataFrame, movie_profile: DataFrame) -> DataFrame:
     """Take in more ratings and replace the profiles of their users. Returns those users."""
     usable = F.when(is_finite("rating"), F.col("rating"))
-    sums = ratings.groupBy(model.PAIR).agg(F.sum(usable).alias("total"), F.count(usable).alias("n"))
+    by_pair = by_size(ratings, *model.PAIR).groupBy(model.PAIR)
+    sums = by_pair.agg(F.sum(usable).alias("total"), F.count(usable).alias("n"))
     is_first = not journal.has(RATING_SUMS)
     sums = journal.write(RATING_SUMS, sums)
     # Staged, so that a small batch is seen to be small before the stored sums are shuffled for it.
     touched = stage(user_dim(sums))
     if not is_first:
-        by_pair = _of_users(journal, RATING_SUMS, touched).groupBy(model.PAIR)
+        by_pair = by_size(_of_users(journal, RATING_SUMS, touched), *model.PAIR).groupBy(model.PAIR)
         sums = by_pair.agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     matrix = sums.withColumn("rating", F.try_divide("total", "n"))
     journal.write(PROFILES, model.user_profile(matrix, movie_profile), keys=touched)
