@@ -91,14 +91,14 @@ def as_queries(users: DataFrame) -> DataFrame:
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
     """The mean and the number of the finite ratings of each user and movie."""
-    pairs = ratings.where(is_finite("rating")).groupBy("user_id", "movie_id")
+    pairs = by_size(ratings.where(is_finite("rating")), *PAIR).groupBy(PAIR)
     return pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("n_ratings"))
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Like ``rating_matrix``, but a pair without a finite rating stays, with a null."""
     usable = F.when(is_finite("rating"), F.col("rating"))
-    return ratings.groupBy(PAIR).agg(F.avg(usable).alias("rating"))
+    return by_size(ratings, *PAIR).groupBy(PAIR).agg(F.avg(usable).alias("rating"))
 
 
 def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from reelspark.operators import joins
-from reelspark.recommender import incremental
+from reelspark.recommender import incremental, model
 from reelspark.sources.journal import Journal
 from reelspark.sources.tables import write_table
 
@@ -35,3 +35,8 @@ def test_stored_profiles(spark, ratings, genres, root, monkeypatch):
     monkeypatch.setattr(journal, "write", write)
     incremental.add_ratings(journal, ratings.localCheckpoint(), genres)
     assert len(written) == 2 and max(written) < 3000
+
+
+def test_rating_matrix(ratings):
+    assert largest_task(model.rating_matrix(ratings)) < 3000
+    assert largest_task(model.rated_pairs(ratings)) < 3000
