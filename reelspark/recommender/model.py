@@ -141,7 +141,7 @@ def tag_map(value: Column | str) -> Column:
 def user_terms(ratings: DataFrame, tastes: DataFrame, idf: DataFrame) -> DataFrame:
     """The user factor of ``ContentModel``."""
     weighed = _with_idf(tastes, idf).withColumn("term", F.col("idf") * F.col("weight"))
-    terms = gather(weighed, ["user_id"], tag_map("term").alias("terms"))
+    terms = by_size(weighed, "user_id").groupBy("user_id").agg(tag_map("term").alias("terms"))
     return user_dim(ratings).join(terms, "user_id", "left")
 
 

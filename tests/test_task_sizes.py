@@ -1,9 +1,11 @@
 """More ratings make more tasks, not larger ones. All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelspark.operators import joins
 from reelspark.recommender import incremental, model
+from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.tables import write_table
 
@@ -40,3 +42,10 @@ def test_stored_profiles(spark, ratings, genres, root, monkeypatch):
 def test_rating_matrix(ratings):
     assert largest_task(model.rating_matrix(ratings)) < 3000
     assert largest_task(model.rated_pairs(ratings)) < 3000
+
+
+def test_user_terms(spark, ratings, genres):
+    tastes = model.user_profile(model.rating_matrix(ratings), genres)
+    idf = genres.select("tag", F.lit(1.0).alias("idf")).distinct()
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task(model.user_terms(ratings, tastes, idf)) < 3000
