@@ -173,4 +173,5 @@ def wide_profile(users: DataFrame, tastes: DataFrame) -> DataFrame:
         F.max(F.when(F.col("tag") == genre, F.col("weight"))).alias(f"w_{genre.replace(' ', '_')}")
         for genre in GENRES
     ]
-    return users.join(gather(tastes, ["user_id"], *columns), "user_id", "left")
+    wide = by_size(tastes, "user_id").groupBy("user_id").agg(*columns)
+    return users.join(wide, "user_id", "left")

@@ -49,3 +49,9 @@ def test_user_terms(spark, ratings, genres):
     idf = genres.select("tag", F.lit(1.0).alias("idf")).distinct()
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert largest_task(model.user_terms(ratings, tastes, idf)) < 3000
+
+
+def test_wide_profile(spark, ratings, genres):
+    tastes = model.user_profile(model.rating_matrix(ratings), genres)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task(model.wide_profile(ratings.select("user_id").distinct(), tastes)) < 3000
