@@ -156,8 +156,8 @@ def score(terms: str = "terms", tags: str = "tags") -> Column:
 
 def pair_scores(model: ContentModel, pairs: DataFrame) -> DataFrame:
     """Add the ``score`` to pairs of user and movie; movies outside the catalogue drop out."""
-    with_tags = skew_join(pairs, model.movies.select("movie_id", "tags"), "movie_id")
-    with_terms = skew_join(with_tags, model.users, "user_id")
+    with_tags = lookup_join(pairs, model.movies.select("movie_id", "tags"), "movie_id")
+    with_terms = lookup_join(with_tags, model.users, "user_id")
     return with_terms.select(*pairs.columns, score().alias("score"))
 
 

@@ -8,6 +8,7 @@ from reelspark.recommender import incremental, model
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.tables import write_table
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -55,3 +56,16 @@ def test_wide_profile(spark, ratings, genres):
     tastes = model.user_profile(model.rating_matrix(ratings), genres)
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert largest_task(model.wide_profile(ratings.select("user_id").distinct(), tastes)) < 3000
+
+
+def test_pairs_are_scored_without_a_sort(spark, ratings, genres, root, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "HASHED_BYTES", 0)
+    monkeypatch.setattr(joins, "TASK_BYTES", 100_000)
+    movies = write_table(genres.selectExpr("movie_id", "array(tag) AS tags"), root, "movies")
+    users = ratings.select("user_id").distinct().withColumn("terms", F.expr("map('war', 2D)"))
+    content = model.ContentModel(movies, write_table(users, root, "users"), None)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = model.pair_scores(content, ratings)
+        scores.explain()
+        assert "Sort" not in capsys.readouterr().out
+        assert_rows(scores.groupBy("score").count(), [(0.0, 15_000), (2.0, 15_000)])
