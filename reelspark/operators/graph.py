@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import skew_join, suits_hash_join
 from reelspark.sources.scratch import stage
 
 # Steps between two cuts of the lineage. Within such a stretch the shuffles of the edges are reused.
@@ -23,11 +23,14 @@ def alternate(
     """
     # Spark adds these filters to some steps only, which would keep it from reusing the shuffles.
     edges = edges.where(F.isnotnull(sides[0]) & F.isnotnull(sides[1]))
+    # There are no more nodes than edges. Hashing them spares the edges a sort in every step.
+    is_hashed = suits_hash_join(edges)
     source, target = sides
     for step in range(steps):
         if step and step % STEPS_PER_STAGE == 0:
             state = stage(state)
-        messages = skew_join(edges, state.select(source, "value"), source)
+        values = state.select(source, "value")
+        messages = skew_join(edges, values.hint("shuffle_hash") if is_hashed else values, source)
         state = messages.groupBy(target).agg(update.alias("value"), F.count("*").alias("degree"))
         source, target = target, source
     return state

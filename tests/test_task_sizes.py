@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelspark.operators import joins
+from reelspark.operators import graph, joins
 from reelspark.recommender import incremental, model
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
@@ -69,3 +69,14 @@ def test_pairs_are_scored_without_a_sort(spark, ratings, genres, root, monkeypat
         scores.explain()
         assert "Sort" not in capsys.readouterr().out
         assert_rows(scores.groupBy("score").count(), [(0.0, 15_000), (2.0, 15_000)])
+
+
+def test_values_alternate_without_a_sort(spark, ratings, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "HASHED_BYTES", 0)
+    monkeypatch.setattr(joins, "TASK_BYTES", 100_000)
+    users = ratings.select("user_id", F.lit(1.0).alias("value")).distinct()
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        movies = graph.alternate(ratings, users, ("user_id", "movie_id"), F.sum("value"), 3)
+        movies.explain()
+        assert "Sort" not in capsys.readouterr().out
+        assert_rows(movies, [(movie, 600 * 2 * 600.0, 600) for movie in range(50)])
