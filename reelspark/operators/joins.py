@@ -1,6 +1,7 @@
 """Joins, grouping and salting for keys that may hold a large share of all rows."""
 
 import json
+import re
 from collections.abc import Sequence
 from math import ceil
 
@@ -44,15 +45,27 @@ def skew_join(
     return left.join(right.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A ``skew_join`` with a table of few rows per key, which spares the many ``rows`` a sort."""
-    return skew_join(rows, table.hint("shuffle_hash") if suits_hash_join(table) else table, key)
+    is_hashed = _broadcast_bytes(table) < _stored_bytes(table) <= _hashable_bytes(table)
+    return skew_join(rows, table.hint("shuffle_hash") if is_hashed else table, key, how)
 
 
 def suits_hash_join(table: DataFrame) -> bool:
     """Whether a table is too large to broadcast, yet each shuffle partition of it fits memory."""
-    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HASHED_BYTES < _stored_bytes(table) <= 2 * TASK_BYTES * n_partitions
+    return HASHED_BYTES < _stored_bytes(table) <= _hashable_bytes(table)
+
+
+def _hashable_bytes(frame: DataFrame) -> int:
+    return 2 * TASK_BYTES * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_bytes(frame: DataFrame) -> int:
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting.strip().lower()).groups()
+    return max(int(number), 0) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -120,6 +133,26 @@ def by_size(frame: DataFrame, *key: str, growth: float = 1) -> DataFrame:
     return frame.repartition(max(n_tasks, frame.sparkSession.sparkContext.defaultParallelism), *key)
 
 
+def by_range(frame: DataFrame, group: str, order: str) -> DataFrame:
+    """Sort each ``group`` by ``order``, in more tasks the more rows there are.
+
+    A large group, or a frequent value of ``order``, is cut into several ranges. Finding the cuts
+    takes a pass of its own, so a frame is staged and measured unless it is known to be small.
+    """
+    if not 0 < _stored_bytes(frame) <= TASK_BYTES:
+        frame = stage(frame)
+    n_tasks = min(ceil(_stored_bytes(frame) / TASK_BYTES), _MAX_TASKS)
+    if n_tasks <= 1:
+        return frame.hint("rebalance", group).sortWithinPartitions(group, order)
+    columns = dict.fromkeys([group, order, *_id_columns(frame)])
+    return frame.repartitionByRange(n_tasks, *columns).sortWithinPartitions(group, order)
+
+
+def _id_columns(frame: DataFrame) -> list[str]:
+    """Columns that may tell the rows of a hot key apart, and are exact in a retried task."""
+    return [name for name, kind in frame.dtypes if kind in ("int", "bigint")]
+
+
 def _stored_bytes(frame: DataFrame) -> float:
     paths = sorted(frame.inputFiles())
     if not paths:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
-from reelspark.operators.joins import by_size, skew_join
+from reelspark.operators.joins import by_size, lookup_join, skew_join
 from reelspark.recommender import model, personal
 from reelspark.sources.journal import Journal, Table, open_journal
 from reelspark.sources.scratch import stage
@@ -53,7 +53,7 @@ def open_lists(ratings: DataFrame, movies: DataFrame, root: str) -> Journal:
 
 
 def _of_users(journal: Journal, table: Table, users: DataFrame) -> DataFrame:
-    return skew_join(journal.read_around(table, users), users, "user_id", "left_semi")
+    return lookup_join(journal.read_around(table, users), users, "user_id", "left_semi")
 
 
 def add_ratings(journal: Journal, ratings: DataFrame, movie_profile: DataFrame) -> DataFrame:
@@ -99,4 +99,6 @@ def pending_changes(
         _of_users(state, table, users).select("user_id", by, F.col(value).alias(f"{age}_{value}"))
         for age, state in states.items()
     )
-    return old.join(new, ["user_id", by], "full")
+    both = by_size(old.unionByName(new, allowMissingColumns=True), "user_id")
+    values = (F.max(f"{age}_{value}").alias(f"{age}_{value}") for age in states)
+    return both.groupBy("user_id", by).agg(*values)

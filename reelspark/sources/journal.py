@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelspark.operators.joins import by_range, by_size, lookup_join
 from reelspark.sources import files
 from reelspark.sources.tables import literal_table
 
@@ -133,9 +134,10 @@ class Journal:
             # The oldest write holds the bulk of a part. It is only filtered, never sorted.
             changes = self._scan(schema, newer)
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_write"))
-            latest = changes.withColumn("_write", F.rank().over(newest_first)).where("_write = 1")
-            rows = rows.join(changes, list(table.key), "left_anti").select(rows.columns)
-            rows = rows.unionByName(latest)
+            by_key = by_size(changes, *table.key)
+            latest = by_key.withColumn("_write", F.rank().over(newest_first)).where("_write = 1")
+            unchanged = lookup_join(rows, changes.select(*table.key), table.key, "left_anti")
+            rows = unchanged.select(rows.columns).unionByName(latest)
         return rows.where("_live").drop("_write", "_live")
 
     def _add(
@@ -181,8 +183,7 @@ class Journal:
             return {"all": folder}
         rows = rows.withColumn("part", part)
         if regroup or table.hashed_by:
-            order = table.hashed_by or table.dated_by
-            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", order)
+            rows = by_range(rows, "part", table.hashed_by or table.dated_by)
         rows.write.partitionBy("part").parquet(path)
         names = files.list_names(self.spark, path)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
