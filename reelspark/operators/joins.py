@@ -28,6 +28,9 @@ _ROW_BYTES = 10
 # A lookup table of fewer stored bytes is left for Spark to broadcast.
 HASHED_BYTES = 512 << 10
 
+# The copies of a large lookup table add about this share to the bytes of the rows that it meets.
+_COPIED_SHARE = 0.25
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -48,9 +51,24 @@ def skew_join(
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A ``skew_join`` with a table of few rows per key, which spares the many ``rows`` a sort."""
-    is_hashed = _broadcast_bytes(table) < _stored_bytes(table) <= _hashable_bytes(table)
-    return skew_join(rows, table.hint("shuffle_hash") if is_hashed else table, key, how)
+    """An inner or left join with a stored table of few rows per key, without sorting the ``rows``.
+
+    It is a ``skew_join`` while the session's shuffle partitions can hash the table. A larger table
+    is dealt over as many tasks as it needs, in a few copies between which a hot key is split.
+    """
+    n_bytes = _stored_bytes(table)
+    if n_bytes <= _broadcast_bytes(table):
+        return skew_join(rows, table, key, how)
+    if n_bytes <= _hashable_bytes(table):
+        return skew_join(rows, table.hint("shuffle_hash"), key, how)
+
+    n_copies = min(ceil(_COPIED_SHARE * _stored_bytes(rows) / n_bytes) or 1, _n_cores(rows))
+    n_tasks = min(ceil(n_copies * n_bytes / TASK_BYTES), _MAX_TASKS)
+    keys = [key, "_copy"] if isinstance(key, str) else [*key, "_copy"]
+    rows = rows.withColumn("_copy", bucket(n_copies, *keys[:-1], *_id_columns(rows)))
+    copies = table.withColumn("_copy", each_bucket(n_copies)).repartition(n_tasks, *keys)
+    joined = rows.repartition(n_tasks, *keys).join(copies.hint("shuffle_hash"), keys, how)
+    return joined.drop("_copy")
 
 
 def suits_hash_join(table: DataFrame) -> bool:

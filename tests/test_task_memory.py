@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.analytics.audiences import taste_quantiles
 from reelspark.operators import joins
-from reelspark.recommender import incremental
+from reelspark.recommender import incremental, model
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
@@ -72,3 +73,26 @@ def test_a_small_lookup_table_is_still_broadcast(spark, plan_of, limit):
     rows, table = stored(spark, 10, key="id"), stored(spark, 10_000, key="id")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert "BroadcastHashJoin" in plan_of(joins.lookup_join(rows, table, "key", "left_semi"))
+
+
+def tastes_for_a_large_catalogue(spark) -> DataFrame:
+    ratings = stored(spark, 30_000, user_id="id div 2", movie_id="id", rating="1D + id % 2")
+    genres = stored(spark, 30_000, movie_id="id", tag="if(id % 2 = 0, 'war', 'drama')")
+    return model.user_profile(model.rating_matrix(ratings), genres)
+
+
+def test_quantiles_of_a_large_catalogue_need_no_sort(spark, plan_of):
+    medians = taste_quantiles(tastes_for_a_large_catalogue(spark)).where("percent = 50")
+    assert "Sort" not in plan_of(medians)
+    assert_rows(medians, [("war", 50, 15_000, 1.0), ("drama", 50, 15_000, 2.0)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_copied_lookup_table_joins_like_a_plain_one(spark, how):
+    key = "CASE WHEN id % 50 = 0 THEN null WHEN id % 50 = 1 THEN id ELSE 7 END"
+    rows = stored(spark, 60_000, key=key, row_id="xxhash64(id)")
+    table = stored(spark, 10_000, key="nullif(id div 2, 0)", value="id")
+    found, plain = joins.lookup_join(rows, table, "key", how), rows.join(table, "key", how)
+    in_order = [(name, "ascending") for name in plain.columns]
+    assert found.toArrow().sort_by(in_order).equals(plain.toArrow().sort_by(in_order))
+    assert largest_task(found) < 0.6 * plain.count()
