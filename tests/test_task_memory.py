@@ -96,3 +96,9 @@ def test_a_copied_lookup_table_joins_like_a_plain_one(spark, how):
     in_order = [(name, "ascending") for name in plain.columns]
     assert found.toArrow().sort_by(in_order).equals(plain.toArrow().sort_by(in_order))
     assert largest_task(found) < 0.6 * plain.count()
+
+
+def test_prior_of_a_large_catalogue_needs_no_sort(spark, plan_of):
+    prior = model.genre_prior(tastes_for_a_large_catalogue(spark))
+    assert "Sort" not in plan_of(prior)
+    assert_rows(prior, [("war", 15_000, 1.0), ("drama", 15_000, 2.0)])
