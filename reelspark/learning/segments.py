@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import array_sum
-from reelspark.operators.joins import gather, skew_join
+from reelspark.operators.joins import by_size, skew_join
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import literal_table
 
@@ -21,7 +21,8 @@ def taste_clusters(tastes: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
         return literal_table(tastes.sparkSession, [], columns)
 
     weights = (F.sum(F.when(F.col("tag") == tag, F.col("weight")).otherwise(0.0)) for tag in genres)
-    points = stage(gather(tastes, ["user_id"], F.array(*weights).alias("point")))
+    by_user = by_size(tastes, "user_id").groupBy("user_id")
+    points = stage(by_user.agg(F.array(*weights).alias("point")))
     points = points.withColumn("features", array_to_vector("point"))
     # The block solver fails when there are fewer than k distinct points.
     kmeans = KMeans(k=k, seed=seed, maxIter=20, tol=0.02, solver="row", predictionCol="cluster_id")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.analytics.audiences import taste_quantiles
+from reelspark.learning import segments
 from reelspark.operators import joins
 from reelspark.recommender import incremental, model
 from reelspark.session import changed_settings
@@ -102,3 +103,19 @@ def test_prior_of_a_large_catalogue_needs_no_sort(spark, plan_of):
     prior = model.genre_prior(tastes_for_a_large_catalogue(spark))
     assert "Sort" not in plan_of(prior)
     assert_rows(prior, [("war", 15_000, 1.0), ("drama", 15_000, 2.0)])
+
+
+def test_taste_vectors_are_built_in_small_tasks(spark, monkeypatch):
+    sizes = []
+
+    def measured_stage(frame: DataFrame) -> DataFrame:
+        if "point" in frame.columns:
+            sizes.append(largest_task(frame))
+        return stage(frame)
+
+    monkeypatch.setattr(segments, "stage", measured_stage)
+    tastes = stored(spark, 10_000, user_id="xxhash64(id)", tag="'war'", weight="1D + id % 2")
+    clusters = segments.taste_clusters(tastes, k=2)
+    assert len(sizes) == 1 and sizes[0] < 3000
+    counts = clusters.groupBy("cluster_id", "distance").count()
+    assert_rows(counts, [(0, 0.0, 5000), (1, 0.0, 5000)])
