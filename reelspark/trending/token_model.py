@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from reelspark.trending.entities import join_tokens
 # Of labels with equal sums, the first wins.
 LABELS = ("NONE", "ORG", "PERSON", "PLACE", "WORK")
 OFFSETS = (-2, -1, 0, 1, 2)
-_SLOTS = list(product(LABELS, OFFSETS))
+
+# Only the differences between labels decide, so a vote is kept as its lead over the first label.
+_VOTES = {slot: f"vote_{n}" for n, slot in enumerate(product(LABELS[1:], OFFSETS))}
 
 # A feature with up to this many values is broadcast. A larger one is joined by a shuffle.
 BROADCAST_VALUES = 200_000
@@ -38,38 +41,42 @@ class TokenModel:
         # Only whole texts are shuffled. The weights come to their tokens, which stay together.
         texts = by_size(texts, "text_id", growth=4)
         tokens = texts.select("text_id", F.posexplode(pieces).alias("n", "piece"))
-        tokens = self._with_votes(tokens.withColumn("token", F.ltrim("piece")))
-
         in_order = Window.partitionBy("text_id").orderBy("n")
-        near = {f"votes_{n}": F.lead("votes", n).over(in_order) for n in OFFSETS if n}
-        end = F.sum(F.length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        tokens = tokens.withColumns(near | {"votes_0": F.col("votes"), "end_pos": end.cast("int")})
 
         def total(label: str) -> Column:
-            votes = (F.get(f"votes_{n}", _SLOTS.index((label, n))) for n in OFFSETS)
-            return sum(map(F.zeroifnull, votes))
+            near = (F.lead(_VOTES[label, n], n, 0).over(in_order) for n in OFFSETS if n)
+            return sum(near, F.col(_VOTES[label, 0]))
 
-        tokens = tokens.withColumns({label: total(label) for label in LABELS})
+        totals = {LABELS[0]: F.lit(0)} | {label: total(label) for label in LABELS[1:]}
+        end = F.sum(F.length("piece")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        tokens = self._with_votes(tokens).withColumns(totals | {"end_pos": end.cast("int")})
         winner = F.coalesce(*(F.when(F.col(name) == F.greatest(*LABELS), name) for name in LABELS))
-        start = F.col("end_pos") - F.length("token")
+        start = F.col("end_pos") - F.length(F.ltrim("piece"))
         labelled = tokens.withColumns({"entity_type": winner, "start_pos": start})
         return join_tokens(labelled.where("entity_type <> 'NONE'"), may_continue=F.lit(True))
 
     def _with_votes(self, tokens: DataFrame) -> DataFrame:
-        """Add ``votes``: what each token adds to each label at each offset."""
-        shape = F.regexp_replace("token", r"(?:\p{Ll}\p{M}*+)++", "x")
+        """Add the ``_VOTES``: what each token adds to each label at each offset."""
+        token = F.ltrim("piece")
+        shape = F.regexp_replace(token, r"(?:\p{Ll}\p{M}*+)++", "x")
         shape = F.regexp_replace(shape, r"(?:\p{Lu}\p{M}*+)++", "X")
-        values = {"word": F.col("token"), "suffix": F.right("token", F.lit(3)), "shape": shape}
-        sums = (
-            F.expr(f"sum(if(label = '{label}' AND token_offset = {offset}, nvl(weight, 0), 0))")
-            for label, offset in _SLOTS
+        values = {"word": token, "suffix": F.right(token, F.lit(3)), "shape": shape}
+
+        def weight(label: str, offset: int) -> Column:
+            is_due = f"label = '{label}' AND token_offset = {offset}"
+            return F.expr(f"sum(if({is_due}, nvl(weight, 0), 0))")
+
+        leads = (
+            (weight(label, offset) - weight(LABELS[0], offset)).alias(name)
+            for (label, offset), name in _VOTES.items()
         )
         used = self.weights.where(F.col("feature").isin(*values))
         by_value = used.groupBy("feature", "feature_value")
-        votes = stage(by_value.agg(F.array(*sums).alias("votes")))
+        votes = stage(by_value.agg(F.struct(*leads).alias("votes")))
         sizes = dict(votes.groupBy("feature").count().collect())
 
-        described, none = tokens, F.lit([0] * len(_SLOTS)).cast("array<bigint>")
+        zeros = (F.lit(0).cast("bigint").alias(name) for name in _VOTES.values())
+        described, none = tokens, F.struct(*zeros)
         for feature, value in values.items():
             known = votes.where(F.col("feature") == feature).select("feature_value", "votes")
             if sizes.get(feature, 0) <= BROADCAST_VALUES:
@@ -77,5 +84,8 @@ class TokenModel:
             described = described.withColumn("feature_value", value)
             described = skew_join(described, known, "feature_value", "left")
             described = described.withColumn(feature, F.coalesce("votes", none)).drop("votes")
-        total = reduce(lambda one, other: F.zip_with(one, other, lambda a, b: a + b), values)
-        return described.select(*tokens.columns, total.alias("votes"))
+        totals = (
+            reduce(add, (F.col(feature)[name] for feature in values)).alias(name)
+            for name in _VOTES.values()
+        )
+        return described.select(*tokens.columns, *totals)

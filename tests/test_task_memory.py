@@ -1,5 +1,7 @@
 """No task sorts or hashes a fixed share of a growing table. All rows are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from reelspark.recommender import incremental, model
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
+from reelspark.trending.token_model import TokenModel
 from tests.support import assert_rows
 from tests.test_task_sizes import largest_task
 
@@ -119,3 +122,22 @@ def test_taste_vectors_are_built_in_small_tasks(spark, monkeypatch):
     assert len(sizes) == 1 and sizes[0] < 3000
     counts = clusters.groupBy("cluster_id", "distance").count()
     assert_rows(counts, [(0, 0.0, 5000), (1, 0.0, 5000)])
+
+
+def test_tokens_are_sorted_with_plain_numbers_and_one_text(spark, capsys):
+    weights = spark.createDataFrame(
+        [
+            ("shape", "Xx", 0, "PERSON", 2),
+            ("word", "The", 0, "NONE", 2),
+            ("word", "in", -1, "PLACE", 3),
+            ("word", "inc", 1, "NONE", -1),
+        ],
+        "feature string, feature_value string, token_offset int, label string, weight int",
+    )
+    texts = stored(spark, 1, text_id="id", text="'The  Ann Lee in Ayr of acme inc'")
+    found = TokenModel(weights)(texts)
+    found.explain("formatted")
+    sorts = re.findall(r"\) Sort\nInput .*piece.*", capsys.readouterr().out)
+    assert sorts and not any("token#" in sort or "votes#" in sort for sort in sorts)
+    spans = [(5, 12, "Ann Lee", "PERSON"), (16, 19, "Ayr", "PLACE"), (23, 27, "acme", "ORG")]
+    assert_rows(found.drop("text_id"), spans)
