@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import actor_names, director_names, genre_names
-from reelspark.operators.joins import gather, inlined, skew_join
+from reelspark.operators.joins import by_size, gather, inlined, skew_join
 from reelspark.operators.ranking import number_rows
 from reelspark.warehouse.catalogue import genre_dictionary, reserved_tag
 from reelspark.warehouse.quality import QualityError, unknown_genres
@@ -17,7 +17,7 @@ def user_dim(ratings: DataFrame) -> DataFrame:
 
 def time_dim(ratings: DataFrame) -> DataFrame:
     """Every distinct rating instant with its calendar fields."""
-    instants = ratings.select("rated_at").dropna().distinct()
+    instants = by_size(ratings.select("rated_at").dropna(), "rated_at").distinct()
     return instants.withColumns(
         {"year": F.year("rated_at"), "month": F.month("rated_at"), "day": F.day("rated_at")}
     )

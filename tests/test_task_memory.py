@@ -14,6 +14,7 @@ from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
 from reelspark.trending.token_model import TokenModel
+from reelspark.warehouse.dimensions import time_dim
 from tests.support import assert_rows
 from tests.test_task_sizes import largest_task
 
@@ -141,3 +142,10 @@ def test_tokens_are_sorted_with_plain_numbers_and_one_text(spark, capsys):
     assert sorts and not any("token#" in sort or "votes#" in sort for sort in sorts)
     spans = [(5, 12, "Ann Lee", "PERSON"), (16, 19, "Ayr", "PLACE"), (23, 27, "acme", "ORG")]
     assert_rows(found.drop("text_id"), spans)
+
+
+def test_instants_are_told_apart_in_small_tasks(spark):
+    instant = "timestampadd(SECOND, nullif(id div 2, 0) * 997, timestamp_ntz'2001-01-01')"
+    instants = time_dim(stored(spark, 40_000, rated_at=instant))
+    assert largest_task(instants) < 3000
+    assert_rows(instants.groupBy("year").count(), [(2001, 19_999)])
