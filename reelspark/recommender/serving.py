@@ -12,7 +12,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import lookup_join, skew_join
 from reelspark.operators.match_index import MatchIndex
 from reelspark.recommender import model
 from reelspark.recommender.model import GENRES, ContentModel
@@ -39,7 +39,12 @@ def routed_to(routed: DataFrame, strategy: str) -> DataFrame:
 
 def of_requesters(frame: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose ``user_id`` has made a request."""
-    return skew_join(frame, requests.select("user_id").distinct(), "user_id", "left_semi")
+    return lookup_join(frame, _requesters(requests), "user_id", "left_semi")
+
+
+def _requesters(requests: DataFrame) -> DataFrame:
+    """Staged, so that their number is known before any rating is shuffled for them."""
+    return stage(requests.select("user_id").distinct())
 
 
 class Recommender:
@@ -67,9 +72,10 @@ class Recommender:
 
     def answer_known(self, requests: DataFrame) -> DataFrame:
         """The best unrated movies, for the requests of users whom the model knows."""
-        users = of_requesters(self.content.users, requests)
-        lists = best_unrated(self._index, users, of_requesters(self.ratings, requests), self.k)
-        return skew_join(requests, lists, "user_id")
+        asking = _requesters(requests)
+        users = lookup_join(self.content.users, asking, "user_id", "left_semi")
+        rated = lookup_join(self.ratings, asking, "user_id", "left_semi")
+        return skew_join(requests, best_unrated(self._index, users, rated, self.k), "user_id")
 
     def answer_by_genres(self, requests: DataFrame) -> DataFrame:
         """The best movies for the chosen genres, assuming the average taste for each of them."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelspark.analytics.audiences import taste_quantiles
 from reelspark.learning import segments
 from reelspark.operators import joins
-from reelspark.recommender import incremental, model
+from reelspark.recommender import incremental, model, serving
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
@@ -149,3 +149,10 @@ def test_instants_are_told_apart_in_small_tasks(spark):
     instants = time_dim(stored(spark, 40_000, rated_at=instant))
     assert largest_task(instants) < 3000
     assert_rows(instants.groupBy("year").count(), [(2001, 19_999)])
+
+
+def test_ratings_of_requesters_are_found_without_a_sort(spark, plan_of):
+    ratings = stored(spark, 1000, user_id="id div 2", movie_id="id")
+    found = serving.of_requesters(ratings, stored(spark, 6, user_id="nullif(id % 3, 0)"))
+    assert "Sort" not in plan_of(found)
+    assert_rows(found, [(1, 2), (1, 3), (2, 4), (2, 5)])
