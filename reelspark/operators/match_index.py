@@ -22,7 +22,7 @@ from reelspark.functions.numbers import best_first
 from reelspark.operators.arrays import best_per_owner, chunks, flatten, ranges
 from reelspark.operators.blocks import Kernel, against_one_block, against_own_block
 from reelspark.operators.class_bands import ClassBands
-from reelspark.operators.joins import bucket, each_bucket, skew_join
+from reelspark.operators.joins import bucket, by_size, each_bucket, lookup_join, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
 
@@ -89,7 +89,7 @@ class MatchIndex:
         spare = F.when(F.size("item_ids") > self._depth, F.size("item_ids") - k).alias("spare")
         item = F.explode("item_ids").alias("item_id")
         indexed = self._classes.select("block", "first_id", spare, item)
-        lost = skew_join(excluded, indexed, "item_id")
+        lost = by_size(lookup_join(excluded, indexed, "item_id"), "query_id", "block")
         by_class = lost.groupBy("query_id", "block", "first_id", "spare")
         by_class = by_class.agg(F.collect_set("item_id").alias("lost"))
         return by_class.groupBy("query_id", "block").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelspark.analytics.audiences import taste_quantiles
 from reelspark.learning import segments
-from reelspark.operators import joins
+from reelspark.operators import joins, match_index
 from reelspark.recommender import incremental, model, serving
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
@@ -156,3 +156,19 @@ def test_ratings_of_requesters_are_found_without_a_sort(spark, plan_of):
     found = serving.of_requesters(ratings, stored(spark, 6, user_id="nullif(id % 3, 0)"))
     assert "Sort" not in plan_of(found)
     assert_rows(found, [(1, 2), (1, 3), (2, 4), (2, 5)])
+
+
+def index_and_queries(spark) -> tuple[match_index.MatchIndex, DataFrame, DataFrame]:
+    items = stored(spark, 5, item_id="id", features="array('war')")
+    queries = stored(spark, 10_000, query_id="xxhash64(id)", weights="map('war', 2D)")
+    excluded = stored(spark, 10_000, query_id="xxhash64(id)", item_id="id % 2")
+    return match_index.MatchIndex(items), queries, excluded
+
+
+def test_rated_movies_are_listed_in_small_tasks(spark, monkeypatch, plan_of):
+    (index, queries, excluded), staged = index_and_queries(spark), []
+    monkeypatch.setattr(match_index, "stage", lambda frame: staged.append(frame) or stage(frame))
+    best = index.best(queries, 1, excluded)
+    (lists,) = staged
+    assert "Sort" not in plan_of(lists) and largest_task(lists) < 3000
+    assert_rows(best.groupBy("item_id").count(), [(0, 5000), (1, 5000)])
