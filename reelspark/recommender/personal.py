@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import best_first, is_finite
-from reelspark.operators.joins import each_bucket, skew_join
+from reelspark.operators.joins import by_size, each_bucket, skew_join
 from reelspark.operators.match_index import MatchIndex
 from reelspark.operators.ranking import first_per_group, number_rows, top_per_group
 from reelspark.recommender import model
@@ -89,13 +89,16 @@ def feed_audience(
 ) -> DataFrame:
     """For each of a feed's movies, the users who score it highest and have not rated it.
 
-    Each user is scored once per place in the feed, and every task keeps only its own best.
+    Each user is scored once per place in the feed. A task takes a bounded number of users and keeps
+    only its own best, so the other scores are never shuffled.
     """
     listed = feed.select((F.col("rank") - 1).alias("place"), "movie_id")
     listed = F.broadcast(content.movies.join(F.broadcast(listed.limit(feed_length)), "movie_id"))
-    scored = content.users.withColumn("place", each_bucket(feed_length)).join(listed, "place")
-    raters = ratings.join(listed, "movie_id").select("movie_id", "user_id").distinct()
-    scores = scored.select("movie_id", "user_id", model.score().alias("score"))
-    unrated = scores.join(raters, ["movie_id", "user_id"], "left_anti")
-    best = top_per_group(unrated, ["movie_id"], [best_first("score"), "user_id"], size)
+    raters = ratings.join(listed, "movie_id").groupBy("user_id")
+    rated = raters.agg(F.collect_set("movie_id").alias("rated"))
+    users = by_size(content.users, "user_id").join(rated, "user_id", "left")
+    pairs = users.withColumn("place", each_bucket(feed_length)).join(listed, "place")
+    unrated = pairs.where(F.isnull("rated") | ~F.array_contains("rated", F.col("movie_id")))
+    scores = unrated.select("movie_id", "user_id", model.score().alias("score"))
+    best = top_per_group(scores, ["movie_id"], [best_first("score"), "user_id"], size)
     return best.select("movie_id", "rank", "user_id", "score")

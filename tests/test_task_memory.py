@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from reelspark.analytics.audiences import taste_quantiles
 from reelspark.learning import segments
 from reelspark.operators import joins, match_index
-from reelspark.recommender import incremental, model, serving
+from reelspark.recommender import incremental, model, personal, serving
 from reelspark.session import changed_settings
 from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
 from reelspark.trending.token_model import TokenModel
 from reelspark.warehouse.dimensions import time_dim
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffle_metric
 from tests.test_task_sizes import largest_task
 
 
@@ -172,3 +172,13 @@ def test_rated_movies_are_listed_in_small_tasks(spark, monkeypatch, plan_of):
     (lists,) = staged
     assert "Sort" not in plan_of(lists) and largest_task(lists) < 3000
     assert_rows(best.groupBy("item_id").count(), [(0, 5000), (1, 5000)])
+
+
+def test_only_the_best_of_an_audience_are_shuffled(spark):
+    movies = stored(spark, 10, movie_id="id", tags="array('war')")
+    users = stored(spark, 10_000, user_id="id", terms="map('war', double(-id))")
+    feed = stored(spark, 10, rank="int(id + 1)", movie_id="id")
+    ratings = stored(spark, 4, user_id="0L", movie_id="id % 2")
+    best = personal.feed_audience(model.ContentModel(movies, users, None), feed, 10, ratings, 1)
+    assert sum(shuffle_metric(best, "shuffleRecordsWritten")) < 15_000
+    assert_rows(best.drop("rank", "score"), [(movie, int(movie < 2)) for movie in range(10)])
