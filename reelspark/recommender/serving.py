@@ -111,7 +111,7 @@ class Recommender:
         )
 
     def with_titles(self, answers: DataFrame) -> DataFrame:
-        return skew_join(answers, self.content.movies.select("movie_id", "title"), "movie_id")
+        return lookup_join(answers, self.content.movies.select("movie_id", "title"), "movie_id")
 
 
 def _typical_terms(content: ContentModel) -> Column:

@@ -182,3 +182,11 @@ def test_only_the_best_of_an_audience_are_shuffled(spark):
     best = personal.feed_audience(model.ContentModel(movies, users, None), feed, 10, ratings, 1)
     assert sum(shuffle_metric(best, "shuffleRecordsWritten")) < 15_000
     assert_rows(best.drop("rank", "score"), [(movie, int(movie < 2)) for movie in range(10)])
+
+
+def test_answers_get_their_titles_without_a_sort(spark, plan_of):
+    movies = stored(spark, 3, movie_id="id", title="concat('Part ', id)", tags="array('war')")
+    recommender = serving.Recommender(model.ContentModel(movies, None, None), None)
+    titled = recommender.with_titles(stored(spark, 1000, request_id="id", movie_id="id % 2"))
+    assert "Sort" not in plan_of(titled)
+    assert_rows(titled.groupBy("title").count(), [("Part 0", 500), ("Part 1", 500)])
