@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.pages import SITE, movie_url, poster_url
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import lookup_join, skew_join
 from reelspark.operators.ranking import first_per_group
+from reelspark.sources.scratch import stage
 
 
 def title_links(catalogue: DataFrame, site: str = SITE) -> DataFrame:
@@ -40,8 +41,8 @@ def display_cards(
     shown = answers.select("movie_id").distinct()
     movies = catalogue.select("movie_id", "meta_id").join(shown, "movie_id", "left_semi")
     wanted = skew_join(pages, movies.select("meta_id").distinct(), "meta_id", "left_semi")
-    extras = skew_join(movies, poster_urls(wanted, site), "meta_id", "left")
-    return skew_join(answers, extras, "movie_id", "left").select(
+    extras = stage(skew_join(movies, poster_urls(wanted, site), "meta_id", "left"))
+    return lookup_join(answers, extras, "movie_id", "left").select(
         "request_id",
         "rank",
         "movie_id",

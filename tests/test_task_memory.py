@@ -15,6 +15,7 @@ from reelspark.sources.journal import Journal
 from reelspark.sources.scratch import stage
 from reelspark.trending.token_model import TokenModel
 from reelspark.warehouse.dimensions import time_dim
+from reelspark.warehouse.links import display_cards
 from tests.support import assert_rows, shuffle_metric
 from tests.test_task_sizes import largest_task
 
@@ -190,3 +191,14 @@ def test_answers_get_their_titles_without_a_sort(spark, plan_of):
     titled = recommender.with_titles(stored(spark, 1000, request_id="id", movie_id="id % 2"))
     assert "Sort" not in plan_of(titled)
     assert_rows(titled.groupBy("title").count(), [("Part 0", 500), ("Part 1", 500)])
+
+
+def test_answers_become_cards_without_a_sort(spark, plan_of):
+    answers = stored(spark, 1000, request_id="id", rank="1", movie_id="id % 2", title="'Up'")
+    catalogue = stored(spark, 1, movie_id="id", meta_id="id + 7")
+    day = "timestamp_ntz'2001-01-01'"
+    pages = stored(spark, 1, meta_id="7L", fetched_at=day, http_status="404", html="''")
+    cards = display_cards(answers, catalogue, pages)
+    assert "Sort" not in plan_of(cards)
+    counts = cards.groupBy(F.col("movie_url").endswith("/7"), "has_poster").count()
+    assert_rows(counts, [(False, False, 500), (True, False, 500)])
