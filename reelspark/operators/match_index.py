@@ -22,7 +22,7 @@ from reelspark.functions.numbers import best_first
 from reelspark.operators.arrays import best_per_owner, chunks, flatten, ranges
 from reelspark.operators.blocks import Kernel, against_one_block, against_own_block
 from reelspark.operators.class_bands import ClassBands
-from reelspark.operators.joins import bucket, by_size, each_bucket, lookup_join, skew_join
+from reelspark.operators.joins import bucket, by_size, each_bucket, lookup_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
 
@@ -69,6 +69,7 @@ class MatchIndex:
             nothing = F.array().cast("array<bigint>")
             return self._search(probes.withColumn("excluded", nothing), k, min_overlap)
         lists = stage(self._exclusion_lists(excluded, k))
+        probes = by_size(probes, "query_id", "block")
         probes = probes.join(lists.drop("at_cut"), ["query_id", "block"], "left")
         unsettled = lists.where("at_cut").select("query_id")
         if unsettled.isEmpty():
@@ -77,7 +78,7 @@ class MatchIndex:
         # A query that excludes most of what is kept of a class would run into the cut. Those few
         # are put to a deeper index.
         unsettled = stage(queries.join(unsettled, "query_id", "left_semi"))
-        excluded = stage(skew_join(excluded, unsettled, "query_id", "left_semi"))
+        excluded = stage(lookup_join(excluded, unsettled, "query_id", "left_semi"))
         found = self._search(probes.join(unsettled, "query_id", "left_anti"), k, min_overlap)
         return found.unionByName(self._deeper().best(unsettled, k, excluded, min_overlap))
 

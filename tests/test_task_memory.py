@@ -202,3 +202,8 @@ def test_answers_become_cards_without_a_sort(spark, plan_of):
     assert "Sort" not in plan_of(cards)
     counts = cards.groupBy(F.col("movie_url").endswith("/7"), "has_poster").count()
     assert_rows(counts, [(False, False, 500), (True, False, 500)])
+
+
+def test_lists_are_searched_in_small_tasks(spark):
+    index, queries, excluded = index_and_queries(spark)
+    assert largest_task(index.best(queries, 1, excluded)) < 3000
