@@ -193,6 +193,45 @@ def test_seeds_are_made_from_lines_of_like_lengths(spark, monkeypatch):
     assert len(lengths) == 50 and lengths == sorted(lengths)
 
 
+def test_a_line_is_read_only_in_the_passes_of_its_lengths(spark, monkeypatch):
+    lines = [prose(n_words, f"{n_words} {n}") for n_words in (7, 25, 80) for n in range(20)]
+    lines += [edited(line, n, 2) for n, line in enumerate(lines)]
+    n_read = []
+
+    def screened_members(lines, *arguments):
+        n_read.append(lines.count())
+        return screening.screened_members(lines, *arguments)
+
+    monkeypatch.setattr(line_dedup, "screened_members", screened_members)
+    monkeypatch.setattr(line_dedup, "PASS_BYTES", 1)
+    due, removed = due_and_removed(spark, lines)
+    assert removed == due == set(range(60, 120))
+    assert len(n_read) > 1 and max(n_read) < len(lines)
+
+
+def test_a_class_beyond_one_pass_and_shard_loses_no_link(spark, monkeypatch):
+    lines = [prose(30, n)[:104] + "x" for n in range(60)]
+    lines += [edited(line, n, 3) for n, line in enumerate(lines)]
+    lines += [f"{lines[0]} {n}" for n in range(20)]
+    monkeypatch.setattr(line_dedup, "PASS_BYTES", 80_000)
+    monkeypatch.setattr(screening, "SHARD_BYTES", 30_000)
+    due, removed = due_and_removed(spark, lines)
+    assert removed == due == set(range(60, 140))
+
+
+def test_a_pair_in_many_buckets_is_compared_once(monkeypatch):
+    n_compared, compare = [], Strings.within_distance
+    monkeypatch.setattr(
+        Strings, "within_distance", lambda *a: n_compared.append(len(a[1])) or compare(*a)
+    )
+    nodes, same, lines = [0, 1] * 50, [0] * 100, [prose(30, 0), edited(prose(30, 0), 0)]
+    columns = {"node": nodes, "label": nodes, "tile": same, "inside": same, "payload": lines * 50}
+    rows = pa.table(columns | {"key": np.arange(100) // 2})
+    edges = collisions._forest(rows, partial(line_dedup._edit_verifier, 0.85), 10_000)
+    assert edges.to_pylist() == [{"a": 0, "b": 1}] * 50
+    assert sum(n_compared) == 1
+
+
 def test_a_crowd_of_near_copies_keeps_one(spark):
     line = prose(20, "crowd")
     crowd = "".join(f"{line} {n}\n" for n in range(2 * screening.CROWDED_ENTRIES))
