@@ -31,6 +31,12 @@ HASHED_BYTES = 512 << 10
 # The copies of a large lookup table add about this share to the bytes of the rows that it meets.
 _COPIED_SHARE = 0.25
 
+# By default Spark streams a shuffle to this many tasks. For more, each sender holds all its rows.
+STREAMED_TASKS = 200
+
+# Hot keys are told from a sample of this many rows for each task.
+_SAMPLED_ROWS = 1000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -71,6 +77,35 @@ def lookup_join(
     return joined.drop("_copy")
 
 
+def sized_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup_join`` whose result is to be shuffled again, as by ``by_size``.
+
+    In a wide shuffle a task holds all that it sends. Adaptive execution would give it millions of
+    rows, and a hot key whole. So large inputs are joined in as many tasks as they need, and a key
+    of over half a task's rows is split between as many copies of its entries in the table.
+    """
+    n_bytes = _stored_bytes(table)
+    n_tasks = min(ceil((_stored_bytes(rows) + n_bytes) / TASK_BYTES), _MAX_TASKS)
+    if n_tasks <= STREAMED_TASKS or n_bytes <= _broadcast_bytes(table):
+        return lookup_join(rows, table, key)
+
+    rows = stage(rows)
+    n_rows = max(rows.count(), 1)
+    share = min(_SAMPLED_ROWS * n_tasks / n_rows, 1.0)
+    n_copies = F.ceil(F.count("*") * (2 * n_tasks / share / n_rows)).alias("_copy")
+    hot = rows.select(key).sample(share, seed=0).groupBy(key).agg(n_copies).where("_copy > 1")
+    # Fewer than two keys for each task can be that frequent.
+    hot = F.broadcast(stage(hot))
+
+    def dealt(side: DataFrame, copy: Column) -> DataFrame:
+        counted = side.join(hot, key, "left").fillna(1, "_copy")
+        return counted.withColumn("_copy", copy).repartition(n_tasks, key, "_copy")
+
+    copies = dealt(table, each_bucket(F.col("_copy"))).hint("shuffle_hash")
+    rows = dealt(rows, bucket(F.col("_copy"), key, *_id_columns(rows)))
+    return rows.join(copies, [key, "_copy"]).drop("_copy")
+
+
 def suits_hash_join(table: DataFrame) -> bool:
     """Whether a table is too large to broadcast, yet each shuffle partition of it fits memory."""
     return HASHED_BYTES < _stored_bytes(table) <= _hashable_bytes(table)

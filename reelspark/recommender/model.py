@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
-from reelspark.operators.joins import by_size, gather, inlined, lookup_join, skew_join
+from reelspark.operators.joins import by_size, gather, inlined, lookup_join, sized_join, skew_join
 from reelspark.operators.match_index import score_summary
 from reelspark.warehouse.dimensions import user_dim
 
@@ -103,7 +103,7 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 
 def user_profile(matrix: DataFrame, profile: DataFrame) -> DataFrame:
     """Each user's mean rating per ``tag``. A pair whose mean is 0 counts as not rated."""
-    tagged = lookup_join(matrix.where(F.col("rating") != 0), profile, "movie_id")
+    tagged = sized_join(matrix.where(F.col("rating") != 0), profile, "movie_id")
     by_genre = by_size(tagged, "user_id").groupBy("user_id", "tag")
     return by_genre.agg(F.avg("rating").alias("weight"), F.count("*").alias("n_movies"))
 

@@ -110,6 +110,23 @@ def test_prior_of_a_large_catalogue_needs_no_sort(spark, plan_of):
     assert_rows(prior, [("war", 15_000, 1.0), ("drama", 15_000, 2.0)])
 
 
+def test_prior_sends_a_much_rated_movie_from_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "STREAMED_TASKS", 10, raising=False)
+    movie = "if(id % 2 = 0, 0, id)"
+    ratings = stored(spark, 20_000, user_id="id div 2", movie_id=movie, rating="1D + id % 2")
+    genres = stored(spark, 10_000, movie_id="if(id = 2, 0, id)", tag="if(id = 0, 'war', 'drama')")
+    matrix, senders = model.rating_matrix(ratings), []
+
+    def by_size(frame: DataFrame, key: str) -> DataFrame:
+        senders.append(largest_task(frame))
+        return joins.by_size(frame, key)
+
+    monkeypatch.setattr(model, "by_size", by_size)
+    prior = model.genre_prior(model.user_profile(matrix, genres))
+    assert len(senders) == 1 and senders[0] < 5000
+    assert_rows(prior, [("war", 10_000, 1.0), ("drama", 10_000, 1.25)])
+
+
 def test_taste_vectors_are_built_in_small_tasks(spark, monkeypatch):
     sizes = []
 
