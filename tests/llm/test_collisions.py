@@ -42,6 +42,15 @@ def test_a_hot_key_is_spread_over_all_shards():
     assert len(sizes) == 20 and max(sizes) < 1.5 * min(sizes)
 
 
+def test_links_that_many_tiles_find_are_written_once():
+    links = [*combinations([9, -4, 2**40, 7], 2), (1, 3)] * 5
+    edges = pa.table(list(zip(*links)), ["a", "b"])
+    found = list(zip(*collisions._spanning(edges).to_pydict().values()))
+    nodes = {node for link in links for node in link}
+    assert len(found) == 4 and smallest_reachable(nodes, found) == smallest_reachable(nodes, links)
+    assert collisions._spanning(edges[:0]) == edges[:0]
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(collisions, "SLICE_ROWS", 16)
     nodes = [*range(60), *random.Random(1).sample(range(60, 700), 140)]

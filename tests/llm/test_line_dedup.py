@@ -15,6 +15,7 @@ from reelspark.llm.edit_distance import Strings, levenshtein, within_distance
 from reelspark.llm.line_dedup import dedup_lines, normalise_lines, simhash_blocks
 from reelspark.llm.line_seeds import length_classes, one_byte_per_character, seed_keys
 from reelspark.llm.texts import bounds_of, majority_bits
+from reelspark.sources import files
 from reelspark.sources.tables import literal_table
 from tests.llm.brute_force import WORD, smallest_reachable
 from tests.llm.samples import DOCS, edited, frame_of, numbered, prose, with_clashing_columns
@@ -75,6 +76,34 @@ def test_a_bucket_of_distant_variants_is_not_compared_pair_by_pair(monkeypatch):
     assert links and len(alone) < 100
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgé ", [chr(0x4E00 + n) for n in range(600)]])
+def test_the_lower_bound_loses_no_pair_at_its_limit(letters):
+    dice, lines, pairs = random.Random(0), [], []
+    for length in [0, 3, 4, 9, 40, 64, 150, 400, 900] * 3 + [3990]:
+        line, n, own = "".join(dice.choices(letters, k=length)), length // 7, len(lines)
+        variants = [line, line[n:], line[: length - n], "x" * n + line, line[n // 2 :] + "x" * n]
+        variants += [re.sub("(.{6}).", rf"\1{new}", line) for new in ("", "x", "xy")]
+        lines += [*variants, mistyped(line, own)]
+        pairs += [(a, b) for a in range(own, len(lines)) for b in range(own, len(lines))]
+    distance = np.array([levenshtein(lines[a], lines[b]) for a, b in pairs])
+    assert Strings(pa.array(lines)).may_be_within(*np.transpose(pairs), distance).all()
+
+
+def test_unrelated_lines_in_a_bucket_need_no_edit_distance(monkeypatch):
+    n_compared, compare = [], Strings.within_distance
+    monkeypatch.setattr(
+        Strings, "within_distance", lambda *a: n_compared.append(len(a[1])) or compare(*a)
+    )
+    lines = [prose(100, n)[:400] for n in range(198)]
+    lines += [mistyped(lines[7], 0), re.sub("(.{6}).", r"\1#", lines[150])]
+    nodes, same = range(200), [0] * 200
+    columns = {"node": nodes, "label": nodes, "key": same, "tile": same, "inside": same}
+    rows = pa.table(columns | {"payload": lines})
+    edges = collisions._forest(rows, partial(line_dedup._edit_verifier, 0.85), 10_000)
+    assert edges.to_pylist() == [{"a": 7, "b": 198}, {"a": 150, "b": 199}]
+    assert sum(n_compared) < len(lines)
+
+
 def test_normalising():
     lines = [b"  Read  MORE...\r\n", "Ét, é!".encode(), b"--", b"", b"a\xffb"]
     expected = ["read more", "ét é", "", "", "a\ufffdb"]
@@ -239,6 +268,19 @@ def test_a_crowd_of_near_copies_keeps_one(spark):
     assert_rows(cut.select("doc_id", "kept"), [(1, f"{line} 0\n"), (2, ""), (3, prose(20, 3))])
 
 
+def test_the_stored_copy_of_all_lines_goes_after_the_search(spark, monkeypatch):
+    stored = []
+
+    def screened_members(lines, *arguments):
+        stored.extend(lines.inputFiles())
+        return screening.screened_members(lines, *arguments)
+
+    monkeypatch.setattr(line_dedup, "screened_members", screened_members)
+    cut = dedup_lines(frame_of(spark, {1: prose(20, 1), 2: edited(prose(20, 1), 0)}))
+    assert stored and not any(files.exists(spark, path) for path in stored)
+    assert_rows(cut.select("doc_id", "kept"), [(1, prose(20, 1)), (2, "")])
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b\nc")] * 2 + [(1, "z"), (2, "A b.\r\nd"), (None, "c"), (3, None), (4, "")]
     docs = with_clashing_columns(literal_table(spark, rows, DOCS), "kept", "removed")

@@ -37,6 +37,13 @@ def test_parcels_for_many_shards_leave_in_small_batches():
     assert contents(batches, "crowds", screening._MEMBER)["node"].tolist() == list(range(3000))
 
 
+def test_a_key_travels_in_six_bytes_and_a_far_place_as_anywhere():
+    keys = texts.mix(np.arange(100, dtype=np.uint64))
+    batches = parcels_of(keys, np.tile([-1, 0, 32_767, 32_768, 70_000], 20), 1)
+    entries = contents(batches, "entries", screening._ENTRY)
+    assert entries.nbytes == 600 and entries["place"].tolist() == [-1, 0, 32_767, -1, -1] * 20
+
+
 def test_a_shard_finds_repeated_keys_in_less_memory_than_twice_their_bytes():
     keys = np.random.default_rng(0).integers(0, 1 << 26, 4_000_000, np.uint32)
     found = np.zeros(len(keys), bool)
