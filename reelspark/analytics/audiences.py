Count raters in bounded tasks in genre_time_rollup

Symptom: genre_time_rollup spilled to disk, and its tasks grew with the ratings.
Evidence: On 0.07 GB the join's tasks tripled each rating for month, year and all time and hashed 20.3 million (genre, period, user) keys; the largest held 622 MB.
Fix: Reduce ratings to one row per user, genre and month in tasks sized by the input, count each user only in their first month of a period, and add years and all time up from the months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 605 s, shuffle 3.29 -> 3.00 GB, spill 2.48 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 80 -> 8 s, peak JVM execution memory of a task 1263 -> 109 MB; at 6 GB of input CPU 6524 -> 2890 s, shuffle 20.70 -> 19.27 GB, spill 15.99 -> 3.28 GB, read 3.74 -> 6.87 GB, longest task 129 -> 23 s, peak JVM execution memory of a task 2567 -> 1174 MB; with hot keys, at 1 GB of input CPU 1158 -> 508 s, shuffle 2.50 -> 2.44 GB, spill 1.78 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 73 -> 6 s, peak JVM execution memory of a task 1715 -> 109 MB.

@@ -1,11 +1,13 @@
 """Ratings summed up by genre, period, movie and actor."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.numbers import is_finite
 from reelspark.functions.times import month_label, month_number, year_label
-from reelspark.operators.joins import skew_join
+from reelspark.operators.joins import by_size, sized_join, skew_join
 from reelspark.operators.ranking import top_per_group
 from reelspark.sources.scratch import stage
 from reelspark.sources.tables import write_table
@@ -16,9 +18,13 @@ SKETCH_BITS = 14
 QUANTILE_PERCENTS = [10, 25, 50, 75, 90]
 
 
+def _year(month: str) -> Column:
+    return F.col(month) - F.col(month) % 100
+
+
 def _by_period(monthly: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate rows with a ``month_number`` per tag and month, year and all time."""
-    dated = monthly.withColumn("year", F.col("month") - F.col("month") % 100)
+    dated = monthly.withColumn("year", _year("month"))
     levels = [("tag", "year", "month"), ("tag", "year"), ("tag",)]
     totals = dated.groupingSets(levels, *levels[0]).agg(*measures)
     period = (
@@ -29,18 +35,43 @@ def _by_period(monthly: DataFrame, *measures: Column) -> DataFrame:
     return totals.select("tag", period.alias("period"), *totals.columns[3:])
 
 
-def _by_genre(ratings: DataFrame, profile: DataFrame) -> DataFrame:
+def _by_genre(ratings: DataFrame, profile: DataFrame, join: Callable = skew_join) -> DataFrame:
     dated = ratings.where("rated_at IS NOT NULL").withColumn("month", month_number("rated_at"))
-    return skew_join(dated, profile, "movie_id")
+    return join(dated.drop("rated_at"), profile, "movie_id")
 
 
 def genre_time_rollup(ratings: DataFrame, profile: DataFrame) -> DataFrame:
-    """Ratings, exact distinct raters and mean rating per genre and period."""
+    """Ratings, exact distinct raters and mean rating per genre and period.
+
+    A rater counts towards a year, or all time, only in their first month of it. Every figure then
+    adds up from the months, and no task has to hold the raters of each period.
+    """
+    tagged = _by_genre(ratings.where(is_finite("rating")), profile, sized_join)
+    # With the month in the key, a busy user is spread out until one row per month is left.
+    visit = ["user_id", "tag", "month"]
+    visits = by_size(tagged, *visit).groupBy(visit)
+    visits = visits.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+    previous = F.lag("month").over(Window.partitionBy("user_id", "tag").orderBy("month"))
+    visits = by_size(visits, "user_id", "tag").withColumn("previous", previous)
+
+    is_rater, is_new = F.isnotnull("user_id"), F.isnull("previous")
+    monthly = visits.groupBy("tag", "month").agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.sum("total").alias("total"),
+        F.count_if(is_rater).alias("raters"),
+        F.count_if(is_rater & (is_new | (_year("previous") < _year("month")))).alias("new_in_year"),
+        F.count_if(is_rater & is_new).alias("new"),
+    )
+    n_users = (
+        F.when(F.grouping("month") == 0, F.sum("raters"))
+        .when(F.grouping("year") == 0, F.sum("new_in_year"))
+        .otherwise(F.sum("new"))
+    )
     return _by_period(
-        _by_genre(ratings.where(is_finite("rating")), profile),
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
+        monthly,
+        F.sum("n_ratings").alias("n_ratings"),
+        n_users.alias("n_users"),
+        (F.sum("total") / F.sum("n_ratings")).alias("mean_rating"),
     )
 
 
