Score candidates in their user's task in recommend_by_cast

Symptom: recommend_by_cast shuffled 1,234 MB for 0.07 GB of input, and spilled.
Evidence: 39.6 million votes were shuffled one by one to be summed (384 MB), 35.2 million sums again to add the stars' share (415 MB), and tastes three times with the actor's name in every row (182 MB).
Fix: Send each taste to its user's task with the actor's movies as one bounded list, and sum, add the stars' share and rank there, in as many tasks as the votes need. Actors travel as ids, and those with a single movie, who can recommend nothing, are left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 1126 s, shuffle 7.94 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.08 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 703 -> 381 MB; at 6 GB of input CPU 6403 -> 4524 s, shuffle 60.36 -> 29.37 GB, spill 2.22 -> 0.00 GB, read 14.68 -> 12.62 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 940 -> 1040 MB; with hot keys, at 1 GB of input CPU 1324 -> 1001 s, shuffle 6.37 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 738 -> 798 MB.

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,17 +122,32 @@ def _broadcast_bytes(frame: DataFrame) -> int:
     return max(int(number), 0) * 1024 ** "bkmgtp".index(unit or "b")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+class FanOut(NamedTuple):
+    """Per key, the ``sizes`` of both sides of a join; and the tasks that its output needs."""
+
+    sizes: DataFrame
+    n_tasks: int
+
+
+def measure_fan_out(left: DataFrame, right: DataFrame, key: str, width: Column | int = 1) -> FanOut:
+    """A right row counts ``width`` times, as for a list that is exploded after the join."""
+    n = left.groupBy(key).agg(F.count("*").alias("n"))
+    m = right.groupBy(key).agg(F.sum(F.lit(width)).alias("m"))
+    sizes = stage(n.join(m, key))
+    n_pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("m"))).first()[0] or 0
+    return FanOut(sizes, min(max(ceil(n_pairs / TILE_SIDE**2), _n_cores(left)), _MAX_TASKS))
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, measured: FanOut | None = None
+) -> DataFrame:
     """An inner join in which a key may have many rows on both sides, split by its output size.
 
     Adaptive execution looks at input bytes and cannot see such a key. Here each key is cut into a
     grid of tiles, and the tiles are spread over as many tasks as the whole output needs. Both sides
     are read twice and should be staged, and neither may repeat a row.
     """
-    sizes = [side.groupBy(key).count().toDF(key, n) for side, n in ((left, "n"), (right, "m"))]
-    sizes = stage(sizes[0].join(sizes[1], key))
-    n_pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("m"))).first()[0] or 0
-    n_tasks = min(max(ceil(n_pairs / TILE_SIDE**2), _n_cores(left)), _MAX_TASKS)
+    sizes, n_tasks = measured or measure_fan_out(left, right, key)
     grid = {"_row": F.ceil(F.col("n") / TILE_SIDE), "_column": F.ceil(F.col("m") / TILE_SIDE)}
     grids = sizes.withColumns(grid).where("_row * _column > 1").select(key, *grid)
     grids = stage(grids)

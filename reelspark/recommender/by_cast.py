@@ -5,13 +5,23 @@ would pair most users with a large part of the catalogue. Stars are therefore ne
 are added to the scores of the candidates, and the best movies that match on stars alone come from
 a ``MatchIndex``. Any further popular actor is joined in tiles of bounded output. The result is the
 same as that of scoring every pair.
+
+Candidates far outnumber tastes, so they are never shuffled one by one. An actor's movies travel to
+a user's task as a list, and are summed and ranked there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import actor_names
-from reelspark.operators.joins import fan_out_join, skew_join
+from reelspark.operators.joins import (
+    TILE_SIDE,
+    bucket,
+    by_size,
+    fan_out_join,
+    measure_fan_out,
+    skew_join,
+)
 from reelspark.operators.match_index import MatchIndex
 from reelspark.recommender import model
 from reelspark.recommender.model import PAIR
@@ -27,44 +37,93 @@ def recommend_by_cast(catalogue: DataFrame, ratings: DataFrame, k: int = LIST_LE
     """Each user's ``k`` best unrated movies among those with an actor of a movie they rated."""
     cast = F.coalesce(F.array_distinct(actor_names("cast_names")), F.array())
     movies = stage(catalogue.select("movie_id", cast.alias("tags")))
-    idf = stage(model.genre_idf(movies))
-    tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))
-    term = (F.col("idf") * F.col("weight")).alias("term")
-    terms = stage(skew_join(tastes, idf.drop("n_movies"), "tag").select("user_id", "tag", term))
-    rated = ratings.select(*PAIR)
+    # Whoever has a taste for an actor with a single movie has rated it, so they recommend nothing.
+    actors = model.genre_idf(movies).where("n_movies > 1")
+    actors = stage(actors.withColumn("actor_id", F.monotonically_increasing_id()))
+    prolific = actors.where(F.col("n_movies") > STAR_MOVIES).orderBy(F.desc("n_movies"), "tag")
+    stars = prolific.take(MAX_STARS)
 
-    prolific = idf.where(F.col("n_movies") > STAR_MOVIES).orderBy(F.desc("n_movies"), "tag")
-    stars = [row.tag for row in prolific.take(MAX_STARS)]
+    credits = _credits(movies, actors, stars)
+    tastes = model.user_profile(model.rating_matrix(ratings), credits.select("movie_id", "tag"))
+    tastes = stage(tastes.drop("n_movies"))
+    rated = ratings.select(*PAIR)
     if stars:
-        return top_lists(_scores_with_stars(terms, movies, stars, rated, k), k)
-    return top_lists(_joined_scores(terms, movies, rated), k)
+        return top_lists(_scores_with_stars(tastes, credits, stars, rated, k), k)
+    return top_lists(_joined_scores(tastes, _filmographies(credits), rated), k)
+
+
+def _star_map(stars: list[Row], key: str, value: str) -> Column:
+    return F.create_map(*(F.lit(star[name]) for star in stars for name in (key, value)))
+
+
+def _credits(movies: DataFrame, actors: DataFrame, stars: list[Row]) -> DataFrame:
+    """One row per movie and actor, with the movie's ``stars``. Ids stand in for the long names."""
+    names = [star.tag for star in stars]
+    id_of = _star_map(stars, "tag", "actor_id").cast("map<string, bigint>")
+    star_cast = F.filter("tags", lambda name: name.isin(names))
+    star_ids = F.sort_array(F.transform(star_cast, lambda name: id_of[name]))
+    starred = movies.withColumn("stars", star_ids)
+    credits = skew_join(starred.withColumn("tag", F.explode("tags")), actors, "tag")
+    return stage(credits.selectExpr("movie_id", "stars", "actor_id AS tag", "n_movies", "idf"))
+
 
+def _filmographies(credits: DataFrame) -> DataFrame:
+    """Each actor's ``idf`` and ``movie_ids``, in bounded lists that share their ``stars``."""
+    part = bucket(F.ceil(F.col("n_movies") / TILE_SIDE), "movie_id")
+    lists = by_size(credits.withColumn("part", part), "tag", "part")
+    movie_ids = F.sort_array(F.collect_list(F.struct("movie_id"))["movie_id"]).alias("movie_ids")
+    return stage(lists.groupBy("tag", "part", "idf", "stars").agg(movie_ids).drop("part"))
+
+
+def _term() -> Column:
+    return F.col("idf") * F.col("weight")
+
+
+def _votes(tastes: DataFrame, filmographies: DataFrame) -> tuple[DataFrame, int]:
+    """Each taste's ``vote`` for its actor's ``movie_ids``, and the tasks that all of these need."""
+    measured = measure_fan_out(tastes, filmographies, "tag", F.size("movie_ids"))
+    credited = fan_out_join(tastes, filmographies, "tag", measured)
+    return credited.select("user_id", _term().alias("vote"), "stars", "movie_ids"), measured.n_tasks
+
+
+def _joined_scores(
+    tastes: DataFrame, filmographies: DataFrame, rated: DataFrame, fans: DataFrame | None = None
+) -> DataFrame:
+    """The whole scores of the unrated movies with a lesser actor; ``fans`` add the stars' share.
 
-def _joined_scores(terms: DataFrame, movies: DataFrame, rated: DataFrame) -> DataFrame:
-    credited = fan_out_join(terms, model.movie_profile(movies), "tag")
-    return sum_unrated(credited.withColumnRenamed("term", "vote"), rated)
+    However often a user rates, they bring a task one vote per credit and one veto per movie.
+    """
+    votes, n_tasks = _votes(tastes, filmographies)
+    votes = votes.repartition(n_tasks, "user_id")
+    rated = by_size(rated, *PAIR).distinct().repartition(n_tasks, "user_id")
+    if fans is None:
+        votes = votes.withColumn("bonus", F.lit(0.0))
+    else:
+        votes = votes.join(fans, "user_id", "left").withColumn("bonus", model.score(tags="stars"))
+    return sum_unrated(votes.withColumn("movie_id", F.explode("movie_ids")), rated)
 
 
 def _scores_with_stars(
-    terms: DataFrame, movies: DataFrame, stars: list[str], rated: DataFrame, k: int
+    tastes: DataFrame, credits: DataFrame, stars: list[Row], rated: DataFrame, k: int
 ) -> DataFrame:
-    is_star = F.col("tag").isin(stars)
-    star_cast = F.sort_array(F.filter("tags", lambda actor: actor.isin(stars)))
-    starring = stage(movies.select("movie_id", star_cast.alias("tags")).where(F.size("tags") > 0))
-    fans = stage(terms.where(is_star).groupBy("user_id").agg(model.tag_map("term").alias("terms")))
+    is_star = F.col("tag").isin([star.actor_id for star in stars])
+    starring = credits.where(is_star).select("movie_id", F.col("stars").alias("tags"))
+    starring = stage(starring.distinct())
+    idf = _star_map(stars, "actor_id", "idf").cast("map<bigint, double>")[F.col("tag")]
+    terms = tastes.where(is_star).withColumn("idf", idf).withColumn("term", _term())
+    fans = stage(terms.groupBy("user_id").agg(model.tag_map("term").alias("terms")))
 
-    joined = _joined_scores(terms.where(~is_star), movies, rated)
-    joined = skew_join(skew_join(joined, starring, "movie_id", "left"), fans, "user_id", "left")
-    complete = joined.select(*PAIR, (F.col("score") + model.score()).alias("score"))
+    filmographies = _filmographies(credits.where(~is_star))
+    complete = _joined_scores(tastes.where(~is_star), filmographies, rated, fans)
 
     # The index sees only the stars' share of a score, which must not be more than the whole. So it
     # skips the movies with a disliked lesser actor; the join has scored those in full.
-    disliked = terms.where(~is_star & (F.col("term") < 0))
+    disliked = tastes.where(~is_star & (F.col("weight") < 0))
     if not disliked.isEmpty():
-        lowered = fan_out_join(disliked, model.movie_profile(movies), "tag")
-        rated = rated.union(lowered.select(*PAIR))
+        lowered, _ = _votes(disliked, filmographies)
+        rated = rated.union(lowered.where("vote < 0").select("user_id", F.explode("movie_ids")))
     index = MatchIndex(model.as_items(starring))
     by_stars = best_unrated(index, fans, rated, k, min_overlap=1)
 
-    shortlist = top_lists(complete, k).unionByName(by_stars)
+    shortlist = top_lists(complete, k).unionByName(by_stars).repartition("user_id")
     return shortlist.groupBy(*PAIR).agg(F.max("score").alias("score"))

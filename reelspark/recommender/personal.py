@@ -26,11 +26,15 @@ def best_unrated(
 def sum_unrated(votes: DataFrame, rated: DataFrame) -> DataFrame:
     """Add up each ``vote`` into a ``score`` per user and movie, except for the ``rated`` pairs.
 
-    Those enter the sum as a veto, which spares the many candidates the sort of an anti join.
+    Those enter the sum as a veto, which spares the many candidates the sort of an anti join. All
+    votes of a pair carry the same ``bonus``, which is added once. Nothing is shuffled if both
+    frames are partitioned alike by user.
     """
-    vetoes = rated.select(*PAIR, F.lit(float("-inf")).alias("vote"))
-    ballots = votes.select(*PAIR, "vote").union(vetoes)
-    return ballots.groupBy(*PAIR).agg(F.sum("vote").alias("score")).where(is_finite("score"))
+    vetoes = rated.select(*PAIR, F.lit(float("-inf")).alias("vote"), F.lit(0.0).alias("bonus"))
+    ballots = votes.select(*PAIR, "vote", "bonus").union(vetoes)
+    sums = ballots.groupBy(*PAIR).agg(F.sum("vote").alias("total"), F.max("bonus").alias("bonus"))
+    score = (F.col("total") + F.col("bonus")).alias("score")
+    return sums.where(is_finite("total")).select(*PAIR, score)
 
 
 def top_lists(scores: DataFrame, k: int) -> DataFrame:
