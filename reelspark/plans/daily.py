@@ -31,10 +31,13 @@ def run_day(data: Dataset, root: str) -> DataFrame:
         lambda: append_missing(data["metadata_updates"], root, "admitted_updates", ["update_id"]),
     )
     _refresh_warehouse(data, lines, updates, root)
-    quality.require_passed(store.check_tables(spark, root, list(store.TABLES)))
+    quality.require_passed(store.check_tables(spark, root, list(store.TABLES), counted=False))
 
+    users = store.read_warehouse(spark, root, "users")
     _, feed = side_by_side(
-        spark, lambda: build_model(spark, root), lambda: publish_feed(data.trending_people, root)
+        spark,
+        lambda: build_model(spark, root, users),
+        lambda: publish_feed(data.trending_people, root),
     )
     key = [*deliveries.LINE, "request_id"]
     requests = deliveries.read_requests(released)
@@ -44,18 +47,33 @@ def run_day(data: Dataset, root: str) -> DataFrame:
 
 
 def _refresh_warehouse(data: Dataset, lines: DataFrame, updates: DataFrame, root: str) -> None:
-    """Append to the rating fact, and remake the dimensions, which are small beside it."""
+    """Append to the rating fact, and bring the dimensions up to date.
+
+    Users and times that this run has just stored only lack the delivered ratings. Those of an
+    earlier run are remade like the other dimensions, as it may have stopped before it wrote them.
+    """
     spark = data.spark
-    if not _can_continue(lines, root):
+    is_new = not _can_continue(lines, root)
+    if is_new:
         data.store(root, *store.TABLES)
     sources = {name: deliveries.extended(data[name], name, lines) for name in store.SOURCES}
-    _, sources["movie_metadata"] = side_by_side(
+    (delivered, _), sources["movie_metadata"], sources["tag_names"] = side_by_side(
         spark,
-        lambda: deliveries.load_ratings(lines, root),
+        lambda: deliveries.load_ratings(lines, root, is_first=is_new),
         lambda: stage(refresh.updated_metadata(sources["movie_metadata"], updates)),
+        lambda: stage(sources["tag_names"]),
     )
     sources["ratings"] = store.read_warehouse(spark, root, "rating")
-    store.Loader(spark, sources.get, root).load_all(set(store.TABLES) - {"rating"})
+    loader = store.Loader(spark, sources.get, root)
+    if is_new:
+        side_by_side(
+            spark,
+            lambda: loader.load_all({"tags", "actors", "movies"}),
+            lambda: store.extend_users(delivered, root),
+            lambda: store.extend_time(delivered, root),
+        )
+    else:
+        loader.load_all(set(store.TABLES) - {"rating"})
 
 
 def _can_continue(lines: DataFrame, root: str) -> bool:

@@ -122,9 +122,9 @@ def _with_idf(tagged: DataFrame, idf: DataFrame) -> DataFrame:
     return tagged.withColumn("idf", weights[F.col("tag")])
 
 
-def movie_tfidf(movies: DataFrame) -> DataFrame:
-    """Each movie's genres weighed by their idf, with no normalisation by length."""
-    weighed = _with_idf(movie_profile(movies), genre_idf(movies))
+def movie_tfidf(movies: DataFrame, idf: DataFrame | None = None) -> DataFrame:
+    """Each movie's genres weighed by their ``genre_idf``, with no normalisation by length."""
+    weighed = _with_idf(movie_profile(movies), genre_idf(movies) if idf is None else idf)
     return weighed.select("movie_id", "tag", F.col("idf").alias("tfidf"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelspark.recommender import model
 from reelspark.session import side_by_side
+from reelspark.sources.scratch import stage
 from reelspark.sources.tables import has_table, read_table, write_table
 from reelspark.warehouse.dimensions import decode_genres, has_shared_ids
 from reelspark.warehouse.store import GENRES_BY_NAME, read_warehouse
@@ -30,8 +31,11 @@ def load_model(spark: SparkSession, root: str) -> model.ContentModel:
     return model.ContentModel(*(read_model_table(spark, root, name) for name in names))
 
 
-def build_model(spark: SparkSession, root: str) -> None:
-    """Replace the model tables from the warehouse's stored rating, movies and tags tables."""
+def build_model(spark: SparkSession, root: str, users: DataFrame | None = None) -> None:
+    """Replace the model tables from the warehouse's stored rating, movies and tags tables.
+
+    An up-to-date user dimension as ``users`` saves a pass over the ratings.
+    """
     ratings, catalogue, tags = (
         read_warehouse(spark, root, name) for name in ("rating", "movies", "tags")
     )
@@ -41,18 +45,19 @@ def build_model(spark: SparkSession, root: str) -> None:
     else:
         movies = decode_genres(catalogue, tags)
     movies = write_table(movies, root, "scores/movies")
+    idf = stage(model.genre_idf(movies))
 
     def publish_users() -> None:
         tastes = model.user_profile(model.rating_matrix(ratings), model.movie_profile(movies))
         tastes = write_table(tastes, root, "user_profile")
-        terms = model.user_terms(ratings, tastes, model.genre_idf(movies))
+        terms = model.user_terms(ratings if users is None else users, tastes, idf)
         write_table(terms, root, "scores/users")
 
     side_by_side(
         spark,
         publish_users,
         lambda: write_table(model.movie_profile(movies), root, "movie_profile"),
-        lambda: write_table(model.movie_tfidf(movies), root, "movie_tfidf"),
+        lambda: write_table(model.movie_tfidf(movies, idf), root, "movie_tfidf"),
     )
 
 

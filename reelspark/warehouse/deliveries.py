@@ -13,7 +13,7 @@ from reelspark.operators.joins import skew_join
 from reelspark.session import side_by_side
 from reelspark.sources.schemas import INPUTS
 from reelspark.sources.scratch import stage
-from reelspark.sources.tables import append_missing, write_table
+from reelspark.sources.tables import append, append_missing, write_table
 
 FILE = ["delivery", "file_kind"]
 LINE = ["delivery", "line_no"]
@@ -32,9 +32,12 @@ def _bodies(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where((F.col("file_kind") == kind) & (F.col("line_no") > 1))
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*FILE).agg(F.min("line_no").alias("line_no"))
+
+
+def _with_headers(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
     """Give every line its file's ``header`` fields, and mark those below it with ``is_body``."""
-    first_lines = lines.groupBy(*FILE).agg(F.min("line_no").alias("line_no"))
     headers = lines.join(first_lines, [*FILE, "line_no"]).select(
         *FILE,
         F.col("line_no").alias("header_no"),
@@ -54,7 +57,8 @@ def read_unquoted(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns one row per field of a kept line, and the number of skipped lines per file.
     """
-    split = _with_headers(lines).withColumn("fields", csv_lines.unquoted_fields("line_text"))
+    headed = _with_headers(lines, _first_lines(lines))
+    split = headed.withColumn("fields", csv_lines.unquoted_fields("line_text"))
     fits = (F.col("line_text") != "") & (F.size("fields") <= F.size("header"))
     cells = F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell")
     fields = (
@@ -129,26 +133,36 @@ def extended(rows: DataFrame, source: str, lines: DataFrame) -> DataFrame:
     return rows.unionByName(delivered, allowMissingColumns=True)
 
 
-def load_ratings(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def load_ratings(
+    lines: DataFrame, root: str, is_first: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Append good rating lines to the warehouse's ``rating`` table and others to ``quarantine``.
 
     Returns all delivered rows that the two then hold. Each row is stored with its ``LINE``, so a
     delivery is loaded once however often it is sent and wherever an earlier run stopped.
+
+    ``is_first`` says that ``rating`` was just stored without deliveries, so it is not searched.
     """
     typed = stage(read_ratings(lines))
     good = accepted(typed).select(*StructType.fromDDL(INPUTS["ratings"]).names, *LINE)
     bad = typed.where(F.col("status") != "loaded").select(*LINE, "status", "line_text")
+
+    def load_good() -> DataFrame:
+        if not is_first:
+            return append_missing(good, root, "rating", LINE)
+        append(good.write, f"{root}/rating")
+        return good
+
     ratings, quarantine = side_by_side(
-        lines.sparkSession,
-        lambda: append_missing(good, root, "rating", LINE),
-        lambda: append_missing(bad, root, "quarantine", LINE),
+        lines.sparkSession, load_good, lambda: append_missing(bad, root, "quarantine", LINE)
     )
     return ratings.where("delivery IS NOT NULL"), quarantine
 
 
 def gate_report(lines: DataFrame) -> DataFrame:
     """Per delivery and required file: whether it has a record, and whether all of them do."""
-    required = _with_headers(lines.where(F.col("file_kind").isin(REQUIRED_KINDS)))
+    first_lines = stage(_first_lines(lines))
+    required = _with_headers(lines.where(F.col("file_kind").isin(REQUIRED_KINDS)), first_lines)
     n_columns = F.size("header")
     found = required.groupBy(*FILE).agg(
         F.max(n_columns).alias("n_columns"),
@@ -156,7 +170,7 @@ def gate_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("is_body") & _is_quoted_record(n_columns)).alias("n_records"),
     )
     kinds = F.explode(F.lit(REQUIRED_KINDS))
-    expected = lines.select("delivery").distinct().withColumn("file_kind", kinds)
+    expected = first_lines.select("delivery").distinct().withColumn("file_kind", kinds)
     return (
         expected.join(found, FILE, "left")
         .fillna(0)
